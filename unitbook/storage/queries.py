@@ -39,7 +39,7 @@ def export_address_book(
     texts = [name for name, data_type in book.dtypes if data_type == "string"]
     filled = book.withColumns({name: fill_na_text(F.col(name)) for name in texts})
     path = output_path(spark, output_dir, "address_book")
-    export_sheet(filled, ADDRESS_BOOK_HEADERS, path)
+    export_sheet(filled, path, ADDRESS_BOOK_HEADERS)
     return read_sheet(spark, path, book.schema)
 
 

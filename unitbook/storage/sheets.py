@@ -37,10 +37,10 @@ def write_sheet(sheet: DataFrame, path: str) -> None:
     sheet.write.options(**_CSV_OPTIONS).csv(path)
 
 
-def export_sheet(rows: DataFrame, headers: Headers, path: str) -> None:
-    """Publish chosen columns under display headers, replacing the earlier export."""
+def export_sheet(rows: DataFrame, path: str, headers: Headers | None = None) -> None:
+    """Publish chosen columns under display headers, or else all, replacing the earlier export."""
     with publishing(rows.sparkSession, path) as draft:
-        write_sheet(under_headers(rows, headers), draft)
+        write_sheet(under_headers(rows, headers) if headers else rows, draft)
 
 
 def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -61,3 +61,6 @@ class StreamJobs:
         """The daily report's eight figures for one period."""
         feeds = map(self.feed, (UNIT_ORDERS, UNIT_STOCK, CASH_TXNS))
         return kpis.live_kpis(*feeds, self.registry, period, self.destination)
+
+
+JOB_NAMES = tuple(name for name in vars(StreamJobs) if not name.startswith("_"))
