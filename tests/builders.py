@@ -42,7 +42,10 @@ def write_rows(table: Table, rows: list[dict], path: Path) -> None:
         for name, data_type in table.columns.items()
     }
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.table(columns), draft)
+    draft.replace(path)
 
 
 class Book:

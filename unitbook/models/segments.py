@@ -23,10 +23,9 @@ def investor_segments(registry: Registry, cutoff: date, segments: int = 5) -> Da
     """
     habits = materialise(dealing_habits(registry, cutoff))
     logs = [F.log1p(name) for name in HABITS]
-    investors, means, spreads = habits.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if not investors:
+    moments = habits.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    means, spreads = moments.first()
+    if not any(spreads):
         return habits.withColumn("segment", F.lit(0))
     scaled = [
         (value - mean) / spread if spread else F.lit(0.0)

@@ -125,7 +125,8 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
     ``level`` tells the four apart, and the total equals :func:`period_kpis`. The fund is the
     account's and the manager the investor's agent; a missing one forms a group of its own. An
     investor in two funds counts under each but once in the total. Whether a client has left is
-    judged over the whole house, so emptying one fund while buying another is no exit.
+    judged over the whole house, so emptying one fund while buying another is no exit. Groups
+    whose figures are all 0 are left out.
     """
     accounts = materialise(_marked_accounts(registry, account_facts(registry, period), period))
     staying = accounts.where("is_staying").select("client_code", "is_staying").distinct()
@@ -142,8 +143,11 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
 
     has_left = F.col("is_emptied") & F.col("is_staying").isNull()
     levels = F.lit(["fund_and_manager", "fund", "manager", "total"])
+    # A blank row makes sure of a total even when there is nothing to count.
+    blank = registry.spark.range(1, numPartitions=1).drop("id")
+    has_figure = F.greatest(*map(F.abs, COUNT_KPIS + AMOUNT_KPIS)) > 0
     cells = (
-        stack(marked, amounts)
+        stack(marked, amounts, blank)
         .cube("fund_id", "agent_id")
         .agg(
             F.get(levels, F.grouping_id().cast("int")).alias("level"),
@@ -153,6 +157,7 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
             *_plan_counts().values(),
             *(money_total(name).alias(name) for name in AMOUNT_KPIS),
         )
+        .where(has_figure | (F.col("level") == "total"))
     )
     managers = registry.managers.select(
         F.col("user_id").alias("agent_id"), F.col("user_name").alias("rm_name")

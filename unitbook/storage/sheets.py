@@ -1,6 +1,7 @@
 """CSV files for spreadsheets, written so that no text is damaged."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,4 +46,6 @@ def export_sheet(rows: DataFrame, path: str, headers: Headers | None = None) ->
 
 def read_sheet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a sheet back. Columns are matched to the schema by position, not by header."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true").csv(path)
+    # An empty field is null in any case. Left at its default, the marker would make "" null too.
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine="true", nullValue=uuid4().hex)
+    return reader.schema(schema).csv(path)
