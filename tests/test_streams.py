@@ -15,7 +15,7 @@ from unitbook.defaults import MONTH
 from unitbook.plans.queries import account_activity
 from unitbook.sources.feeds import read_feed
 from unitbook.sources.schemas import CASH_TXNS, ORDER_CHANGES, UNIT_ORDERS, UNIT_STOCK
-from unitbook.storage.keyed_table import KeyedTable
+from unitbook.storage.files import Folder
 from unitbook.streaming import queries
 from unitbook.streaming.destination import Destination, LiveTable
 from unitbook.streaming.jobs import StreamJobs
@@ -74,20 +74,20 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(
     deliveries = Deliveries(spark, messy_book(seed=1), tmp_path, JOBS[query])
     deliveries.catch_up(0.4)
     deliveries.deliver(0.7)
-    upsert = KeyedTable.upsert
+    move_to = Folder.move_to
 
-    def crash_after_writing(*arguments, **options):
-        if upsert(*arguments, **options):
-            raise RuntimeError("stopped for the test")
+    def crash_after_writing(draft: Folder, target: Folder) -> None:
+        move_to(draft, target)
+        raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "upsert", crash_after_writing)
+        patch.setattr(Folder, "move_to", crash_after_writing)
         for crashes in count():
             try:
                 deliveries.start().result()
                 break
             except StreamingQueryException as error:
-                assert "stopped for the test" in str(error) and crashes < 3
+                assert "stopped for the test" in str(error) and crashes < 5
     assert crashes > 0
     assert_matches_definition(deliveries.catch_up(), query, messy_dir)
 

@@ -11,7 +11,7 @@ from unitbook.functions.numbers import UNIT_TOTAL, market_value, unit_total, zer
 from unitbook.period import Period
 from unitbook.plans.calendar import calendar_bounds
 from unitbook.plans.flows import order_month
-from unitbook.plans.holdings import holding_accounts, holding_spans, span_edges
+from unitbook.plans.holdings import all_entries, holding_accounts, holding_spans, span_edges
 from unitbook.plans.prices import price_history, prices_on, with_price
 from unitbook.sources.registry import Registry
 from unitbook.storage.snapshots import replace_dates
@@ -24,7 +24,8 @@ def fund_assets_daily(registry: Registry) -> DataFrame:
     calendar, so accounts are never paired with days.
     """
     first_day, last_day = calendar_bounds(registry)
-    spans = holding_spans(registry).join(registry.accounts.dropna(subset="fund_id"), "account_id")
+    accounts = registry.accounts.dropna(subset="fund_id")
+    spans = holding_spans(all_entries(registry)).join(accounts, "account_id")
     changes = (
         span_edges(spans)
         .groupBy("fund_id", "day")
@@ -61,7 +62,7 @@ def month_end_holdings(registry: Registry, months: Period) -> DataFrame:
     next_month_end = F.last_day(F.greatest("stock_date", F.lit(months.start)))
     last_month = F.coalesce(F.add_months("until", -1), F.lit(months.end))
     return (
-        holding_spans(registry, months.end, next_month_end)
+        holding_spans(all_entries(registry), months.end, next_month_end)
         .withColumn("month", F.explode(months_spanned("since", last_month)))
         .select("account_id", F.last_day("month").alias("month_end"), "stock_id", "remaining_units")
         .where(months.contains("month_end"))
@@ -99,8 +100,8 @@ def manager_average_book(registry: Registry, period: Period) -> DataFrame:
     A change in units is worth that change times the sum of the prices on all days left in the
     period. So each balance is touched twice, when it begins and ends, and not once per day.
     """
-    end = F.lit(period.end)
-    spans = holding_spans(registry, period.end, F.greatest("stock_date", F.lit(period.start)))
+    start, end = F.lit(period.start), F.lit(period.end)
+    spans = holding_spans(all_entries(registry), period.end, F.greatest("stock_date", start))
     step = F.col("step")
     per_account = (
         span_edges(spans.join(registry.accounts, "account_id"))

@@ -1,7 +1,10 @@
 """Money-weighted returns, which make savings plans and lump sums comparable."""
 
+from collections.abc import Callable
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,26 +42,34 @@ def money_weighted_return(registry: Registry, cutoff: date) -> DataFrame:
             "closing_value", F.when(units > 0, market_value(units, F.col("price"))).otherwise(0)
         )
     )
-    growth = _break_even_growth(F.col("flows"), F.col("closing_value").cast("double"))
+    growth = _growth_solver()("flows.years", "flows.paid_in", F.col("closing_value").cast("double"))
     return accounts.select("account_id", "closing_value", growth.alias("annual_growth"))
 
 
-def _break_even_growth(flows: Column, closing_value: Column) -> Column:
-    """Bisect for the growth at which the flows, compounded, equal the closing value."""
+def _growth_solver() -> Callable[..., Column]:
+    """A function that bisects for all accounts of an Arrow batch at once.
 
-    def balance_sign(growth: Column) -> Column:
-        def compound(total: Column, flow: Column) -> Column:
-            return total - flow["paid_in"] * F.pow(growth, flow["years"])
+    Spark would interpret every power of every step one by one. The function is local so that it
+    travels with the query and executors do not need this package.
+    """
+
+    @F.arrow_udf("double")
+    def solve(years: pa.Array, paid_in: pa.Array, closing_value: pa.Array) -> pa.Array:
+        closing = closing_value.to_numpy(zero_copy_only=False)
+        owners = np.repeat(np.arange(len(closing)), years.value_lengths().to_numpy())
+        ages, amounts = years.flatten().to_numpy(), paid_in.flatten().to_numpy()
 
-        return F.signum(F.aggregate(flows, closing_value, compound))
+        def balance_sign(growth: np.ndarray) -> np.ndarray:
+            compounded = amounts * np.exp(ages * np.log(growth)[owners])
+            return np.sign(closing - np.bincount(owners, compounded, len(closing)))
 
-    def halve(search: Column, width: Column) -> Column:
-        middle = search["low"] + width
-        is_below_root = balance_sign(middle) == search["sign"]
-        return search.withField("low", F.when(is_below_root, middle).otherwise(search["low"]))
+        low, high = np.full(len(closing), LOWEST_GROWTH), np.full(len(closing), HIGHEST_GROWTH)
+        low_sign = balance_sign(low)
+        has_root = low_sign * balance_sign(high) == -1
+        for _ in range(_HALVINGS):
+            middle = (low + high) / 2
+            is_below_root = balance_sign(middle) == low_sign
+            low, high = np.where(is_below_root, middle, low), np.where(is_below_root, high, middle)
+        return pa.array((low + high) / 2, mask=~has_root)
 
-    lowest, highest = F.lit(LOWEST_GROWTH), F.lit(HIGHEST_GROWTH)
-    widths = [(HIGHEST_GROWTH - LOWEST_GROWTH) / 2**step for step in range(1, _HALVINGS + 1)]
-    start = F.struct(lowest.alias("low"), balance_sign(lowest).alias("sign"))
-    has_root = balance_sign(lowest) * balance_sign(highest) == -1
-    return F.when(has_root, F.aggregate(F.lit(widths), start, halve)["low"])
+    return solve

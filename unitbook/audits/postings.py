@@ -10,14 +10,14 @@ from unitbook.operators.groups import with_measures
 from unitbook.operators.measures import running_max
 from unitbook.plans.calendar import with_business_day_number
 from unitbook.plans.flows import order_month
-from unitbook.plans.holdings import stock_entries
+from unitbook.plans.holdings import all_entries
 from unitbook.sources.registry import Registry
 from unitbook.storage.scratch import materialise
 
 
 def backdated_stock_entries(registry: Registry) -> DataFrame:
     """Stock rows dated before an earlier entry of their account. These can change past reports."""
-    dated = stock_entries(registry.unit_stock.dropna(subset="business_date"), registry.unit_orders)
+    dated = all_entries(registry).dropna(subset="stock_date")
     entries = dated.select("stock_id", "account_id", F.col("stock_date").alias("business_date"))
     day, latest = F.col("business_date"), F.col("latest_prior_date")
     # The running maximum includes the row itself, which changes nothing for a back-dated row.

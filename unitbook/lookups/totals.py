@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitbook.functions.codes import DIVIDEND, SELL, SURRENDER
+from unitbook.functions.codes import DIVIDEND, SELL, SURRENDER, is_kind
 from unitbook.functions.numbers import count_total, unit_total
 from unitbook.operators.joins import stack
-from unitbook.plans.balances import account_orders, net_units, units_of
+from unitbook.plans.balances import account_orders, net_units
 from unitbook.plans.flows import dealings, net_change, purchased, redeemed
 from unitbook.sources.registry import Registry
 from unitbook.sources.schemas import REGISTRY_TABLES
@@ -34,10 +34,9 @@ def client_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_dealt(spark: SparkSession, data_dir: str) -> DataFrame:
     """All units ever ordered, by kind and in any status."""
+    kinds = {"sold_units": SELL, "dividend_units": DIVIDEND, "surrendered_units": SURRENDER}
     return Registry.from_parquet(spark, data_dir).unit_orders.agg(
-        unit_total(units_of(SELL)).alias("sold_units"),
-        unit_total(units_of(DIVIDEND)).alias("dividend_units"),
-        unit_total(units_of(SURRENDER)).alias("surrendered_units"),
+        *(unit_total(F.when(is_kind(kinds[name]), F.col("units"))).alias(name) for name in kinds)
     )
 
 

@@ -97,7 +97,8 @@ def _features(registry: Registry, day: date) -> DataFrame:
             F.min(F.when(is_purchase(), days_ago)).alias("days_idle"),
         )
     )
-    accounts = registry.accounts.join(history, "account_id")
+    details = registry.accounts.select("account_id", "investor_id", "plan_type_id")
+    accounts = materialise(details.join(history, "account_id"))
     owners = accounts.groupBy("investor_id").agg(
         F.sum("redemptions").alias("owner_redemptions"),
         F.sum("failed_payments").alias("owner_failed_payments"),

@@ -72,20 +72,26 @@ class Groups:
 
 @dataclass(frozen=True)
 class _HeavyGroups(Groups):
-    """The same operations for a bounded number of groups that are too large for a task."""
+    """The same operations for a bounded number of groups that are too large for a task.
+
+    Each operation reads the rows twice, to summarise them and to extend them. Rows that have
+    been through a window are therefore stored first, so that no window runs twice.
+    """
 
     block: Column
+    is_windowed: bool = False
 
     def with_totals(self, **aggregates: Column) -> Self:
-        totals = self.rows.groupBy(self._identity().alias("_group")).agg(
+        rows = materialise(self.rows) if self.is_windowed else self.rows
+        totals = rows.groupBy(self._identity().alias("_group")).agg(
             *(aggregate.alias(name) for name, aggregate in aggregates.items())
         )
         # One row per heavy group, of which there are at most _MAX_DRAWS / _HEAVY_DRAWS.
-        joined = self.rows.join(F.broadcast(totals), self._identity() == F.col("_group"))
-        return replace(self, rows=joined.drop("_group"))
+        joined = rows.join(F.broadcast(totals), self._identity() == F.col("_group"))
+        return replace(self, rows=joined.drop("_group"), is_windowed=False)
 
     def with_measures(self, **measures: Measure) -> Self:
-        blocked = self.transform(lambda rows: rows.withColumn(_BLOCK, self.block))
+        blocked = self.transform(lambda rows: materialise(rows.withColumn(_BLOCK, self.block)))
         own = blocked._measured_within([*self.keys, _BLOCK], measures)
         same_block = [self._identity() == F.col("_group"), F.col(_BLOCK) == F.col("_heir")]
         # One row per block, of which there are at most _MAX_DRAWS plus one per heavy group.
@@ -96,7 +102,7 @@ class _HeavyGroups(Groups):
             .alias(name)
             for name, measure in measures.items()
         )
-        return replace(self, rows=joined.select(*self.rows.columns, *combined))
+        return replace(self, rows=joined.select(*self.rows.columns, *combined), is_windowed=True)
 
     def reordered(self, order: Sequence[str]) -> Groups:
         rows = materialise(self.rows)
@@ -196,10 +202,15 @@ def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array do not exceed a value, by binary search."""
     steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            fits = F.get(ascending, count + step - 1) <= sought
+            return F.when(fits, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # Passing the value through a one-element array evaluates it once and not in every step.
+    return F.transform(F.array(value), search)[0]
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:

@@ -8,52 +8,38 @@ the live stream share these definitions, and lets a busy account shrink before a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unitbook.functions.codes import (
-    DIVIDEND,
-    SELL,
-    SURRENDER,
-    is_approved,
-    is_purchase,
-    is_redemption,
-    is_sip,
-)
-from unitbook.functions.numbers import MONEY_TOTAL, UNIT_TOTAL
+from unitbook.functions.codes import is_approved, is_sip
+from unitbook.functions.numbers import UNIT_TOTAL
 from unitbook.period import Period
-from unitbook.plans.balances import units_of
-from unitbook.plans.holdings import stock_entries
+from unitbook.plans.balances import HELD_KINDS, NET_KINDS, known_sides, unit_balance, unit_change
+from unitbook.plans.holdings import all_entries
 from unitbook.sources.registry import Registry
 
 
 def order_facts(unit_orders: DataFrame, period: Period) -> DataFrame:
     """What each order contributes to its account's row."""
     by_end = F.col("business_date") <= period.end
-    in_period = period.contains("business_date")
     return unit_orders.select(
         "account_id",
         F.lit(True).alias("has_order"),
         is_approved().alias("has_approved_order"),
-        units_of(SELL).alias("sold_ever"),
-        units_of(SURRENDER).alias("surrendered_ever"),
-        F.when(by_end, units_of(SELL, DIVIDEND)).alias("gained_by_end"),
-        F.when(by_end, units_of(SURRENDER)).alias("surrendered_by_end"),
-        F.when(in_period & is_purchase(), F.col("amount")).alias("sell_amount"),
-        F.when(in_period & is_redemption(), F.col("amount")).alias("surrender_amount"),
+        unit_change(NET_KINDS).alias("net_change"),
+        known_sides(NET_KINDS).alias("net_sides"),
+        F.when(by_end, unit_change(HELD_KINDS)).alias("held_change"),
+        F.when(by_end, known_sides(HELD_KINDS)).alias("held_sides"),
     )
 
 
-def stock_facts(period: Period) -> dict[str, Column]:
-    """What a stock row with a ``stock_date`` contributes before its order is known."""
+def stock_facts(entries: DataFrame, period: Period) -> DataFrame:
+    """What each of the :func:`~unitbook.plans.holdings.stock_entries` contributes."""
     by_end = F.col("stock_date") <= period.end
-    return {
-        "snapshot_id": F.when(by_end, F.col("stock_id")),
-        "snapshot_units": F.when(by_end, F.col("remaining_units")),
-        "has_stock_in_period": period.contains("stock_date"),
-    }
-
-
-def posting_facts(period: Period) -> dict[str, Column]:
-    """What an order with an ``order_date`` contributes once it has a stock row."""
-    return {"last_posted_order_date": F.when(period.contains("order_date"), F.col("order_date"))}
+    return entries.select(
+        "account_id",
+        F.when(by_end, F.col("stock_id")).alias("snapshot_id"),
+        F.when(by_end, F.col("remaining_units")).alias("snapshot_units"),
+        period.contains("stock_date").alias("has_stock_in_period"),
+        F.when(period.contains("order_date"), F.col("order_date")).alias("last_posted_order_date"),
+    )
 
 
 def cash_facts(cash_txns: DataFrame) -> DataFrame:
@@ -65,15 +51,15 @@ def cash_facts(cash_txns: DataFrame) -> DataFrame:
     )
 
 
-def fact_aggregates(parts: DataFrame) -> list[Column]:
-    """The aggregates that combine whichever facts are among the columns of ``parts``."""
-    unit_sums = ("sold_ever", "surrendered_ever", "gained_by_end", "surrendered_by_end")
+def combine_facts(parts: DataFrame) -> DataFrame:
+    """Reduce contributions, or rows combined before, to one row per account with their facts."""
     aggregates = {
         "has_order": F.bool_or("has_order"),
         "has_approved_order": F.bool_or("has_approved_order"),
-        **{name: F.sum(name).cast(UNIT_TOTAL) for name in unit_sums},
-        "sell_amount": F.sum("sell_amount").cast(MONEY_TOTAL),
-        "surrender_amount": F.sum("surrender_amount").cast(MONEY_TOTAL),
+        "net_change": F.sum("net_change").cast(UNIT_TOTAL),
+        "net_sides": F.bit_or("net_sides"),
+        "held_change": F.sum("held_change").cast(UNIT_TOTAL),
+        "held_sides": F.bit_or("held_sides"),
         "snapshot_id": F.max("snapshot_id"),
         "snapshot_units": F.max_by("snapshot_units", "snapshot_id"),
         "has_stock_in_period": F.bool_or("has_stock_in_period"),
@@ -81,12 +67,8 @@ def fact_aggregates(parts: DataFrame) -> list[Column]:
         "first_txn_date": F.min("first_txn_date"),
         "has_undated_txn": F.bool_or("has_undated_txn"),
     }
-    return [column.alias(name) for name, column in aggregates.items() if name in parts.columns]
-
-
-def combine_facts(parts: DataFrame) -> DataFrame:
-    """Reduce contributions, or rows that were combined before, to one row per account."""
-    return parts.groupBy("account_id").agg(*fact_aggregates(parts))
+    present = (column.alias(name) for name, column in aggregates.items() if name in parts.columns)
+    return parts.groupBy("account_id").agg(*present)
 
 
 def account_facts(registry: Registry, period: Period) -> DataFrame:
@@ -94,11 +76,9 @@ def account_facts(registry: Registry, period: Period) -> DataFrame:
 
     The three summaries come out partitioned by account, so joining them adds no shuffle.
     """
-    entries = stock_entries(registry.unit_stock, registry.unit_orders)
-    stock = entries.withColumns(stock_facts(period) | posting_facts(period))
     return (
         combine_facts(order_facts(registry.unit_orders, period))
-        .join(combine_facts(stock), "account_id", "left")
+        .join(combine_facts(stock_facts(all_entries(registry), period)), "account_id", "left")
         .join(combine_facts(cash_facts(registry.cash_txns)), "account_id", "left")
     )
 
@@ -114,5 +94,5 @@ def starts_sip(period: Period) -> Column:
 
 def closes_sip() -> Column:
     """A savings plan that had an order posted in the period and holds no units at its end."""
-    is_empty = F.col("gained_by_end") == F.col("surrendered_by_end")
+    is_empty = unit_balance(F.col("held_change"), F.col("held_sides")) == 0
     return is_sip() & is_empty & F.col("last_posted_order_date").isNotNull()

@@ -6,40 +6,64 @@ include dividends and stop at a cutoff. An account that also redeemed its divide
 negative net units while it holds none.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unitbook.functions.codes import DIVIDEND, SELL, SURRENDER, is_kind
-from unitbook.functions.numbers import UNIT_TOTAL
+from unitbook.functions.codes import DIVIDEND, SELL, SURRENDER, is_kind, signed_units
+from unitbook.functions.numbers import UNIT_TOTAL, zero_if_null
 from unitbook.sources.registry import Registry
 
+# The kinds that add to net units, and to units held.
+NET_KINDS = (SELL,)
+HELD_KINDS = (SELL, DIVIDEND)
+
+_GAINS, _LOSSES = 0b01, 0b10
+
 
 def account_orders(unit_orders: DataFrame) -> DataFrame:
     """The orders that name an account, known or not."""
     return unit_orders.where(F.col("account_id").isNotNull())
 
 
-def units_of(*kinds: str) -> Column:
-    """An order's part in one side of a unit balance: its units for these kinds, otherwise 0.
+def unit_change(gaining_kinds: Sequence[str]) -> Column:
+    """What an order adds to a balance of these kinds less surrenders."""
+    return zero_if_null(F.when(is_kind(*gaining_kinds, SURRENDER), signed_units()))
+
+
+def known_sides(gaining_kinds: Sequence[str]) -> Column:
+    """The sides of such a balance that an order gives a number to, as bits to be OR-ed.
+
+    An order counts 0 on a side that it is not on, and leaves its own open if its units are null.
+    """
+    return (
+        F.when(F.col("units").isNotNull(), _GAINS | _LOSSES)
+        .when(is_kind(*gaining_kinds), _LOSSES)
+        .when(is_kind(SURRENDER), _GAINS)
+        .otherwise(_GAINS | _LOSSES)
+    )
+
+
+def unit_balance(change: Column, sides: Column) -> Column:
+    """The balance from summed changes and OR-ed sides. It is null while a side is open.
 
-    A side's sum, and with it the balance, is null when every order is on that side and has null
-    units. Such an account counts as neither emptied nor holding.
+    So an account whose only order is a sell without units is neither emptied nor holding.
     """
-    return F.when(is_kind(*kinds), F.col("units")).otherwise(0)
+    return F.when(sides == (_GAINS | _LOSSES), change).cast(UNIT_TOTAL)
 
 
 def net_units() -> Column:
     """Aggregate: sell minus surrender units."""
-    return (F.sum(units_of(SELL)) - F.sum(units_of(SURRENDER))).cast(UNIT_TOTAL)
+    return unit_balance(F.sum(unit_change(NET_KINDS)), F.bit_or(known_sides(NET_KINDS)))
 
 
 def units_held(cutoff: date) -> Column:
     """Aggregate: sell and dividend minus surrender units by the cutoff; null without orders."""
     counts = F.col("business_date") <= cutoff
-    gained = F.sum(F.when(counts, units_of(SELL, DIVIDEND)))
-    return (gained - F.sum(F.when(counts, units_of(SURRENDER)))).cast(UNIT_TOTAL)
+    change, sides = F.when(counts, unit_change(HELD_KINDS)), F.when(counts, known_sides(HELD_KINDS))
+    return unit_balance(F.sum(change), F.bit_or(sides))
 
 
 def unit_balances(registry: Registry, cutoff: date) -> DataFrame:

@@ -25,13 +25,18 @@ def stock_entries(unit_stock: DataFrame, unit_orders: DataFrame) -> DataFrame:
     return unit_stock.withColumnRenamed("business_date", "stock_date").join(owners, "order_id")
 
 
+def all_entries(registry: Registry) -> DataFrame:
+    """The :func:`stock_entries` of the whole registry."""
+    return stock_entries(registry.unit_stock, registry.unit_orders)
+
+
 def snapshots(registry: Registry, end: date | None = None, start: date | None = None) -> DataFrame:
     """Each account's stock entry with the highest id among those dated within the given bounds.
 
     Without bounds all entries compete, undated ones too.
     """
-    stock = registry.unit_stock.where(_within("business_date", start, end))
-    return latest_by_id(stock_entries(stock, registry.unit_orders), "account_id", "stock_id")
+    entries = all_entries(registry).where(_within("stock_date", start, end))
+    return latest_by_id(entries, "account_id", "stock_id")
 
 
 def holding_accounts(registry: Registry, end: date, start: date | None = None) -> DataFrame:
@@ -55,9 +60,9 @@ def fund_holdings(registry: Registry, cutoff: date) -> DataFrame:
 
 
 def holding_spans(
-    registry: Registry, end: date | None = None, takes_effect: Column | None = None
+    entries: DataFrame, end: date | None = None, takes_effect: Column | None = None
 ) -> DataFrame:
-    """Every stretch of days over which an account had one positive balance.
+    """Every stretch of days over which the stock entries give an account one positive balance.
 
     A span runs from ``since`` up to but excluding ``until``, which is null while it lasts. This
     answers "what was held on each day" without pairing accounts with days.
@@ -66,12 +71,9 @@ def holding_spans(
     end. Entries are first reduced to one per account and such day, so an account's window is
     bounded by the calendar however many entries it has.
     """
-    stock = registry.unit_stock.where(
-        F.col("business_date").isNotNull() & _within("business_date", None, end)
-    )
     since = F.col("stock_date") if takes_effect is None else takes_effect
     daily = (
-        stock_entries(stock, registry.unit_orders)
+        entries.where(F.col("stock_date").isNotNull() & _within("stock_date", None, end))
         .groupBy("account_id", since.alias("since"))
         .agg(
             F.max("stock_id").alias("stock_id"),

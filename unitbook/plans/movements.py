@@ -10,7 +10,7 @@ from unitbook.period import Period
 from unitbook.plans.account_facts import account_facts, closes_sip, starts_sip
 from unitbook.plans.balances import account_orders, net_units
 from unitbook.plans.flows import net_change, purchased, redeemed
-from unitbook.plans.holdings import snapshots, stock_entries
+from unitbook.plans.holdings import all_entries, snapshots
 from unitbook.sources.registry import Registry
 from unitbook.storage.scratch import materialise
 
@@ -65,8 +65,8 @@ def full_exits(registry: Registry, period: Period) -> DataFrame:
     an account that was idle do not keep a client, and a null code ties no accounts together.
     Each account comes with the ``paid_in`` and ``paid_out`` of its whole life.
     """
-    stock = registry.unit_stock.where(period.contains("business_date"))
-    touched = stock_entries(stock, registry.unit_orders).select("account_id").distinct()
+    entries = all_entries(registry).where(period.contains("stock_date"))
+    touched = entries.select("account_id").distinct()
     candidates = materialise(
         registry.accounts.join(touched, "account_id", "left_semi")
         .join(_lifetime_totals(registry), "account_id")

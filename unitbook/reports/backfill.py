@@ -9,20 +9,27 @@ many days are asked for.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitbook.functions.codes import DIVIDEND, SELL, SURRENDER, is_approved, is_sip
+from unitbook.functions.codes import is_approved, is_sip
 from unitbook.functions.dates import month_start
 from unitbook.functions.numbers import MONEY_TOTAL
 from unitbook.operators.joins import stack
 from unitbook.period import Period
 from unitbook.plans.account_facts import cash_facts, combine_facts
-from unitbook.plans.balances import account_orders, net_units, units_of
+from unitbook.plans.balances import (
+    HELD_KINDS,
+    account_orders,
+    known_sides,
+    net_units,
+    unit_balance,
+    unit_change,
+)
 from unitbook.plans.flows import dealings, purchased, redeemed
 from unitbook.plans.holdings import (
+    all_entries,
     holder_steps,
     holding_spans,
     holding_steps,
     span_edges,
-    stock_entries,
 )
 from unitbook.reports.kpis import AMOUNT_KPIS, COUNT_KPIS, kpi_totals
 from unitbook.sources.registry import Registry
@@ -37,16 +44,17 @@ _STANDING_KPIS = ("total_investor", "total_sip_investor")
 def kpi_history(registry: Registry, dates: Period | None = None) -> DataFrame:
     """The month-to-date figures at each business day in ``dates``, by default at all of them."""
     accounts = materialise(_dealing_accounts(registry))
+    entries = materialise(all_entries(registry).drop("order_id", "fund_id", "free_units"))
     days = registry.business_days
     if dates:
         days = days.where(dates.contains("business_date"))
     changes = stack(
         days.select(F.col("business_date").alias("day"), F.lit(True).alias("is_wanted")),
-        _holding_changes(registry, accounts),
+        _holding_changes(entries, accounts),
         _new_clients(registry, accounts),
         _started_plans(registry, accounts),
-        _client_exits(registry, accounts),
-        _closed_plans(registry, accounts),
+        _client_exits(entries, accounts),
+        _closed_plans(registry, entries, accounts),
         _daily_amounts(registry),
     )
     daily = changes.groupBy("day").agg(F.bool_or("is_wanted").alias("is_wanted"), *kpi_totals())
@@ -95,10 +103,10 @@ def _dealing_accounts(registry: Registry) -> DataFrame:
     )
 
 
-def _holding_changes(registry: Registry, accounts: DataFrame) -> DataFrame:
+def _holding_changes(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """Holders and their plans. What happens before an investor registers counts from that day."""
     steps = (
-        holding_steps(holding_spans(registry))
+        holding_steps(holding_spans(entries))
         .join(accounts.where("is_approved").dropna(subset="registered_on"), "account_id")
         .select("investor_id", "is_sip", F.greatest("day", "registered_on").alias("day"), "step")
     )
@@ -133,13 +141,12 @@ def _started_plans(registry: Registry, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _client_exits(registry: Registry, accounts: DataFrame) -> DataFrame:
+def _client_exits(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """In each month, a client counts as gone from the first entry on an emptied account until
     the first entry on one that still has net units.
     """
-    stock = registry.unit_stock.dropna(subset="business_date")
     first_entries = (
-        stock_entries(stock, registry.unit_orders)
+        entries.dropna(subset="stock_date")
         .groupBy("account_id", month_start("stock_date").alias("month"))
         .agg(F.min("stock_date").alias("day"))
     )
@@ -156,23 +163,31 @@ def _client_exits(registry: Registry, accounts: DataFrame) -> DataFrame:
     return span_edges(gone).select("day", F.col("step").alias("no_of_full_surrender_investor"))
 
 
-def _closed_plans(registry: Registry, accounts: DataFrame) -> DataFrame:
+def _closed_plans(registry: Registry, entries: DataFrame, accounts: DataFrame) -> DataFrame:
     """A plan counts as closed while it holds nothing after an order posted in the same month."""
-    posted = registry.unit_stock.select("order_id", F.lit(True).alias("is_posted")).distinct()
+    postings = entries.select(
+        "account_id", F.col("order_date").alias("day"), F.lit(True).alias("is_posted")
+    )
+    orders = registry.unit_orders.select(
+        "account_id",
+        F.col("business_date").alias("day"),
+        unit_change(HELD_KINDS).alias("change"),
+        known_sides(HELD_KINDS).alias("sides"),
+    )
     daily = (
-        registry.unit_orders.dropna(subset=["account_id", "business_date"])
-        .join(posted, "order_id", "left")
-        .groupBy("account_id", F.col("business_date").alias("day"))
+        stack(orders, postings)
+        .dropna(subset="day")
+        .groupBy("account_id", "day")
         .agg(
-            F.sum(units_of(SELL, DIVIDEND)).alias("gained"),
-            F.sum(units_of(SURRENDER)).alias("surrendered"),
+            F.sum("change").alias("change"),
+            F.bit_or("sides").alias("sides"),
             F.bool_or("is_posted").alias("is_posted"),
         )
         .join(accounts.where("is_sip"), "account_id", "left_semi")
     )
     by_day = Window.partitionBy("account_id").orderBy("day")
     this_month = month_start("day")
-    is_empty = F.sum("gained").over(by_day) == F.sum("surrendered").over(by_day)
+    is_empty = unit_balance(F.sum("change").over(by_day), F.bit_or("sides").over(by_day)) == 0
     last_posted = F.max(F.when(F.col("is_posted"), F.col("day"))).over(by_day)
     closed_in = F.when(is_empty & (last_posted >= this_month), this_month)
     is_closed = F.col("closed_in").isNotNull().cast("int")

@@ -29,6 +29,7 @@ from unitbook.functions.numbers import MONEY_TOTAL, count_total, money_total
 from unitbook.operators.joins import join_summary, stack
 from unitbook.period import Period
 from unitbook.plans.account_facts import account_facts, closes_sip, starts_sip
+from unitbook.plans.balances import unit_balance
 from unitbook.plans.calendar import reporting_period
 from unitbook.plans.flows import dealings, net_change, purchased, redeemed
 from unitbook.plans.movements import investors_with_tenure
@@ -55,7 +56,7 @@ def daily_kpis(registry: Registry, run_date: date | None = None) -> DataFrame:
 
 def period_kpis(registry: Registry, period: Period) -> DataFrame:
     """The eight figures in one row, for any period."""
-    amounts = _period_amounts(registry, period, by=[])
+    amounts = period_amounts(registry.unit_orders, period)
     return kpis_from_facts(registry, account_facts(registry, period), amounts, period)
 
 
@@ -89,6 +90,14 @@ def kpis_from_facts(
     return stack(counts, amounts).agg(*kpi_totals())
 
 
+def period_amounts(unit_orders: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
+    """The two money figures, in total or per group."""
+    orders = dealings(unit_orders).where(period.contains("business_date"))
+    return orders.groupBy(*by).agg(
+        purchased().alias("total_sell_amount"), redeemed().alias("total_surrender_amount")
+    )
+
+
 def kpi_totals() -> list[Column]:
     """Aggregates that add up partial figures, with 0 for a figure that nothing adds to."""
     return [
@@ -132,7 +141,7 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
     staying = accounts.where("is_staying").select("client_code", "is_staying").distinct()
     marked = join_summary(accounts.drop("is_staying"), staying, "client_code", "left")
     amounts = (
-        _period_amounts(registry, period, by=["account_id"])
+        period_amounts(registry.unit_orders, period, by=["account_id"])
         .join(registry.accounts, "account_id", "left")
         .join(registry.investors, "investor_id", "left")
         .select("fund_id", "agent_id", *AMOUNT_KPIS)
@@ -174,7 +183,7 @@ def _marked_accounts(registry: Registry, facts: DataFrame, period: Period) -> Da
     is_registered = is_approved() & (F.col("registered_on") <= period.end)
     is_first_account = F.col("is_newcomer") & period.contains("opened_on")
     may_leave = has_code & is_approved() & F.col("has_stock_in_period")
-    net_units = F.col("sold_ever") - F.col("surrendered_ever")
+    net_units = unit_balance(F.col("net_change"), F.col("net_sides"))
     marks = {
         "is_holding": is_registered & (F.col("snapshot_units") > 0),
         "is_new": has_code & is_first_account & F.col("has_approved_order"),
@@ -204,10 +213,3 @@ def _plan_counts() -> dict[str, Column]:
         "no_of_full_surrender_sip_investor": F.col("closes_sip"),
     }
     return {name: F.count_if(condition).alias(name) for name, condition in conditions.items()}
-
-
-def _period_amounts(registry: Registry, period: Period, by: Sequence[str]) -> DataFrame:
-    orders = dealings(registry.unit_orders).where(period.contains("business_date"))
-    return orders.groupBy(*by).agg(
-        purchased().alias("total_sell_amount"), redeemed().alias("total_surrender_amount")
-    )

@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from unitbook.storage.files import Folder
-from unitbook.storage.scratch import cached
+from unitbook.storage.scratch import staged
 
 _NUMBER = "_batch_number"
 _DELETED = "_deleted"
@@ -30,7 +31,10 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """A stored table with one row per key. Null is a key like any other."""
+    """A stored table with one row per key. Null is a key like any other.
+
+    A full copy is written after every ``compact_after`` parts. Use 0 for a small table.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], *, compact_after: int = 50
@@ -39,6 +43,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._folder = Folder(spark, path)
         self._compact_after = compact_after
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any batch has been written. Until then the table cannot be read."""
@@ -58,37 +63,28 @@ class KeyedTable:
             rows = unchanged.unionByName(self._newest(changes))
         return rows.drop(_NUMBER, _DELETED)
 
+    def read_inserts(self) -> DataFrame:
+        """The rows of a table in which no key is ever written twice, as a plain scan."""
+        return self._scan(self._live_commits()).drop(_NUMBER, _DELETED)
+
     def lookup(self, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The current rows whose keys, or the part of them named ``by``, occur in ``wanted``."""
-        stored = self._scan(self._live_commits())
-        matches = _filter_by(stored, wanted, by or self.keys, "left_semi")
-        return self._newest(matches).drop(_NUMBER, _DELETED)
+        commits = self._live_commits()
+        matches = _filter_by(self._scan(commits), wanted, by or self.keys, "left_semi")
+        return (self._newest(matches) if len(commits) > 1 else matches).drop(_NUMBER, _DELETED)
 
     def upsert(self, rows: DataFrame, batch: str, *, delete_when: Column | None = None) -> bool:
         """Insert or replace one row per key, and delete the keys that meet ``delete_when``.
 
         Returns False, having changed nothing, if a batch of this name was already applied.
         """
-        commits = self._commits()
-        if any(commit.batch == batch for commit in commits):
+        if batch in self.applied_batches():
             return False
-        number = commits[-1].number + 1 if commits else 0
-        is_full = not commits or len(self._live_commits()) > self._compact_after
-        name = f"{number:08d}-{'full' if is_full else 'part'}-{batch}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"Name a batch with letters, digits, '.', '_' or '-', not {batch!r}")
-
-        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        content = rows.withColumn(_DELETED, deleted)
-        if is_full:
-            content = content.where(~F.col(_DELETED))
-        if is_full and commits:
-            stored = self.read().withColumn(_DELETED, F.lit(False))
-            unchanged = _filter_by(stored, rows, self.keys, "left_anti")
-            content = content.unionByName(unchanged)
-        with self._folder.staging_child() as draft:
-            content.withColumn(_NUMBER, F.lit(number)).write.parquet(str(draft))
-            draft.move_to(self._folder / name)
+        content = _mark_deleted(rows, delete_when)
+        if self.exists() and self._is_full_copy_due():
+            unchanged = _filter_by(self.read(), rows, self.keys, "left_anti")
+            content = content.unionByName(_mark_deleted(unchanged, None))
+        self._commit(content, batch)
         return True
 
     def accumulate(
@@ -103,11 +99,40 @@ class KeyedTable:
 
         ``combine`` reduces several summaries of a key to one, keeping columns and types.
         """
-        if not self.exists():
-            return self.upsert(summary, batch, delete_when=delete_when)
-        with cached(summary):
-            combined = combine(self.lookup(summary).unionByName(summary))
-            return self.upsert(combined, batch, delete_when=delete_when)
+        if batch in self.applied_batches():
+            return False
+        if self._is_full_copy_due():
+            total = combine(self.read().unionByName(summary)) if self.exists() else summary
+            self._commit(_mark_deleted(total, delete_when), batch)
+        else:
+            with staged(summary, self._folder) as added:
+                changed = combine(self.lookup(added).unionByName(added))
+                self._commit(_mark_deleted(changed, delete_when), batch)
+        return True
+
+    def replace(self, rows: DataFrame, batch: str) -> bool:
+        """Make these rows the whole table, unless a batch of this name was already applied."""
+        if batch in self.applied_batches():
+            return False
+        self._commit(_mark_deleted(rows, None), batch, force_full=True)
+        return True
+
+    def _is_full_copy_due(self) -> bool:
+        return not self.exists() or len(self._live_commits()) > self._compact_after
+
+    def _commit(self, content: DataFrame, batch: str, *, force_full: bool = False) -> None:
+        number = max((commit.number + 1 for commit in self._commits()), default=0)
+        is_full = force_full or self._is_full_copy_due()
+        name = f"{number:08d}-{'full' if is_full else 'part'}-{batch}"
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ValueError(f"Name a batch with letters, digits, '.', '_' or '-', not {batch!r}")
+        if is_full:
+            content = content.where(~F.col(_DELETED))
+        content = content.withColumn(_NUMBER, F.lit(number))
+        with self._folder.staging_child() as draft:
+            content.write.parquet(str(draft))
+            draft.move_to(self._folder / name)
+        self._schema = content.schema
 
     def _commits(self) -> list[_Commit]:
         root = str(self._folder)
@@ -125,7 +150,8 @@ class KeyedTable:
         return [commit for commit in commits if commit.number >= last_full]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*(commit.path for commit in commits))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one row per live folder, so these windows are small.
@@ -134,7 +160,13 @@ class KeyedTable:
         return ranked.where((F.col("_age") == 1) & ~F.col(_DELETED)).drop("_age")
 
 
+def _mark_deleted(rows: DataFrame, condition: Column | None) -> DataFrame:
+    deleted = F.lit(False) if condition is None else condition.eqNullSafe(True)
+    return rows.withColumn(_DELETED, deleted)
+
+
 def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join under which a null key equals a null key."""
     other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+    same_key = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
+    return rows.join(other_keys, same_key, how)

@@ -25,19 +25,19 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them back, without their lineage."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(spark, rows, f"{scratch_folder(spark)}/rows")
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors during a block. A lost partition is computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame, folder: Folder) -> Iterator[DataFrame]:
+    """Like :func:`materialise`, but in a hidden part of ``folder`` and only during a block."""
+    with folder.staging_child() as path:
+        yield _write_and_read(folder.spark, rows, str(path))
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -77,7 +77,7 @@ def new_sip_accounts(cash: DataFrame, registry: Registry, destination: Destinati
         .join(with_orders, "account_id", "left_semi")
         .select("account_id")
     )
-    months = destination.table("new_sip_accounts", ["month_start"])
+    months = destination.small_table("new_sip_accounts", ["month_start"])
     starts = destination.table("first_payments", ["account_id"])
 
     def counted(payments: DataFrame, sign: int) -> DataFrame:

@@ -11,7 +11,6 @@ from unitbook.functions.numbers import money_total
 from unitbook.operators.groups import Groups, over_groups, with_measures
 from unitbook.operators.measures import running_count, running_min
 from unitbook.sources.schemas import ORDER_CHANGES
-from unitbook.storage.scratch import cached
 from unitbook.streaming.destination import Destination, LiveTable
 from unitbook.upkeep.orders import OrderTable
 
@@ -56,7 +55,8 @@ def order_approvals(
 
     def on_batch(rows: DataFrame, batch: str) -> None:
         events.upsert(rows.distinct(), batch)
-        with cached(events.lookup(rows.select("order_id").distinct(), by=["order_id"])) as touched:
+        orders = rows.select("order_id").distinct()
+        with destination.staged(events.lookup(orders, by=["order_id"])) as touched:
             matches.upsert(match_approvals(touched, deadline), batch)
 
     return LiveTable(destination.on_rows(stream, on_batch), matches.read)

@@ -1,7 +1,7 @@
 """Where a stream keeps its tables and its progress, and how it is started."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from unitbook.storage.files import Folder
 from unitbook.storage.keyed_table import KeyedTable
+from unitbook.storage.scratch import staged
 
 # State grows with accounts and orders, so it is kept off the heap and saved incrementally.
 _STATE_SETTINGS = {
@@ -53,6 +54,14 @@ class Destination:
         """One of the stream's tables."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
 
+    def small_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        """A table of totals, which is cheaper to rewrite than to patch."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, compact_after=0)
+
+    def staged(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Rows that a batch needs more than once, stored for the length of a block."""
+        return staged(rows, Folder(self.spark, self.folder))
+
     def on_rows(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with each batch of a stream that has no state."""
 
@@ -69,9 +78,8 @@ class Destination:
         """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            with Folder(self.spark, self.folder).staging_child() as staged:
-                rows.write.parquet(str(staged))
-                handle(self.spark.read.schema(rows.schema).parquet(str(staged)), f"batch-{batch_id}")
+            with self.staged(rows) as changed:
+                handle(changed, f"batch-{batch_id}")
 
         return self._start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
 

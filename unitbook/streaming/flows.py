@@ -1,17 +1,16 @@
 """Live totals of money: by month, by month under revision, and by sliding week."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unitbook.functions.codes import is_redemption
+from unitbook.functions.codes import DELETE, is_purchase, is_redemption
+from unitbook.functions.dates import month_start
 from unitbook.functions.numbers import MONEY_TOTAL, count_total, money_total
 from unitbook.operators.joins import stack
 from unitbook.plans.flows import dealings, net_change, order_month, purchased, redeemed
 from unitbook.sources.registry import Registry
 from unitbook.sources.schemas import ORDER_CHANGES, UNIT_ORDERS
-from unitbook.storage.scratch import cached
 from unitbook.streaming.destination import Destination, LiveTable
-from unitbook.upkeep.orders import latest_changes, live_orders, newer_than
 
 _TOTALS = ("total_sell_amount", "total_surrender_amount")
 _REVISIONS = ("sell_revision", "surrender_revision")
@@ -28,7 +27,7 @@ def monthly_flows(orders: DataFrame, destination: Destination) -> LiveTable:
         .agg(purchased().alias("total_sell_amount"), redeemed().alias("total_surrender_amount"))
         .withColumn("net_amount", net_change(*_TOTALS))
     )
-    months = destination.table("monthly_flows", ["month_start"])
+    months = destination.small_table("monthly_flows", ["month_start"])
     return LiveTable(destination.on_updates(totals, months.upsert), months.read)
 
 
@@ -38,33 +37,34 @@ def revised_flows(changes: DataFrame, registry: Registry, destination: Destinati
     The totals start from the registry's orders. A change takes the order's previous version out
     of its month and puts the new one into its own. Only changed orders are stored.
     """
-    months = destination.table("revised_flows", ["month_start"])
+    months = destination.small_table("revised_flows", ["month_start"])
     changed_orders = destination.table("changed_orders", ["order_id"])
-    original = _signed_flows(registry.unit_orders, 1).withColumn("original_orders", F.col("orders"))
-    no_revisions = original.withColumns({name: F.lit(0) for name in _REVISIONS})
-    months.upsert(_add_up_months(no_revisions), "initial")
-
-    def restate(latest: DataFrame, batch: str) -> None:
-        applied = changed_orders.lookup(latest) if changed_orders.exists() else latest.limit(0)
-        accepted = newer_than(latest, applied)
-        first_changes = accepted.join(applied, "order_id", "left_anti")
-        replaced = stack(
-            live_orders(applied).join(accepted, "order_id", "left_semi"),
-            registry.unit_orders.join(first_changes, "order_id", "left_semi"),
+    originals = _versions(registry.unit_orders, F.lit(None).cast("bigint"), exists=F.lit(True))
+    opening = _booked(originals, "version", 1).withColumns(
+        {"original_orders": F.col("orders"), **{name: F.lit(0) for name in _REVISIONS}}
+    )
+    months.upsert(_add_up_months(opening), "initial")
+
+    def on_batch(arrived: DataFrame, batch: str) -> None:
+        orders = arrived.select("order_id").distinct()
+        known = originals.join(orders, "order_id", "left_semi")
+        if changed_orders.exists():
+            known = stack(known, changed_orders.lookup(orders))
+        moves = (
+            stack(known.withColumn("before", F.col("version")), arrived)
+            .groupBy("order_id")
+            .agg(F.max("before").alias("before"), F.max("version").alias("version"))
         )
-        moves = stack(_signed_flows(live_orders(accepted), 1), _signed_flows(replaced, -1))
-        revisions = {name: F.col(total) for name, total in zip(_REVISIONS, _TOTALS)}
-        delta = _add_up_months(moves.withColumns({"original_orders": F.lit(0), **revisions}))
         is_void = (F.col("orders") == 0) & (F.col("original_orders") == 0)
-        # The totals go first: a repeated batch must still find the versions that it replaces.
-        months.accumulate(delta, _add_up_months, batch, delete_when=is_void)
-        changed_orders.upsert(accepted, batch)
-
-    def on_batch(rows: DataFrame, batch: str) -> None:
-        with cached(latest_changes(rows)) as latest:
-            restate(latest, batch)
-
-    query = destination.on_rows(ORDER_CHANGES.normalise(changes), on_batch)
+        with destination.staged(moves) as moved:
+            delta = _add_up_months(stack(_booked(moved, "version", 1), _booked(moved, "before", -1)))
+            # The totals go first: a repeated batch must still find the versions that it replaces.
+            months.accumulate(delta, _add_up_months, batch, delete_when=is_void)
+            changed_orders.upsert(moved.drop("before"), batch)
+
+    exists = F.col("change_type") != DELETE
+    versions = _versions(ORDER_CHANGES.normalise(changes), F.col("change_id"), exists)
+    query = destination.on_rows(versions, on_batch)
     return LiveTable(query, lambda: months.read().select("month_start", *_TOTALS, *_REVISIONS))
 
 
@@ -76,7 +76,7 @@ def redemption_windows(
     Windows are plain dates, so no time zone is involved. A batch is summed per account and day
     before it meets the accounts, and per fund and day before it is spread over its windows.
     """
-    windows = destination.table("redemption_windows", ["fund_id", "window_end"])
+    windows = destination.small_table("redemption_windows", ["fund_id", "window_end"])
 
     def add_up(rows: DataFrame, keys: tuple[str, str] = ("fund_id", "window_end")) -> DataFrame:
         return rows.groupBy(*keys).agg(
@@ -103,15 +103,28 @@ def redemption_windows(
     return LiveTable(destination.on_rows(single_orders, on_batch), windows.read)
 
 
-def _signed_flows(orders: DataFrame, sign: int) -> DataFrame:
-    """What each order adds to its month, or with a ``sign`` of -1 takes out of it."""
-    amount = F.col("amount") * sign
-    return dealings(orders).select(
-        order_month(),
-        F.lit(sign).alias("orders"),
-        F.when(~is_redemption(), amount).alias("total_sell_amount"),
-        F.when(is_redemption(), amount).alias("total_surrender_amount"),
+def _versions(orders: DataFrame, change_id: Column, exists: Column) -> DataFrame:
+    """What each order means to the totals. Versions sort by change id, the original's null first."""
+    counts = exists & (is_purchase() | is_redemption())
+    version = F.struct(
+        change_id.alias("change_id"),
+        F.when(counts, month_start("business_date")).alias("month_start"),
+        F.when(is_purchase(), F.col("amount")).alias("total_sell_amount"),
+        F.when(is_redemption(), F.col("amount")).alias("total_surrender_amount"),
     )
+    return orders.select("order_id", version.alias("version"))
+
+
+def _booked(orders: DataFrame, version: str, sign: int) -> DataFrame:
+    """The entries that put each order's version into its month, or with -1 take it out."""
+    amounts = [F.col(f"{version}.{name}") * sign for name in _TOTALS]
+    return orders.select(
+        f"{version}.month_start",
+        F.lit(sign).alias("orders"),
+        F.lit(0).alias("original_orders"),
+        *(amount.alias(name) for name, amount in zip(_TOTALS, amounts)),
+        *(amount.alias(name) for name, amount in zip(_REVISIONS, amounts)),
+    ).dropna(subset="month_start")
 
 
 def _add_up_months(flows: DataFrame) -> DataFrame:

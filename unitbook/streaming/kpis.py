@@ -5,15 +5,8 @@ from pyspark.sql import functions as F
 
 from unitbook.operators.joins import stack
 from unitbook.period import Period
-from unitbook.plans.account_facts import (
-    cash_facts,
-    combine_facts,
-    fact_aggregates,
-    order_facts,
-    posting_facts,
-    stock_facts,
-)
-from unitbook.reports.kpis import kpis_from_facts
+from unitbook.plans.account_facts import cash_facts, combine_facts, order_facts, stock_facts
+from unitbook.reports.kpis import AMOUNT_KPIS, kpis_from_facts, period_amounts
 from unitbook.sources.registry import Registry
 from unitbook.sources.schemas import UNIT_ORDERS
 from unitbook.streaming.destination import Destination, LiveTable
@@ -27,48 +20,63 @@ def live_kpis(
     period: Period,
     destination: Destination,
 ) -> LiveTable:
-    """Keep a period's figures as orders, stock entries and cash arrive.
+    """Keep a period's figures as orders, stock entries and cash arrive, in any order.
 
-    New rows are folded into a stored row of facts per account, and the figures are read off those
-    rows and the registry's accounts and investors. No earlier order, entry or payment is reread.
+    New rows are folded into a stored row of facts per account. The counts are read off those rows
+    and the registry's accounts and investors, so history is never aggregated again.
     """
-    orders = UNIT_ORDERS.normalise(orders)
-    parts = stack(order_facts(orders, period), _posted_stock(orders, stock, period), cash_facts(cash))
-    facts = destination.table("account_facts", ["account_id"])
-    figures = destination.table("kpis", ["period_end"])
+    feeds = {"orders": UNIT_ORDERS.normalise(orders), "stock": stock, "cash": cash}
+    tagged = stack(*(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()))
+    ledger = _KpiLedger(registry, period, destination)
+    query = destination.on_rows(tagged.drop("txn_id", "fund_id", "free_units"), ledger.apply)
+    return LiveTable(query, lambda: ledger.figures.read().drop("period_end"))
 
-    def on_batch(new_parts: DataFrame, batch: str) -> None:
-        facts.accumulate(combine_facts(new_parts), combine_facts, batch)
-        current = facts.read()
-        amounts = current.select(
-            F.col("sell_amount").alias("total_sell_amount"),
-            F.col("surrender_amount").alias("total_surrender_amount"),
-        )
-        kpis = kpis_from_facts(registry, current, amounts, period)
-        figures.upsert(kpis.withColumn("period_end", F.lit(period.end)), batch)
 
-    query = destination.on_updates(parts, on_batch)
-    return LiveTable(query, lambda: figures.read().drop("period_end"))
+class _KpiLedger:
+    """The stream's tables. Each is written before any table that it was computed from changes,
+    so a batch that is repeated after a failure finds the same inputs for what is still missing.
+    """
 
+    def __init__(self, registry: Registry, period: Period, destination: Destination) -> None:
+        self.registry, self.period, self.destination = registry, period, destination
+        self.order_owners = destination.table("order_owners", ["order_id"])
+        self.waiting_stock = destination.table("waiting_stock", ["stock_id"])
+        self.facts = destination.table("account_facts", ["account_id"])
+        self.figures = destination.small_table("kpis", ["period_end"])
 
-def _posted_stock(orders: DataFrame, stock: DataFrame, period: Period) -> DataFrame:
-    """The stock facts of each order, once both the order and a stock row have arrived.
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        with self.destination.staged(rows) as arrived:
+            orders, stock, cash = (
+                arrived.where(F.col("feed") == name) for name in ("orders", "stock", "cash")
+            )
+            order_date = F.col("business_date").alias("order_date")
+            self.order_owners.upsert(orders.select("order_id", "account_id", order_date), batch)
+            self._fold_into_facts(orders, stock, cash, batch)
+            self._publish_figures(orders, batch)
 
-    Whichever comes first waits in one row of state per order. That row is emitted again on every
-    change, which is harmless because these facts are maxima and not sums.
-    """
-    owners = orders.select("order_id", "account_id", F.col("business_date").alias("order_date"))
-    entries = stock.withColumnRenamed("business_date", "stock_date").withColumns(stock_facts(period))
-    return (
-        stack(owners, entries)
-        .groupBy("order_id")
-        .agg(
-            F.max("account_id").alias("account_id"),
-            F.max("order_date").alias("order_date"),
-            F.count("stock_id").alias("stock_rows"),
-            *fact_aggregates(entries),
-        )
-        .where(F.col("account_id").isNotNull() & (F.col("stock_rows") > 0))
-        .withColumns(posting_facts(period))
-        .drop("order_id", "order_date", "stock_rows")
-    )
+    def _fold_into_facts(
+        self, orders: DataFrame, stock: DataFrame, cash: DataFrame, batch: str
+    ) -> None:
+        """A stock row whose order has not arrived waits, and is tried again with each batch."""
+        stock_date = F.col("business_date").alias("stock_date")
+        pending = stock.select("order_id", "stock_id", stock_date, "remaining_units")
+        if self.waiting_stock.exists():
+            pending = stack(pending, self.waiting_stock.read())
+        owners = self.order_owners.read_inserts().withColumn("has_order", F.lit(True))
+        with self.destination.staged(pending.join(owners, "order_id", "left")) as entries:
+            parts = (
+                order_facts(orders, self.period),
+                stock_facts(entries, self.period),
+                cash_facts(cash),
+            )
+            added = stack(*map(combine_facts, parts)).dropna(subset="account_id")
+            self.facts.accumulate(combine_facts(added), combine_facts, batch)
+            unmatched = entries.where(F.col("has_order").isNull()).dropna(subset="order_id")
+            self.waiting_stock.replace(unmatched.select(*pending.columns), batch)
+
+    def _publish_figures(self, orders: DataFrame, batch: str) -> None:
+        amounts = period_amounts(orders, self.period)
+        if self.figures.exists():
+            amounts = stack(amounts, self.figures.read().select(*AMOUNT_KPIS))
+        kpis = kpis_from_facts(self.registry, self.facts.read(), amounts, self.period)
+        self.figures.replace(kpis.withColumn("period_end", F.lit(self.period.end)), batch)

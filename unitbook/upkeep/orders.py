@@ -32,29 +32,15 @@ class OrderTable:
 
     def merge(self, changes: DataFrame, batch: str) -> bool:
         """Apply a named batch of changes as a whole. Returns False if it was applied before."""
-        latest = latest_changes(changes)
-        return self._table.upsert(newer_than(latest, self._table.lookup(latest)), batch)
+        latest = latest_by_id(changes.drop("changed_at"), "order_id", "change_id")
+        stored = self._table.lookup(latest).select("order_id", F.col("change_id").alias("set_by"))
+        is_newer = F.col("set_by").isNull() | (F.col("change_id") > F.col("set_by"))
+        newer = latest.join(stored, "order_id", "left").where(is_newer).drop("set_by")
+        return self._table.upsert(newer, batch)
 
     def read(self) -> DataFrame:
         """The orders as they now stand."""
-        return live_orders(self._table.read())
-
-
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The deciding change of each order."""
-    return latest_by_id(changes.drop("changed_at"), "order_id", "change_id")
-
-
-def newer_than(latest: DataFrame, applied: DataFrame) -> DataFrame:
-    """Those of the latest changes that come after whatever was applied to their order."""
-    applied_ids = applied.select("order_id", F.col("change_id").alias("_applied_id"))
-    is_newer = F.col("_applied_id").isNull() | (F.col("change_id") > F.col("_applied_id"))
-    return latest.join(applied_ids, "order_id", "left").where(is_newer).drop("_applied_id")
-
-
-def live_orders(latest: DataFrame) -> DataFrame:
-    """The orders that their latest changes leave in existence."""
-    return latest.where(F.col("change_type") != DELETE).select(*UNIT_ORDERS.columns)
+        return self._table.read().where(F.col("change_type") != DELETE).select(*UNIT_ORDERS.columns)
 
 
 def order_versions(order_changes: DataFrame) -> DataFrame:
