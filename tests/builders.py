@@ -168,10 +168,12 @@ def messy_book(seed: int) -> Book:
     ]
     for key in range(2, 7):
         book.add("funds", fund_id=key, fund_name=pick("Growth", "Income", "Bond"))
-        book.add("managers", user_id=key, employee_code=pick("E1", "E2"), user_name=pick("Bo", "Él"))
+        code, name = pick("E1", "E2"), pick("Bo", "Él")
+        book.add("managers", user_id=key, employee_code=code, user_name=name)
         book.add("occupations", occupation_id=key, occupation=pick("Clerk", "clerk ", "Farmer"))
     for _ in range(120):
-        prices = {name: pick(10, 10, 10.0501, 25.05, 0) for name in ("sell_price", "surrender_price")}
+        quotes = (10, 10, 10.0501, 25.05, 0)
+        prices = {name: pick(*quotes) for name in ("sell_price", "surrender_price")}
         book.add("navs", fund_id=pick(1, 2, 3, 4), nav_date=pick(*days[:-1]), **prices)
 
     investors = [

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import Book, messy_book
-from unitbook.operators.groups import HEAVY_GROUP_ROWS
+from unitbook.operators.skew import HEAVY_KEY_ROWS
 from unitbook.storage.scratch import CHECKPOINT_DIR
 
 
@@ -87,4 +87,4 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 def any_group_size(request, configure) -> None:
     """Runs a test twice, the second time with all but the smallest groups cut into blocks."""
     if request.param == "split groups":
-        configure(HEAVY_GROUP_ROWS, 20)
+        configure(HEAVY_KEY_ROWS, 20)

@@ -4,7 +4,6 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
-from fractions import Fraction
 
 import pytest
 
@@ -44,23 +43,25 @@ def test_average_cost_matches_a_walk_through_the_orders(spark, data_dir, any_gro
     for account, _, kind, units, amount in fetch(data_dir, BOOKED_ORDERS):
         if units <= 0:
             continue
-        held, cost = state.get(account, (Decimal(0), Fraction(0)))
+        held, cost = state.get(account, (Decimal(0), Decimal(0)))
         if kind != "surr":
-            state[account] = held + units, cost + Fraction(max(amount, 0))
+            state[account] = held + units, cost + max(amount, 0)
         elif units >= held:
-            state[account] = Decimal(0), Fraction(0)
+            state[account] = Decimal(0), Decimal(0)
         else:
-            state[account] = held - units, cost * Fraction(held - units) / Fraction(held)
+            state[account] = held - units, cost * (held - units) / held
     expected = [
-        (account, held, float(cost), float(cost / Fraction(held)) if held else None)
+        (account, held, float(cost), float(cost / held) if held else None)
         for account, (held, cost) in state.items()
     ]
     assert_rows(queries.average_cost_basis(spark, data_dir), expected)
 
 
 def bisect_growth(flows: dict) -> float | None:
+    terms = [(float(flow), (YEAR_END - on).days / 365) for on, flow in flows.items()]
+
     def balance(growth: float) -> float:
-        return sum(float(flow) * growth ** ((YEAR_END - on).days / 365) for on, flow in flows.items())
+        return sum(flow * growth**years for flow, years in terms)
 
     low, high = 0.01, 11.0
     if balance(low) * balance(high) >= 0:

@@ -33,7 +33,8 @@ def test_sql_binds_the_period_and_writes_a_sheet(store, tmp_path):
     statement = tmp_path / "sales.sql"
     statement.write_text("SELECT kind, amount FROM unit_orders WHERE business_date > :start")
     assert main(["sql", str(statement), "--data", store, "--output", f"{tmp_path}/out"]) == 0
-    assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ["kind,amount\nsell,1500.00\n"]
+    [sheet] = tmp_path.glob("out/*.csv")
+    assert sheet.read_text() == "kind,amount\nsell,1500.00\n"
 
 
 def test_backfill_stores_the_history(spark, store, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 import unitbook
 from tests.compare import assert_matches_definition
 from unitbook.definitions import sql_definition
-from unitbook.operators.groups import HEAVY_GROUP_ROWS
+from unitbook.operators.skew import HEAVY_KEY_ROWS
 
 ROOT = Path(unitbook.__file__).parent
 QUERY_FILES = [*ROOT.glob("*/queries.py"), *ROOT.glob("lookups/*.py"), ROOT / "reports/figures.py"]
@@ -45,7 +45,7 @@ def test_on_a_realistic_registry(spark, sample_dir, query):
 
 @each_query
 def test_on_messy_rows_with_split_groups_and_an_odd_time_zone(spark, messy_dir, configure, query):
-    configure(HEAVY_GROUP_ROWS, 20)
+    configure(HEAVY_KEY_ROWS, 20)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.session.timeZone", "America/St_Johns")
     assert_matches_definition(query(spark, messy_dir), query, messy_dir)

@@ -69,7 +69,9 @@ def test_amounts_are_grouped_in_lakhs_and_crores(evaluate, number, shown):
     assert evaluate(numbers.format_indian, Decimal(number)) == shown
 
 
-@pytest.mark.parametrize(("number", "whole"), [("2.5", 3), ("-2.5", -2), ("-2.51", -3), ("0.49", 0)])
+@pytest.mark.parametrize(
+    ("number", "whole"), [("2.5", 3), ("-2.5", -2), ("-2.51", -3), ("0.49", 0)]
+)
 def test_halves_go_towards_positive_infinity(evaluate, number, whole):
     assert evaluate(numbers.round_half_ceiling, Decimal(number)) == whole
 
@@ -86,7 +88,9 @@ def test_only_null_and_empty_text_is_not_available(evaluate, value, shown):
     assert evaluate(text.fill_na_text, value) == shown
 
 
-@pytest.mark.parametrize(("flag", "normal"), [("SeLL  ", "sell"), (" sell", " sell"), ("H\t", "h\t")])
+@pytest.mark.parametrize(
+    ("flag", "normal"), [("SeLL  ", "sell"), (" sell", " sell"), ("H\t", "h\t")]
+)
 def test_flags_lose_only_case_and_trailing_spaces(evaluate, flag, normal):
     assert evaluate(codes.normalise_flag, flag) == normal
 

@@ -27,7 +27,8 @@ def messy_past_dir(tmp_path_factory) -> str:
     book = messy_book(seed=1)
     dated = {"accounts": "opened_on", "unit_orders": "business_date", "unit_stock": "business_date"}
     for table, column in dated.items():
-        book.rows[table] = [row for row in book.rows[table] if (row[column] or YEAR_END) <= YEAR_END]
+        rows = book.rows[table]
+        rows[:] = [row for row in rows if (row[column] or YEAR_END) <= YEAR_END]
     return book.write(tmp_path_factory.mktemp("past"))
 
 
@@ -50,7 +51,8 @@ def test_risk_covers_every_holder_and_ignores_the_future(spark, messy_dir, messy
         ).fetchall()
     assert all(row.surrendered == (row[:1] in redeemers) and 0 <= row.risk <= 1 for row in scores)
 
-    earlier = dict(rows_of(queries.surrender_risk_scores(spark, messy_past_dir).drop("surrendered")))
+    without_future = queries.surrender_risk_scores(spark, messy_past_dir)
+    earlier = dict(rows_of(without_future.drop("surrendered")))
     in_both = [row for row in scores if row.account_id in earlier]
     assert len({row.risk for row in in_both}) > 20
     assert all(row.risk == earlier[row.account_id] for row in in_both)
@@ -104,7 +106,8 @@ def test_the_forecast_counts_exactly_and_ignores_the_future(spark, messy_dir, me
     months = queries.fund_sales_forecast(spark, messy_dir)
     with connect(messy_dir) as connection:
         expected = connection.sql(
-            "SELECT fund_id, month::DATE, count(*) FILTER (date_trunc('month', business_date) = month),"
+            "SELECT fund_id, month::DATE,"
+            " count(*) FILTER (date_trunc('month', business_date) = month),"
             " count(*) FILTER (year(business_date) = 2024) / 12"
             f" FROM funds LEFT JOIN (FROM ({DEALT}) WHERE bought) USING (fund_id),"
             " generate_series(DATE '2025-01-01', DATE '2025-03-01', INTERVAL 1 MONTH) t(month)"
@@ -130,7 +133,8 @@ def funds_by_investor(data_dir: str, opened: str) -> dict[int, set[int]]:
 def test_suggestions_beat_popularity(spark, large_sample_dir):
     had = funds_by_investor(large_sample_dir, f"<= '{YEAR_END}'")
     added = funds_by_investor(large_sample_dir, f"> '{YEAR_END}'")
-    popular = [fund for fund, _ in Counter(fund for own in had.values() for fund in own).most_common()]
+    holders = Counter(fund for own in had.values() for fund in own)
+    popular = [fund for fund, _ in holders.most_common()]
     popular_hits = {
         investor
         for investor in had.keys() & added.keys()
@@ -157,7 +161,8 @@ def test_suggestions_are_new_ranked_and_ignore_the_future(spark, messy_dir, mess
 
 
 @pytest.mark.parametrize(
-    "query", [queries.surrender_risk_scores, queries.investor_segments, queries.next_fund_suggestions]
+    "query",
+    [queries.surrender_risk_scores, queries.investor_segments, queries.next_fund_suggestions],
 )
 def test_an_empty_registry_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

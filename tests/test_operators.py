@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import day
 from tests.compare import assert_rows, rows_of
-from unitbook.operators import groups, measures
+from unitbook.operators import groups, measures, skew
 from unitbook.operators.components import connected_components
-from unitbook.operators.joins import join_as_of, mark_not_in
+from unitbook.operators.joins import join_as_of, join_parent, mark_not_in
 from unitbook.operators.picks import (
     first_by_date,
     latest_by_id,
@@ -65,8 +65,8 @@ def test_measures_match_a_loop_over_each_group(spark, any_group_size):
 
 
 def test_running_out_of_cuts_changes_no_result(spark, configure, monkeypatch):
-    configure(groups.HEAVY_GROUP_ROWS, 8)
-    monkeypatch.setattr(groups, "_MAX_DRAWS", 40)
+    configure(skew.HEAVY_KEY_ROWS, 8)
+    monkeypatch.setattr(skew, "MAX_DRAWS", 40)
     check_measures_against_a_loop(spark)
 
 
@@ -81,7 +81,7 @@ def test_totals_cover_the_whole_group(spark, any_group_size):
 
 
 def test_a_heavy_group_is_cut_into_small_blocks(spark, configure):
-    configure(groups.HEAVY_GROUP_ROWS, 2000)
+    configure(skew.HEAVY_KEY_ROWS, 2000)
     rows = spark.range(150_000).withColumn("key", F.greatest("id", F.lit(50_000)))
 
     def window_sizes(part):
@@ -93,6 +93,25 @@ def test_a_heavy_group_is_cut_into_small_blocks(spark, configure):
     assert largest < 3000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, any_group_size, how):
+    rows = spark.createDataFrame(skewed_rows(), "key string, day date, id bigint, value int")
+    parents = spark.createDataFrame([("busy", 1), ("k1", 2), (None, 3)], "key string, parent int")
+    salted = join_parent(rows, parents, "key", how, row_id="id")
+    assert_rows(salted, rows_of(rows.join(parents, "key", how)))
+
+
+def test_a_salted_join_spreads_a_key_that_has_a_third_of_the_rows(spark, configure):
+    configure(skew.HEAVY_KEY_ROWS, 2000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(150_000).withColumn("key", F.greatest("id", F.lit(50_000)))
+    joined = join_parent(rows, spark.range(150_000).toDF("key"), "key", row_id="id")
+    per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 150_000
+    assert max(per_task) < 1.5 * 150_000 / len(per_task)
+
+
 @pytest.fixture
 def entries(spark):
     rows = [

@@ -126,8 +126,8 @@ def test_a_stopped_run_resumes_without_redoing_finished_reports(spark, book, tmp
     assert set(tmp_path.glob("2025-01-01/investor_contacts/*/*")) == finished
 
     june = {"investor_contacts": Period.month_to_date(day("2024-06-30"))}
-    log = run_reports(spark, *arguments, RUN_DATE, june)
-    assert_rows(log.select("report", "rows_written"), [("investor_contacts", 0), ("sip_ranking", 1)])
+    log = run_reports(spark, *arguments, RUN_DATE, june).select("report", "rows_written")
+    assert_rows(log, [("investor_contacts", 0), ("sip_ranking", 1)])
 
 
 def test_a_failed_report_is_logged_and_tried_again(spark, book, tmp_path):

@@ -71,7 +71,8 @@ def test_the_login_comes_from_settings_and_stays_out_of_logs(spark, configure):
     for name, value in login.items():
         configure(SETTING_PREFIX + name, value)
     settings = JdbcSettings.from_session(spark)
-    assert (login | {"numPartitions": "10", "queryTimeout": "600"}).items() <= settings.options().items()
+    limits = {"numPartitions": "10", "queryTimeout": "600"}
+    assert (login | limits).items() <= settings.options().items()
     assert "made-up" not in repr(settings)
     with pytest.raises(ValueError, match="connections"):
         JdbcSettings(login["url"], connections=11)

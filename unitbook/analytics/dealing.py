@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitbook.functions.codes import DIVIDEND, SELL, SURRENDER, is_approved, is_kind, is_purchase
-from unitbook.plans.flows import order_month
+from unitbook.plans.flows import order_month, with_account
 from unitbook.sources.registry import Registry
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -44,10 +44,9 @@ def active_investors(registry: Registry) -> DataFrame:
 def order_size_quantiles(registry: Registry) -> DataFrame:
     """Estimates of the median and of very large approved order amounts, by fund and kind."""
     quantiles = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    orders = registry.unit_orders.where(is_approved() & is_kind(SELL, DIVIDEND, SURRENDER))
     return (
-        registry.unit_orders.where(is_approved() & is_kind(SELL, DIVIDEND, SURRENDER))
-        .dropna(subset="amount")
-        .join(registry.accounts, "account_id")
+        with_account(orders.dropna(subset="amount"), registry.accounts)
         .groupBy("fund_id", "kind")
         .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(_QUANTILES)})

@@ -25,7 +25,14 @@ from unitbook.functions.numbers import (
 )
 from unitbook.plans.balances import account_orders
 from unitbook.plans.calendar import calendar_bounds
-from unitbook.plans.flows import dealings, net_change, order_month, purchased, redeemed
+from unitbook.plans.flows import (
+    dealings,
+    net_change,
+    order_month,
+    purchased,
+    redeemed,
+    with_account,
+)
 from unitbook.sources.registry import Registry
 
 _AMOUNTS = ("sell_amount", "surrender_amount")
@@ -57,7 +64,7 @@ def month_to_date_flows(registry: Registry) -> DataFrame:
     first_day, last_day = calendar_bounds(registry)
     all_days = F.sequence(F.add_months(month_start(first_day), -1), last_day)
     fund_days = registry.funds.select("fund_id", F.explode(all_days).alias("business_date"))
-    orders = dealings(registry.unit_orders).join(registry.accounts, "account_id")
+    orders = with_account(dealings(registry.unit_orders), registry.accounts)
     daily = fund_days.join(_flows_by(orders, *fund_days.columns), fund_days.columns, "left")
 
     so_far = Window.partitionBy("fund_id", month_start("business_date")).orderBy("business_date")
@@ -115,11 +122,10 @@ def settlement_outcomes(registry: Registry) -> DataFrame:
         for name in ("honoured", "dishonoured", "cancelled", "unsettled", "unapproved")
     ]
     rate = ratio(F.count_if(ended("dishonoured")), F.count_if(ended("honoured", "dishonoured")))
+    sells = registry.unit_orders.where(is_kind(SELL) & F.col("business_date").isNotNull())
     return (
-        registry.unit_orders.where(is_kind(SELL) & F.col("business_date").isNotNull())
-        .select("account_id", order_month(), outcome.alias("outcome"), "amount")
-        .join(registry.accounts, "account_id", "left")
-        .groupBy("fund_id", "month_start")
+        with_account(sells.withColumn("outcome", outcome), registry.accounts, "left")
+        .groupBy("fund_id", order_month())
         .agg(F.count("*").alias("order_count"), *amounts, rate.alias("dishonour_rate"))
     )
 
@@ -139,8 +145,7 @@ def fund_switches(registry: Registry, within_days: int = 7) -> DataFrame:
 
     same_day = Window.partitionBy("investor_id", "bought_on").orderBy("purchase_id")
     purchases = (
-        orders.where(is_purchase())
-        .join(accounts, "account_id")
+        with_account(orders.where(is_purchase()), accounts)
         .groupBy(
             "investor_id",
             F.col("business_date").alias("bought_on"),
@@ -155,14 +160,11 @@ def fund_switches(registry: Registry, within_days: int = 7) -> DataFrame:
         .withColumn("bucket", bucket("bought_on"))
     )
     buckets = F.sequence(bucket("business_date"), bucket(F.date_add("business_date", within_days)))
-    redemptions = (
-        orders.where(is_redemption())
-        .join(accounts, "account_id")
-        .withColumn("bucket", F.explode(buckets))
-    )
+    redemptions = with_account(orders.where(is_redemption()), accounts)
     first = F.min(F.struct("days_between", "purchase_id", "to_fund_id", "purchased_amount"))
     return (
-        redemptions.join(purchases, ["investor_id", "bucket"])
+        redemptions.withColumn("bucket", F.explode(buckets))
+        .join(purchases, ["investor_id", "bucket"])
         .withColumn("days_between", F.datediff("bought_on", "business_date"))
         .where(F.col("days_between").between(0, within_days))
         .where(F.col("fund_id") != F.col("to_fund_id"))

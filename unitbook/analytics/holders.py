@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitbook.functions.codes import SELL, SURRENDER, is_kind, is_sip
+from unitbook.functions.codes import SELL, SURRENDER, is_kind
 from unitbook.functions.dates import age_years, month_diff
 from unitbook.functions.numbers import count_total, ratio
 from unitbook.functions.text import client_name
@@ -14,7 +14,7 @@ from unitbook.operators.joins import join_summary, stack
 from unitbook.operators.measures import is_middle, running_count, running_sum
 from unitbook.period import Period
 from unitbook.plans.holdings import (
-    active_holdings,
+    active_holders,
     all_entries,
     fund_holdings,
     holder_steps,
@@ -96,7 +96,7 @@ def demographic_breakdown(registry: Registry, cutoff: date, run_date: date) -> D
     initial = F.upper(F.substring("gender", 1, 1))
     age_band = F.floor(age_years("birth_date", F.lit(run_date)) / 10) * 10
     cells = (
-        active_holdings(registry, cutoff)
+        active_holders(registry, cutoff)
         .join(registry.occupations, "occupation_id", "left")
         .groupBy(
             age_band.cast("int").alias("age_band"),
@@ -104,12 +104,13 @@ def demographic_breakdown(registry: Registry, cutoff: date, run_date: date) -> D
             "occupation",
         )
         .agg(
-            F.count_distinct("investor_id").alias("holders"),
-            F.count("*").alias("holder_accounts"),
-            F.count_if(is_sip()).alias("sip_accounts"),
+            F.count("*").alias("holders"),
+            F.sum("holder_accounts").alias("holder_accounts"),
+            F.sum("sip_accounts").alias("sip_accounts"),
         )
     )
-    all_holders = cells.select(F.sum("holders")).scalar()
+    # At most one row per decade, gender and entry of the occupation list is left.
+    all_holders = F.sum("holders").over(Window.partitionBy())
     return cells.withColumn("holder_share", ratio(F.col("holders"), all_holders))
 
 

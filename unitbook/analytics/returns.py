@@ -27,8 +27,8 @@ def money_weighted_return(registry: Registry, cutoff: date) -> DataFrame:
     searched range changes the sign of the balance. Flows are netted per day first, so an
     account's list of flows is bounded by the calendar.
     """
-    years_to_cutoff = F.datediff(F.lit(cutoff), "business_date") / _DAYS_PER_YEAR
-    flow = F.struct(years_to_cutoff.alias("years"), F.col("paid_in").cast("double").alias("paid_in"))
+    years = F.datediff(F.lit(cutoff), "business_date") / _DAYS_PER_YEAR
+    flow = F.struct(years.alias("years"), F.col("paid_in").cast("double").alias("paid_in"))
     units = F.col("units")
     accounts = (
         registry.unit_orders.where(is_booked() & (F.col("business_date") <= cutoff))

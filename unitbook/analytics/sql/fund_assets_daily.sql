@@ -14,7 +14,8 @@ WITH entries AS (
     GROUP BY fund_id, business_date
 ), priced AS (
     SELECT *, (SELECT first(sell_price ORDER BY nav_date DESC, sell_price DESC) FROM navs n
-               WHERE n.fund_id = t.fund_id AND nav_date <= business_date AND sell_price > 0) AS price
+               WHERE n.fund_id = t.fund_id AND nav_date <= business_date AND sell_price > 0)
+                  AS price
     FROM totals t
 )
 SELECT *, (units * price)::DECIMAL(38,8) AS assets FROM priced

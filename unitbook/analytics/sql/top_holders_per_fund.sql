@@ -10,7 +10,8 @@ WITH snapshots AS (
     GROUP BY fund_id, investor_id
 )
 SELECT fund_id,
-       row_number() OVER (PARTITION BY fund_id ORDER BY units DESC, investor_id)::INT AS holder_rank,
+       row_number() OVER (PARTITION BY fund_id ORDER BY units DESC, investor_id)::INT
+           AS holder_rank,
        investor_id, coalesce(investor_name, institution_name) AS client_name, units,
        units::DOUBLE / (sum(units) OVER (PARTITION BY fund_id))::DOUBLE AS fund_share
 FROM holdings LEFT JOIN investors USING (investor_id)

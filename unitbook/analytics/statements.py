@@ -108,7 +108,9 @@ def average_cost_basis(registry: Registry) -> DataFrame:
     def settle(accounts: Groups) -> DataFrame:
         held = F.col("net") + shortfall(F.col("lowest"))
         log_fraction_left = (
-            F.when(~is_out, 0.0).when(held == 0, float("-inf")).otherwise(-F.log1p(ratio(units, held)))
+            F.when(~is_out, 0.0)
+            .when(held == 0, float("-inf"))
+            .otherwise(-F.log1p(ratio(units, held)))
         )
         orders = (
             accounts.with_measures(net=running_sum(change))
@@ -130,4 +132,5 @@ def _booked_orders(registry: Registry) -> DataFrame:
 
 def _unit_moves(registry: Registry) -> DataFrame:
     moves = _booked_orders(registry).where(F.col("units") > 0)
-    return moves.select(*_ACCOUNT, *_SEQUENCE, is_kind(SURRENDER).alias("is_out"), "units", "amount")
+    is_out = is_kind(SURRENDER).alias("is_out")
+    return moves.select(*_ACCOUNT, *_SEQUENCE, is_out, "units", "amount")

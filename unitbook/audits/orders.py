@@ -12,6 +12,7 @@ from unitbook.operators.groups import Groups, over_groups, with_totals
 from unitbook.operators.joins import join_as_of, stack
 from unitbook.operators.measures import is_middle, running_count
 from unitbook.plans.balances import account_orders
+from unitbook.plans.flows import with_account
 from unitbook.plans.prices import price_history
 from unitbook.sources.registry import Registry
 from unitbook.storage.files import publishing
@@ -42,7 +43,7 @@ def with_broken_rules(registry: Registry) -> DataFrame:
     accounts = registry.accounts.select("account_id", F.lit(True).alias("has_account"))
     open_days = registry.business_days.withColumn("is_open", F.lit(True))
     return (
-        registry.unit_orders.join(accounts, "account_id", "left")
+        with_account(registry.unit_orders, accounts, "left")
         .join(open_days, "business_date", "left")
         .select(*registry.unit_orders.columns, reasons.alias("reasons"))
     )
@@ -107,11 +108,9 @@ def order_price_check(registry: Registry, tolerance: Decimal = Decimal("0.01"))
         price_history(registry, "sell_price").withColumn("kind", F.lit(SELL)),
         price_history(registry, "surrender_price").withColumn("kind", F.lit(SURRENDER)),
     )
-    orders = (
-        registry.unit_orders.where(is_approved() & is_kind(SELL, SURRENDER) & (F.col("units") > 0))
-        .dropna(subset=["business_date", "amount"])
-        .join(registry.accounts, "account_id")
-    )
+    is_checked = is_approved() & is_kind(SELL, SURRENDER) & (F.col("units") > 0)
+    checked = registry.unit_orders.where(is_checked).dropna(subset=["business_date", "amount"])
+    orders = with_account(checked, registry.accounts)
     expected = F.col("expected_amount")
     return (
         join_as_of(orders, prices, ["fund_id", "kind"], F.col("business_date"), since="nav_date")

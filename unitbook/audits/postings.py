@@ -38,7 +38,8 @@ def posting_delay(registry: Registry) -> DataFrame:
     Orders are first counted per pair of dates. The calendar lookups and the exact 95th percentile
     then work on that histogram and not on the orders.
     """
-    postings = registry.unit_stock.groupBy("order_id").agg(F.min("business_date").alias("posted_on"))
+    posted_on = F.min("business_date").alias("posted_on")
+    postings = registry.unit_stock.groupBy("order_id").agg(posted_on)
     histogram = (
         registry.unit_orders.where(is_booked() & F.col("business_date").isNotNull())
         .join(postings, "order_id", "left")

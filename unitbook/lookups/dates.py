@@ -12,7 +12,9 @@ from unitbook.period import resolve_run_date
 from unitbook.sources.registry import Registry
 
 
-def account_tenure(spark: SparkSession, data_dir: str, run_date: date | None = RUN_DATE) -> DataFrame:
+def account_tenure(
+    spark: SparkSession, data_dir: str, run_date: date | None = RUN_DATE
+) -> DataFrame:
     """The calendar months that have begun since each account was opened."""
     months = month_diff("opened_on", F.lit(resolve_run_date(run_date)))
     accounts = Registry.from_parquet(spark, data_dir).accounts
@@ -28,7 +30,9 @@ def investor_tenure(
     return investors.select("investor_id", years.alias("years_registered"))
 
 
-def investor_ages(spark: SparkSession, data_dir: str, run_date: date | None = RUN_DATE) -> DataFrame:
+def investor_ages(
+    spark: SparkSession, data_dir: str, run_date: date | None = RUN_DATE
+) -> DataFrame:
     """Each investor's age in completed years."""
     age = age_years("birth_date", F.lit(resolve_run_date(run_date)))
     return Registry.from_parquet(spark, data_dir).investors.select("investor_id", age.alias("age"))

@@ -30,7 +30,8 @@ def pledged_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved sells and surrenders that were settled other than by being honoured."""
     orders = Registry.from_parquet(spark, data_dir).unit_orders
-    return orders.where(is_approved() & is_kind(SELL, SURRENDER) & (F.col("settlement") != HONOURED))
+    has_failed = F.col("settlement") != HONOURED
+    return orders.where(is_approved() & is_kind(SELL, SURRENDER) & has_failed)
 
 
 def cash_book(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
@@ -82,8 +83,8 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts with orders, numbered from the one with most."""
     activity = account_activity(Registry.from_parquet(spark, data_dir).unit_orders)
-    busiest_first = [-F.col("order_count"), F.col("account_id")]
-    return with_serial_number(activity.select("account_id", "order_count"), busiest_first, "serial_no")
+    counts = activity.select("account_id", "order_count")
+    return with_serial_number(counts, [-F.col("order_count"), F.col("account_id")], "serial_no")
 
 
 def largest_redemptions(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:

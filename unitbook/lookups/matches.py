@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from unitbook.defaults import MONTH
 from unitbook.functions.codes import is_redemption, is_sip
+from unitbook.operators.joins import join_parent
 from unitbook.period import Period
 from unitbook.plans.balances import account_activity
 from unitbook.sources.registry import Registry
@@ -38,10 +39,9 @@ def same_day_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_before_opening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash movements on savings plans that are dated before the plan was opened."""
     registry = Registry.from_parquet(spark, data_dir)
-    cash, accounts = registry.cash_txns, registry.accounts
-    is_early = is_sip() & (cash.business_date < accounts.opened_on)
-    early = cash.join(accounts, (cash.account_id == accounts.account_id) & is_early)
-    return early.select("txn_id", cash.account_id, "business_date", "opened_on")
+    cash = join_parent(registry.cash_txns, registry.accounts, "account_id", row_id="txn_id")
+    early = cash.where(is_sip() & (F.col("business_date") < F.col("opened_on")))
+    return early.select("txn_id", "account_id", "business_date", "opened_on")
 
 
 def redeeming_accounts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
@@ -55,8 +55,9 @@ def redeeming_accounts(spark: SparkSession, data_dir: str, period: Period = MONT
 def orphaned_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock rows whose order is null or unknown, and which thus belong to no account."""
     registry = Registry.from_parquet(spark, data_dir)
-    orphans = registry.unit_stock.join(registry.unit_orders, "order_id", "left_anti")
-    return orphans.select(*registry.unit_stock.columns)
+    stock = registry.unit_stock
+    orphans = join_parent(stock, registry.unit_orders, "order_id", "left_anti", row_id="stock_id")
+    return orphans.select(*stock.columns)
 
 
 def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from unitbook.functions.codes import is_purchase
 from unitbook.functions.dates import month_diff, month_start
+from unitbook.plans.flows import with_account
 from unitbook.sources.registry import Registry
 
 _TREND_MONTHS = 12
@@ -25,9 +26,9 @@ def fund_sales_forecast(registry: Registry, cutoff: date, months_ahead: int = 3)
     first_day = F.add_months(last_month, 1 - _TREND_MONTHS)
     last_day = F.last_day(F.add_months(last_month, months_ahead))
     was_open = F.col("opened_on").isNull() | (F.col("opened_on") <= cutoff)
+    in_range = F.col("business_date").between(first_day, last_day)
     counts = (
-        registry.unit_orders.where(is_purchase() & F.col("business_date").between(first_day, last_day))
-        .join(registry.accounts, "account_id")
+        with_account(registry.unit_orders.where(is_purchase() & in_range), registry.accounts)
         .groupBy("fund_id", month_diff(last_month, "business_date").alias("month"))
         .agg(
             F.count("*").alias("actual_count"),

@@ -47,8 +47,8 @@ def surrender_risk_scores(registry: Registry, quarter: Period) -> DataFrame:
     known = _as_it_stood(registry, cutoff)
     past_quarter = Period(quarter.start - timedelta(days=quarter.days), cutoff)
     log_odds = _fit(materialise(_examples(known, known, past_quarter)))
-    risk = 1 / (1 + F.exp(-log_odds))
-    return _examples(registry, known, quarter).select("account_id", "surrendered", risk.alias("risk"))
+    risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
+    return _examples(registry, known, quarter).select("account_id", "surrendered", risk)
 
 
 def _as_it_stood(registry: Registry, cutoff: date) -> Registry:
@@ -116,11 +116,12 @@ def _features(registry: Registry, day: date) -> DataFrame:
 
 def _fit(examples: DataFrame) -> Column:
     """Fit the model and return its log odds as an expression over the feature columns."""
-    left, stayed = examples.agg(F.count_if("surrendered"), F.count_if(~F.col("surrendered"))).first()
+    outcome = F.col("surrendered")
+    left, stayed = examples.agg(F.count_if(outcome), F.count_if(~outcome)).first()
     if not left or not stayed:
         return F.lit(log((left + 1) / (stayed + 1)))
     features = examples.drop("account_id", "surrendered").columns
-    labelled = examples.withColumn("label", F.col("surrendered").cast("double"))
+    labelled = examples.withColumn("label", outcome.cast("double"))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=_REGULARISATION).fit(vectors)
     weights = model.coefficients.toArray().round(_COEFFICIENT_DIGITS).tolist()

@@ -6,32 +6,21 @@ orders. :func:`over_groups` first finds such heavy groups and runs the caller's
 * Ordinary groups use plain windows, at the cost of one shuffle.
 * Heavy groups are cut into blocks of consecutive rows. Each block is a window of its own, and
   inherits the rest of its answer from a table with one row per block.
-
-A random draw of rows decides which groups are heavy and where they are cut. It only spreads the
-work: every row is processed, and the result is the same for any choice of cuts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from unitbook.operators.measures import Measure
+from unitbook.operators.skew import find_heavy_keys
 from unitbook.storage.scratch import materialise
 
-HEAVY_GROUP_ROWS = "spark.unitbook.heavyGroupRows"
-_DEFAULT_HEAVY_GROUP_ROWS = 200_000
-
-# A group is heavy if it is drawn this often. Each of its draws becomes a cut.
-_HEAVY_DRAWS = 8
-# However large the input, this bounds the cuts, and with them the blocks and heavy groups.
-_MAX_DRAWS = 32_768
-
 _BLOCK = "_block"
 
 
@@ -86,7 +75,7 @@ class _HeavyGroups(Groups):
         totals = rows.groupBy(self._identity().alias("_group")).agg(
             *(aggregate.alias(name) for name, aggregate in aggregates.items())
         )
-        # One row per heavy group, of which there are at most _MAX_DRAWS / _HEAVY_DRAWS.
+        # One row per heavy group, and skew.MAX_DRAWS bounds their number.
         joined = rows.join(F.broadcast(totals), self._identity() == F.col("_group"))
         return replace(self, rows=joined.drop("_group"), is_windowed=False)
 
@@ -94,7 +83,7 @@ class _HeavyGroups(Groups):
         blocked = self.transform(lambda rows: materialise(rows.withColumn(_BLOCK, self.block)))
         own = blocked._measured_within([*self.keys, _BLOCK], measures)
         same_block = [self._identity() == F.col("_group"), F.col(_BLOCK) == F.col("_heir")]
-        # One row per block, of which there are at most _MAX_DRAWS plus one per heavy group.
+        # One row per block, and skew.MAX_DRAWS bounds their number.
         joined = own.join(F.broadcast(blocked._inheritance(measures)), same_block)
         combined = (
             measure.combine(F.col(name), F.col(f"_inherited_{name}"))
@@ -106,7 +95,7 @@ class _HeavyGroups(Groups):
 
     def reordered(self, order: Sequence[str]) -> Groups:
         rows = materialise(self.rows)
-        cuts = _find_cuts(rows, self.keys, order, heavy_draws=1)
+        cuts = find_heavy_keys(rows, self.keys, order)
         if cuts is None:
             return Groups(rows, self.keys, order)
         return _HeavyGroups(rows, self.keys, order, cuts.block)
@@ -142,7 +131,7 @@ def over_groups(
     ``order`` is ascending with nulls first, and should tell a group's rows apart, since tied
     rows stay in one block. ``rows`` is read more than once, so materialise a costly input.
     """
-    cuts = _find_cuts(rows, keys, order, _HEAVY_DRAWS)
+    cuts = find_heavy_keys(rows, keys, order)
     if cuts is None:
         return compute(Groups(rows, keys, order))
     ordinary = Groups(rows.where(~cuts.is_heavy), keys, order)
@@ -162,56 +151,5 @@ def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> D
     return over_groups(rows, keys, [], lambda groups: groups.with_totals(**aggregates).rows)
 
 
-class _Cuts(NamedTuple):
-    is_heavy: Column
-    block: Column
-
-
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy_draws: int
-) -> _Cuts | None:
-    """Expressions for whether a row's group is heavy and for its block; None if none is heavy."""
-    heavy_rows = int(rows.sparkSession.conf.get(HEAVY_GROUP_ROWS, str(_DEFAULT_HEAVY_GROUP_ROWS)))
-    group = F.xxhash64(*keys)
-    position = F.struct(group.alias("_hash"), *order)
-    draws = (
-        rows.select(position.alias("cut"))
-        .sample(min(1.0, _HEAVY_DRAWS / heavy_rows), seed=0)
-        .orderBy(F.xxhash64("cut", F.monotonically_increasing_id()))
-        .limit(_MAX_DRAWS)
-    )
-    heavy_groups, cut_count, cuts_json = (
-        draws.groupBy("cut._hash")
-        .agg(F.collect_list("cut").alias("cuts"))
-        .where(F.size("cuts") >= heavy_draws)
-        .agg(
-            F.collect_list("_hash"),
-            F.sum(F.size("cuts")),
-            F.to_json(F.flatten(F.collect_list("cuts"))),
-        )
-        .first()
-    )
-    if not heavy_groups:
-        return None
-    # The cuts enter the plan as one constant, so a retried task cuts in the same places.
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(draws.schema["cut"].dataType)))
-    return _Cuts(group.isin(heavy_groups), _count_at_most(cuts, cut_count, position))
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array do not exceed a value, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def search(sought: Column) -> Column:
-        def advance(count: Column, step: Column) -> Column:
-            fits = F.get(ascending, count + step - 1) <= sought
-            return F.when(fits, count + step).otherwise(count)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # Passing the value through a one-element array evaluates it once and not in every step.
-    return F.transform(F.array(value), search)[0]
-
-
 def _window(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*map(F.desc if backwards else F.asc, order))

@@ -1,7 +1,7 @@
 """Joins and unions that the jobs share.
 
-A join of two scanned tables needs no help: Spark broadcasts a side whose size it has checked,
-and otherwise splits an oversized partition at run time. The functions here cover the rest.
+None of them forces a broadcast. Spark broadcasts a side once it has checked its size, and shuffles
+otherwise; these functions make sure that the shuffle is even.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitbook.functions.dates import month_start, months_spanned
+from unitbook.operators.skew import find_heavy_keys
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -21,6 +22,23 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def join_parent(
+    rows: DataFrame, parents: DataFrame, key: str, how: str = "inner", *, row_id: str
+) -> DataFrame:
+    """Join rows to the parent that each refers to, even if one parent has a third of them.
+
+    The rows of a heavy key are salted by their ``row_id``, and only that key's parent is copied
+    for each salt. Without a heavy key this is a plain join. ``rows`` is scanned once beforehand.
+    """
+    heavy = find_heavy_keys(rows, [key])
+    if heavy is None:
+        return rows.join(parents, key, how)
+    salts = F.when(heavy.is_heavy, heavy.pieces).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from unitbook.functions.codes import is_purchase, is_redemption
 from unitbook.functions.dates import month_start
 from unitbook.functions.numbers import MONEY_TOTAL, money_total
+from unitbook.operators.joins import join_parent
 
 
 def dealings(unit_orders: DataFrame) -> DataFrame:
@@ -14,6 +15,11 @@ def dealings(unit_orders: DataFrame) -> DataFrame:
     return unit_orders.where(dated & (is_purchase() | is_redemption()))
 
 
+def with_account(orders: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
+    """Single orders with their account's columns. Prefer summing per account before a join."""
+    return join_parent(orders, accounts, "account_id", how, row_id="order_id")
+
+
 def order_month() -> Column:
     """The first day of an order's month, named ``month_start``."""
     return month_start("business_date").alias("month_start")

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitbook.functions.codes import is_approved
+from unitbook.functions.codes import is_approved, is_sip
 from unitbook.functions.numbers import unit_total
+from unitbook.operators.joins import join_parent
 from unitbook.operators.picks import latest_by_id
 from unitbook.sources.registry import Registry
 
@@ -22,7 +23,8 @@ def stock_entries(unit_stock: DataFrame, unit_orders: DataFrame) -> DataFrame:
     owners = unit_orders.where(F.col("account_id").isNotNull()).select(
         "order_id", "account_id", F.col("business_date").alias("order_date")
     )
-    return unit_stock.withColumnRenamed("business_date", "stock_date").join(owners, "order_id")
+    stock = unit_stock.withColumnRenamed("business_date", "stock_date")
+    return join_parent(stock, owners, "order_id", row_id="stock_id")
 
 
 def all_entries(registry: Registry) -> DataFrame:
@@ -45,12 +47,27 @@ def holding_accounts(registry: Registry, end: date, start: date | None = None) -
     return registry.accounts.join(positive.drop("fund_id"), "account_id")
 
 
+def active_investors(registry: Registry, end: date, start: date | None = None) -> DataFrame:
+    """The approved investors who registered within the bounds."""
+    return registry.investors.where(is_approved() & _within("registered_on", start, end))
+
+
 def active_holdings(registry: Registry, end: date, start: date | None = None) -> DataFrame:
-    """Holding accounts with their investor, who is approved and registered within the bounds."""
-    investors = registry.investors.where(is_approved() & _within("registered_on", start, end))
+    """The holding accounts of :func:`active_investors`, with the investor's details."""
+    investors = active_investors(registry, end, start)
     return holding_accounts(registry, end, start).join(investors, "investor_id")
 
 
+def active_holders(registry: Registry, end: date, start: date | None = None) -> DataFrame:
+    """The investors behind :func:`active_holdings`, with how many accounts and plans they hold."""
+    counts = (
+        holding_accounts(registry, end, start)
+        .groupBy("investor_id")
+        .agg(F.count("*").alias("holder_accounts"), F.count_if(is_sip()).alias("sip_accounts"))
+    )
+    return counts.join(active_investors(registry, end, start), "investor_id")
+
+
 def fund_holdings(registry: Registry, cutoff: date) -> DataFrame:
     """The ``units`` that each investor holds in each fund, over all their accounts in it."""
     accounts = holding_accounts(registry, cutoff).where(F.col("fund_id").isNotNull())

@@ -15,9 +15,15 @@ from unitbook.sources.registry import Registry
 from unitbook.storage.scratch import materialise
 
 
+def earlier_investors(registry: Registry, period: Period) -> DataFrame:
+    """The ids of the investors who opened an account before the period."""
+    earlier = registry.accounts.where(F.col("opened_on") < period.start)
+    return earlier.select("investor_id").distinct()
+
+
 def investors_with_tenure(registry: Registry, period: Period) -> DataFrame:
     """Investors with ``is_newcomer``: whether they opened no account before the period."""
-    earlier = _earlier_investors(registry, period).withColumn("is_newcomer", F.lit(False))
+    earlier = earlier_investors(registry, period).withColumn("is_newcomer", F.lit(False))
     return registry.investors.join(earlier, "investor_id", "left").fillna({"is_newcomer": True})
 
 
@@ -33,7 +39,7 @@ def new_investor_accounts(registry: Registry, period: Period) -> DataFrame:
         .join(approved.withColumn("has_approved_order", F.lit(True)), "account_id", "left")
         .fillna({"has_approved_order": False})
     )
-    new = join_summary(opened, _earlier_investors(registry, period), "investor_id", "left_anti")
+    new = join_summary(opened, earlier_investors(registry, period), "investor_id", "left_anti")
     return new.select("account_id", "investor_id", "client_code", "opened_on", "has_approved_order")
 
 
@@ -83,6 +89,8 @@ def with_holds_elsewhere(registry: Registry, exits: DataFrame) -> DataFrame:
     holding = _lifetime_totals(registry).where(F.col("net_units") > 0)
     codes = (
         registry.accounts.join(holding, "account_id", "left_semi")
+        .select("investor_id")
+        .distinct()
         .join(registry.investors, "investor_id")
         .select("client_code", F.lit(True).alias("holds_elsewhere"))
         .distinct()
@@ -109,11 +117,6 @@ def realized_returns(registry: Registry) -> DataFrame:
     )
 
 
-def _earlier_investors(registry: Registry, period: Period) -> DataFrame:
-    earlier = registry.accounts.where(F.col("opened_on") < period.start)
-    return earlier.select("investor_id").distinct()
-
-
 def _lifetime_totals(registry: Registry) -> DataFrame:
     return (
         account_orders(registry.unit_orders)

@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitbook.defaults import MONTH
-from unitbook.functions.codes import is_sip
+from unitbook.functions.numbers import count_total
 from unitbook.period import Period
 from unitbook.plans.flows import purchased, redeemed
-from unitbook.plans.holdings import active_holdings
+from unitbook.plans.holdings import active_holders
 from unitbook.plans.movements import full_exits, new_investor_accounts, sip_movement_dates
 from unitbook.sources.registry import Registry
 
 
 def total_investor(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The number of investors who hold units at the period's end."""
-    holdings = active_holdings(Registry.from_parquet(spark, data_dir), period.end)
-    return holdings.agg(F.count_distinct("investor_id").alias("total_investor"))
+    holders = active_holders(Registry.from_parquet(spark, data_dir), period.end)
+    return holders.agg(F.count("*").alias("total_investor"))
 
 
 def total_sip_investor(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The number of savings plans that hold units at the period's end."""
-    holdings = active_holdings(Registry.from_parquet(spark, data_dir), period.end)
-    return holdings.agg(F.count_if(is_sip()).alias("total_sip_investor"))
+    holders = active_holders(Registry.from_parquet(spark, data_dir), period.end)
+    return holders.agg(count_total("sip_accounts").alias("total_sip_investor"))
 
 
 def new_added_investor(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:

@@ -10,7 +10,7 @@ from unitbook.functions.dates import age_years, month_diff
 from unitbook.functions.text import client_name, fill_na_text
 from unitbook.period import Period, resolve_run_date
 from unitbook.plans.balances import account_activity
-from unitbook.plans.holdings import active_holdings
+from unitbook.plans.holdings import active_holders, active_holdings
 from unitbook.plans.prices import latest_navs, newest_free_units
 from unitbook.sources.registry import Registry
 
@@ -64,7 +64,7 @@ def investor_contacts(registry: Registry, period: Period) -> DataFrame:
     Blanks become ``N/A`` only after repeats are removed, so two lines may end up alike.
     """
     contacts = (
-        active_holdings(registry, period.end, period.start)
+        active_holders(registry, period.end, period.start)
         .select(client_name().alias("client_name"), "client_code", "mobile", "email")
         .distinct()
     )

@@ -45,6 +45,7 @@ COUNT_KPIS = (
     "no_of_full_surrender_sip_investor",
 )
 AMOUNT_KPIS = ("total_sell_amount", "total_surrender_amount")
+_PLAN_KPIS = ("total_sip_investor", "new_added_sip_investor", "no_of_full_surrender_sip_investor")
 
 SALE_ITEM = "Sale"
 
@@ -68,17 +69,14 @@ def kpis_from_facts(
     Accounts are rolled up to investors and then to client codes. Each step is an aggregate, so
     the three distinct counts need neither an expansion of rows nor a second pass.
     """
-    plan_counts = _plan_counts()
-    client_marks = [F.bool_or(mark).alias(mark) for mark in ("is_new", "is_emptied", "is_staying")]
-    investors = (
-        _marked_accounts(registry, facts, period)
-        .groupBy("client_code", "investor_id")
-        .agg(F.bool_or("is_holding").alias("is_holding"), *client_marks, *plan_counts.values())
-    )
-    clients = investors.groupBy("client_code").agg(
-        F.count_if("is_holding").alias("total_investor"),
-        *client_marks,
-        *(F.sum(name).alias(name) for name in plan_counts),
+    clients = (
+        _marked_investors(registry, facts, period)
+        .groupBy("client_code")
+        .agg(
+            F.count_if("is_holding").alias("total_investor"),
+            *(F.bool_or(mark).alias(mark) for mark in ("is_new", "is_emptied", "is_staying")),
+            *(F.sum(name).alias(name) for name in _PLAN_KPIS),
+        )
     )
     has_left = F.col("is_emptied") & ~F.col("is_staying")
     counts = clients.withColumns(
@@ -137,9 +135,10 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
     judged over the whole house, so emptying one fund while buying another is no exit. Groups
     whose figures are all 0 are left out.
     """
-    accounts = materialise(_marked_accounts(registry, account_facts(registry, period), period))
-    staying = accounts.where("is_staying").select("client_code", "is_staying").distinct()
-    marked = join_summary(accounts.drop("is_staying"), staying, "client_code", "left")
+    facts = account_facts(registry, period)
+    investors = materialise(_marked_investors(registry, facts, period, by=["fund_id"]))
+    staying = investors.where("is_staying").select("client_code", "is_staying").distinct()
+    marked = join_summary(investors.drop("is_staying"), staying, "client_code", "left")
     amounts = (
         period_amounts(registry.unit_orders, period, by=["account_id"])
         .join(registry.accounts, "account_id", "left")
@@ -163,7 +162,7 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
             distinct_count(F.col("is_holding"), "investor_id").alias("total_investor"),
             distinct_count(F.col("is_new"), "client_code").alias("new_added_investor"),
             distinct_count(has_left, "client_code").alias("no_of_full_surrender_investor"),
-            *_plan_counts().values(),
+            *(count_total(name).alias(name) for name in _PLAN_KPIS),
             *(money_total(name).alias(name) for name in AMOUNT_KPIS),
         )
         .where(has_figure | (F.col("level") == "total"))
@@ -177,39 +176,39 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
     )
 
 
-def _marked_accounts(registry: Registry, facts: DataFrame, period: Period) -> DataFrame:
-    """The accounts of known investors, marked with the figures that they count towards."""
-    has_code = F.col("client_code").isNotNull()
-    is_registered = is_approved() & (F.col("registered_on") <= period.end)
-    is_first_account = F.col("is_newcomer") & period.contains("opened_on")
-    may_leave = has_code & is_approved() & F.col("has_stock_in_period")
+def _marked_investors(
+    registry: Registry, facts: DataFrame, period: Period, by: Sequence[str] = ()
+) -> DataFrame:
+    """Known investors, marked with the figures that they count towards and with their plan counts.
+
+    ``by`` names columns of the accounts under which an investor gets separate rows.
+    """
+    has_units = F.col("snapshot_units") > 0
     net_units = unit_balance(F.col("net_change"), F.col("net_sides"))
-    marks = {
-        "is_holding": is_registered & (F.col("snapshot_units") > 0),
-        "is_new": has_code & is_first_account & F.col("has_approved_order"),
-        "is_emptied": may_leave & (net_units == 0),
-        "is_staying": may_leave & (net_units > 0),
-        "is_sip": is_sip(),
-        "starts_sip": starts_sip(period),
-        "closes_sip": closes_sip(),
-    }
-    return (
+    owners = (
         registry.accounts.join(facts, "account_id")
-        .transform(join_summary, investors_with_tenure(registry, period), "investor_id")
-        .select(
-            "investor_id",
-            "client_code",
-            "fund_id",
-            "agent_id",
-            *(mark.eqNullSafe(True).alias(name) for name, mark in marks.items()),
+        .groupBy("investor_id", *by)
+        .agg(
+            F.bool_or(has_units).alias("has_units"),
+            F.bool_or(period.contains("opened_on") & F.col("has_approved_order")).alias("opened"),
+            F.bool_or(F.col("has_stock_in_period") & (net_units == 0)).alias("emptied"),
+            F.bool_or(F.col("has_stock_in_period") & (net_units > 0)).alias("kept_units"),
+            F.count_if(has_units & is_sip()).alias("plans_held"),
+            F.count_if(starts_sip(period)).alias("new_added_sip_investor"),
+            F.count_if(closes_sip()).alias("no_of_full_surrender_sip_investor"),
         )
     )
-
-
-def _plan_counts() -> dict[str, Column]:
-    conditions = {
-        "total_sip_investor": F.col("is_holding") & F.col("is_sip"),
-        "new_added_sip_investor": F.col("starts_sip"),
-        "no_of_full_surrender_sip_investor": F.col("closes_sip"),
+    has_code = F.col("client_code").isNotNull()
+    is_active = is_approved() & (F.col("registered_on") <= period.end)
+    marks = {
+        "is_holding": is_active & F.col("has_units"),
+        "is_new": has_code & F.col("is_newcomer") & F.col("opened"),
+        "is_emptied": has_code & is_approved() & F.col("emptied"),
+        "is_staying": has_code & is_approved() & F.col("kept_units"),
     }
-    return {name: F.count_if(condition).alias(name) for name, condition in conditions.items()}
+    return (
+        owners.join(investors_with_tenure(registry, period), "investor_id")
+        .withColumns({name: mark.eqNullSafe(True) for name, mark in marks.items()})
+        .withColumn("total_sip_investor", F.when(is_active, F.col("plans_held")))
+        .select("investor_id", "client_code", "agent_id", *by, *marks, *_PLAN_KPIS)
+    )

@@ -11,7 +11,8 @@ WITH normalised_orders AS (
     GROUP BY ALL
 ), ranked AS (
     SELECT *, rank() OVER (PARTITION BY month_start
-                           ORDER BY conversion DESC, total_amount DESC NULLS LAST)::INT AS month_rank
+                           ORDER BY conversion DESC, total_amount DESC NULLS LAST)::INT
+                  AS month_rank
     FROM sales
 )
 SELECT r.*, p.month_rank AS previous_rank

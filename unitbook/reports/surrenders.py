@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from unitbook.functions.codes import SURRENDER, is_kind, is_sip, plan_label
 from unitbook.functions.dates import month_diff
 from unitbook.functions.numbers import money_total
+from unitbook.operators.joins import join_parent
 from unitbook.period import Period
 from unitbook.plans.balances import first_and_last_txns
-from unitbook.plans.flows import net_change
+from unitbook.plans.flows import net_change, with_account
 from unitbook.plans.movements import full_exits
 from unitbook.sources.registry import Registry
 
@@ -21,11 +22,10 @@ def sip_surrenders(registry: Registry, period: Period) -> DataFrame:
     the account's opening to the start of the period.
     """
     orders = registry.unit_orders.where(period.contains("business_date") & is_kind(SURRENDER))
+    plans = registry.accounts.where(is_sip()).join(registry.investors.drop("status"), "investor_id")
+    stock = registry.unit_stock.select("stock_id", "order_id", "remaining_units")
     return (
-        orders.select("order_id", "account_id", "amount")
-        .join(registry.accounts.where(is_sip()), "account_id")
-        .join(registry.unit_stock.select("order_id", "remaining_units"), "order_id")
-        .join(registry.investors, "investor_id")
+        join_parent(stock, with_account(orders, plans), "order_id", row_id="stock_id")
         .join(registry.funds, "fund_id")
         .join(registry.managers, "employee_code")
         .select(

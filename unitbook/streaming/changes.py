@@ -31,7 +31,9 @@ def hourly_volume(changes: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(changes: DataFrame, unit_orders: DataFrame, destination: Destination) -> LiveTable:
+def current_orders(
+    changes: DataFrame, unit_orders: DataFrame, destination: Destination
+) -> LiveTable:
     """Keep a stored copy of ``unit_orders`` current by merging each batch of changes into it."""
     orders = OrderTable(destination.spark, f"{destination.folder}/orders")
     orders.load(unit_orders)
@@ -48,8 +50,11 @@ def order_approvals(
     """
     is_entry = (F.col("change_type") == INSERT) & (F.col("status") == PENDING)
     is_approval = (F.col("change_type") == UPDATE) & is_approved()
-    relevant = ORDER_CHANGES.normalise(changes).where(is_entry | is_approval)
-    stream = relevant.select("order_id", "change_id", "changed_at", is_approval.alias("is_approval"))
+    stream = (
+        ORDER_CHANGES.normalise(changes)
+        .where(is_entry | is_approval)
+        .select("order_id", "change_id", "changed_at", is_approval.alias("is_approval"))
+    )
     events = destination.table("entries_and_approvals", ["order_id", "change_id"])
     matches = destination.table("order_approvals", ["change_id"])
 

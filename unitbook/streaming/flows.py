@@ -57,9 +57,9 @@ def revised_flows(changes: DataFrame, registry: Registry, destination: Destinati
         )
         is_void = (F.col("orders") == 0) & (F.col("original_orders") == 0)
         with destination.staged(moves) as moved:
-            delta = _add_up_months(stack(_booked(moved, "version", 1), _booked(moved, "before", -1)))
+            entries = stack(_booked(moved, "version", 1), _booked(moved, "before", -1))
             # The totals go first: a repeated batch must still find the versions that it replaces.
-            months.accumulate(delta, _add_up_months, batch, delete_when=is_void)
+            months.accumulate(_add_up_months(entries), _add_up_months, batch, delete_when=is_void)
             changed_orders.upsert(moved.drop("before"), batch)
 
     exists = F.col("change_type") != DELETE
@@ -104,7 +104,7 @@ def redemption_windows(
 
 
 def _versions(orders: DataFrame, change_id: Column, exists: Column) -> DataFrame:
-    """What each order means to the totals. Versions sort by change id, the original's null first."""
+    """What each order means to the totals. Versions sort by change id, the original first."""
     counts = exists & (is_purchase() | is_redemption())
     version = F.struct(
         change_id.alias("change_id"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitbook.operators.joins import stack
+from unitbook.operators.joins import join_parent, stack
 from unitbook.period import Period
 from unitbook.plans.account_facts import cash_facts, combine_facts, order_facts, stock_facts
 from unitbook.reports.kpis import AMOUNT_KPIS, kpis_from_facts, period_amounts
@@ -63,7 +63,8 @@ class _KpiLedger:
         if self.waiting_stock.exists():
             pending = stack(pending, self.waiting_stock.read())
         owners = self.order_owners.read_inserts().withColumn("has_order", F.lit(True))
-        with self.destination.staged(pending.join(owners, "order_id", "left")) as entries:
+        matched = join_parent(pending, owners, "order_id", "left", row_id="stock_id")
+        with self.destination.staged(matched) as entries:
             parts = (
                 order_facts(orders, self.period),
                 stock_facts(entries, self.period),

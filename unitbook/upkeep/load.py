@@ -42,11 +42,11 @@ def _copy_table(source: Registry, table: Table, folder: str) -> dict[str, int]:
     rows = source.raw(table)
     table.check_schema(rows)
     altered = Observation()
-    if table.flags:
-        counts = (F.count_if(F.col(flag) != normalise_flag(flag)).alias(flag) for flag in table.flags)
+    counts = [F.count_if(F.col(flag) != normalise_flag(flag)).alias(flag) for flag in table.flags]
+    if counts:
         rows = rows.observe(altered, *counts)
     table.normalise(rows).write.parquet(table.path_in(folder))
-    return altered.get if table.flags else {}
+    return altered.get if counts else {}
 
 
 def _check_key(rows: DataFrame, table: Table) -> None:

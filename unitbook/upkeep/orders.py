@@ -14,6 +14,8 @@ from unitbook.operators.picks import latest_by_id
 from unitbook.sources.schemas import UNIT_ORDERS
 from unitbook.storage.keyed_table import KeyedTable
 
+_TRACKED_COLUMNS = ("status", "settlement", "amount")
+
 
 class OrderTable:
     """A stored copy of the orders that batches of changes are merged into.
@@ -50,7 +52,7 @@ def order_versions(order_changes: DataFrame) -> DataFrame:
     even where they run against the ids, so a version may have no or negative length.
     """
     deleted = F.col("change_type") == DELETE
-    tracked = (F.when(~deleted, F.col(name)).alias(name) for name in ("status", "settlement", "amount"))
+    tracked = (F.when(~deleted, F.col(name)).alias(name) for name in _TRACKED_COLUMNS)
     state = F.struct(deleted.alias("deleted"), *tracked).alias("state")
     changes = order_changes.select("order_id", "change_id", "changed_at", state).distinct()
 
