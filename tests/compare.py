@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +27,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows equally often, in any order. Only doubles may differ, in their last digits."""
     found, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)

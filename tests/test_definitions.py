@@ -1,19 +1,34 @@
 """Every ready-made query against the plain SQL that defines it."""
 
 import importlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 import unitbook
-from tests.compare import assert_matches_definition
+from tests.compare import assert_matches_definition, plan_of
 from unitbook.definitions import sql_definition
 from unitbook.operators.skew import HEAVY_KEY_ROWS
 
 ROOT = Path(unitbook.__file__).parent
 QUERY_FILES = [*ROOT.glob("*/queries.py"), *ROOT.glob("lookups/*.py"), ROOT / "reports/figures.py"]
 
+# The registry to run on and the session settings to run with.
+SCENARIOS = {
+    "realistic": ("sample_dir", {}),
+    "messy": (
+        "messy_dir",
+        {
+            HEAVY_KEY_ROWS: "20",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.session.timeZone": "America/St_Johns",
+        },
+    ),
+    "empty": ("empty_dir", {}),
+}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -27,30 +42,32 @@ def defined_queries() -> list[Callable]:
     ]
 
 
-each_query = pytest.mark.parametrize("query", defined_queries(), ids=lambda query: query.__name__)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark) -> Iterator[dict[Callable, Future]]:
+    """Starts the selected comparisons side by side, since each is too small to fill the cores."""
+    data_fixture, settings = SCENARIOS[request.param]
+    data_dir, session = request.getfixturevalue(data_fixture), spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
 
+    def compare(query: Callable) -> DataFrame:
+        result = query(session, data_dir)
+        assert_matches_definition(result, query, data_dir)
+        return result
 
-def test_every_definition_belongs_to_a_query():
-    definitions = sorted(path.stem for path in ROOT.glob("*/sql/*.sql"))
-    assert sorted(query.__name__ for query in defined_queries()) == definitions
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    selected = [case["query"] for case in cases if case.get("comparisons") == request.param]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_a_realistic_registry(spark, sample_dir, query):
-    result = query(spark, sample_dir)
-    assert_matches_definition(result, query, sample_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("query", defined_queries(), ids=lambda query: query.__name__)
+def test_a_query_matches_its_definition(comparisons, query):
+    plan = plan_of(comparisons[query].result())
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@each_query
-def test_on_messy_rows_with_split_groups_and_an_odd_time_zone(spark, messy_dir, configure, query):
-    configure(HEAVY_KEY_ROWS, 20)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.session.timeZone", "America/St_Johns")
-    assert_matches_definition(query(spark, messy_dir), query, messy_dir)
-
-
-@each_query
-def test_on_an_empty_registry(spark, empty_dir, query):
-    assert_matches_definition(query(spark, empty_dir), query, empty_dir)
+def test_every_definition_belongs_to_a_query():
+    definitions = sorted(path.stem for path in ROOT.glob("*/sql/*.sql"))
+    assert sorted(query.__name__ for query in defined_queries()) == definitions

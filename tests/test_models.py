@@ -32,8 +32,13 @@ def messy_past_dir(tmp_path_factory) -> str:
     return book.write(tmp_path_factory.mktemp("past"))
 
 
-def test_risk_ranks_and_sizes_the_next_quarter(spark, large_sample_dir):
-    scores = queries.surrender_risk_scores(spark, large_sample_dir).toPandas()
+@pytest.fixture(params=["sample_dir", "large_sample_dir"])
+def realistic_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_risk_ranks_and_sizes_the_next_quarter(spark, realistic_dir):
+    scores = queries.surrender_risk_scores(spark, realistic_dir).toPandas()
     left, stayed = scores.surrendered.sum(), (~scores.surrendered).sum()
     rank_sum = scores.risk.rank()[scores.surrendered].sum()
     assert (rank_sum - left * (left + 1) / 2) / (left * stayed) >= 0.58
@@ -64,9 +69,8 @@ def test_without_history_risk_is_even(book, run):
     assert_rows(run(queries.surrender_risk_scores), [(account, False, 0.5)])
 
 
-@pytest.mark.parametrize("source", ["sample_dir", "large_sample_dir"])
-def test_segments_are_tight_and_settled(spark, request, source):
-    investors = queries.investor_segments(spark, request.getfixturevalue(source)).toPandas()
+def test_segments_are_tight_and_settled(spark, realistic_dir):
+    investors = queries.investor_segments(spark, realistic_dir).toPandas()
     points = np.log1p(investors[list(HABITS)].astype(float))
     points = (points - points.mean()) / points.std(ddof=0)
     means = points.groupby(investors.segment).mean()
@@ -96,8 +100,8 @@ def test_investors_who_are_alike_share_a_segment(book, run, kinds):
     assert_rows(sizes.select("count"), [(3,)] * kinds)
 
 
-def test_the_forecast_beats_last_years_mean(spark, large_sample_dir):
-    months = queries.fund_sales_forecast(spark, large_sample_dir).toPandas()
+def test_the_forecast_beats_last_years_mean(spark, realistic_dir):
+    months = queries.fund_sales_forecast(spark, realistic_dir).toPandas()
     error = months[["forecast", "baseline"]].sub(months.actual_count, axis=0).abs().sum()
     assert error.forecast <= 0.75 * error.baseline
 

@@ -5,12 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import day
-from tests.compare import assert_rows, connect
+from tests.compare import assert_rows, connect, plan_of, rows_of
 from unitbook import Registry
+from unitbook.plans.holdings import snapshots
 from unitbook.sources import schemas
 from unitbook.sources.jdbc import SETTING_PREFIX, JdbcSettings, read_jdbc
 from unitbook.sources.statements import run_statement
-from unitbook.upkeep.load import KeyViolationError
+from unitbook.upkeep.load import KeyViolationError, store_bucketed
 from unitbook.upkeep.queries import registry_load
 
 
@@ -122,3 +123,15 @@ def test_missing_and_mistyped_columns_are_named(spark, book, tmp_path):
     problems = "fund_id should be bigint but is string; fund_name should be string but is missing"
     with pytest.raises(schemas.SchemaError, match=problems):
         registry_load(spark, data_dir)
+
+
+def test_a_bucketed_store_joins_stock_to_orders_without_a_shuffle(
+    spark, messy_dir, tmp_path, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    source = Registry.from_parquet(spark, messy_dir)
+    plain, bucketed = snapshots(source), snapshots(store_bucketed(source, "bucketed", 4))
+    assert "hashpartitioning(order_id" in plan_of(plain)
+    assert "hashpartitioning(order_id" not in plan_of(bucketed)
+    assert_rows(bucketed, rows_of(plain))

@@ -51,11 +51,18 @@ def test_a_failed_write_leaves_the_earlier_table_and_no_litter(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
 
 
-def test_what_is_replaced_is_kept(spark, tmp_path):
-    (tmp_path / "table").mkdir()
-    (tmp_path / "table" / "notes.txt").write_text("mine")
+def test_a_replaced_edition_is_kept(spark, tmp_path):
+    replace_table(spark.range(2), str(tmp_path / "table"))
     assert_rows(replace_table(spark.range(1), str(tmp_path / "table")), [(0,)])
-    assert [file.read_text() for file in tmp_path.glob(".superseded/*/notes.txt")] == ["mine"]
+    [earlier] = tmp_path.glob(".superseded/table-*")
+    assert_rows(spark.read.parquet(str(earlier)), [(0,), (1,)])
+
+
+def test_a_folder_of_other_files_is_left_alone(spark, tmp_path):
+    (tmp_path / ".notes").write_text("mine")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["mine"]
 
 
 def test_a_snapshot_replaces_only_its_own_date_even_when_empty(spark, tmp_path):

@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.run(build_session(f"unitbook {options.command}"), options) or 0
-    except (ValueError, NoBusinessDayError) as error:
+    except (ValueError, FileExistsError, NoBusinessDayError) as error:
         print(f"unitbook: {error}", file=sys.stderr)
         return 1
 
@@ -92,7 +93,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         live = jobs.kpis(options.period)
     else:
         raise ValueError("The kpis stream needs --period")
-    live.result().show(truncate=False)
+    live.query.awaitTermination()
+    # There is no table to show until the first file has arrived.
+    with suppress(FileNotFoundError):
+        live.read().show(truncate=False)
 
 
 def _registry(spark: SparkSession, options: argparse.Namespace) -> Registry:

@@ -15,8 +15,9 @@ def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the files that land in a folder, with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # By default Spark would ignore a file whose time stamp is a week behind the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(table.schema).parquet(folder)
 
 
 def replay_table(

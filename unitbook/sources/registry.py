@@ -44,6 +44,17 @@ class Registry:
         """Read tables or views of the declared names from a relational database."""
         return cls(spark, lambda table: read_registry_table(spark, settings, table))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> Registry:
+        """Read tables of the declared names from a database of Spark's catalog."""
+
+        def read(table: Table) -> DataFrame:
+            rows = spark.read.table(f"{database}.{table.name}")
+            table.check_schema(rows)
+            return rows.select(*table.columns)
+
+        return cls(spark, read)
+
     def raw(self, table: Table) -> DataFrame:
         """A table with its flags as they were written."""
         return self._read(table)

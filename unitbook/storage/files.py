@@ -9,9 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Spark's readers skip names that start with a dot.
-SUPERSEDED = ".superseded"
+# Spark's readers skip names that start with a dot or an underscore.
+_SUPERSEDED = ".superseded"
 _STAGING_PREFIX = ".staging-"
+_PUBLISHED_MARK = "_PUBLISHED"
 
 
 class Folder:
@@ -44,6 +45,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def is_empty(self) -> bool:
+        """Whether nothing lies here, hidden or not."""
+        return not self.exists() or not self._fs.listStatus(self._path)
+
+    def touch(self) -> None:
+        """Make an empty file at this path."""
+        self._fs.createNewFile(self._path)
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder in one step. The target must not exist."""
         if target.exists():
@@ -56,7 +65,7 @@ class Folder:
         """Take an earlier edition out of readers' sight, keeping it in ``.superseded``."""
         if self.exists():
             edition = f"{self._path.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-            self.move_to(self.parent / f"{SUPERSEDED}/{edition}")
+            self.move_to(self.parent / f"{_SUPERSEDED}/{edition}")
 
     def temporary_child(self, prefix: str) -> Folder:
         """Make a new folder in this one that lasts until the Spark application ends."""
@@ -81,9 +90,13 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
     The output appears whole or not at all, and a failure leaves the earlier edition in place.
     A replaced edition is kept beside it under ``.superseded``, as the record of what was sent.
+    A path that holds anything other than an earlier edition is refused.
     """
     target = Folder(spark, path)
+    if not (target.is_empty() or (target / _PUBLISHED_MARK).exists()):
+        raise FileExistsError(f"{target} holds files that were not published by this library")
     with target.parent.staging_child() as draft:
         yield str(draft)
+        (draft / _PUBLISHED_MARK).touch()
         target.supersede()
         draft.move_to(target)

@@ -7,7 +7,7 @@ from unitbook.concurrency import map_concurrently
 from unitbook.functions.codes import normalise_flag
 from unitbook.operators.joins import stack
 from unitbook.sources.registry import Registry
-from unitbook.sources.schemas import REGISTRY_TABLES, Table
+from unitbook.sources.schemas import REGISTRY_TABLES, UNIT_ORDERS, UNIT_STOCK, Table
 from unitbook.storage.files import publishing
 
 
@@ -37,6 +37,23 @@ def load_registry(source: Registry, store_dir: str, concurrency: int = 1) -> Dat
     return stack(*(_profile(store, *loaded) for loaded in zip(REGISTRY_TABLES, changes)))
 
 
+def store_bucketed(source: Registry, database: str, buckets: int) -> Registry:
+    """Copy the ten tables into a catalog database that has none of them yet, laid out for joins.
+
+    Nearly every job joins stock to orders, the two largest tables. Both are bucketed and sorted by
+    order id here, so that join needs no shuffle from then on. Choose ``buckets`` to
+    give a few hundred megabytes of orders each.
+    """
+    for table in REGISTRY_TABLES:
+        rows = source.normalised(table)
+        writer = rows.write
+        if table in (UNIT_ORDERS, UNIT_STOCK):
+            one_file_per_bucket = rows.repartition(buckets, "order_id")
+            writer = one_file_per_bucket.write.bucketBy(buckets, "order_id").sortBy("order_id")
+        writer.saveAsTable(f"{database}.{table.name}", format="parquet")
+    return Registry.from_catalog(source.spark, database)
+
+
 def _copy_table(source: Registry, table: Table, folder: str) -> dict[str, int]:
     """Write one table, counting on the way how many values of each flag were altered."""
     rows = source.raw(table)
