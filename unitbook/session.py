@@ -1,23 +1,30 @@
 """A Spark session set up for the library's jobs."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+_STARTUP_SETTINGS = {
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+_DEFAULT_SETTINGS = {
     # Split a skewed join even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python line of every expression doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "unitbook") -> SparkSession:
-    """Start or reuse a session. The master and resources come from ``spark-submit``."""
-    conf = SparkConf().setAll(list(RECOMMENDED_SETTINGS.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+def build_session(
+    app_name: str = "unitbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session. The library's defaults fill in what the cluster leaves open."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
