@@ -45,3 +45,16 @@ def test_backfill_stores_the_history(spark, store, tmp_path):
 def test_stream_catches_up_with_the_feed(store, tmp_path, capsys):
     assert main(["stream", "monthly_flows", "--data", store, "--output", str(tmp_path)]) == 0
     assert "1500.00" in capsys.readouterr().out
+
+
+def test_list_says_what_each_query_does(capsys):
+    assert main(["list"]) == 0
+    assert "top_holders_per_fund(cutoff): The ten largest" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("cutoff", "holders"), [("2024-12-09", 0), ("2024-12-10", 1)])
+def test_query_takes_typed_arguments(spark, store, tmp_path, cutoff, holders):
+    folders = ["--data", store, "--output", f"{tmp_path}/out"]
+    assert main(["query", "active_holdings", f"cutoff={cutoff}", *folders]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == holders
+    assert main(["query", "active_holdings", "colour=red", *folders]) == 1

@@ -1,6 +1,5 @@
 """Every ready-made query against the plain SQL that defines it."""
 
-import importlib
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -12,9 +11,10 @@ import unitbook
 from tests.compare import assert_matches_definition, plan_of
 from unitbook.definitions import sql_definition
 from unitbook.operators.skew import HEAVY_KEY_ROWS
+from unitbook.ready_made import QUERIES
 
 ROOT = Path(unitbook.__file__).parent
-QUERY_FILES = [*ROOT.glob("*/queries.py"), *ROOT.glob("lookups/*.py"), ROOT / "reports/figures.py"]
+DEFINED_QUERIES = list(filter(sql_definition, QUERIES.values()))
 
 # The registry to run on and the session settings to run with.
 SCENARIOS = {
@@ -32,16 +32,6 @@ SCENARIOS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def defined_queries() -> list[Callable]:
-    names = sorted(f"unitbook.{path.parent.name}.{path.stem}" for path in QUERY_FILES)
-    return [
-        function
-        for name in names
-        for function in vars(importlib.import_module(name)).values()
-        if getattr(function, "__module__", None) == name and sql_definition(function)
-    ]
-
-
 @pytest.fixture(scope="module", params=SCENARIOS)
 def comparisons(request, spark) -> Iterator[dict[Callable, Future]]:
     """Starts the selected comparisons side by side, since each is too small to fill the cores."""
@@ -62,7 +52,7 @@ def comparisons(request, spark) -> Iterator[dict[Callable, Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", defined_queries(), ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", DEFINED_QUERIES, ids=lambda query: query.__name__)
 def test_a_query_matches_its_definition(comparisons, query):
     plan = plan_of(comparisons[query].result())
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
@@ -70,4 +60,4 @@ def test_a_query_matches_its_definition(comparisons, query):
 
 def test_every_definition_belongs_to_a_query():
     definitions = sorted(path.stem for path in ROOT.glob("*/sql/*.sql"))
-    assert sorted(query.__name__ for query in defined_queries()) == definitions
+    assert sorted(query.__name__ for query in DEFINED_QUERIES) == definitions

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day
 from tests.compare import assert_rows
+from unitbook.storage.files import Folder
 from unitbook.storage.keyed_table import KeyedTable
 from unitbook.storage.scratch import CHECKPOINT_DIR, materialise
 from unitbook.storage.sheets import export_sheet, read_sheet
@@ -75,6 +76,16 @@ def test_a_snapshot_replaces_only_its_own_date_even_when_empty(spark, tmp_path):
     assert set(tmp_path.glob("report_date=2024-11-30/*")) == november_files
 
 
+def test_a_folder_lists_its_visible_entries(spark, tmp_path):
+    folder = tmp_path / "a, {b} é"
+    assert Folder(spark, str(folder)).names() == []
+    folder.mkdir()
+    assert Folder(spark, str(folder)).names() == []
+    for name in ("z}", "x,y", "_hidden", ".hidden"):
+        (folder / name).mkdir()
+    assert Folder(spark, f"{folder}/").names() == ["x,y", "z}"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     files = materialise(spark.range(3)).inputFiles()

@@ -71,7 +71,8 @@ def month_end_holdings(registry: Registry, months: Period) -> DataFrame:
 
 def store_month_end_holdings(registry: Registry, path: str, months: Period) -> DataFrame:
     """Replace these months in a table partitioned by month end, and return the whole table."""
-    holdings = month_end_holdings(registry, months)
+    # Every task holds every month, and would otherwise write a small file for each.
+    holdings = month_end_holdings(registry, months).hint("rebalance", "month_end")
     return replace_dates(holdings, path, "month_end", covered=months.month_ends())
 
 

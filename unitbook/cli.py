@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
 from pathlib import Path
+from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
 from unitbook.concurrency import DEFAULT_CONCURRENCY
 from unitbook.period import Period
 from unitbook.plans.calendar import NoBusinessDayError, reporting_period
+from unitbook.ready_made import QUERIES, describe
 from unitbook.reports.backfill import backfill_kpis
 from unitbook.reports.catalogue import REPORTS
 from unitbook.reports.run import FAILED, run_reports
@@ -21,6 +23,7 @@ from unitbook.sources.jdbc import JdbcSettings
 from unitbook.sources.registry import Registry
 from unitbook.sources.statements import run_statement
 from unitbook.storage.sheets import export_sheet
+from unitbook.storage.snapshots import replace_table
 from unitbook.streaming.destination import Destination
 from unitbook.streaming.jobs import JOB_NAMES, StreamJobs
 from unitbook.upkeep.load import load_registry
@@ -29,6 +32,9 @@ from unitbook.upkeep.load import load_registry
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    if options.command == "list":
+        print(*map(describe, QUERIES.values()), sep="\n")
+        return 0
     try:
         return options.run(build_session(f"unitbook {options.command}"), options) or 0
     except (ValueError, FileExistsError, NoBusinessDayError) as error:
@@ -79,13 +85,23 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     export_sheet(rows, options.output)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    query = QUERIES[options.name]
+    arguments = dict(_parse_argument(query, text) for text in options.arguments)
+    rows = query(spark, options.data, **arguments)
+    if options.csv:
+        export_sheet(rows, options.output)
+    else:
+        replace_table(rows, options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     jobs = StreamJobs(
         lambda table: read_feed(
             spark, table.path_in(options.feeds or options.data), table, options.files_per_batch
         ),
         _registry(spark, options),
-        Destination(spark, options.output, options.interval),
+        Destination(spark, options.output, options.interval, options.state_partitions),
     )
     if options.job != "kpis":
         live = getattr(jobs, options.job)()
@@ -103,12 +119,15 @@ def _registry(spark: SparkSession, options: argparse.Namespace) -> Registry:
     return Registry.from_parquet(spark, options.data, check=True)
 
 
-def _parse_period(text: str) -> Period:
-    start, _, end = text.partition(":")
-    try:
-        return Period(date.fromisoformat(start), date.fromisoformat(end))
-    except ValueError as error:
-        raise argparse.ArgumentTypeError(f"expected START:END as ISO dates ({error})") from error
+def _parse_argument(query: Callable, text: str) -> tuple[str, object]:
+    """Read ``NAME=VALUE`` as the type that the query declares for that argument."""
+    name, _, value = text.partition("=")
+    declared = get_type_hints(query).get(name)
+    parsers = {date: date.fromisoformat, Period: Period.parse, int: int, str: str}
+    for option in get_args(declared) or [declared]:
+        if option in parsers and name != "data_dir":
+            return name, parsers[option](value)
+    raise ValueError(f"Cannot set {name} of {describe(query)}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "the registry folder, holding <table>.parquet"},
         "--output": {"required": True, "help": "the folder to write"},
         "--run-date": {"type": date.fromisoformat, "help": "today by default"},
-        "--period": {"type": _parse_period, "metavar": "START:END", "help": "both days included"},
+        "--period": {"type": Period.parse, "metavar": "START:END", "help": "both days included"},
     }
     parser = argparse.ArgumentParser(prog="unitbook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -144,9 +163,17 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run a statement with :start and :end into CSV", *dated_output)
     sql.add_argument("file", type=Path, help="a file of Spark SQL")
 
+    commands.add_parser("list", help="list the ready-made queries with their arguments")
+
+    query = command("query", _query, "run a ready-made query and store its result", "--output")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="as shown by 'list'")
+    query.add_argument("arguments", nargs="*", metavar="NAME=VALUE", help="like cutoff=2024-06-30")
+    query.add_argument("--csv", action="store_true", help="write CSV instead of Parquet")
+
     stream = command("stream", _stream, "keep a table current from feeds", "--output", "--period")
     stream.add_argument("job", choices=JOB_NAMES)
     stream.add_argument("--feeds", help="where files land in <table>.parquet/; --data by default")
     stream.add_argument("--interval", help='like "1 minute"; by default stop once caught up')
     stream.add_argument("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH)
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start")
     return parser

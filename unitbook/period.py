@@ -22,6 +22,12 @@ class Period:
         if self.start > self.end:
             raise ValueError(f"A period cannot start on {self.start} and end on {self.end}")
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read a period written like ``2024-12-01:2024-12-31``."""
+        start, _, end = text.partition(":")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     @classmethod
     def month_to_date(cls, end: date) -> Period:
         """The first of ``end``'s month through ``end``."""

@@ -98,22 +98,19 @@ def first_and_last_txns(cash_txns: DataFrame) -> DataFrame:
     An undated movement counts as earliest and the lower id breaks ties. The last is the one with
     the highest id, whatever its date.
     """
-    ends = (
+    first = F.min(F.struct("business_date", "txn_id", "amount"))
+    # Only comparing whole rows needs a sort, so a caller that wants just the date is spared it.
+    first_date = F.when(F.count("business_date") == F.count("*"), F.min("business_date"))
+    return (
         cash_txns.where(F.col("account_id").isNotNull())
         .groupBy("account_id")
         .agg(
-            F.min(F.struct("business_date", "txn_id", "amount")).alias("first"),
-            F.max(F.struct("txn_id", "business_date", "amount")).alias("last"),
+            first["txn_id"].alias("first_txn_id"),
+            first_date.alias("first_date"),
+            first["amount"].alias("first_amount"),
+            F.max("txn_id").alias("last_txn_id"),
+            F.max_by("business_date", "txn_id").alias("last_date"),
+            F.max_by("amount", "txn_id").alias("last_amount"),
             F.count("*").alias("txn_count"),
         )
     )
-    return ends.select(
-        "account_id",
-        F.col("first.txn_id").alias("first_txn_id"),
-        F.col("first.business_date").alias("first_date"),
-        F.col("first.amount").alias("first_amount"),
-        F.col("last.txn_id").alias("last_txn_id"),
-        F.col("last.business_date").alias("last_date"),
-        F.col("last.amount").alias("last_amount"),
-        "txn_count",
-    )

@@ -41,8 +41,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark's readers would see."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # Fetched as one "{path,path}" text: a JVM call per entry is slow after many batches.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listed = apache.commons.lang3.ArrayUtils.toString(paths).removeprefix("{").removesuffix("}")
+        _, *names = f",{listed}".split(f",{self}/")
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def is_empty(self) -> bool:

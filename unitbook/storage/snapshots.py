@@ -31,7 +31,7 @@ def replace_dates(
     spark = rows.sparkSession
     table = Folder(spark, path)
     with table.staging_child() as draft:
-        rows.hint("rebalance", date_column).write.partitionBy(date_column).parquet(str(draft))
+        rows.write.partitionBy(date_column).parquet(str(draft))
         written = set(draft.names())
         for partition in sorted(written | {f"{date_column}={day}" for day in covered}):
             target = table / partition

@@ -42,7 +42,8 @@ class Destination:
     """One stream's folder. A stream started on the same folder again resumes where it stopped.
 
     With an ``interval`` such as ``"1 minute"`` the stream keeps running. Without one it works off
-    what has arrived and ends.
+    what has arrived and ends. ``state_partitions`` is fixed at a stream's first start, and is the
+    session's number of shuffle partitions by default.
 
     Spark repeats the last batch after a failure. Handlers get a name for each batch and pass it
     to their tables, which ignore a name that they have seen.
@@ -51,6 +52,7 @@ class Destination:
     spark: SparkSession
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """One of the stream's tables."""
@@ -70,7 +72,7 @@ class Destination:
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             handle(rows, f"batch-{batch_id}")
 
-        return self._start(stream.writeStream.foreachBatch(on_batch))
+        return self._writer(stream).foreachBatch(on_batch).start()
 
     def on_updates(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Call ``handle`` with the rows of a streaming aggregate that each batch changed.
@@ -83,29 +85,36 @@ class Destination:
             with self.staged(rows) as changed:
                 handle(changed, f"batch-{batch_id}")
 
-        return self._start(stream.writeStream.outputMode("update").foreachBatch(on_batch))
+        with _STARTING, self._state_settings():
+            return self._writer(stream).outputMode("update").foreachBatch(on_batch).start()
 
     def append(self, stream: DataFrame, name: str) -> LiveTable:
         """Append each row exactly once to a Parquet table."""
         path = f"{self.folder}/{name}"
-        query = self._start(stream.writeStream.format("parquet").option("path", path))
+        with _STARTING, self._state_settings():
+            query = self._writer(stream).start(path, format="parquet")
         return LiveTable(query, lambda: self.spark.read.schema(stream.schema).parquet(path))
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _STARTING, self._state_settings():
-            return writer.start()
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger)
 
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
-        """Fill in state settings that the session leaves open. A stream copies them on start."""
+        """Apply the state settings while a stream starts, which is when it copies them."""
         conf = self.spark.conf
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
-        for name in unset:
-            conf.set(name, _STATE_SETTINGS[name])
+        wanted = {name: conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        before = {name: conf.get(name, None) for name in wanted}
+        for name, value in wanted.items():
+            conf.set(name, value)
         try:
             yield
         finally:
-            for name in unset:
-                conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)

@@ -1,5 +1,7 @@
 """Live totals of money: by month, by month under revision, and by sliding week."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def monthly_flows(orders: DataFrame, destination: Destination) -> LiveTable:
         .withColumn("net_amount", net_change(*_TOTALS))
     )
     months = destination.small_table("monthly_flows", ["month_start"])
-    return LiveTable(destination.on_updates(totals, months.upsert), months.read)
+    # Each task sends one row per month, so the state needs no more than one partition.
+    query = replace(destination, state_partitions=1).on_updates(totals, months.upsert)
+    return LiveTable(query, months.read)
 
 
 def revised_flows(changes: DataFrame, registry: Registry, destination: Destination) -> LiveTable:

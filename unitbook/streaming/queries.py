@@ -69,8 +69,8 @@ def order_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str) -> StreamJobs:
-    return StreamJobs(
-        feed=partial(replay_table, spark, data_dir),
-        registry=Registry.from_parquet(spark, data_dir),
-        destination=Destination(spark, scratch_folder(spark)),
-    )
+    registry = Registry.from_parquet(spark, data_dir)
+    # Spark never merges partitions of state, so their number follows the cluster and the data.
+    partitions = max(spark.sparkContext.defaultParallelism, len(registry.accounts.inputFiles()))
+    destination = Destination(spark, scratch_folder(spark), state_partitions=partitions)
+    return StreamJobs(partial(replay_table, spark, data_dir), registry, destination)
