@@ -1,9 +1,10 @@
 """Small registries for tests. All names, numbers and addresses in them are made up."""
 
 import random
+from collections import defaultdict
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -229,3 +230,22 @@ def messy_book(seed: int) -> Book:
     for rows in book.rows.values():
         rng.shuffle(rows)
     return book
+
+
+def extreme_book(seed: int) -> Book:
+    """A messy registry with ids all over 64 bits, far-off dates and the largest numbers."""
+    rng, book = random.Random(seed), messy_book(seed)
+    ids = defaultdict(lambda: rng.randrange(-(2**63), 2**63))
+    extremes = {
+        "date": ["1753-01-01", "1969-12-31", "2199-12-31"],
+        "decimal(18,4)": ["99999999999999.9999", "-99999999999999.9999", "0.0001"],
+        "decimal(18,2)": ["9999999999999999.99", "-9999999999999999.99", "0.01"],
+        "decimal(12,4)": ["99999999.9999", "-1", "0.0001"],
+    }
+    for table in ALL_TABLES:
+        for row, (column, data_type) in product(book.rows[table.name], table.columns.items()):
+            if data_type == "bigint" and row.get(column) is not None:
+                row[column] = ids[row[column]]
+            elif data_type in extremes and column != table.key and rng.random() < 0.02:
+                row[column] = rng.choice(extremes[data_type])
+    return book

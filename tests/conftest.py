@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import Book, messy_book
+from tests.builders import Book, extreme_book, messy_book
 from unitbook.operators.skew import HEAVY_KEY_ROWS
 from unitbook.storage.scratch import CHECKPOINT_DIR
 
@@ -48,6 +48,12 @@ def messy_dir(tmp_path_factory) -> str:
     return messy_book(seed=1).write(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    """A messy registry that also has values at the edges of their types."""
+    return extreme_book(seed=1).write(tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """A registry with a calendar, a fund and a manager, but no investors and no dealing."""

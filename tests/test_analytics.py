@@ -14,6 +14,8 @@ from unitbook.analytics import queries
 from unitbook.audits.orders import quarantine_orders
 from unitbook.defaults import YEAR_END
 
+SMALL_REGISTRIES = ("messy_dir", "extreme_dir", "empty_dir")
+
 APPROVED_ORDERS = """
     SELECT order_id, account_id, business_date, lower(rtrim(kind, ' ')) AS kind, units, amount,
            lower(rtrim(settlement, ' ')) AS settlement
@@ -28,7 +30,7 @@ BOOKED_ORDERS = f"""
 """
 
 
-@pytest.fixture(params=["sample_dir", "messy_dir", "empty_dir"])
+@pytest.fixture(params=["sample_dir", *SMALL_REGISTRIES])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -122,7 +124,7 @@ def test_linked_groups_match_a_flood_fill(spark, data_dir, any_group_size):
     assert_rows(queries.linked_investor_groups(spark, data_dir), expected.values())
 
 
-@pytest.mark.parametrize("data_dir", ["large_sample_dir", "messy_dir", "empty_dir"], indirect=True)
+@pytest.mark.parametrize("data_dir", ["large_sample_dir", *SMALL_REGISTRIES], indirect=True)
 def test_active_investor_estimates_are_within_five_percent(spark, data_dir):
     dealers = defaultdict(list)
     for fund, on, investor in fetch(
@@ -142,7 +144,7 @@ def test_active_investor_estimates_are_within_five_percent(spark, data_dir):
         assert in_year == pytest.approx(len(year), rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("data_dir", ["large_sample_dir", "messy_dir", "empty_dir"], indirect=True)
+@pytest.mark.parametrize("data_dir", ["large_sample_dir", *SMALL_REGISTRIES], indirect=True)
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
     groups = defaultdict(list)
     for fund, kind, amount in fetch(

@@ -27,6 +27,7 @@ SCENARIOS = {
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     ),
+    "extreme": ("extreme_dir", {}),
     "empty": ("empty_dir", {}),
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")

@@ -22,7 +22,7 @@ def failing(rows):
 
 def test_a_sheet_gives_back_any_text_unchanged(spark, tmp_path):
     # Awkward text, made up for the test.
-    pieces = [*',"\\\n\r \t#\'a\0', "\r\n", '""', "é", "é", "🏠", "﻿", " ", "N/A"]
+    pieces = [*",\"\\\n\r \t#'a\0é🏠\ufeff\u2028", "\r\n", '""', "e\u0301", "N/A"]
     rng = random.Random(0)
     texts = [None, "", "x" * 100_000, *pieces]
     texts += ["".join(rng.choices(pieces, k=rng.randint(2, 6))) for _ in range(3000)]

@@ -1,6 +1,6 @@
 """How many investors deal and in what sizes, in bounded memory per group."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitbook.functions.codes import DIVIDEND, SELL, SURRENDER, is_approved, is_kind, is_purchase
@@ -9,8 +9,8 @@ from unitbook.sources.registry import Registry
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misses a quantile's rank by less than 0.1%.
+_QUANTILE_SKETCH_SIZE = 4000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -42,15 +42,26 @@ def active_investors(registry: Registry) -> DataFrame:
 
 
 def order_size_quantiles(registry: Registry) -> DataFrame:
-    """Estimates of the median and of very large approved order amounts, by fund and kind."""
-    quantiles = F.percentile_approx("amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    """Estimates of the median and of very large approved order amounts, by fund and kind.
+
+    Amounts are sketched as whole cents and not as doubles, so each estimate is a real amount.
+    """
+    cents = (F.col("amount") * 100).cast("bigint")
+
+    def amount_at(quantile: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(quantile))
+        return (found.cast("decimal(18,0)") / 100).cast("decimal(18,2)")
+
     orders = registry.unit_orders.where(is_approved() & is_kind(SELL, DIVIDEND, SURRENDER))
     return (
         with_account(orders.dropna(subset="amount"), registry.accounts)
         .groupBy("fund_id", "kind")
-        .agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
-        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(_QUANTILES)})
-        .drop("quantiles")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .withColumns({name: amount_at(quantile) for name, quantile in _QUANTILES.items()})
+        .drop("sketch")
     )
 
 

@@ -158,5 +158,6 @@ def investor_movement_monthly(registry: Registry, months: Period) -> DataFrame:
             F.count_if(~arrives).alias("departed"),
         )
     )
+    # One row per month is left at this point.
     holders = F.sum("change").over(Window.orderBy("month_end")).alias("holders")
     return monthly.select("month_end", holders, "first_time", "returned", "departed")

@@ -1,4 +1,7 @@
-"""The business calendar, and the month-to-date period that a report covers."""
+"""The business calendar, and the month-to-date period that a report covers.
+
+The calendar has at most one row per day, so the windows over all of it stay small.
+"""
 
 from datetime import date
 

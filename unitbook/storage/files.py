@@ -54,6 +54,10 @@ class Folder:
         """Whether nothing lies here, hidden or not."""
         return not self.exists() or not self._fs.listStatus(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files under this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def touch(self) -> None:
         """Make an empty file at this path."""
         self._fs.createNewFile(self._path)

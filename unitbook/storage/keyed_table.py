@@ -21,6 +21,8 @@ from unitbook.storage.scratch import staged
 _NUMBER = "_batch_number"
 _DELETED = "_deleted"
 _FOLDER_NAME = re.compile(r"(\d+)-(full|part)-([\w.-]+)")
+# Parts must reach this share of the full copy before it is worth rewriting.
+_COMPACTION_SHARE = 0.25
 
 
 class _Commit(NamedTuple):
@@ -33,7 +35,8 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A stored table with one row per key. Null is a key like any other.
 
-    A full copy is written after every ``compact_after`` parts. Use 0 for a small table.
+    After every ``compact_after`` parts, a full copy is written if they have grown large beside
+    the last one. With 0, which suits a small table, every batch writes a full copy.
     """
 
     def __init__(
@@ -118,7 +121,13 @@ class KeyedTable:
         return True
 
     def _is_full_copy_due(self) -> bool:
-        return not self.exists() or len(self._live_commits()) > self._compact_after
+        if self._compact_after == 0 or not self.exists():
+            return True
+        full, *parts = self._live_commits()
+        if not parts or len(parts) % self._compact_after:
+            return False
+        full_size, *part_sizes = (Folder(self.spark, each.path).size() for each in (full, *parts))
+        return sum(part_sizes) >= _COMPACTION_SHARE * full_size
 
     def _commit(self, content: DataFrame, batch: str, *, force_full: bool = False) -> None:
         number = max((commit.number + 1 for commit in self._commits()), default=0)

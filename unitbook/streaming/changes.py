@@ -18,8 +18,22 @@ APPROVAL_DEADLINE = timedelta(hours=72)
 
 
 def land_changes(changes: DataFrame, destination: Destination) -> LiveTable:
-    """Store each change once with all its columns, however late a repeat of it arrives."""
-    return destination.append(changes.dropDuplicates(["change_id"]), "order_changes")
+    """Store each change once with all its columns, however late a repeat of it arrives.
+
+    The stored ids are the only memory of what was seen. Just the batch's own range of ids is read
+    back, which Parquet's statistics narrow to recent files unless an old change is repeated.
+    """
+    landed = destination.table("order_changes", ["change_id"])
+
+    def on_batch(rows: DataFrame, batch: str) -> None:
+        new = rows.distinct()
+        if landed.exists():
+            lowest, highest = rows.agg(F.min("change_id"), F.max("change_id")).first()
+            seen = landed.read_inserts().where(F.col("change_id").between(lowest, highest))
+            new = new.join(seen, "change_id", "left_anti")
+        landed.upsert(new, batch)
+
+    return LiveTable(destination.on_rows(changes, on_batch), landed.read_inserts)
 
 
 def hourly_volume(changes: DataFrame) -> DataFrame:

@@ -88,13 +88,6 @@ class Destination:
         with _STARTING, self._state_settings():
             return self._writer(stream).outputMode("update").foreachBatch(on_batch).start()
 
-    def append(self, stream: DataFrame, name: str) -> LiveTable:
-        """Append each row exactly once to a Parquet table."""
-        path = f"{self.folder}/{name}"
-        with _STARTING, self._state_settings():
-            query = self._writer(stream).start(path, format="parquet")
-        return LiveTable(query, lambda: self.spark.read.schema(stream.schema).parquet(path))
-
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
