@@ -2,7 +2,7 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import defaultdict, deque
 from decimal import Decimal
 
 import pytest
@@ -180,6 +180,46 @@ def test_redemptions_use_up_the_oldest_lots_first(book, run):
     )
 
 
+def test_gains_are_split_by_year_and_term_over_all_accounts(book, run):
+    investor = book.investor()
+    first, second = book.account(investor), book.account(investor)
+    book.order(first, "sell", 10, "2022-12-31", amount=100)
+    book.order(first, "sell", 3, "2023-01-01", amount=100)
+    book.order(first, "surr", 11, "2024-01-01", amount=220)
+    book.order(first, "surr", 5, "2025-01-01", amount=None)
+    book.order(second, "sell", 1, "2024-05-01", amount=10)
+    book.order(second, "surr", 1, "2024-06-01", amount=12)
+    assert_rows(
+        run(queries.realized_gains_by_year),
+        [
+            (investor, 2024, "long", 10, 0, 100, 200, 100),
+            (investor, 2024, "short", 2, 0, Decimal("43.33"), 32, Decimal("-11.33")),
+            (investor, 2025, "long", 2, 2, 0, 0, 0),
+        ],
+    )
+
+
+def test_gains_match_a_queue_of_lots(spark, messy_dir, any_group_size):
+    owners = dict(fetch(messy_dir, "SELECT account_id, investor_id FROM accounts"))
+    orders = [row for row in fetch(messy_dir, BOOKED_ORDERS) if row[3] > 0 and row[0] in owners]
+    lots, redeemed = defaultdict(deque), defaultdict(Decimal)
+    for account, on, kind, units, _ in orders:
+        if kind != "surr":
+            lots[account].append((on, units))
+    for account, on, kind, wanted, _ in orders:
+        while kind == "surr" and wanted and lots[account]:
+            bought_on, units = lots[account].popleft()
+            taken = min(units, wanted)
+            term = "long" if (on - bought_on).days > 365 else "short"
+            redeemed[owners[account], on.year, term] += taken
+            wanted -= taken
+            if taken < units:
+                lots[account].appendleft((bought_on, units - taken))
+    gains = queries.realized_gains_by_year(spark, messy_dir)
+    expected = [(*key, units) for key, units in redeemed.items()]
+    assert_rows(gains.select("investor_id", "year", "term", "units"), expected)
+
+
 def test_a_rerun_of_month_ends_replaces_only_its_months_even_with_nothing(book, run, tmp_path):
     account = book.account()
     book.deal(account, on="2025-01-15")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day
 from tests.compare import assert_rows, rows_of
+from unitbook import Registry
 from unitbook.operators import groups, measures, skew
 from unitbook.operators.components import connected_components
 from unitbook.operators.joins import join_as_of, join_parent, mark_not_in
@@ -80,6 +81,15 @@ def test_totals_cover_the_whole_group(spark, any_group_size):
     assert_rows(totalled, [(*row, totals[row[:2]]) for row in rows])
 
 
+def test_the_setting_decides_which_stored_keys_are_heavy(spark, messy_dir, configure):
+    registry = Registry.from_parquet(spark, messy_dir)
+    assert skew.find_heavy_keys(registry.unit_orders, ["account_id"]) is None
+    configure(skew.HEAVY_KEY_ROWS, 20)
+    assert skew.find_heavy_keys(registry.unit_orders, ["account_id"])
+    assert skew.find_heavy_keys(registry.unit_stock, ["order_id"])
+    assert skew.find_heavy_keys(registry.order_changes, ["order_id"])
+
+
 def test_a_heavy_group_is_cut_into_small_blocks(spark, configure):
     configure(skew.HEAVY_KEY_ROWS, 2000)
     rows = spark.range(150_000).withColumn("key", F.greatest("id", F.lit(50_000)))

@@ -121,6 +121,11 @@ def sip_payment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return savings_plans.sip_payment_streaks(Registry.from_parquet(spark, data_dir))
 
 
+def sip_arrears(spark: SparkSession, data_dir: str, cutoff: date = YEAR_END) -> DataFrame:
+    """Savings plans that still hold units but have stopped paying, for managers to call."""
+    return savings_plans.sip_arrears(Registry.from_parquet(spark, data_dir), cutoff)
+
+
 def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement lines for every account, with running units and net investment."""
     return statements.account_statement(Registry.from_parquet(spark, data_dir))
@@ -131,6 +136,11 @@ def fifo_redemption_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.fifo_redemption_lots(Registry.from_parquet(spark, data_dir))
 
 
+def realized_gains_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each investor's short- and long-term gains on the units redeemed in each year."""
+    return statements.realized_gains_by_year(Registry.from_parquet(spark, data_dir))
+
+
 def average_cost_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving-average cost of the units that each account still holds."""
     return statements.average_cost_basis(Registry.from_parquet(spark, data_dir))

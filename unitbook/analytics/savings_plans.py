@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitbook.functions.codes import is_purchase, is_sip
+from unitbook.functions.codes import DISHONOURED, SELL, is_kind, is_purchase, is_sip
 from unitbook.functions.dates import month_diff
 from unitbook.functions.numbers import money_total, ratio
 from unitbook.plans.flows import order_month
+from unitbook.plans.holdings import holding_accounts
 from unitbook.sources.registry import Registry
 
 
@@ -55,6 +56,28 @@ def sip_payment_streaks(registry: Registry) -> DataFrame:
     )
 
 
+def sip_arrears(registry: Registry, cutoff: date) -> DataFrame:
+    """The call list of plans that still hold units but were not paid in the cutoff's month.
+
+    ``months_missed`` counts that month too. ``payment_failed`` tells a plan whose payment has
+    bounced since from one whose owner simply stopped. A plan that was never paid is not listed.
+    """
+    paid_on = F.when(is_purchase(), F.col("business_date"))
+    bounced_on = F.when(F.col("settlement") == DISHONOURED, F.col("business_date"))
+    overdue = (
+        registry.unit_orders.where(is_kind(SELL) & (F.col("business_date") <= cutoff))
+        .groupBy("account_id")
+        .agg(
+            F.max(paid_on).alias("last_paid_on"),
+            month_diff(F.max(paid_on), F.lit(cutoff)).alias("months_missed"),
+            (F.max(bounced_on) > F.max(paid_on)).eqNullSafe(True).alias("payment_failed"),
+        )
+        .where(F.col("months_missed") > 0)
+    )
+    plans = holding_accounts(registry, cutoff).where(is_sip())
+    return plans.select("account_id", "investor_id", "remaining_units").join(overdue, "account_id")
+
+
 def _paid_months(registry: Registry, dated: Column) -> DataFrame:
     """One row per plan and month with a purchase, which keeps every plan's window small."""
     return (

@@ -8,9 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitbook.functions.codes import SURRENDER, is_booked, is_kind, signed_amount, signed_units
-from unitbook.functions.numbers import MONEY_TOTAL, UNIT_TOTAL, ratio, zero_if_null
+from unitbook.functions.numbers import (
+    MONEY_TOTAL,
+    UNIT_TOTAL,
+    money_total,
+    ratio,
+    unit_total,
+    zero_if_null,
+)
 from unitbook.operators.groups import Groups, over_groups, with_measures
 from unitbook.operators.measures import running_count, running_max, running_min, running_sum
+from unitbook.plans.flows import net_change
 from unitbook.sources.registry import Registry
 
 _ACCOUNT = ["account_id"]
@@ -47,46 +55,37 @@ def account_statement(registry: Registry) -> DataFrame:
 def fifo_redemption_lots(registry: Registry) -> DataFrame:
     """Match redeemed units to the purchases and dividends they came from, oldest first.
 
-    Lots are laid end to end by their units, and so are redemptions. Every overlap begins where a
-    lot or a redemption begins, so it is enough to walk those points and pair the latest lot with
-    the latest redemption. Units redeemed beyond the last lot match nothing.
+    ``cost`` and ``proceeds`` are the matched share of the two orders' amounts. ``days_held`` is
+    negative where an account redeemed units before it had them.
     """
-    is_out, units = F.col("is_out"), F.col("units")
+    return _matched_lots(registry).drop("redeemed_on")
 
-    def match(accounts: Groups) -> DataFrame:
-        laid_out = accounts.with_measures(
-            gained=running_sum(F.when(is_out, 0).otherwise(units)),
-            redeemed=running_sum(F.when(is_out, units).otherwise(0)),
-        )
-        end = F.when(is_out, F.col("redeemed")).otherwise(F.col("gained"))
-        stretches = laid_out.transform(
-            lambda rows: rows.withColumns({"start": end - units, "end": end}).drop(
-                "gained", "redeemed"
-            )
-        )
-        stretch = F.struct("end", "order_id", "business_date", "units", "amount")
-        paired = stretches.reordered(["start", "is_out"]).with_measures(
-            lot=running_max(F.when(~is_out, stretch)),
-            redemption=running_max(F.when(is_out, stretch)),
-        )
-        overlap = F.least("lot.end", "redemption.end") - F.col("start")
-        return paired.rows.select(
-            "account_id", "lot", "redemption", overlap.alias("overlap")
-        ).dropna(subset=["lot", "redemption"])
 
-    def share_of(order: str) -> Column:
-        fraction = ratio(F.col("overlap"), F.col(f"{order}.units"))
-        return F.col(f"{order}.amount").cast("double") * fraction
+def realized_gains_by_year(registry: Registry, long_term_days: int = 365) -> DataFrame:
+    """Each investor's yearly gains on redeemed units, first in first out, as for a tax statement.
 
-    matches = over_groups(_unit_moves(registry), _ACCOUNT, _SEQUENCE, match)
-    return matches.where(F.col("overlap") > 0).select(
-        F.col("redemption.order_id").alias("redemption_id"),
-        F.col("lot.order_id").alias("lot_id"),
-        "account_id",
-        F.col("overlap").cast("decimal(18,4)").alias("units"),
-        F.datediff("redemption.business_date", "lot.business_date").alias("days_held"),
-        share_of("lot").alias("cost"),
-        share_of("redemption").alias("proceeds"),
+    Units held for more than ``long_term_days`` are shown apart. Units for which either order lacks
+    an amount are counted as ``unpriced_units`` and left out of the money.
+    """
+    is_priced = F.col("cost").isNotNull() & F.col("proceeds").isNotNull()
+    parts = {
+        "units": F.col("units"),
+        "unpriced_units": F.when(~is_priced, F.col("units")),
+        "cost": F.when(is_priced, F.col("cost").cast("decimal(19,2)")),
+        "proceeds": F.when(is_priced, F.col("proceeds").cast("decimal(19,2)")),
+    }
+    term = F.when(F.col("days_held") > long_term_days, "long").otherwise("short")
+    return (
+        _matched_lots(registry)
+        .groupBy("account_id", F.year("redeemed_on").alias("year"), term.alias("term"))
+        .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
+        .join(registry.accounts, "account_id")
+        .groupBy("investor_id", "year", "term")
+        .agg(
+            *(unit_total(name).alias(name) for name in ("units", "unpriced_units")),
+            *(money_total(name).alias(name) for name in ("cost", "proceeds")),
+        )
+        .withColumn("gain", net_change("proceeds", "cost"))
     )
 
 
@@ -126,6 +125,53 @@ def average_cost_basis(registry: Registry) -> DataFrame:
     return bases.withColumn("average_cost", ratio(F.col("cost_basis"), F.col("units_left")))
 
 
+def _matched_lots(registry: Registry) -> DataFrame:
+    """One row for each redemption and lot that share units.
+
+    Lots are laid end to end by their units, and so are redemptions. Every overlap begins where a
+    lot or a redemption begins, so it is enough to walk those points and pair the latest lot with
+    the latest redemption. Units redeemed beyond the last lot match nothing.
+    """
+    is_out, units = F.col("is_out"), F.col("units")
+
+    def match(accounts: Groups) -> DataFrame:
+        laid_out = accounts.with_measures(
+            gained=running_sum(F.when(is_out, 0).otherwise(units)),
+            redeemed=running_sum(F.when(is_out, units).otherwise(0)),
+        )
+        end = F.when(is_out, F.col("redeemed")).otherwise(F.col("gained"))
+        stretches = laid_out.transform(
+            lambda rows: rows.withColumns({"start": end - units, "end": end}).drop(
+                "gained", "redeemed"
+            )
+        )
+        stretch = F.struct("end", "order_id", "business_date", "units", "amount")
+        paired = stretches.reordered(["start", "is_out"]).with_measures(
+            lot=running_max(F.when(~is_out, stretch)),
+            redemption=running_max(F.when(is_out, stretch)),
+        )
+        overlap = F.least("lot.end", "redemption.end") - F.col("start")
+        return paired.rows.select(
+            "account_id", "lot", "redemption", overlap.alias("overlap")
+        ).dropna(subset=["lot", "redemption"])
+
+    def share_of(order: str) -> Column:
+        fraction = ratio(F.col("overlap"), F.col(f"{order}.units"))
+        return F.col(f"{order}.amount").cast("double") * fraction
+
+    matches = over_groups(_unit_moves(registry), _ACCOUNT, _SEQUENCE, match)
+    return matches.where(F.col("overlap") > 0).select(
+        F.col("redemption.order_id").alias("redemption_id"),
+        F.col("lot.order_id").alias("lot_id"),
+        "account_id",
+        F.col("overlap").cast("decimal(18,4)").alias("units"),
+        F.datediff("redemption.business_date", "lot.business_date").alias("days_held"),
+        share_of("lot").alias("cost"),
+        share_of("redemption").alias("proceeds"),
+        F.col("redemption.business_date").alias("redeemed_on"),
+    )
+
+
 def _booked_orders(registry: Registry) -> DataFrame:
     return registry.unit_orders.where(is_booked()).dropna(subset=["account_id", "business_date"])
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType
 HEAVY_KEY_ROWS = "spark.unitbook.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = 200_000
 
+# About what a stored row takes. An input no larger than one heavy key is not worth a scan.
+_BYTES_PER_ROW = 16
 # Rows are drawn at a rate at which a key of that size comes up this often.
 _HEAVY_DRAWS = 8
 # However large the input, this bounds the number of cuts, and with it the number of heavy keys.
@@ -40,6 +42,8 @@ def find_heavy_keys(
     Blocks are runs of consecutive rows in ascending ``order``, numbered in that order.
     """
     heavy_rows = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
+    if _estimated_bytes(rows) < heavy_rows * _BYTES_PER_ROW:
+        return None
     key_hash = F.xxhash64(*keys)
     position = F.struct(key_hash.alias("_hash"), *order)
     draws = (
@@ -66,6 +70,11 @@ def find_heavy_keys(
     return HeavyKeys(key_hash.isin(hashes), _count_at_most(cuts, sum(sizes), position), max(sizes))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which it derives from file sizes without reading any data."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array do not exceed a value, by binary search."""
     steps = F.lit([2**power for power in reversed(range(length.bit_length()))])

@@ -64,7 +64,7 @@ def sip_movements(registry: Registry, period: Period) -> DataFrame:
 
 
 def full_exits(registry: Registry, period: Period) -> DataFrame:
-    """The emptied accounts of clients who left in the period, with their investor's details.
+    """The emptied accounts of clients who left in the period, with their investor's contacts.
 
     Only approved investors' accounts with a stock entry in the period are looked at. One has left
     if its net units are 0 and none of those accounts under the same client code has any. Units in
@@ -73,11 +73,14 @@ def full_exits(registry: Registry, period: Period) -> DataFrame:
     """
     entries = all_entries(registry).where(period.contains("stock_date"))
     touched = entries.select("account_id").distinct()
+    investors = registry.investors.where(is_approved()).select(
+        "investor_id", "investor_name", "client_code", "mobile", "email", "agent_id"
+    )
     candidates = materialise(
         registry.accounts.join(touched, "account_id", "left_semi")
         .join(_lifetime_totals(registry), "account_id")
         .where(F.col("net_units") >= 0)
-        .join(registry.investors.where(is_approved()), "investor_id")
+        .join(investors, "investor_id")
     )
     staying = candidates.where(F.col("net_units") > 0).select("client_code").distinct()
     emptied = candidates.where(F.col("net_units") == 0)
