@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unitbook.operators.groups import Groups, over_groups
 from unitbook.operators.joins import join_as_of
 from unitbook.operators.picks import latest_with_ties
 from unitbook.sources.registry import Registry
@@ -37,11 +38,23 @@ def with_price(registry: Registry, rows: DataFrame, day: Column) -> DataFrame:
     return join_as_of(rows, price_history(registry), ["fund_id"], day, since="nav_date")
 
 
-def newest_free_units(unit_stock: DataFrame) -> DataFrame:
-    """Of the stock rows on each order's last stock date, those with unpledged units."""
-    stock = unit_stock.select("order_id", "stock_id", "fund_id", "business_date", "free_units")
-    newest = latest_with_ties(stock, "order_id", "business_date")
-    return newest.where(F.col("free_units") > 0).drop("business_date")
+def newest_stock(unit_stock: DataFrame) -> DataFrame:
+    """The stock rows on each order's last stock date.
+
+    ``free_funds`` lists the funds for which any of the order's such rows has unpledged units.
+    """
+    free_fund = F.when(F.col("free_units") > 0, F.col("fund_id"))
+
+    def on_last_date(orders: Groups) -> DataFrame:
+        return (
+            orders.with_totals(last_date=F.max("business_date"))
+            .transform(lambda rows: rows.where(F.col("business_date") == F.col("last_date")))
+            .with_totals(free_funds=F.collect_set(free_fund))
+            .rows.drop("business_date", "last_date")
+        )
+
+    stock = unit_stock.drop("remaining_units").dropna(subset=["order_id", "business_date"])
+    return over_groups(stock, ["order_id"], [], on_last_date)
 
 
 def current_free_units(registry: Registry) -> DataFrame:
@@ -52,7 +65,7 @@ def current_free_units(registry: Registry) -> DataFrame:
     orders = registry.unit_orders.select("account_id", "order_id", "business_date")
     return (
         latest_with_ties(orders, "account_id", "business_date")
-        .join(newest_free_units(registry.unit_stock), "order_id")
+        .join(newest_stock(registry.unit_stock).where(F.col("free_units") > 0), "order_id")
         .join(latest_navs(registry), "fund_id", "left")
         .select(
             "account_id",

@@ -11,7 +11,7 @@ from unitbook.functions.text import client_name, fill_na_text
 from unitbook.period import Period, resolve_run_date
 from unitbook.plans.balances import account_activity
 from unitbook.plans.holdings import active_holders, active_holdings
-from unitbook.plans.prices import latest_navs, newest_free_units
+from unitbook.plans.prices import latest_navs, newest_stock
 from unitbook.sources.registry import Registry
 
 
@@ -26,16 +26,21 @@ def investor_demographics(
     ``months_of_investment`` also runs from the snapshot's order.
     """
     today = F.lit(resolve_run_date(run_date))
-    free_units = newest_free_units(registry.unit_stock).select("order_id", "fund_id", "free_units")
+    stock = newest_stock(registry.unit_stock).withColumnRenamed("fund_id", "stock_fund_id")
     prices = latest_navs(registry).select("fund_id", "sell_price")
+    has_units = (F.col("stock_fund_id") == F.col("fund_id")) & (F.col("free_units") > 0)
+    # A snapshot's order always has stock, so any of its rows can stand for "no value". That
+    # allows an inner join, in which Spark can split an order that has very many rows.
+    has_none = ~F.array_contains("free_funds", F.col("fund_id")).eqNullSafe(True)
     is_current = F.col("order_date") == F.col("last_order_date")
-    current_value = F.when(is_current, F.col("free_units") * F.col("sell_price"))
+    current_value = F.when(is_current & has_units, F.col("free_units") * F.col("sell_price"))
     return (
         active_holdings(registry, cutoff)
         .where(F.col("investor_name").isNotNull())
         .drop("free_units")
         .join(account_activity(registry.unit_orders), "account_id")
-        .join(free_units, ["order_id", "fund_id"], "left")
+        .join(stock, "order_id")
+        .where(has_units | has_none)
         .join(prices, "fund_id", "left")
         .join(registry.funds, "fund_id", "left")
         .join(registry.occupations, "occupation_id", "left")
