@@ -1,16 +1,21 @@
+from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import day
 from tests.compare import assert_rows, connect, plan_of, rows_of
 from unitbook import Registry
+from unitbook.lookups.listings import cash_book
 from unitbook.plans.holdings import snapshots
 from unitbook.sources import schemas
+from unitbook.sources.feeds import replay_table
 from unitbook.sources.jdbc import SETTING_PREFIX, JdbcSettings, read_jdbc
 from unitbook.sources.statements import run_statement
+from unitbook.streaming.destination import Destination
 from unitbook.upkeep.load import KeyViolationError, store_bucketed
 from unitbook.upkeep.queries import registry_load
 
@@ -125,6 +130,23 @@ def test_missing_and_mistyped_columns_are_named(spark, book, tmp_path):
         registry_load(spark, data_dir)
 
 
+def test_a_partitioned_table_is_pruned_and_replayed_where_it_lies(spark, messy_dir, tmp_path):
+    cash = Registry.from_parquet(spark, messy_dir).cash_txns
+    writer = cash.withColumn("branch", F.lit(1)).write.partitionBy("branch", "business_date")
+    writer.parquet(schemas.CASH_TXNS.path_in(str(tmp_path)))
+
+    december = cash_book(spark, str(tmp_path))
+    assert "PartitionFilters: [isnotnull(business_date" in plan_of(december)
+    assert_rows(december, rows_of(cash_book(spark, messy_dir)))
+
+    batches = []
+    stream = replay_table(spark, str(tmp_path), schemas.CASH_TXNS)
+    destination = Destination(spark, str(tmp_path / "out"))
+    destination.on_rows(stream, lambda rows, _: batches.append(rows_of(rows))).awaitTermination()
+    assert len(batches) == 3
+    assert_rows(cash, chain(*batches))
+
+
 def test_a_bucketed_store_joins_stock_to_orders_without_a_shuffle(
     spark, messy_dir, tmp_path, configure
 ):

@@ -17,7 +17,7 @@ def read_feed(
     """Stream the files that land in a folder, with the table's declared schema."""
     # By default Spark would ignore a file whose time stamp is a week behind the newest.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(table.schema).parquet(folder)
+    return reader.schema(table.schema).parquet(folder).select(*table.columns)
 
 
 def replay_table(

@@ -26,16 +26,17 @@ class Registry:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, *, check: bool = False) -> Registry:
-        """Read ``<folder>/<table>.parquet`` with the declared schemas.
+        """Read ``<folder>/<table>.parquet``, partitioned or not, with the declared schemas.
 
         With ``check``, a table whose files lack a column or hold another type is refused when it
         is opened. Without it no footer is read up front, and a missing column reads as null.
         """
 
         def read(table: Table) -> DataFrame:
+            path = table.path_in(folder)
             if check:
-                table.check_schema(spark.read.parquet(table.path_in(folder)))
-            return spark.read.schema(table.schema).parquet(table.path_in(folder))
+                table.check_schema(spark.read.parquet(path))
+            return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
         return cls(spark, read)
 

@@ -40,7 +40,8 @@ def export_address_book(
     filled = book.withColumns({name: fill_na_text(F.col(name)) for name in texts})
     path = output_path(spark, output_dir, "address_book")
     export_sheet(filled, path, ADDRESS_BOOK_HEADERS)
-    return read_sheet(spark, path, book.schema)
+    labelled = read_sheet(spark, path, book.toDF(*ADDRESS_BOOK_HEADERS).schema)
+    return labelled.toDF(*book.columns)
 
 
 def export_order_snapshots(

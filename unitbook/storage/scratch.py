@@ -24,8 +24,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them back, without their lineage."""
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, f"{scratch_folder(spark)}/rows")
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
@@ -35,7 +34,8 @@ def staged(rows: DataFrame, folder: Folder) -> Iterator[DataFrame]:
         yield _write_and_read(folder.spark, rows, str(path))
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
