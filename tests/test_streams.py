@@ -154,6 +154,26 @@ def test_a_month_that_an_order_only_passed_through_disappears(spark, book, tmp_p
     assert_rows(deliveries.catch_up(), [december])
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, book, tmp_path):
+    deliveries = Deliveries(spark, book, tmp_path, StreamJobs.monthly_flows)
+    settings = spark.conf.getAll
+    book.order(1)
+    deliveries.deliver()
+    live = deliveries.start()
+    live.result()
+    [state] = live.query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 1 and "rocksdbGetCount" in state.customMetrics
+    assert spark.conf.getAll == settings
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, book, tmp_path):
+    deliveries = Deliveries(spark, book, tmp_path, StreamJobs.monthly_flows)
+    deliveries.deliver()
+    KeyedTable(spark, f"{tmp_path}/out/monthly_flows", ["id"]).upsert(spark.range(1), "batch-0")
+    with pytest.raises(FileExistsError, match="not its checkpoint"):
+        deliveries.start()
+
+
 def test_increments_of_activity_add_up_and_count_once(spark, messy_dir, tmp_path):
     orders = Registry.from_parquet(spark, messy_dir).raw(UNIT_ORDERS)
     is_recent = (F.col("business_date") > MONTH.end).eqNullSafe(True)

@@ -142,8 +142,10 @@ def _started_plans(registry: Registry, accounts: DataFrame) -> DataFrame:
 
 
 def _client_exits(entries: DataFrame, accounts: DataFrame) -> DataFrame:
-    """In each month, a client counts as gone from the first entry on an emptied account until
-    the first entry on one that still has net units.
+    """The days on which clients start and stop counting as gone.
+
+    In each month that lasts from the first entry on an emptied account until the first entry on
+    one that still has net units.
     """
     first_entries = (
         entries.dropna(subset="stock_date")

@@ -47,8 +47,9 @@ def export_address_book(
 def export_order_snapshots(
     spark: SparkSession, data_dir: str, month_end: date = YEAR_END, output_dir: str | None = None
 ) -> DataFrame:
-    """Archive the orders by month end, restate one month with its approved orders only, and
-    return the size and amount of every snapshot.
+    """Archive the orders by month end, then restate one month with its approved orders only.
+
+    Returns the size and amount of every snapshot.
     """
     orders = Registry.from_parquet(spark, data_dir).raw(UNIT_ORDERS).dropna(subset="business_date")
     path = output_path(spark, output_dir, "order_snapshots")

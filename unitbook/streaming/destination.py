@@ -70,7 +70,7 @@ class Destination:
         """Call ``handle`` with each batch of a stream that has no state."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            handle(rows, f"batch-{batch_id}")
+            handle(rows, _batch_name(batch_id))
 
         return self._writer(stream).foreachBatch(on_batch).start()
 
@@ -83,16 +83,25 @@ class Destination:
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             with self.staged(rows) as changed:
-                handle(changed, f"batch-{batch_id}")
+                handle(changed, _batch_name(batch_id))
 
         with _STARTING, self._state_settings():
             return self._writer(stream).outputMode("update").foreachBatch(on_batch).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._check_progress_is_intact()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger)
 
+    def _check_progress_is_intact(self) -> None:
+        """Without its checkpoint a stream would reuse batch names for different rows."""
+        names = Folder(self.spark, self.folder).names()
+        if "checkpoint" in names:
+            return
+        if any(_batch_name(0) in self.table(name, []).applied_batches() for name in names):
+            raise FileExistsError(f"{self.folder} has a stream's tables but not its checkpoint")
+
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """Apply the state settings while a stream starts, which is when it copies them."""
@@ -111,3 +120,7 @@ class Destination:
                     conf.unset(name)
                 else:
                     conf.set(name, value)
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id}"

@@ -1,5 +1,7 @@
 """The daily report's eight figures, kept current from three streams."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ def live_kpis(
 
     New rows are folded into a stored row of facts per account. The counts are read off those rows
     and the registry's accounts and investors, so history is never aggregated again.
+
+    Those facts hold for one period only, so each period has a subfolder of its own.
     """
+    destination = replace(destination, folder=f"{destination.folder}/{period.start}_{period.end}")
     feeds = {"orders": UNIT_ORDERS.normalise(orders), "stock": stock, "cash": cash}
     tagged = stack(*(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items()))
     ledger = _KpiLedger(registry, period, destination)
@@ -33,8 +38,10 @@ def live_kpis(
 
 
 class _KpiLedger:
-    """The stream's tables. Each is written before any table that it was computed from changes,
-    so a batch that is repeated after a failure finds the same inputs for what is still missing.
+    """The stream's tables, and the order in which a batch updates them.
+
+    A table that is computed from another's earlier state is written before that one changes. A
+    batch that is repeated after a failure thus finds the same inputs for what is still missing.
     """
 
     def __init__(self, registry: Registry, period: Period, destination: Destination) -> None:
