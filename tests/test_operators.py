@@ -65,9 +65,9 @@ def test_measures_match_a_loop_over_each_group(spark, any_group_size):
     check_measures_against_a_loop(spark)
 
 
-def test_running_out_of_cuts_changes_no_result(spark, configure, monkeypatch):
+def test_many_heavy_keys_need_no_broadcast(spark, configure):
     configure(skew.HEAVY_KEY_ROWS, 8)
-    monkeypatch.setattr(skew, "MAX_DRAWS", 40)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     check_measures_against_a_loop(spark)
 
 
@@ -90,19 +90,29 @@ def test_the_setting_decides_which_stored_keys_are_heavy(spark, messy_dir, confi
     assert skew.find_heavy_keys(registry.order_changes, ["order_id"])
 
 
-def test_a_heavy_group_is_cut_into_small_blocks(spark, configure):
+@pytest.mark.parametrize("size", [60_000, 600_000])
+def test_blocks_stay_near_the_set_size_however_large_the_group(spark, configure, size):
     configure(skew.HEAVY_KEY_ROWS, 2000)
-    rows = spark.range(150_000).withColumn("key", F.greatest("id", F.lit(50_000)))
+    rows = spark.range(size).withColumn("key", F.greatest("id", F.lit(size // 3)))
 
     def window_sizes(part):
-        return part.rows.groupBy("key", getattr(part, "block", F.lit(0)).alias("block")).count()
+        measured = part.with_measures(number=measures.running_count()).rows
+        window = [column for column in measured.columns if column not in ("id", "number")]
+        return measured.groupBy(*window).count()
 
     sizes = groups.over_groups(rows, ["key"], ["id"], window_sizes)
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    assert total == 150_000
+    assert total == size
     assert largest < 3000
 
 
+def test_a_heavy_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(1_500_000).select(F.lit(7).alias("key")).write.parquet(str(tmp_path / "rows"))
+    heavy = skew.find_heavy_keys(spark.read.parquet(str(tmp_path / "rows")), ["key"])
+    assert heavy.table.count() == 1
+    assert 5 <= heavy.blocks <= 11
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, any_group_size, how):
     rows = spark.createDataFrame(skewed_rows(), "key string, day date, id bigint, value int")

@@ -11,13 +11,16 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitbook.storage.scratch import materialise
+from unitbook.operators.joins import join_parent
+from unitbook.storage.scratch import materialise, materialised
 
 
+@materialised
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``, giving ``(node, component)``.
 
     A component is named by one of its nodes. A node without an edge to another is left out.
+    The edges of a hub and the members of a giant component are spread over many tasks.
     """
     merges = []
     edges = materialise(_proper_edges(edges))
@@ -27,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialise(_choose_representatives(edges, seed)))
         edges = materialise(_contract(edges, merges[-1]))
 
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
         later = labels.toDF("representative", "component")
-        labels = merge.join(later, "representative", "left").select(
+        labels = join_parent(merge, later, "representative", "left", row_id="node").select(
             "node", F.coalesce("component", "representative").alias("component")
         )
     return labels
@@ -53,6 +56,6 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
-    moved = edges.join(representatives.toDF("a", "new_a"), "a")
-    moved = moved.join(representatives.toDF("b", "new_b"), "b")
+    moved = join_parent(edges, representatives.toDF("a", "new_a"), "a", row_id="b")
+    moved = join_parent(moved, representatives.toDF("b", "new_b"), "b", row_id="a", keys_of=edges)
     return _proper_edges(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from unitbook.operators.measures import Measure
-from unitbook.operators.skew import find_heavy_keys
+from unitbook.operators.skew import PIECES, find_heavy_keys
 from unitbook.storage.scratch import materialise
 
 _BLOCK = "_block"
@@ -33,7 +33,7 @@ class Groups:
     order: Sequence[str]
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
-        """Filter rows or add columns, leaving the key and order columns as they are."""
+        """Filter rows or add columns, leaving the columns that are there as they are."""
         return replace(self, rows=change(self.rows))
 
     def with_totals(self, **aggregates: Column) -> Self:
@@ -46,7 +46,7 @@ class Groups:
         """Add order-dependent measures, such as running sums, as new columns."""
         return replace(self, rows=self._measured_within(self.keys, measures))
 
-    def reordered(self, order: Sequence[str]) -> Groups:
+    def reordered(self, order: Sequence[str]) -> Self:
         """The same groups in another order."""
         return replace(self, order=order)
 
@@ -61,44 +61,55 @@ class Groups:
 
 @dataclass(frozen=True)
 class _HeavyGroups(Groups):
-    """The same operations for a bounded number of groups that are too large for a task.
+    """The same operations for groups that are too large for a task.
+
+    The rows carry their block in a column. Blocks start out as random parts of a group, which is
+    enough for totals. The first measure in an order cuts them anew, into about ``blocks`` ranges.
 
     Each operation reads the rows twice, to summarise them and to extend them. Rows that have
     been through a window are therefore stored first, so that no window runs twice.
     """
 
-    block: Column
+    blocks: int
+    is_cut: bool = False
     is_windowed: bool = False
 
     def with_totals(self, **aggregates: Column) -> Self:
         rows = materialise(self.rows) if self.is_windowed else self.rows
         totals = rows.groupBy(self._identity().alias("_group")).agg(
-            *(aggregate.alias(name) for name, aggregate in aggregates.items())
+            F.sequence(F.min(_BLOCK), F.max(_BLOCK)).alias("_heir"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
-        # One row per heavy group, and skew.MAX_DRAWS bounds their number.
-        joined = rows.join(F.broadcast(totals), self._identity() == F.col("_group"))
-        return replace(self, rows=joined.drop("_group"), is_windowed=False)
+        joined = self._join_blocks(rows, totals.withColumn("_heir", F.explode("_heir")))
+        return replace(self, rows=joined, is_windowed=False)
 
     def with_measures(self, **measures: Measure) -> Self:
-        blocked = self.transform(lambda rows: materialise(rows.withColumn(_BLOCK, self.block)))
+        blocked = self._stored_in_blocks()
         own = blocked._measured_within([*self.keys, _BLOCK], measures)
-        same_block = [self._identity() == F.col("_group"), F.col(_BLOCK) == F.col("_heir")]
-        # One row per block, and skew.MAX_DRAWS bounds their number.
-        joined = own.join(F.broadcast(blocked._inheritance(measures)), same_block)
+        joined = self._join_blocks(own, blocked._inheritance(measures))
         combined = (
             measure.combine(F.col(name), F.col(f"_inherited_{name}"))
             .cast(own.schema[name].dataType)
             .alias(name)
             for name, measure in measures.items()
         )
-        return replace(self, rows=joined.select(*self.rows.columns, *combined), is_windowed=True)
+        measured = joined.select(*blocked.rows.columns, *combined)
+        return replace(blocked, rows=measured, is_windowed=True)
+
+    def reordered(self, order: Sequence[str]) -> Self:
+        return replace(self, order=order, is_cut=False)
 
-    def reordered(self, order: Sequence[str]) -> Groups:
-        rows = materialise(self.rows)
-        cuts = find_heavy_keys(rows, self.keys, order)
-        if cuts is None:
-            return Groups(rows, self.keys, order)
-        return _HeavyGroups(rows, self.keys, order, cuts.block)
+    def _stored_in_blocks(self) -> Self:
+        """Storing fixes each row's block, so that every later read and retry sees the same."""
+        if self.is_cut:
+            return self.transform(materialise) if self.is_windowed else self
+        ranges = self.rows.drop(_BLOCK).repartitionByRange(self.blocks, *self.keys, *self.order)
+        blocked = materialise(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        return replace(self, rows=blocked, is_cut=True)
+
+    def _join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
+        same_block = [self._identity() == F.col("_group"), F.col(_BLOCK) == F.col("_heir")]
+        return rows.join(per_block, same_block).drop("_group", "_heir")
 
     def _identity(self) -> Column:
         """The keys as one value, in which nulls compare equal."""
@@ -131,12 +142,15 @@ def over_groups(
     ``order`` is ascending with nulls first, and should tell a group's rows apart, since tied
     rows stay in one block. ``rows`` is read more than once, so materialise a costly input.
     """
-    cuts = find_heavy_keys(rows, keys, order)
-    if cuts is None:
+    heavy = find_heavy_keys(rows, keys)
+    if heavy is None:
         return compute(Groups(rows, keys, order))
-    ordinary = Groups(rows.where(~cuts.is_heavy), keys, order)
-    heavy = _HeavyGroups(rows.where(cuts.is_heavy), keys, order, cuts.block)
-    return compute(ordinary).unionByName(compute(heavy))
+    spread_by, pieces = order or rows.columns, F.col(PIECES)
+    marked = heavy.mark(rows, spread_by)
+    ordinary = marked.where(pieces == 1).drop(PIECES)
+    crowded = marked.where(pieces > 1).withColumn(_BLOCK, F.pmod(F.hash(*spread_by), pieces))
+    in_blocks = compute(_HeavyGroups(crowded.drop(PIECES), keys, order, heavy.blocks))
+    return compute(Groups(ordinary, keys, order)).unionByName(in_blocks.drop(_BLOCK))
 
 
 def with_measures(

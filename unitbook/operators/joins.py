@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitbook.functions.dates import month_start, months_spanned
-from unitbook.operators.skew import find_heavy_keys
+from unitbook.operators.skew import PIECES, find_heavy_keys
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -23,20 +23,28 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def join_parent(
-    rows: DataFrame, parents: DataFrame, key: str, how: str = "inner", *, row_id: str
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    row_id: str,
+    keys_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to the parent that each refers to, even if one parent has a third of them.
 
     The rows of a heavy key are salted by their ``row_id``, and only that key's parent is copied
-    for each salt. Without a heavy key this is a plain join. ``rows`` is scanned once beforehand.
+    for each salt. Without a heavy key this is a plain join. The keys are scanned once beforehand:
+    those of ``rows`` or, where they are costly to compute, those of the table ``keys_of`` that
+    they stem from.
     """
-    heavy = find_heavy_keys(rows, [key])
+    heavy = find_heavy_keys(rows if keys_of is None else keys_of, [key])
     if heavy is None:
         return rows.join(parents, key, how)
-    salts = F.when(heavy.is_heavy, heavy.pieces).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copies = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    pieces = F.col(PIECES)
+    salted = heavy.mark(rows, [row_id]).withColumn("_salt", F.pmod(F.hash(row_id), pieces))
+    copies = heavy.mark(parents).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.drop(PIECES).join(copies.drop(PIECES), [key, "_salt"], how).drop("_salt")
 
 
 def join_summary(

@@ -1,90 +1,75 @@
 """Finding the keys that hold too many rows for one task.
 
-A random draw of rows shows which keys are heavy and where their rows can be cut. It only decides
-how work is spread: every row is still processed, and no result depends on what was drawn.
+Rows are drawn at a fixed rate, whatever the size of the input, and counted by key. The draw only
+decides how work is spread: every row is still processed, and no result depends on what was drawn.
 """
 
+import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from unitbook.storage.scratch import materialise
 
 # The setting for about how many rows make a key heavy.
 HEAVY_KEY_ROWS = "spark.unitbook.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = 200_000
-
-# About what a stored row takes. An input no larger than one heavy key is not worth a scan.
-_BYTES_PER_ROW = 16
 # Rows are drawn at a rate at which a key of that size comes up this often.
 _HEAVY_DRAWS = 8
-# However large the input, this bounds the number of cuts, and with it the number of heavy keys.
-MAX_DRAWS = 32_768
 
+PIECES = "_pieces"
 
-class HeavyKeys(NamedTuple):
-    """Expressions over a row: whether its key is heavy, and which block of that key it is in.
-
-    ``pieces`` is the number of parts that the heaviest key should be divided into.
-    """
 
-    is_heavy: Column
-    block: Column
-    pieces: int
+@dataclass(frozen=True)
+class HeavyKeys:
+    """A stored table of the heavy keys, with the number of pieces to divide each into.
 
-
-def find_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
-) -> HeavyKeys | None:
-    """Scan the rows once for heavy keys; None if there are none. Null is a key like any other.
-
-    Blocks are runs of consecutive rows in ascending ``order``, numbered in that order.
+    ``blocks`` is about how many times the rows of all these keys would make a key heavy.
     """
+
+    keys: Sequence[str]
+    table: DataFrame
+    most_pieces: int
+    blocks: int
+
+    def mark(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``_pieces`` to the rows, which is 1 for all but the heavy keys.
+
+        Spark broadcasts the table if it finds it small. Otherwise the lookup is a shuffle, in
+        which a key's rows are spread by the columns ``spread_by`` over copies of its entry.
+        """
+        table = self.table
+        matches = [F.col(key).eqNullSafe(F.col(f"_heavy_{key}")) for key in self.keys]
+        if spread_by and not _is_broadcast(table):
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            copies = min(self.most_pieces, _HEAVY_DRAWS * tasks)
+            table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            matches.append(F.pmod(F.hash(*spread_by), F.lit(copies)) == F.col("_copy"))
+        marked = rows.join(table, matches, "left")
+        return marked.select(*rows.columns, F.coalesce(PIECES, F.lit(1)).alias(PIECES))
+
+
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
+    """Scan the keys once for heavy ones; None if there are none. Null is a key like any other."""
     heavy_rows = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
-    if _estimated_bytes(rows) < heavy_rows * _BYTES_PER_ROW:
-        return None
-    key_hash = F.xxhash64(*keys)
-    position = F.struct(key_hash.alias("_hash"), *order)
-    draws = (
-        rows.select(position.alias("cut"))
-        .sample(min(1.0, _HEAVY_DRAWS / heavy_rows), seed=0)
-        .orderBy(F.xxhash64(F.monotonically_increasing_id()))
-        .limit(MAX_DRAWS)
-    )
-    hashes, sizes, cuts_json = (
-        draws.groupBy("cut._hash")
-        .agg(F.collect_list("cut").alias("cuts"))
-        .where(F.size("cuts") >= _HEAVY_DRAWS)
-        .agg(
-            F.collect_list("_hash"),
-            F.collect_list(F.size("cuts")),
-            F.to_json(F.flatten(F.collect_list("cuts"))),
+    names = [f"_heavy_{key}" for key in keys]
+    draws = rows.select(*keys).toDF(*names).sample(min(1.0, _HEAVY_DRAWS / heavy_rows), seed=0)
+    heavy = draws.groupBy(*names).agg(F.count("*").alias(PIECES))
+    sizes = Observation()
+    table = materialise(
+        heavy.where(F.col(PIECES) >= _HEAVY_DRAWS).observe(
+            sizes, F.max(PIECES).alias("most"), F.sum(PIECES).alias("all")
         )
-        .first()
     )
-    if not hashes:
+    pieces = sizes.get
+    if not pieces["all"]:
         return None
-    # The cuts enter the plan as one constant, so a retried task cuts in the same places.
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(draws.schema["cut"].dataType)))
-    return HeavyKeys(key_hash.isin(hashes), _count_at_most(cuts, sum(sizes), position), max(sizes))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, which it derives from file sizes without reading any data."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array do not exceed a value, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def search(sought: Column) -> Column:
-        def advance(count: Column, step: Column) -> Column:
-            fits = F.get(ascending, count + step - 1) <= sought
-            return F.when(fits, count + step).otherwise(count)
+    return HeavyKeys(keys, table, pieces["most"], math.ceil(pieces["all"] / _HEAVY_DRAWS))
 
-        return F.aggregate(steps, F.lit(0), advance)
 
-    # Passing the value through a one-element array evaluates it once and not in every step.
-    return F.transform(F.array(value), search)[0]
+def _is_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table's files are within the size that Spark broadcasts by itself."""
+    size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,20 +1,29 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept where they outlive any executor and no longer than they are needed."""
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from unitbook.storage.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Arguments = ParamSpec("Arguments")
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir``, removed when the application ends."""
-    return str(Folder(spark, _shared_root(spark)).temporary_child("unitbook-"))
+    return str(_shared_root(spark).temporary_child("unitbook-"))
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -23,29 +32,67 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them back, without their lineage."""
-    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+    """Compute rows once into a scratch table and read them back, without their lineage.
+
+    The table lasts until the innermost :func:`scratch_scope` ends, or else the application.
+    """
+    return _write_and_read(rows, _table_folder(rows.sparkSession, _scope.get()))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the tables that were materialised during it."""
+    with ExitStack() as tables:
+        tables.callback(_scope.reset, _scope.set(tables))
+        yield
+
+
+def materialised(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a job store its result, and then remove the tables that it made on the way."""
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        callers_scope = _scope.get()
+        with scratch_scope():
+            rows = job(*args, **kwargs)
+            return _write_and_read(rows, _table_folder(rows.sparkSession, callers_scope))
+
+    return run
 
 
 @contextmanager
 def staged(rows: DataFrame, folder: Folder) -> Iterator[DataFrame]:
     """Like :func:`materialise`, but in a hidden part of ``folder`` and only during a block."""
     with folder.staging_child() as path:
-        yield _write_and_read(folder.spark, rows, str(path))
+        yield _write_and_read(rows, str(path), folder.spark)
+
+
+def _table_folder(spark: SparkSession, scope: ExitStack | None) -> str:
+    if scope is None:
+        return scratch_folder(spark)
+    return str(scope.enter_context(_shared_root(spark).staging_child()))
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession | None = None) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _releasing_shuffle_files(rows.sparkSession):
+        rows.write.parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored table again, so Spark may free them at once."""
+    with ExitStack() as undo:
+        if spark.conf.get(_RELEASE_SHUFFLE_FILES, None) is None:
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+            undo.callback(spark.conf.unset, _RELEASE_SHUFFLE_FILES)
+        yield
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="unitbook-"))
-    return context.getCheckpointDir()
+    return Folder(spark, root or Path(tempfile.gettempdir()).as_uri())
