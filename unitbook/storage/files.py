@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -62,6 +62,11 @@ class Folder:
         """Make an empty file at this path."""
         self._fs.createNewFile(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, where none may lie yet."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder in one step. The target must not exist."""
         if target.exists():
