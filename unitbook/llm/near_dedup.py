@@ -41,18 +41,19 @@ _BASE_WEIGHT = 100
 class Similarity:
     """When two documents are linked, and how carefully links are looked for.
 
-    A pair right at the ``threshold`` shares no bucket at about ``miss_rate``, and closer pairs far
-    more rarely. ``tile_shingles`` bounds a task's memory and changes no result.
+    By default the ``banding`` is such that a pair right at the ``threshold`` shares no bucket about
+    once in a million times, and closer pairs far more rarely. ``tile_shingles`` bounds a task's
+    memory and changes no result.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    miss_rate: float = 1e-6
+    banding: Banding | None = None
     tile_shingles: int = 200_000
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1 and self.shingle_words > 0):
-            raise ValueError("threshold and miss_rate lie between 0 and 1; a shingle has words")
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("threshold must lie between 0 and 1, and a shingle must have words")
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -198,7 +199,7 @@ def _link_tile(tile: list[dict], similarity: Similarity) -> Iterator[tuple[int,
 def _sketch(chunk: pa.RecordBatch, similarity: Similarity) -> Columns:
     words = Words.split(chunk["text"], lower=True)
     owners, hashes = _distinct_shingles(words, similarity.shingle_words)
-    banding = Banding.for_threshold(similarity.threshold, similarity.miss_rate)
+    banding = similarity.banding or Banding.for_threshold(similarity.threshold)
     bands = pa.array(banding.keys(hashes, owners, len(chunk)).reshape(-1))
     contents = words.passages(words.offsets[:-1], words.offsets[1:])
     return {

@@ -28,7 +28,7 @@ class Banding(NamedTuple):
     rows: int
 
     @classmethod
-    def for_threshold(cls, threshold: float, miss_rate: float) -> Self:
+    def for_threshold(cls, threshold: float, miss_rate: float = 1e-6) -> Self:
         """Enough bands that a pair right at the threshold shares none at about ``miss_rate``."""
         lengths = range(1, _LONGEST_BAND + 1)
         rows = max((rows for rows in lengths if threshold**rows >= _BAND_AGREEMENT), default=1)
@@ -38,7 +38,7 @@ class Banding(NamedTuple):
     def keys(self, elements: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
         """One key for each set and band."""
         bins = sketch(elements, owners, sets, self.bands * self.rows)
-        keys = mix(np.arange(self.bands))
+        keys = np.tile(mix(np.arange(self.bands)), (sets, 1))
         for row in bins.reshape(sets, self.bands, self.rows).transpose(2, 0, 1):
             keys = mix(keys * GOLDEN + row)
         return keys.view(np.int64)
