@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -29,9 +27,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as ``explain("formatted")`` prints it."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    execution = result._jdf.queryExecution()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:

@@ -1,11 +1,15 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.builders import Book, extreme_book, messy_book
+from tests.compare import plan_of
 from unitbook.operators.skew import HEAVY_KEY_ROWS
+from unitbook.storage.files import Folder
 from unitbook.storage.scratch import CHECKPOINT_DIR
 
 
@@ -95,3 +99,37 @@ def any_group_size(request, configure) -> None:
     """Runs a test twice, the second time with all but the smallest groups cut into blocks."""
     if request.param == "split groups":
         configure(HEAVY_KEY_ROWS, 20)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all that is written as Parquet during the test, intermediate tables included."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.fixture
+def dying_after(monkeypatch) -> Callable:
+    """Expects a block to die: after so many renames all others fail, even those that undo."""
+    move_to = Folder.move_to
+
+    @contextmanager
+    def block(renames: int) -> Iterator[None]:
+        calls = count()
+
+        def move_or_fail(folder: Folder, target: Folder) -> None:
+            if next(calls) >= renames:
+                raise OSError("stopped for the test")
+            move_to(folder, target)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+            patch.setattr(Folder, "move_to", move_or_fail)
+            yield
+
+    return block

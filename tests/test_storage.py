@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.builders import day
 from tests.compare import assert_rows
 from unitbook.storage.files import Folder
+from unitbook.storage.key_ranges import near_keys
 from unitbook.storage.keyed_table import KeyedTable
-from unitbook.storage.scratch import CHECKPOINT_DIR, materialise
+from unitbook.storage.scratch import CHECKPOINT_DIR, materialise, materialised, scratch_scope
 from unitbook.storage.sheets import export_sheet, read_sheet
 from unitbook.storage.snapshots import replace_snapshot, replace_table
 
@@ -52,6 +53,31 @@ def test_a_failed_write_leaves_the_earlier_table_and_no_litter(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
 
 
+def test_the_earlier_table_is_put_back_if_the_new_one_cannot_move_in(spark, tmp_path, monkeypatch):
+    path, move_to = str(tmp_path / "table"), Folder.move_to
+    replace_table(spark.range(2), path)
+
+    def refuse_drafts(folder: Folder, target: Folder) -> None:
+        if ".staging-" in str(folder):
+            raise OSError("stopped for the test")
+        move_to(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", refuse_drafts)
+    with pytest.raises(OSError, match="stopped for the test"):
+        replace_table(spark.range(5), path)
+    assert_rows(spark.read.parquet(path), [(0,), (1,)])
+
+
+@pytest.mark.parametrize(("renames", "edition"), [(0, 0), (1, 0), (2, 1)])
+def test_a_date_survives_a_death_at_any_rename(spark, tmp_path, dying_after, renames, edition):
+    path, november, december = str(tmp_path), day("2024-11-30"), day("2024-12-31")
+    replace_snapshot(spark.range(1), path, november)
+    with dying_after(renames):
+        replace_snapshot(spark.range(1, 2), path, november)
+    table = replace_snapshot(spark.range(7, 8), path, december)
+    assert_rows(table, [(edition, november), (7, december)])
+
+
 def test_a_replaced_edition_is_kept(spark, tmp_path):
     replace_table(spark.range(2), str(tmp_path / "table"))
     assert_rows(replace_table(spark.range(1), str(tmp_path / "table")), [(0,)])
@@ -92,6 +118,41 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_job_leaves_only_its_result_and_a_scope_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("unitbook.storage.scratch._shared_root", lambda _: Folder(spark, tmp_path))
+    job = materialised(lambda: materialise(materialise(spark.range(3)).where("id > 1")))
+    with scratch_scope():
+        assert_rows(job(), [(2,)])
+        assert len(list(tmp_path.iterdir())) == 1
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("data_type", ["bigint", "string"])
+@pytest.mark.parametrize("step", [3, 50, 5000])
+def test_key_ranges_hold_every_wanted_key(spark, data_type, step):
+    rows = spark.range(10_000).withColumn("key", F.nullif("id", F.lit(0)).cast(data_type))
+    wanted = rows.where(F.col("id") % step == 0)
+    nearby = rows.where(near_keys(wanted, "key"))
+    assert wanted.exceptAll(nearby).isEmpty()
+    assert step < 5000 or nearby.count() == 2
+
+
+def test_old_folders_expire_but_their_batches_stay_applied(spark, tmp_path):
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), ["id"], compact_after=3, keep_batches=2)
+
+    history = spark.range(50_000).withColumn("value", F.xxhash64("id"))
+    opened().upsert(history, "history")
+    table = opened()
+    for batch in range(12):
+        changes = spark.range(batch, batch + 2, numPartitions=1).withColumn("value", F.col("id"))
+        table.upsert(changes, f"b{batch}", delete_when=F.col("id") == batch)
+    assert len(list(tmp_path.glob("0*"))) <= 6 and list(tmp_path.glob("*-merged-*"))
+    assert not opened().upsert(history, "b0") and len(opened().applied_batches()) == 13
+    assert_rows(opened().read().where("id < 13"), [(12, 12)])
+    assert opened().read().count() == 50_000 - 12
+
+
 def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
     rng, expected = random.Random(0), {}
     for batch in range(7):

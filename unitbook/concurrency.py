@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,8 +22,12 @@ def map_concurrently(
 ) -> list[Result]:
     """Run a job per item, a few at a time, so that one's last tasks do not idle the cluster.
 
-    The jobs keep the caller's job group and tags. The first error is raised once all have ended.
+    The jobs keep the caller's job group, tags and scratch scope. The first error is raised once
+    all have ended.
     """
     with ThreadPoolExecutor(concurrency) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [future.result() for future in futures]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers skip names that start with a dot or an underscore.
 _SUPERSEDED = ".superseded"
+_OUTGOING = ".outgoing"
 _STAGING_PREFIX = ".staging-"
 _PUBLISHED_MARK = "_PUBLISHED"
 
@@ -58,6 +61,10 @@ class Folder:
         """The bytes in all files under this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When this file or folder last changed, in milliseconds."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def touch(self) -> None:
         """Make an empty file at this path."""
         self._fs.createNewFile(self._path)
@@ -75,11 +82,40 @@ class Folder:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
-    def supersede(self) -> None:
+    def supersede(self, beside: Folder | None = None) -> None:
         """Take an earlier edition out of readers' sight, keeping it in ``.superseded``."""
         if self.exists():
             edition = f"{self._path.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-            self.move_to(self.parent / f"{_SUPERSEDED}/{edition}")
+            self.move_to((beside or self).parent / f"{_SUPERSEDED}/{edition}")
+
+    def replace_with(self, draft: Folder) -> None:
+        """Put ``draft`` in this folder's place, and supersede what was there.
+
+        The old edition waits under a fixed name until the new one is in. Wherever this stops,
+        :meth:`recovered` can therefore tell what is left to do.
+        """
+        try:
+            if self.recovered().exists():
+                self.move_to(self._outgoing())
+            draft.move_to(self)
+        finally:
+            self.recovered()
+
+    def recovered(self) -> Folder:
+        """This folder, after finishing or undoing a replacement that was interrupted."""
+        outgoing = self._outgoing()
+        if outgoing.exists() and not self.exists():
+            outgoing.move_to(self)
+        outgoing.supersede(beside=self)
+        return self
+
+    def recover_children(self) -> None:
+        """Finish or undo every interrupted replacement in this folder."""
+        for name in (self / _OUTGOING).names():
+            (self / name).recovered()
+
+    def _outgoing(self) -> Folder:
+        return self.parent / f"{_OUTGOING}/{self._path.getName()}"
 
     def temporary_child(self, prefix: str) -> Folder:
         """Make a new folder in this one that lasts until the Spark application ends."""
@@ -89,13 +125,26 @@ class Folder:
         return child
 
     @contextmanager
-    def staging_child(self) -> Iterator[Folder]:
+    def staging_child(self) -> Iterator[Draft]:
         """A new hidden path in this folder. Whatever the block leaves there is removed."""
-        child = self / f"{_STAGING_PREFIX}{uuid4().hex}"
+        child = Draft(self.spark, f"{self}/{_STAGING_PREFIX}{uuid4().hex}")
         try:
             yield child
         finally:
-            self._fs.delete(child._path, True)
+            child.remove()
+
+
+class Draft(Folder):
+    """A folder that this run made itself, which is the only kind that can be removed."""
+
+    def kept_as(self, target: Folder) -> Draft:
+        """Rename this folder, and give it back under its new name."""
+        self.move_to(target)
+        return Draft(self.spark, str(target))
+
+    def remove(self) -> None:
+        """Delete this folder with all that it holds."""
+        self._fs.delete(self._path, True)
 
 
 @contextmanager
@@ -103,14 +152,29 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a path to write to, and put what was written at ``path`` if the block succeeds.
 
     The output appears whole or not at all, and a failure leaves the earlier edition in place.
+    Should the process die in between, the next publishing at this path restores that edition first.
     A replaced edition is kept beside it under ``.superseded``, as the record of what was sent.
     A path that holds anything other than an earlier edition is refused.
     """
-    target = Folder(spark, path)
+    target = Folder(spark, path).recovered()
     if not (target.is_empty() or (target / _PUBLISHED_MARK).exists()):
         raise FileExistsError(f"{target} holds files that were not published by this library")
     with target.parent.staging_child() as draft:
         yield str(draft)
         (draft / _PUBLISHED_MARK).touch()
-        target.supersede()
-        draft.move_to(target)
+        target.replace_with(draft)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which it derives from file sizes without reading any data."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def edition_of(tables: Iterable[DataFrame]) -> str:
+    """A digest that changes with the files behind some tables, and every time if one has none."""
+    digest = hashlib.sha256()
+    for table in tables:
+        files = sorted(table.inputFiles())
+        stamp = Folder(table.sparkSession, unquote(files[-1])).modified() if files else uuid4()
+        digest.update(repr((files, stamp, estimated_bytes(table))).encode())
+    return digest.hexdigest()[:32]

@@ -1,10 +1,12 @@
 """A Parquet table that takes upserts in named batches, each applied exactly once.
 
-Every batch is one folder, named ``<number>-<full|part>-<batch>``, which appears in a single
-rename. A ``part`` folder holds only the rows that the batch changed, so writing costs what
-changed and not what is stored. A ``full`` folder holds the whole table and spares readers all
-folders before it. Folders are never altered, so a reader keeps a consistent view while later
-batches arrive. A table has one writer at a time.
+Every batch is one folder, named ``<number>-<kind>-<batch>``, which appears in a single rename. A
+``part`` holds only the rows that its batch changed, a ``merged`` folder all changes since the last
+``full`` one, and that the whole table. Files are sorted by key, so that Parquet's statistics narrow
+a lookup to a few pages. A batch thus costs what it touches and not what is stored.
+
+Folders are never altered, and outlive their use by some batches, so a reader keeps a consistent
+view while later batches arrive. A table has one writer at a time.
 """
 
 import re
@@ -15,46 +17,73 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from unitbook.storage.files import Folder
+from unitbook.storage.files import Draft, Folder
+from unitbook.storage.key_ranges import near_keys
 from unitbook.storage.scratch import staged
 
+_FULL, _MERGED, _PART = "full", "merged", "part"
 _NUMBER = "_batch_number"
 _DELETED = "_deleted"
-_FOLDER_NAME = re.compile(r"(\d+)-(full|part)-([\w.-]+)")
-# Parts must reach this share of the full copy before it is worth rewriting.
+_EXPIRED = "_expired"
+_BATCH_NAME = r"[A-Za-z0-9][\w.-]*"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_MERGED}|{_PART})-({_BATCH_NAME})")
+# Changes must reach this share of the full copy before it is worth rewriting.
 _COMPACTION_SHARE = 0.25
+_PAGE_ROWS = 1000
 
 
 class _Commit(NamedTuple):
     path: str
     number: int
-    is_full: bool
+    kind: str
     batch: str
 
 
 class KeyedTable:
     """A stored table with one row per key. Null is a key like any other.
 
-    After every ``compact_after`` parts, a full copy is written if they have grown large beside
-    the last one. With 0, which suits a small table, every batch writes a full copy.
+    After ``compact_after`` parts, the changes are merged, or folded into a full copy if they have
+    grown large beside the last one. With 0, which suits a small table, every batch writes a full
+    copy. A folder expires ``keep_batches`` batches after it was last needed: it is removed if this
+    object wrote it, and else set aside in ``.superseded``. Its batch's name is remembered for good.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], *, compact_after: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        *,
+        compact_after: int = 25,
+        keep_batches: int = 25,
     ) -> None:
         self.spark = spark
         self.keys = list(keys)
         self._folder = Folder(spark, path)
         self._compact_after = compact_after
+        self._keep_batches = keep_batches
         self._schema: StructType | None = None
+        self._written: dict[int, Draft] = {}
 
     def exists(self) -> bool:
         """Whether any batch has been written. Until then the table cannot be read."""
         return bool(self._commits())
 
+    def has_applied(self, batch: str) -> bool:
+        """Whether the table contains the batch of this name."""
+        if not re.fullmatch(_BATCH_NAME, batch):
+            raise ValueError(f"Name a batch with letters, digits, '.', '_' or '-', not {batch!r}")
+        is_recent = any(commit.batch == batch for commit in self._commits())
+        return is_recent or (self._folder / f"{_EXPIRED}/{batch}").exists()
+
     def applied_batches(self) -> list[str]:
-        """The names of the batches that the table contains, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        """The sorted names of the batches that the table contains."""
+        expired = (self._folder / _EXPIRED).names()
+        return sorted({*expired, *(commit.batch for commit in self._commits())})
+
+    def last_batch(self) -> str | None:
+        """The name of the newest batch, if there is one."""
+        return next((commit.batch for commit in reversed(self._commits())), None)
 
     def read(self) -> DataFrame:
         """The current rows. The last full copy is filtered by the changed keys, not regrouped."""
@@ -64,30 +93,32 @@ class KeyedTable:
             changes = self._scan(parts)
             unchanged = _filter_by(rows, changes, self.keys, "left_anti")
             rows = unchanged.unionByName(self._newest(changes))
-        return rows.drop(_NUMBER, _DELETED)
+        return _visible(rows)
 
     def read_inserts(self) -> DataFrame:
         """The rows of a table in which no key is ever written twice, as a plain scan."""
         return self._scan(self._live_commits()).drop(_NUMBER, _DELETED)
 
     def lookup(self, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The current rows whose keys, or the part of them named ``by``, occur in ``wanted``."""
-        commits = self._live_commits()
-        matches = _filter_by(self._scan(commits), wanted, by or self.keys, "left_semi")
-        return (self._newest(matches) if len(commits) > 1 else matches).drop(_NUMBER, _DELETED)
+        """The current rows whose keys, or the leading ones named ``by``, occur in ``wanted``."""
+        commits, keys = self._live_commits(), list(by or self.keys)
+        wanted = wanted.select(*keys).distinct()
+        nearby = self._scan(commits).where(near_keys(wanted, keys[0]))
+        matches = _filter_by(nearby, wanted, keys, "left_semi")
+        return _visible(self._newest(matches) if len(commits) > 1 else matches)
 
     def upsert(self, rows: DataFrame, batch: str, *, delete_when: Column | None = None) -> bool:
         """Insert or replace one row per key, and delete the keys that meet ``delete_when``.
 
         Returns False, having changed nothing, if a batch of this name was already applied.
         """
-        if batch in self.applied_batches():
+        if self.has_applied(batch):
             return False
-        content = _mark_deleted(rows, delete_when)
-        if self.exists() and self._is_full_copy_due():
-            unchanged = _filter_by(self.read(), rows, self.keys, "left_anti")
-            content = content.unionByName(_mark_deleted(unchanged, None))
-        self._commit(content, batch)
+        content, kind = _mark_deleted(rows, delete_when), self._next_kind()
+        if kind != _PART and self.exists():
+            unchanged = _filter_by(self._carried_into(kind), rows, self.keys, "left_anti")
+            content = content.unionByName(unchanged)
+        self._commit(content, kind, batch)
         return True
 
     def accumulate(
@@ -102,71 +133,93 @@ class KeyedTable:
 
         ``combine`` reduces several summaries of a key to one, keeping columns and types.
         """
-        if batch in self.applied_batches():
+        if self.has_applied(batch):
             return False
-        if self._is_full_copy_due():
+        if self._next_kind() == _FULL:
             total = combine(self.read().unionByName(summary)) if self.exists() else summary
-            self._commit(_mark_deleted(total, delete_when), batch)
-        else:
-            with staged(summary, self._folder) as added:
-                changed = combine(self.lookup(added).unionByName(added))
-                self._commit(_mark_deleted(changed, delete_when), batch)
-        return True
+            self._commit(_mark_deleted(total, delete_when), _FULL, batch)
+            return True
+        with staged(summary, self._folder) as added:
+            changed = combine(self.lookup(added).unionByName(added))
+            return self.upsert(changed, batch, delete_when=delete_when)
 
     def replace(self, rows: DataFrame, batch: str) -> bool:
         """Make these rows the whole table, unless a batch of this name was already applied."""
-        if batch in self.applied_batches():
+        if self.has_applied(batch):
             return False
-        self._commit(_mark_deleted(rows, None), batch, force_full=True)
+        self._commit(_mark_deleted(rows, None), _FULL, batch)
         return True
 
-    def _is_full_copy_due(self) -> bool:
+    def _next_kind(self) -> str:
         if self._compact_after == 0 or not self.exists():
-            return True
+            return _FULL
         full, *parts = self._live_commits()
-        if not parts or len(parts) % self._compact_after:
-            return False
+        if len(parts) < self._compact_after:
+            return _PART
         full_size, *part_sizes = (Folder(self.spark, each.path).size() for each in (full, *parts))
-        return sum(part_sizes) >= _COMPACTION_SHARE * full_size
+        return _FULL if sum(part_sizes) >= _COMPACTION_SHARE * full_size else _MERGED
 
-    def _commit(self, content: DataFrame, batch: str, *, force_full: bool = False) -> None:
-        number = max((commit.number + 1 for commit in self._commits()), default=0)
-        is_full = force_full or self._is_full_copy_due()
-        name = f"{number:08d}-{'full' if is_full else 'part'}-{batch}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"Name a batch with letters, digits, '.', '_' or '-', not {batch!r}")
-        if is_full:
+    def _carried_into(self, kind: str) -> DataFrame:
+        """The stored rows that a new folder of this kind takes over."""
+        if kind == _FULL:
+            return _mark_deleted(self.read(), None)
+        return self._newest(self._scan(self._live_commits()[1:])).drop(_NUMBER)
+
+    def _commit(self, content: DataFrame, kind: str, batch: str) -> None:
+        commits = self._commits()
+        number = commits[-1].number + 1 if commits else 0
+        if kind == _FULL:
             content = content.where(~F.col(_DELETED))
-        content = content.withColumn(_NUMBER, F.lit(number))
+        if kind != _PART and self._compact_after:
+            content = content.repartitionByRange(*self.keys)
+        content = content.withColumn(_NUMBER, F.lit(number)).sortWithinPartitions(*self.keys)
         with self._folder.staging_child() as draft:
-            content.write.parquet(str(draft))
-            draft.move_to(self._folder / name)
+            content.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(str(draft))
+            self._written[number] = draft.kept_as(self._folder / f"{number:08d}-{kind}-{batch}")
         self._schema = content.schema
+        self._expire([each for each in commits if each.number <= number - self._keep_batches])
+
+    def _expire(self, old: list[_Commit]) -> None:
+        for commit in sorted(set(old) - set(_needed(old))):
+            (self._folder / f"{_EXPIRED}/{commit.batch}").touch()
+            if commit.number in self._written:
+                self._written.pop(commit.number).remove()
+            else:
+                Folder(self.spark, commit.path).supersede()
 
     def _commits(self) -> list[_Commit]:
         root = str(self._folder)
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
-        return [
-            _Commit(f"{root}/{match[0]}", int(match[1]), match[2] == "full", match[3])
-            for match in matches
-        ]
+        return [_Commit(f"{root}/{it[0]}", int(it[1]), it[2], it[3]) for it in matches]
 
     def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"No batch has been written to {self._folder}")
-        last_full = max(commit.number for commit in commits if commit.is_full)
-        return [commit for commit in commits if commit.number >= last_full]
+        return _needed(commits)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(commit.path for commit in commits))
+        paths = [commit.path for commit in commits]
+        self._schema = self._schema or self.spark.read.parquet(paths[-1]).schema
+        return self.spark.read.schema(self._schema).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one row per live folder, so these windows are small.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_NUMBER))
         ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where((F.col("_age") == 1) & ~F.col(_DELETED)).drop("_age")
+        return ranked.where(F.col("_age") == 1).drop("_age")
+
+
+def _needed(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The folders that make up the table as it stood after these."""
+    needed: list[_Commit] = []
+    for commit in commits:
+        needed = [*{_FULL: [], _MERGED: needed[:1], _PART: needed}[commit.kind], commit]
+    return needed
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_NUMBER, _DELETED)
 
 
 def _mark_deleted(rows: DataFrame, condition: Column | None) -> DataFrame:

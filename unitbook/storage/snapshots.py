@@ -26,18 +26,20 @@ def replace_dates(
 
     The dates in ``rows`` are replaced, and so are those in ``covered`` even if they now have no
     rows, which Spark's dynamic partition overwrite would leave standing. No other date's files
-    are touched.
+    are touched. A stop leaves each date in its old or its new edition, at the latest once the
+    table is next written.
     """
     spark = rows.sparkSession
     table = Folder(spark, path)
+    table.recover_children()
     with table.staging_child() as draft:
         rows.write.partitionBy(date_column).parquet(str(draft))
         written = set(draft.names())
         for partition in sorted(written | {f"{date_column}={day}" for day in covered}):
-            target = table / partition
-            target.supersede()
             if partition in written:
-                (draft / partition).move_to(target)
+                (table / partition).replace_with(draft / partition)
+            else:
+                (table / partition).supersede()
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -25,7 +25,7 @@ class ActivityTable:
         return self._table.accumulate(activity, _combine, increment)
 
     def increments(self) -> list[str]:
-        """The names of the increments added so far, oldest first."""
+        """The sorted names of the increments added so far."""
         return self._table.applied_batches()
 
     def read(self) -> DataFrame:
