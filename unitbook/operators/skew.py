@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from unitbook.storage.files import estimated_bytes
 from unitbook.storage.scratch import materialise
 
 # The setting for about how many rows make a key heavy.
@@ -42,7 +43,7 @@ class HeavyKeys:
         """
         table = self.table
         matches = [F.col(key).eqNullSafe(F.col(f"_heavy_{key}")) for key in self.keys]
-        if spread_by and not _is_broadcast(table):
+        if spread_by and not is_broadcast(table):
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             copies = min(self.most_pieces, _HEAVY_DRAWS * tasks)
             table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
@@ -69,7 +70,6 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     return HeavyKeys(keys, table, pieces["most"], math.ceil(pieces["all"] / _HEAVY_DRAWS))
 
 
-def _is_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table's files are within the size that Spark broadcasts by itself."""
-    size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's own check of a table's size will broadcast it, sparing a join its shuffle."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
