@@ -4,19 +4,21 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import day
+from tests.builders import day, write_rows
 from tests.compare import assert_rows, connect, plan_of, rows_of
 from unitbook import Registry
 from unitbook.lookups.listings import cash_book
 from unitbook.plans.holdings import snapshots
+from unitbook.reports.queries import daily_summary
 from unitbook.sources import schemas
-from unitbook.sources.feeds import replay_table
-from unitbook.sources.jdbc import SETTING_PREFIX, JdbcSettings, read_jdbc
+from unitbook.sources.feeds import read_feed, replay_table
+from unitbook.sources.jdbc import SETTING_PREFIX, JdbcSettings, read_jdbc, read_registry_table
 from unitbook.sources.statements import run_statement
 from unitbook.streaming.destination import Destination
-from unitbook.upkeep.load import KeyViolationError, store_bucketed
+from unitbook.upkeep.load import KeyViolationError, load_registry
 from unitbook.upkeep.queries import registry_load
 
 
@@ -45,7 +47,7 @@ def test_a_database_table_arrives_with_its_values_and_types(spark, database, con
     configure("spark.sql.session.timeZone", "Pacific/Kiritimati")
     accounts = Registry.from_jdbc(spark, database).accounts
     assert dict(accounts.dtypes) == schemas.ACCOUNTS.columns
-    assert accounts.rdd.getNumPartitions() == 10
+    assert read_registry_table(spark, database, schemas.ACCOUNTS).rdd.getNumPartitions() == 10
     assert_rows(
         accounts,
         [
@@ -64,6 +66,16 @@ def test_splitting_a_statement_loses_no_row(spark, database, split_by, condition
     assert_rows(fetched.select("remark"), zip(remarks))
 
 
+def test_a_statement_stands_in_for_a_table_which_is_fetched_only_once(spark, database, configure):
+    configure(SETTING_PREFIX + "url", database.url)
+    statement = "SELECT fund_id, remark AS fund_name FROM accounts WHERE fund_id > 0"
+    configure(SETTING_PREFIX + "statement.funds", statement)
+    registry = Registry.from_jdbc(spark, JdbcSettings.from_session(spark))
+    assert_rows(registry.funds, [(2, "y"), (30, "z")])
+    assert "JDBC" not in plan_of(registry.funds.join(registry.accounts, "fund_id"))
+    assert registry.raw(schemas.FUNDS).inputFiles() == registry.funds.inputFiles()
+
+
 def test_a_database_error_is_passed_on(spark, database):
     with pytest.raises(Exception, match="(?i)no_such_table"):
         read_jdbc(spark, database, table="no_such_table")
@@ -130,6 +142,27 @@ def test_missing_and_mistyped_columns_are_named(spark, book, tmp_path):
         registry_load(spark, data_dir)
 
 
+def test_a_missing_column_stops_a_report_and_a_feed(spark, book, tmp_path):
+    book.order(book.account())
+    orders = schemas.UNIT_ORDERS.path_in(book.write(tmp_path))
+    pq.write_table(pq.read_table(orders).drop_columns("settlement"), orders)
+    with pytest.raises(schemas.SchemaError, match="settlement"):
+        daily_summary(spark, str(tmp_path))
+    with pytest.raises(schemas.SchemaError, match="settlement"):
+        read_feed(spark, orders, schemas.UNIT_ORDERS)
+
+
+@pytest.mark.parametrize("column", ["settlement", "amount", "changed_at", "business_date"])
+def test_a_later_file_without_a_column_fails_its_batch(spark, tmp_path, column):
+    write_rows(schemas.ORDER_CHANGES, [{"change_id": 1}], tmp_path / "feed/1.parquet")
+    stream = read_feed(spark, f"{tmp_path}/feed", schemas.ORDER_CHANGES)
+    lacking = pq.read_table(tmp_path / "feed/1.parquet").drop_columns(column)
+    pq.write_table(lacking, tmp_path / "feed/2.parquet")
+    query = Destination(spark, f"{tmp_path}/out").on_rows(stream, lambda rows, _: rows.count())
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {column}"):
+        query.awaitTermination()
+
+
 def test_a_partitioned_table_is_pruned_and_replayed_where_it_lies(spark, messy_dir, tmp_path):
     cash = Registry.from_parquet(spark, messy_dir).cash_txns
     writer = cash.withColumn("branch", F.lit(1)).write.partitionBy("branch", "business_date")
@@ -151,9 +184,10 @@ def test_a_bucketed_store_joins_stock_to_orders_without_a_shuffle(
     spark, messy_dir, tmp_path, configure
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
     source = Registry.from_parquet(spark, messy_dir)
-    plain, bucketed = snapshots(source), snapshots(store_bucketed(source, "bucketed", 4))
+    load_registry(source, f"{tmp_path}/it's stored", concurrency=4, buckets=4)
+    plain = snapshots(source)
+    bucketed = snapshots(Registry.from_parquet(spark, f"{tmp_path}/it's stored"))
     assert "hashpartitioning(order_id" in plan_of(plain)
     assert "hashpartitioning(order_id" not in plan_of(bucketed)
     assert_rows(bucketed, rows_of(plain))

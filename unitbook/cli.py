@@ -5,13 +5,14 @@ import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 from pathlib import Path
 from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
 from unitbook.concurrency import DEFAULT_CONCURRENCY
-from unitbook.period import Period
+from unitbook.period import Period, resolve_run_date
 from unitbook.plans.calendar import NoBusinessDayError, reporting_period
 from unitbook.ready_made import QUERIES, describe
 from unitbook.reports.backfill import backfill_kpis
@@ -19,7 +20,7 @@ from unitbook.reports.catalogue import REPORTS
 from unitbook.reports.run import FAILED, run_reports
 from unitbook.session import build_session
 from unitbook.sources.feeds import DEFAULT_FILES_PER_BATCH, read_feed
-from unitbook.sources.jdbc import JdbcSettings
+from unitbook.sources.jdbc import JdbcSettings, read_registry_table
 from unitbook.sources.registry import Registry
 from unitbook.sources.statements import run_statement
 from unitbook.storage.sheets import export_sheet
@@ -44,11 +45,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.source:
-        source = Registry.from_parquet(spark, options.source, check=True)
-        profile = load_registry(source, options.data, DEFAULT_CONCURRENCY)
+        source, concurrency = Registry.from_parquet(spark, options.source), DEFAULT_CONCURRENCY
     else:
-        source = Registry.from_jdbc(spark, JdbcSettings.from_session(spark))
-        profile = load_registry(source, options.data)
+        fetch = partial(read_registry_table, spark, JdbcSettings.from_session(spark))
+        source, concurrency = Registry(spark, fetch), 1
+    profile = load_registry(source, options.data, concurrency, options.buckets)
     profile.show(100, truncate=False)
 
 
@@ -88,6 +89,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     arguments = dict(_parse_argument(query, text) for text in options.arguments)
+    if "run_date" in get_type_hints(query):
+        arguments.setdefault("run_date", resolve_run_date())
     rows = query(spark, options.data, **arguments)
     if options.csv:
         export_sheet(rows, options.output)
@@ -116,7 +119,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _registry(spark: SparkSession, options: argparse.Namespace) -> Registry:
-    return Registry.from_parquet(spark, options.data, check=True)
+    return Registry.from_parquet(spark, options.data)
 
 
 def _parse_argument(query: Callable, text: str) -> tuple[str, object]:
@@ -151,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "check and normalise the registry into the --data folder")
     load.add_argument("--source", help="a folder of raw tables; by default the JDBC database")
+    load.add_argument("--buckets", type=int, help="lay orders and stock out to join unshuffled")
 
     command("period", _period, "print the period that a report would cover", "--run-date")
 

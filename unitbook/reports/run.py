@@ -52,7 +52,7 @@ def run_reports(
     if unknown or not names:
         raise ValueError(f"Name one or more of the reports {list(REPORTS)}; unknown: {unknown}")
     run_date = resolve_run_date(run_date)
-    registry = Registry.from_parquet(spark, data_dir, check=True)
+    registry = Registry.from_parquet(spark, data_dir)
     run = _Run(registry, f"{output_dir}/{run_date}", run_date, refresh)
     map_concurrently(spark, lambda name: run.produce(REPORTS[name], periods.get(name)), names)
     return run.read_log(names)
@@ -78,7 +78,7 @@ class _Run:
             if not self.refresh and self._exists(path) and self._is_logged(entry):
                 return
             # Withdrawn first, so that a stop cannot leave the old entry describing new output.
-            Folder(self.registry.spark, self._log_path(report.name)).supersede()
+            Folder(self.registry.spark, self._log_path(report.name)).recovered().supersede()
             rows = report.publish(self.registry, path, self.run_date, period)
             entry["rows_written"] = rows.count()
         except Exception as error:
@@ -108,4 +108,4 @@ class _Run:
         return f"{self.folder}/run_log/{name}"
 
     def _exists(self, path: str) -> bool:
-        return Folder(self.registry.spark, path).exists()
+        return Folder(self.registry.spark, path).recovered().exists()

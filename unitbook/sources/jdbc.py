@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unitbook.sources.schemas import Table
+from unitbook.sources.schemas import TABLES_BY_NAME, Table
 
 # What the registry's database allows a reporting client.
 MAX_CONNECTIONS = 10
@@ -17,12 +18,17 @@ SETTING_PREFIX = "spark.unitbook.jdbc."
 
 @dataclass(frozen=True)
 class JdbcSettings:
-    """The address of a database that every executor can reach, and the login for it."""
+    """The address of a database that every executor can reach, and the login for it.
+
+    Where the database has other names or types for a table, ``statements`` holds under the table's
+    name a SELECT that gives its declared columns.
+    """
 
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = MAX_CONNECTIONS
+    statements: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not 1 <= self.connections <= MAX_CONNECTIONS:
@@ -30,7 +36,7 @@ class JdbcSettings:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> JdbcSettings:
-        """Take ``url``, ``user``, ``password`` and ``connections`` from the session's settings."""
+        """Read ``url``, ``user``, ``password``, ``connections`` and each ``statement.<table>``."""
 
         def setting(name: str) -> str | None:
             return spark.conf.get(SETTING_PREFIX + name, None)
@@ -39,7 +45,9 @@ class JdbcSettings:
         if not url:
             raise ValueError(f"Set {SETTING_PREFIX}url to the address of the registry's database")
         connections = int(setting("connections") or MAX_CONNECTIONS)
-        return cls(url, setting("user"), setting("password"), connections)
+        given = {name: setting(f"statement.{name}") for name in TABLES_BY_NAME}
+        statements = {name: text for name, text in given.items() if text}
+        return cls(url, setting("user"), setting("password"), connections, statements)
 
     def options(self) -> dict[str, str]:
         """The options of Spark's JDBC source that these settings stand for."""
@@ -88,7 +96,9 @@ def read_jdbc(
 
 def read_registry_table(spark: SparkSession, settings: JdbcSettings, table: Table) -> DataFrame:
     """Fetch a registry table in ranges of its key, under the declared names and types."""
-    fetched = read_jdbc(spark, settings, table=table.name, split_by=table.key)
+    statement = settings.statements.get(table.name)
+    source = {"statement": statement} if statement else {"table": table.name}
+    fetched = read_jdbc(spark, settings, **source, split_by=table.key)
     rows = fetched.toDF(*(column.lower() for column in fetched.columns))
     table.check_schema(rows)
     return rows.select(*table.columns)

@@ -32,7 +32,7 @@ WHERE redeemed > purchased
 
 def scan_table(spark: SparkSession, data_dir: str, table: Table = UNIT_ORDERS) -> DataFrame:
     """One table with its schema checked and its flags normalised."""
-    return Registry.from_parquet(spark, data_dir, check=True).normalised(table)
+    return Registry.from_parquet(spark, data_dir).normalised(table)
 
 
 def net_redeemers(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:

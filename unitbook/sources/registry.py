@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from contextvars import Context
+from functools import cache, cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from unitbook.sources import schemas
 from unitbook.sources.jdbc import JdbcSettings, read_registry_table
+from unitbook.sources.parquet import read_table
 from unitbook.sources.schemas import Table
+from unitbook.storage.scratch import materialise
 
 
 class Registry:
@@ -25,26 +29,34 @@ class Registry:
         self._read = read
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, *, check: bool = False) -> Registry:
-        """Read ``<folder>/<table>.parquet``, partitioned or not, with the declared schemas.
+    def from_parquet(cls, spark: SparkSession, folder: str) -> Registry:
+        """Read ``<folder>/<table>.parquet``, plain, partitioned or bucketed.
 
-        With ``check``, a table whose files lack a column or hold another type is refused when it
-        is opened. Without it no footer is read up front, and a missing column reads as null.
+        A table whose files lack a column or hold another type is refused when it is opened.
         """
+        return cls(spark, lambda table: read_table(spark, table.path_in(folder), table))
+
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, settings: JdbcSettings) -> Registry:
+        """Read from a relational database, by the tables' names or the settings' statements.
+
+        Each table is fetched once into the shared scratch folder, and only one at a time, so the
+        limit on connections holds however many tables a report joins.
+        """
+        turn = Lock()
+
+        @cache
+        def fetch(name: str) -> DataFrame:
+            rows = read_registry_table(spark, settings, schemas.TABLES_BY_NAME[name])
+            # Outside any caller's scratch scope, since the copy serves later jobs too.
+            return Context().run(materialise, rows)
 
         def read(table: Table) -> DataFrame:
-            path = table.path_in(folder)
-            if check:
-                table.check_schema(spark.read.parquet(path))
-            return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+            with turn:
+                return fetch(table.name)
 
         return cls(spark, read)
 
-    @classmethod
-    def from_jdbc(cls, spark: SparkSession, settings: JdbcSettings) -> Registry:
-        """Read tables or views of the declared names from a relational database."""
-        return cls(spark, lambda table: read_registry_table(spark, settings, table))
-
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Registry:
         """Read tables of the declared names from a database of Spark's catalog."""

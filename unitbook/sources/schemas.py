@@ -160,3 +160,4 @@ REGISTRY_TABLES = (
     BUSINESS_DAYS,
 )
 ALL_TABLES = (*REGISTRY_TABLES, ORDER_CHANGES)
+TABLES_BY_NAME = {table.name: table for table in ALL_TABLES}

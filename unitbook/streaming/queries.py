@@ -73,4 +73,4 @@ def _replay(spark: SparkSession, data_dir: str) -> StreamJobs:
     # Spark never merges partitions of state, so their number follows the cluster and the data.
     partitions = max(spark.sparkContext.defaultParallelism, len(registry.accounts.inputFiles()))
     destination = Destination(spark, scratch_folder(spark), state_partitions=partitions)
-    return StreamJobs(partial(replay_table, spark, data_dir), registry, destination)
+    return StreamJobs(partial(replay_table, spark, data_dir, recut=True), registry, destination)

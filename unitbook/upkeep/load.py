@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from unitbook.concurrency import map_concurrently
 from unitbook.functions.codes import normalise_flag
 from unitbook.operators.joins import stack
+from unitbook.sources.parquet import write_table
 from unitbook.sources.registry import Registry
-from unitbook.sources.schemas import REGISTRY_TABLES, UNIT_ORDERS, UNIT_STOCK, Table
+from unitbook.sources.schemas import REGISTRY_TABLES, Table
 from unitbook.storage.files import publishing
 
 
@@ -15,12 +16,16 @@ class KeyViolationError(ValueError):
     """A table's key is null or occurs twice."""
 
 
-def load_registry(source: Registry, store_dir: str, concurrency: int = 1) -> DataFrame:
+def load_registry(
+    source: Registry, store_dir: str, concurrency: int = 1, buckets: int | None = None
+) -> DataFrame:
     """Copy the ten tables to ``store_dir`` with normalised flags, and profile what was stored.
 
     Each source table is read once, which matters when it is a live database; its keys are checked
     on the copy. The store is replaced only if every table passes. ``concurrency`` tables are
     copied at a time. Leave it at 1 for a database, where each may use all allowed connections.
+    With ``buckets``, chosen to give a few hundred megabytes of orders each, every later job joins
+    stock to orders without a shuffle.
 
     The result has a row per column: the table's rows, its nulls and the values that were altered.
     """
@@ -28,7 +33,7 @@ def load_registry(source: Registry, store_dir: str, concurrency: int = 1) -> Dat
     with publishing(spark, store_dir) as draft:
 
         def copy(table: Table) -> dict[str, int]:
-            changed = _copy_table(source, table, draft)
+            changed = _copy_table(source, table, draft, buckets)
             _check_key(Registry.from_parquet(spark, draft).raw(table), table)
             return changed
 
@@ -37,24 +42,7 @@ def load_registry(source: Registry, store_dir: str, concurrency: int = 1) -> Dat
     return stack(*(_profile(store, *loaded) for loaded in zip(REGISTRY_TABLES, changes)))
 
 
-def store_bucketed(source: Registry, database: str, buckets: int) -> Registry:
-    """Copy the ten tables into a catalog database that has none of them yet, laid out for joins.
-
-    Nearly every job joins stock to orders, the two largest tables. Both are bucketed and sorted by
-    order id here, so that join needs no shuffle from then on. Choose ``buckets`` to
-    give a few hundred megabytes of orders each.
-    """
-    for table in REGISTRY_TABLES:
-        rows = source.normalised(table)
-        writer = rows.write
-        if table in (UNIT_ORDERS, UNIT_STOCK):
-            one_file_per_bucket = rows.repartition(buckets, "order_id")
-            writer = one_file_per_bucket.write.bucketBy(buckets, "order_id").sortBy("order_id")
-        writer.saveAsTable(f"{database}.{table.name}", format="parquet")
-    return Registry.from_catalog(source.spark, database)
-
-
-def _copy_table(source: Registry, table: Table, folder: str) -> dict[str, int]:
+def _copy_table(source: Registry, table: Table, folder: str, buckets: int | None) -> dict[str, int]:
     """Write one table, counting on the way how many values of each flag were altered."""
     rows = source.raw(table)
     table.check_schema(rows)
@@ -62,7 +50,7 @@ def _copy_table(source: Registry, table: Table, folder: str) -> dict[str, int]:
     counts = [F.count_if(F.col(flag) != normalise_flag(flag)).alias(flag) for flag in table.flags]
     if counts:
         rows = rows.observe(altered, *counts)
-    table.normalise(rows).write.parquet(table.path_in(folder))
+    write_table(table.normalise(rows), table.path_in(folder), table, buckets)
     return altered.get if counts else {}
 
 

@@ -15,7 +15,7 @@ from unitbook.upkeep.orders import order_versions
 
 def registry_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check, normalise and store the ten tables, and return a profile of their columns."""
-    source = Registry.from_parquet(spark, data_dir, check=True)
+    source = Registry.from_parquet(spark, data_dir)
     return load_registry(source, output_path(spark, output_dir, "registry"), DEFAULT_CONCURRENCY)
 
 
