@@ -1,3 +1,5 @@
+from datetime import date, datetime
+
 import pytest
 
 from tests.builders import Book
@@ -10,7 +12,8 @@ def store(spark, tmp_path_factory) -> str:
     """A registry of one purchase, loaded through the command line."""
     book, folder = Book(), tmp_path_factory.mktemp("cli")
     book.deal(book.account(), "Sell ", amount=1500)
-    assert main(["load", "--source", book.write(folder / "raw"), "--data", f"{folder}/store"]) == 0
+    folders = ["--source", book.write(folder / "raw"), "--data", f"{folder}/store"]
+    assert main(["load", *folders, "--buckets", "2"]) == 0
     return f"{folder}/store"
 
 
@@ -58,3 +61,10 @@ def test_query_takes_typed_arguments(spark, store, tmp_path, cutoff, holders):
     assert main(["query", "active_holdings", f"cutoff={cutoff}", *folders]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == holders
     assert main(["query", "active_holdings", "colour=red", *folders]) == 1
+
+
+def test_query_runs_for_today_unless_told_otherwise(store, tmp_path):
+    folders = ["--data", store, "--output", f"{tmp_path}/out"]
+    assert main(["query", "daily_summary", f"output_dir={tmp_path}", *folders]) == 0
+    [sheet] = tmp_path.glob("daily_summary/sheet-*")
+    assert (date.today() - datetime.strptime(sheet.name, "sheet-%d-%m-%Y").date()).days in (0, 1)

@@ -2,6 +2,7 @@
 
 import csv
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from unitbook.definitions import sql_definition
 from unitbook.reports import queries
 from unitbook.reports.catalogue import REPORTS
 from unitbook.reports.run import run_reports
+from unitbook.storage.queries import export_address_book
 
 
 def sheet_lines(report: Path) -> list[list[str]]:
@@ -39,6 +41,33 @@ def test_the_summary_sheet_groups_money_but_not_counts(book, run, tmp_path):
     ]
 
 
+def test_without_a_run_date_the_summary_is_published_for_today(book, run, tmp_path):
+    days = [date.today()]
+    run(queries.daily_summary, run_date=None, output_dir=str(tmp_path))
+    [sheet] = tmp_path.glob("daily_summary/sheet-*")
+    assert sheet.name in [f"sheet-{today:%d-%m-%Y}" for today in [*days, date.today()]]
+
+
+HEADER_LINES = {
+    queries.full_surrender_details: "INVESTOR_NAME,PORTFOLIO_CODE,RM_NAME,MOBILE,EMAIL,FUND_NAME,"
+    "INVESTMENT_TYPE,FIRST_DATE_OF_INVESTMENT,SURRENDER_AMOUNT,TOTAL_RETURN",
+    queries.sip_surrenders: "Reg,Name,Name of Fund,First Date of Investment,Duration in Month,"
+    "Surrender Amount,Unit Held,RM",
+    queries.investor_demographics: "INVESTOR_NAME,PORTFOLIO_CODE,OCCUPATION,INVESTOR_REG_NO,"
+    "FUND_NAME,AGE,GENDER,MAILING_ADDRESS,TOTAL_INVESTMENT,CURRENT_INVESTMENT,"
+    "MONTHS_OF_INVESTMENT,FUND_TYPE,SURR_FREQUENCY",
+    queries.investor_contacts: "Client Name,Portfolio Code,Mobile,Email",
+    export_address_book: "Investor Id,Client Name,Portfolio Code,Registered On,Mailing Address,"
+    "Mobile,Email",
+}
+
+
+@pytest.mark.parametrize("query", HEADER_LINES, ids=lambda query: query.__name__)
+def test_a_sheet_has_the_headers_that_its_readers_expect(run, tmp_path, query):
+    run(query, output_dir=str(tmp_path))
+    assert {file.read_text() for file in tmp_path.rglob("*.csv")} == {HEADER_LINES[query] + "\n"}
+
+
 def test_the_ranking_counts_instalments_and_is_written_in_order(book, run, tmp_path):
     book.order(book.account(book.investor(agent_id=None)), amount=None)
     book.order(book.account(book.investor(employee_code="other")), amount=-5)

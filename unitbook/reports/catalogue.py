@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unitbook.functions.numbers import format_indian
-from unitbook.period import Period
+from unitbook.period import Period, resolve_run_date
 from unitbook.plans.calendar import reporting_period
 from unitbook.reports import investors, kpis, rankings, surrenders
 from unitbook.sources.registry import Registry
 from unitbook.storage.files import publishing
+from unitbook.storage.scratch import scratch_scope
 from unitbook.storage.sheets import under_headers, write_sheet
 
 
@@ -31,16 +32,20 @@ class Report:
     is_as_of: bool = False
 
     def publish(
-        self, registry: Registry, path: str, run_date: date, period: Period | None = None
+        self,
+        registry: Registry,
+        path: str,
+        run_date: date | None = None,
+        period: Period | None = None,
     ) -> DataFrame:
         """Compute the report, put it at ``path`` in place of the last one, and return its rows.
 
-        The period defaults to the month so far. An as-of report only uses its end. The sheet's
-        folder is labelled with the run date, as in ``sheet-01-01-2025``.
+        The run date defaults to today and the period to the month so far. An as-of report only
+        uses its end. The sheet's folder is labelled with the run date, as in ``sheet-01-01-2025``.
         """
-        spark = registry.spark
-        rows = self.compute(registry, period or reporting_period(registry, run_date), run_date)
-        with publishing(spark, path) as draft:
+        spark, run_date = registry.spark, resolve_run_date(run_date)
+        with scratch_scope(), publishing(spark, path) as draft:
+            rows = self.compute(registry, period or reporting_period(registry, run_date), run_date)
             rows.write.parquet(f"{draft}/rows")
             stored = spark.read.schema(rows.schema).parquet(f"{draft}/rows")
             sheet = under_headers(self.for_display(stored), self.headers)

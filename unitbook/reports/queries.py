@@ -18,9 +18,15 @@ from unitbook.storage.scratch import output_path
 
 
 def daily_summary(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date | None = RUN_DATE,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the daily sales and investor report: clients, savings plans and money."""
+    """Publish the daily sales and investor report: clients, savings plans and money.
+
+    A ``run_date`` of None is today.
+    """
     return _publish(catalogue.DAILY_SUMMARY, spark, data_dir, output_dir, run_date=run_date)
 
 
@@ -124,7 +130,7 @@ def _publish(
     data_dir: str,
     output_dir: str | None,
     period: Period | None = None,
-    run_date: date = RUN_DATE,
+    run_date: date | None = RUN_DATE,
 ) -> DataFrame:
     path = output_path(spark, output_dir, report.name)
     return report.publish(Registry.from_parquet(spark, data_dir), path, run_date, period)
