@@ -1,19 +1,18 @@
 """Every ready-made query against the plain SQL that defines it."""
 
+import inspect
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-import unitbook
 from tests.compare import assert_matches_definition, plan_of
 from unitbook.definitions import sql_definition
 from unitbook.operators.skew import HEAVY_KEY_ROWS
 from unitbook.ready_made import QUERIES
 
-ROOT = Path(unitbook.__file__).parent
 DEFINED_QUERIES = list(filter(sql_definition, QUERIES.values()))
 
 # The registry to run on and the session settings to run with.
@@ -48,17 +47,31 @@ def comparisons(request, spark) -> Iterator[dict[Callable, Future]]:
 
     cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
     selected = [case["query"] for case in cases if case.get("comparisons") == request.param]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {query: pool.submit(compare, query) for query in selected}
-    pool.shutdown(cancel_futures=True)
+    pool, parquet = ThreadPoolExecutor(max_workers=6), DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        """Reports and streams return what they stored, so their plans are seen on the way there."""
+        assert_scalable(writer._df)
+        parquet(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "messy":
+            patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("query", DEFINED_QUERIES, ids=lambda query: query.__name__)
 def test_a_query_matches_its_definition(comparisons, query):
-    plan = plan_of(comparisons[query].result())
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(comparisons[query].result())
 
 
 def test_every_definition_belongs_to_a_query():
-    definitions = sorted(path.stem for path in ROOT.glob("*/sql/*.sql"))
+    packages = {Path(inspect.getfile(query)).parent for query in QUERIES.values()}
+    definitions = sorted(path.stem for package in packages for path in package.glob("sql/*.sql"))
     assert sorted(query.__name__ for query in DEFINED_QUERIES) == definitions

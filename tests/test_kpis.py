@@ -118,6 +118,27 @@ def test_a_backfill_replaces_only_the_dates_it_covers(book, run, tmp_path):
     assert_rows(history.select("period_end", "total_sell_amount"), expected)
 
 
+@pytest.mark.parametrize("renames", range(3))
+def test_a_backfill_keeps_earlier_days_wherever_the_last_one_died(
+    book, run, tmp_path, dying_after, renames
+):
+    book.add("business_days", business_date="2024-12-15")
+    options = {"dates": Period(day("2024-12-20"), day("2024-12-31")), "output_dir": str(tmp_path)}
+    run(queries.kpi_backfill, output_dir=str(tmp_path))
+    with dying_after(renames):
+        run(queries.kpi_backfill, **options)
+    history = run(queries.kpi_backfill, **options)
+    assert_rows(history.select("period_end"), [(day("2024-12-15"),), (day("2024-12-31"),)])
+
+
+@pytest.mark.parametrize("source", ["sample_dir", "messy_dir"])
+def test_a_ranged_backfill_equals_the_full_one_on_its_days(spark, request, source):
+    data_dir, dates = request.getfixturevalue(source), Period(day("2024-11-20"), day("2024-12-12"))
+    expected = rows_of(queries.kpi_backfill(spark, data_dir).where(dates.contains("period_end")))
+    assert expected
+    assert_rows(queries.kpi_backfill(spark, data_dir, dates), expected)
+
+
 @pytest.mark.parametrize("source", ["sample_dir", "messy_dir", "empty_dir"])
 def test_the_breakdown_adds_up_to_the_daily_figures(spark, request, source):
     data_dir = request.getfixturevalue(source)

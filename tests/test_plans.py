@@ -1,12 +1,14 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from functools import partial
 
 import pytest
 
 from tests.compare import plan_of
 from unitbook.analytics import queries as analytics
 from unitbook.audits import queries as audits
+from unitbook.defaults import CONTACT_PERIOD, EXIT_WEEK
 from unitbook.plans import queries as ledger
 from unitbook.reports import figures
 from unitbook.reports import queries as reports
@@ -54,3 +56,36 @@ def test_ordinary_accounts_are_shuffled_once(plan, query):
 
 def test_top_holders_are_cut_down_before_the_shuffle(plan):
     assert "row_number(), 10, Partial" in plan(analytics.top_holders_per_fund)
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    """The description of each scan of a registry table in some plans."""
+    return [step for plan in plans for step in plan.split("\n\n") if f"/{table}.parquet" in step]
+
+
+@pytest.mark.parametrize(
+    ("query", "period"),
+    [(reports.full_surrender_details, EXIT_WEEK), (reports.investor_contacts, CONTACT_PERIOD)],
+)
+def test_the_period_reaches_even_the_sampling_scan_of_stock(plan, written_plans, query, period):
+    plan(query)
+    scans = scans_of("unit_stock", written_plans)
+    assert len(scans) == 2
+    assert all(f"GreaterThanOrEqual(business_date,{period.start})" in scan for scan in scans)
+    assert all(f"LessThanOrEqual(business_date,{period.end})" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("query", [ledger.current_free_units, reports.investor_demographics])
+def test_no_window_runs_over_all_stock(plan, written_plans, query):
+    plans = [plan(query), *written_plans]
+    by_order = [text for text in plans if "windowspecdefinition(order_id" in text]
+    assert by_order and not scans_of("unit_stock", by_order)
+
+
+def test_a_ranged_backfill_prunes_its_scans_and_stores_no_single_entries(plan, written_plans):
+    plan(partial(reports.kpi_backfill, dates=EXIT_WEEK))
+    from_stock = [text for text in written_plans if scans_of("unit_stock", [text])]
+    [balances] = [text for text in from_stock if "remaining_units" in text]
+    assert "LessThanOrEqual(business_date,2025-02-22)" in balances and "partial_max_by" in balances
+    [amounts] = [scan for scan in scans_of("unit_orders", written_plans) if "amount" in scan]
+    assert "GreaterThanOrEqual(business_date,2025-02-01)" in amounts

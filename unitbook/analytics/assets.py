@@ -11,7 +11,13 @@ from unitbook.functions.numbers import UNIT_TOTAL, market_value, unit_total, zer
 from unitbook.period import Period
 from unitbook.plans.calendar import calendar_bounds
 from unitbook.plans.flows import order_month
-from unitbook.plans.holdings import all_entries, holding_accounts, holding_spans, span_edges
+from unitbook.plans.holdings import (
+    all_entries,
+    holding_accounts,
+    holding_spans,
+    span_edges,
+    with_investor,
+)
 from unitbook.plans.prices import price_history, prices_on, with_price
 from unitbook.sources.registry import Registry
 from unitbook.storage.snapshots import replace_dates
@@ -62,7 +68,7 @@ def month_end_holdings(registry: Registry, months: Period) -> DataFrame:
     next_month_end = F.last_day(F.greatest("stock_date", F.lit(months.start)))
     last_month = F.coalesce(F.add_months("until", -1), F.lit(months.end))
     return (
-        holding_spans(all_entries(registry), months.end, next_month_end)
+        holding_spans(all_entries(registry, months.end), months.end, next_month_end)
         .withColumn("month", F.explode(months_spanned("since", last_month)))
         .select("account_id", F.last_day("month").alias("month_end"), "stock_id", "remaining_units")
         .where(months.contains("month_end"))
@@ -102,7 +108,8 @@ def manager_average_book(registry: Registry, period: Period) -> DataFrame:
     period. So each balance is touched twice, when it begins and ends, and not once per day.
     """
     start, end = F.lit(period.start), F.lit(period.end)
-    spans = holding_spans(all_entries(registry), period.end, F.greatest("stock_date", start))
+    entries = all_entries(registry, period.end)
+    spans = holding_spans(entries, period.end, F.greatest("stock_date", start))
     step = F.col("step")
     per_account = (
         span_edges(spans.join(registry.accounts, "account_id"))
@@ -115,7 +122,7 @@ def manager_average_book(registry: Registry, period: Period) -> DataFrame:
         )
     )
     return (
-        per_account.join(registry.investors, "investor_id")
+        with_investor(registry, per_account, registry.investors.select("investor_id", "agent_id"))
         .groupBy("agent_id")
         .agg(
             F.count("*").alias("holder_accounts"),

@@ -7,7 +7,6 @@ from unitbook.functions.text import client_name, has_content
 from unitbook.operators.components import connected_components
 from unitbook.operators.groups import with_totals
 from unitbook.sources.registry import Registry
-from unitbook.storage.scratch import materialise
 
 
 def client_master(registry: Registry) -> DataFrame:
@@ -40,7 +39,7 @@ def linked_investor_groups(registry: Registry) -> DataFrame:
     A group is named by its lowest investor id. Mobiles are compared by their digits, and emails
     without case and surrounding spaces.
     """
-    components = materialise(connected_components(_links(registry.investors)))
+    components = connected_components(_links(registry.investors))
     groups = with_totals(components, ["component"], group_id=F.min("node"), group_size=F.count("*"))
     return registry.investors.join(groups, F.col("investor_id") == F.col("node"), "left").select(
         "investor_id",

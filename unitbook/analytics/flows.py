@@ -23,6 +23,7 @@ from unitbook.functions.numbers import (
     round_half_ceiling,
     zero_if_null,
 )
+from unitbook.operators.joins import join_parent
 from unitbook.plans.balances import account_orders
 from unitbook.plans.calendar import calendar_bounds
 from unitbook.plans.flows import (
@@ -34,6 +35,7 @@ from unitbook.plans.flows import (
     with_account,
 )
 from unitbook.sources.registry import Registry
+from unitbook.storage.scratch import materialise
 
 _AMOUNTS = ("sell_amount", "surrender_amount")
 
@@ -161,10 +163,14 @@ def fund_switches(registry: Registry, within_days: int = 7) -> DataFrame:
     )
     buckets = F.sequence(bucket("business_date"), bucket(F.date_add("business_date", within_days)))
     redemptions = with_account(orders.where(is_redemption()), accounts)
+    redemptions = materialise(
+        redemptions.select(
+            "order_id", "investor_id", "fund_id", "business_date", "amount"
+        ).withColumn("bucket", F.explode(buckets))
+    )
     first = F.min(F.struct("days_between", "purchase_id", "to_fund_id", "purchased_amount"))
     return (
-        redemptions.withColumn("bucket", F.explode(buckets))
-        .join(purchases, ["investor_id", "bucket"])
+        join_parent(redemptions, purchases, ["investor_id", "bucket"], row_id="order_id")
         .withColumn("days_between", F.datediff("bought_on", "business_date"))
         .where(F.col("days_between").between(0, within_days))
         .where(F.col("fund_id") != F.col("to_fund_id"))

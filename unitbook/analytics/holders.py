@@ -143,7 +143,8 @@ def investor_movement_monthly(registry: Registry, months: Period) -> DataFrame:
     Only the month ends in ``months`` are looked at, so everyone holding at the first is new.
     """
     next_month_end = F.last_day(F.greatest("stock_date", F.lit(months.start)))
-    account_steps = holding_steps(holding_spans(all_entries(registry), months.end, next_month_end))
+    entries = all_entries(registry, months.end)
+    account_steps = holding_steps(holding_spans(entries, months.end, next_month_end))
     steps = holder_steps(account_steps.join(registry.accounts, "account_id"))
     month_ends = F.explode(F.lit(months.month_ends()).cast("array<date>"))
     calendar = registry.spark.range(1, numPartitions=1).select(month_ends.alias("day"))

@@ -8,6 +8,7 @@ from unitbook.functions.codes import is_redemption, is_sip
 from unitbook.operators.joins import join_parent
 from unitbook.period import Period
 from unitbook.plans.balances import account_activity
+from unitbook.plans.holdings import with_investor
 from unitbook.sources.registry import Registry
 
 
@@ -15,7 +16,7 @@ def account_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose owner, fund and manager are all known, with their names."""
     registry = Registry.from_parquet(spark, data_dir)
     return (
-        registry.accounts.join(registry.investors, "investor_id")
+        with_investor(registry, registry.accounts, registry.investors)
         .join(registry.funds, "fund_id")
         .join(registry.managers, F.col("agent_id") == F.col("user_id"))
         .select("account_id", "reg_no", "client_code", "fund_name", "user_name")
@@ -32,7 +33,8 @@ def investor_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock rows that were posted on their order's own date."""
     registry = Registry.from_parquet(spark, data_dir)
-    postings = registry.unit_stock.join(registry.unit_orders, ["order_id", "business_date"])
+    keys = ["order_id", "business_date"]
+    postings = join_parent(registry.unit_stock, registry.unit_orders, keys, row_id="stock_id")
     return postings.select("stock_id", "order_id", "account_id", "business_date")
 
 

@@ -27,9 +27,21 @@ def stock_entries(unit_stock: DataFrame, unit_orders: DataFrame) -> DataFrame:
     return join_parent(stock, owners, "order_id", row_id="stock_id")
 
 
-def all_entries(registry: Registry) -> DataFrame:
-    """The :func:`stock_entries` of the whole registry."""
-    return stock_entries(registry.unit_stock, registry.unit_orders)
+def all_entries(
+    registry: Registry, end: date | None = None, start: date | None = None
+) -> DataFrame:
+    """The registry's :func:`stock_entries`. Given bounds, no stock dated outside them is read."""
+    stock = registry.unit_stock.where(dated_within("business_date", start, end))
+    return stock_entries(stock, registry.unit_orders)
+
+
+def with_investor(
+    registry: Registry, accounts: DataFrame, investors: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Rows of accounts with their investor's columns, even if one investor has most accounts."""
+    return join_parent(
+        accounts, investors, "investor_id", how, row_id="account_id", keys_of=registry.accounts
+    )
 
 
 def snapshots(registry: Registry, end: date | None = None, start: date | None = None) -> DataFrame:
@@ -37,8 +49,7 @@ def snapshots(registry: Registry, end: date | None = None, start: date | None =
 
     Without bounds all entries compete, undated ones too.
     """
-    entries = all_entries(registry).where(_within("stock_date", start, end))
-    return latest_by_id(entries, "account_id", "stock_id")
+    return latest_by_id(all_entries(registry, end, start), "account_id", "stock_id")
 
 
 def holding_accounts(registry: Registry, end: date, start: date | None = None) -> DataFrame:
@@ -49,13 +60,13 @@ def holding_accounts(registry: Registry, end: date, start: date | None = None) -
 
 def active_investors(registry: Registry, end: date, start: date | None = None) -> DataFrame:
     """The approved investors who registered within the bounds."""
-    return registry.investors.where(is_approved() & _within("registered_on", start, end))
+    return registry.investors.where(is_approved() & dated_within("registered_on", start, end))
 
 
 def active_holdings(registry: Registry, end: date, start: date | None = None) -> DataFrame:
     """The holding accounts of :func:`active_investors`, with the investor's details."""
     investors = active_investors(registry, end, start)
-    return holding_accounts(registry, end, start).join(investors, "investor_id")
+    return with_investor(registry, holding_accounts(registry, end, start), investors)
 
 
 def active_holders(registry: Registry, end: date, start: date | None = None) -> DataFrame:
@@ -76,6 +87,14 @@ def fund_holdings(registry: Registry, cutoff: date) -> DataFrame:
     )
 
 
+def daily_entries(entries: DataFrame) -> DataFrame:
+    """The id and balance of the entry that closes each account's ``stock_date``."""
+    return entries.groupBy("account_id", "stock_date").agg(
+        F.max("stock_id").alias("stock_id"),
+        F.max_by("remaining_units", "stock_id").alias("remaining_units"),
+    )
+
+
 def holding_spans(
     entries: DataFrame, end: date | None = None, takes_effect: Column | None = None
 ) -> DataFrame:
@@ -89,14 +108,9 @@ def holding_spans(
     bounded by the calendar however many entries it has.
     """
     since = F.col("stock_date") if takes_effect is None else takes_effect
-    daily = (
-        entries.where(F.col("stock_date").isNotNull() & _within("stock_date", None, end))
-        .groupBy("account_id", since.alias("since"))
-        .agg(
-            F.max("stock_id").alias("stock_id"),
-            F.max_by("remaining_units", "stock_id").alias("remaining_units"),
-        )
-    )
+    dated = entries.where(F.col("stock_date").isNotNull() & dated_within("stock_date", None, end))
+    daily = daily_entries(dated.withColumn("stock_date", since))
+    daily = daily.withColumnRenamed("stock_date", "since")
     by_day = Window.partitionBy("account_id").orderBy("since")
     return (
         daily.withColumn("_newest", F.max("stock_id").over(by_day))
@@ -139,7 +153,8 @@ def holder_steps(account_steps: DataFrame) -> DataFrame:
     ).where(F.col("step") != 0)
 
 
-def _within(column: str, start: date | None, end: date | None) -> Column:
+def dated_within(column: str, start: date | None, end: date | None) -> Column:
+    """Whether a date column lies within whichever of the two bounds are given."""
     from_start = F.col(column) >= start if start else F.lit(True)
     through_end = F.col(column) <= end if end else F.lit(True)
     return from_start & through_end

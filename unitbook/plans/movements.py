@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from unitbook.functions.codes import is_approved, is_redemption, is_sip
 from unitbook.functions.numbers import ratio, zero_if_null
-from unitbook.operators.joins import join_summary
+from unitbook.operators.joins import join_summary, narrowed
 from unitbook.period import Period
 from unitbook.plans.account_facts import account_facts, closes_sip, starts_sip
 from unitbook.plans.balances import account_orders, net_units
 from unitbook.plans.flows import net_change, purchased, redeemed
-from unitbook.plans.holdings import all_entries, snapshots
+from unitbook.plans.holdings import all_entries, snapshots, with_investor
 from unitbook.sources.registry import Registry
 from unitbook.storage.scratch import materialise
 
@@ -21,6 +21,11 @@ def earlier_investors(registry: Registry, period: Period) -> DataFrame:
     return earlier.select("investor_id").distinct()
 
 
+def client_codes(registry: Registry) -> DataFrame:
+    """Each investor's id and client code."""
+    return registry.investors.select("investor_id", "client_code")
+
+
 def investors_with_tenure(registry: Registry, period: Period) -> DataFrame:
     """Investors with ``is_newcomer``: whether they opened no account before the period."""
     earlier = earlier_investors(registry, period).withColumn("is_newcomer", F.lit(False))
@@ -35,25 +40,21 @@ def new_investor_accounts(registry: Registry, period: Period) -> DataFrame:
     approved = registry.unit_orders.where(is_approved()).select("account_id").distinct()
     opened = (
         registry.accounts.where(period.contains("opened_on"))
-        .join(registry.investors.select("investor_id", "client_code"), "investor_id", "left")
         .join(approved.withColumn("has_approved_order", F.lit(True)), "account_id", "left")
         .fillna({"has_approved_order": False})
     )
-    new = join_summary(opened, earlier_investors(registry, period), "investor_id", "left_anti")
+    new = with_investor(registry, opened, earlier_investors(registry, period), "left_anti")
+    new = with_investor(registry, new, client_codes(registry), "left")
     return new.select("account_id", "investor_id", "client_code", "opened_on", "has_approved_order")
 
 
 def sip_movement_dates(registry: Registry, period: Period) -> DataFrame:
     """The days in the period, if any, on which each savings plan ``started`` and was ``closed``."""
-    return (
-        registry.accounts.where(is_sip())
-        .join(account_facts(registry, period), "account_id")
-        .join(registry.investors, "investor_id", "left_semi")
-        .select(
-            "account_id",
-            F.when(starts_sip(period), F.col("first_txn_date")).alias("started"),
-            F.when(closes_sip(), F.col("last_posted_order_date")).alias("closed"),
-        )
+    plans = registry.accounts.where(is_sip()).join(account_facts(registry, period), "account_id")
+    return with_investor(registry, plans, registry.investors.select("investor_id")).select(
+        "account_id",
+        F.when(starts_sip(period), F.col("first_txn_date")).alias("started"),
+        F.when(closes_sip(), F.col("last_posted_order_date")).alias("closed"),
     )
 
 
@@ -71,17 +72,18 @@ def full_exits(registry: Registry, period: Period) -> DataFrame:
     an account that was idle do not keep a client, and a null code ties no accounts together.
     Each account comes with the ``paid_in`` and ``paid_out`` of its whole life.
     """
-    entries = all_entries(registry).where(period.contains("stock_date"))
-    touched = entries.select("account_id").distinct()
+    entries = all_entries(registry, period.end, period.start)
+    touched = materialise(entries.select("account_id").distinct())
     investors = registry.investors.where(is_approved()).select(
         "investor_id", "investor_name", "client_code", "mobile", "email", "agent_id"
     )
-    candidates = materialise(
+    totals = _lifetime_totals(narrowed(registry.unit_orders, touched, "account_id"))
+    accounts = (
         registry.accounts.join(touched, "account_id", "left_semi")
-        .join(_lifetime_totals(registry), "account_id")
+        .join(totals, "account_id")
         .where(F.col("net_units") >= 0)
-        .join(investors, "investor_id")
     )
+    candidates = materialise(with_investor(registry, accounts, investors))
     staying = candidates.where(F.col("net_units") > 0).select("client_code").distinct()
     emptied = candidates.where(F.col("net_units") == 0)
     return join_summary(emptied, staying, "client_code", "left_anti")
@@ -89,7 +91,7 @@ def full_exits(registry: Registry, period: Period) -> DataFrame:
 
 def with_holds_elsewhere(registry: Registry, exits: DataFrame) -> DataFrame:
     """Mark the exits whose client code has positive net units in any account at all."""
-    holding = _lifetime_totals(registry).where(F.col("net_units") > 0)
+    holding = _lifetime_totals(registry.unit_orders).where(F.col("net_units") > 0)
     codes = (
         registry.accounts.join(holding, "account_id", "left_semi")
         .select("investor_id")
@@ -104,7 +106,7 @@ def with_holds_elsewhere(registry: Registry, exits: DataFrame) -> DataFrame:
 def realized_returns(registry: Registry) -> DataFrame:
     """The cash gained or lost on each account that was redeemed down to no recorded balance."""
     emptied = snapshots(registry).where(zero_if_null("remaining_units") == 0)
-    totals = _lifetime_totals(registry).where(F.col("redemption_count") > 0)
+    totals = _lifetime_totals(registry.unit_orders).where(F.col("redemption_count") > 0)
     gain, paid_in = net_change("paid_out", "paid_in"), F.col("paid_in")
     return (
         registry.accounts.join(emptied, "account_id", "left_semi")
@@ -120,9 +122,9 @@ def realized_returns(registry: Registry) -> DataFrame:
     )
 
 
-def _lifetime_totals(registry: Registry) -> DataFrame:
+def _lifetime_totals(unit_orders: DataFrame) -> DataFrame:
     return (
-        account_orders(registry.unit_orders)
+        account_orders(unit_orders)
         .groupBy("account_id")
         .agg(
             net_units().alias("net_units"),

@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unitbook.operators.groups import Groups, over_groups
-from unitbook.operators.joins import join_as_of
+from unitbook.operators.joins import join_as_of, join_parent
 from unitbook.operators.picks import latest_with_ties
 from unitbook.sources.registry import Registry
+from unitbook.storage.scratch import materialise
 
 
 def latest_navs(registry: Registry) -> DataFrame:
@@ -38,23 +38,12 @@ def with_price(registry: Registry, rows: DataFrame, day: Column) -> DataFrame:
     return join_as_of(rows, price_history(registry), ["fund_id"], day, since="nav_date")
 
 
-def newest_stock(unit_stock: DataFrame) -> DataFrame:
-    """The stock rows on each order's last stock date.
-
-    ``free_funds`` lists the funds for which any of the order's such rows has unpledged units.
-    """
-    free_fund = F.when(F.col("free_units") > 0, F.col("fund_id"))
-
-    def on_last_date(orders: Groups) -> DataFrame:
-        return (
-            orders.with_totals(last_date=F.max("business_date"))
-            .transform(lambda rows: rows.where(F.col("business_date") == F.col("last_date")))
-            .with_totals(free_funds=F.collect_set(free_fund))
-            .rows.drop("business_date", "last_date")
-        )
-
+def newest_stock(unit_stock: DataFrame, orders: DataFrame) -> DataFrame:
+    """The stock rows on the last stock date of each of the ``orders``, with its ``account_id``."""
     stock = unit_stock.drop("remaining_units").dropna(subset=["order_id", "business_date"])
-    return over_groups(stock, ["order_id"], [], on_last_date)
+    owners = orders.select("order_id", "account_id")
+    wanted = materialise(join_parent(stock, owners, "order_id", row_id="stock_id"))
+    return latest_with_ties(wanted, "order_id", "business_date").drop("business_date")
 
 
 def current_free_units(registry: Registry) -> DataFrame:
@@ -64,8 +53,8 @@ def current_free_units(registry: Registry) -> DataFrame:
     """
     orders = registry.unit_orders.select("account_id", "order_id", "business_date")
     return (
-        latest_with_ties(orders, "account_id", "business_date")
-        .join(newest_stock(registry.unit_stock).where(F.col("free_units") > 0), "order_id")
+        newest_stock(registry.unit_stock, latest_with_ties(orders, "account_id", "business_date"))
+        .where(F.col("free_units") > 0)
         .join(latest_navs(registry), "fund_id", "left")
         .select(
             "account_id",

@@ -90,9 +90,10 @@ def new_client_check(spark: SparkSession, data_dir: str, period: Period = MONTH)
     ``unmatched`` gives the benefit of that doubt.
     """
     registry = Registry.from_parquet(spark, data_dir)
-    codes = registry.investors.select("investor_id", "client_code")
+    codes = movements.client_codes(registry)
     accounts = registry.accounts.where(period.contains("opened_on"))
-    opened = accounts.join(codes, "investor_id", "left").select("account_id", "client_code")
+    opened = holdings.with_investor(registry, accounts, codes, "left")
+    opened = opened.select("account_id", "client_code")
     earlier = movements.earlier_investors(registry, period).join(codes, "investor_id", "left")
     return mark_not_in(opened, earlier, "client_code").withColumnRenamed("not_in", "is_new")
 

@@ -2,13 +2,14 @@
 
 Running the report once per day would read all history each time. Instead every figure is turned
 into dated changes: +1 on the day that something starts to count and -1 on the day it stops. The
-changes are summed per day and accumulated along the calendar, so the work does not depend on how
+changes are summed per day and accumulated along the calendar, so history is read once however
 many days are asked for.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from unitbook.concurrency import map_concurrently
 from unitbook.functions.codes import is_approved, is_sip
 from unitbook.functions.dates import month_start
 from unitbook.functions.numbers import MONEY_TOTAL
@@ -26,15 +27,18 @@ from unitbook.plans.balances import (
 from unitbook.plans.flows import dealings, purchased, redeemed
 from unitbook.plans.holdings import (
     all_entries,
+    daily_entries,
+    dated_within,
     holder_steps,
     holding_spans,
     holding_steps,
     span_edges,
+    with_investor,
 )
 from unitbook.reports.kpis import AMOUNT_KPIS, COUNT_KPIS, kpi_totals
 from unitbook.sources.registry import Registry
 from unitbook.storage.files import Folder
-from unitbook.storage.scratch import materialise
+from unitbook.storage.scratch import materialise, scratch_scope
 from unitbook.storage.snapshots import replace_table
 
 # These two carry over from month to month. The other figures start each month at zero.
@@ -42,20 +46,29 @@ _STANDING_KPIS = ("total_investor", "total_sip_investor")
 
 
 def kpi_history(registry: Registry, dates: Period | None = None) -> DataFrame:
-    """The month-to-date figures at each business day in ``dates``, by default at all of them."""
-    accounts = materialise(_dealing_accounts(registry))
-    entries = materialise(all_entries(registry).drop("order_id", "fund_id", "free_units"))
+    """The month-to-date figures at each business day in ``dates``, by default at all of them.
+
+    Balances are read up to the last day wanted, and movements only in the months wanted. Net
+    units, first payments and whether an order has stock depend on all history.
+    """
+    start, end = (dates.start.replace(day=1), dates.end) if dates else (None, None)
+    in_months = dated_within("business_date", start, end)
+    stock_days = all_entries(registry, end).dropna(subset="stock_date")
+    accounts, balances = map_concurrently(
+        registry.spark, materialise, [_dealing_accounts(registry), daily_entries(stock_days)]
+    )
     days = registry.business_days
     if dates:
         days = days.where(dates.contains("business_date"))
+    orders = registry.unit_orders.where(dated_within("business_date", None, end))
     changes = stack(
         days.select(F.col("business_date").alias("day"), F.lit(True).alias("is_wanted")),
-        _holding_changes(entries, accounts),
+        _holding_changes(balances, accounts),
         _new_clients(registry, accounts),
         _started_plans(registry, accounts),
-        _client_exits(entries, accounts),
-        _closed_plans(registry, entries, accounts),
-        _daily_amounts(registry),
+        _client_exits(balances.where(dated_within("stock_date", start, end)), accounts),
+        _closed_plans(orders, _with_stock(registry, orders.where(in_months)), accounts),
+        _daily_amounts(orders.where(in_months)),
     )
     daily = changes.groupBy("day").agg(F.bool_or("is_wanted").alias("is_wanted"), *kpi_totals())
 
@@ -75,11 +88,12 @@ def backfill_kpis(registry: Registry, path: str, dates: Period | None = None) ->
 
     The table has one row per business day, so it is rewritten whole instead of being partitioned.
     """
-    history = kpi_history(registry, dates)
-    if dates and Folder(registry.spark, path).exists():
-        stored = registry.spark.read.schema(history.schema).parquet(path)
-        history = stored.where(~dates.contains("period_end")).unionByName(history)
-    return replace_table(history, path)
+    with scratch_scope():
+        history = kpi_history(registry, dates)
+        if dates and Folder(registry.spark, path).recovered().exists():
+            stored = registry.spark.read.schema(history.schema).parquet(path)
+            history = stored.where(~dates.contains("period_end")).unionByName(history)
+        return replace_table(history, path)
 
 
 def _dealing_accounts(registry: Registry) -> DataFrame:
@@ -88,18 +102,15 @@ def _dealing_accounts(registry: Registry) -> DataFrame:
     totals = orders.agg(
         net_units().alias("net_units"), F.bool_or(is_approved()).alias("has_approved_order")
     )
-    return (
-        registry.accounts.join(totals, "account_id")
-        .join(registry.investors, "investor_id")
-        .select(
-            *totals.columns,
-            "investor_id",
-            "client_code",
-            "opened_on",
-            "registered_on",
-            is_sip().alias("is_sip"),
-            is_approved().alias("is_approved"),
-        )
+    accounts = registry.accounts.join(totals, "account_id")
+    return with_investor(registry, accounts, registry.investors).select(
+        *totals.columns,
+        "investor_id",
+        "client_code",
+        "opened_on",
+        "registered_on",
+        is_sip().alias("is_sip"),
+        is_approved().alias("is_approved"),
     )
 
 
@@ -165,12 +176,16 @@ def _client_exits(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     return span_edges(gone).select("day", F.col("step").alias("no_of_full_surrender_investor"))
 
 
-def _closed_plans(registry: Registry, entries: DataFrame, accounts: DataFrame) -> DataFrame:
+def _with_stock(registry: Registry, orders: DataFrame) -> DataFrame:
+    return orders.join(registry.unit_stock.select("order_id").distinct(), "order_id", "left_semi")
+
+
+def _closed_plans(orders: DataFrame, posted: DataFrame, accounts: DataFrame) -> DataFrame:
     """A plan counts as closed while it holds nothing after an order posted in the same month."""
-    postings = entries.select(
-        "account_id", F.col("order_date").alias("day"), F.lit(True).alias("is_posted")
+    postings = posted.select(
+        "account_id", F.col("business_date").alias("day"), F.lit(True).alias("is_posted")
     )
-    orders = registry.unit_orders.select(
+    orders = orders.select(
         "account_id",
         F.col("business_date").alias("day"),
         unit_change(HELD_KINDS).alias("change"),
@@ -201,9 +216,9 @@ def _closed_plans(registry: Registry, entries: DataFrame, accounts: DataFrame) -
     )
 
 
-def _daily_amounts(registry: Registry) -> DataFrame:
+def _daily_amounts(orders: DataFrame) -> DataFrame:
     return (
-        dealings(registry.unit_orders)
+        dealings(orders)
         .groupBy(F.col("business_date").alias("day"))
         .agg(purchased().alias("total_sell_amount"), redeemed().alias("total_surrender_amount"))
     )

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from unitbook.functions.codes import strict_plan_label
 from unitbook.functions.dates import age_years, month_diff
 from unitbook.functions.text import client_name, fill_na_text
+from unitbook.operators.joins import join_parent, stack
 from unitbook.period import Period, resolve_run_date
 from unitbook.plans.balances import account_activity
 from unitbook.plans.holdings import active_holders, active_holdings
 from unitbook.plans.prices import latest_navs, newest_stock
 from unitbook.sources.registry import Registry
+from unitbook.storage.scratch import materialise
 
 
 def investor_demographics(
@@ -26,22 +28,22 @@ def investor_demographics(
     ``months_of_investment`` also runs from the snapshot's order.
     """
     today = F.lit(resolve_run_date(run_date))
-    stock = newest_stock(registry.unit_stock).withColumnRenamed("fund_id", "stock_fund_id")
-    prices = latest_navs(registry).select("fund_id", "sell_price")
-    has_units = (F.col("stock_fund_id") == F.col("fund_id")) & (F.col("free_units") > 0)
-    # A snapshot's order always has stock, so any of its rows can stand for "no value". That
-    # allows an inner join, in which Spark can split an order that has very many rows.
-    has_none = ~F.array_contains("free_funds", F.col("fund_id")).eqNullSafe(True)
-    is_current = F.col("order_date") == F.col("last_order_date")
-    current_value = F.when(is_current & has_units, F.col("free_units") * F.col("sell_price"))
-    return (
+    holdings = materialise(
         active_holdings(registry, cutoff)
         .where(F.col("investor_name").isNotNull())
-        .drop("free_units")
         .join(account_activity(registry.unit_orders), "account_id")
-        .join(stock, "order_id")
-        .where(has_units | has_none)
-        .join(prices, "fund_id", "left")
+        .drop("free_units", "institution_name", "mobile", "email", "employee_code")
+    )
+    current = holdings.where(F.col("order_date") == F.col("last_order_date"))
+    free_units = (
+        newest_stock(registry.unit_stock, current)
+        .where(F.col("free_units") > 0)
+        .select("account_id", "fund_id", "free_units")
+    )
+    current_value = F.col("free_units") * F.col("sell_price")
+    return (
+        _with_free_units(holdings, materialise(free_units))
+        .join(latest_navs(registry).select("fund_id", "sell_price"), "fund_id", "left")
         .join(registry.funds, "fund_id", "left")
         .join(registry.occupations, "occupation_id", "left")
         .select(
@@ -74,3 +76,10 @@ def investor_contacts(registry: Registry, period: Period) -> DataFrame:
         .distinct()
     )
     return contacts.withColumns({name: fill_na_text(F.col(name)) for name in contacts.columns})
+
+
+def _with_free_units(holdings: DataFrame, free_units: DataFrame) -> DataFrame:
+    """A left join in two halves, since only an inner one can spread an order of very many rows."""
+    keys = ["account_id", "fund_id"]
+    valued = join_parent(free_units, holdings, keys, row_id="free_units")
+    return stack(valued, holdings.join(free_units.select(keys).distinct(), keys, "left_anti"))

@@ -32,6 +32,7 @@ from unitbook.plans.account_facts import account_facts, closes_sip, starts_sip
 from unitbook.plans.balances import unit_balance
 from unitbook.plans.calendar import reporting_period
 from unitbook.plans.flows import dealings, net_change, purchased, redeemed
+from unitbook.plans.holdings import with_investor
 from unitbook.plans.movements import investors_with_tenure
 from unitbook.sources.registry import Registry
 from unitbook.storage.scratch import materialise
@@ -45,7 +46,7 @@ COUNT_KPIS = (
     "no_of_full_surrender_sip_investor",
 )
 AMOUNT_KPIS = ("total_sell_amount", "total_surrender_amount")
-_PLAN_KPIS = ("total_sip_investor", "new_added_sip_investor", "no_of_full_surrender_sip_investor")
+PLAN_KPIS = ("total_sip_investor", "new_added_sip_investor", "no_of_full_surrender_sip_investor")
 
 SALE_ITEM = "Sale"
 
@@ -56,26 +57,18 @@ def daily_kpis(registry: Registry, run_date: date | None = None) -> DataFrame:
 
 
 def period_kpis(registry: Registry, period: Period) -> DataFrame:
-    """The eight figures in one row, for any period."""
-    amounts = period_amounts(registry.unit_orders, period)
-    return kpis_from_facts(registry, account_facts(registry, period), amounts, period)
-
-
-def kpis_from_facts(
-    registry: Registry, facts: DataFrame, amounts: DataFrame, period: Period
-) -> DataFrame:
-    """The eight figures from per-account facts and any number of partial amounts.
+    """The eight figures in one row, for any period.
 
     Accounts are rolled up to investors and then to client codes. Each step is an aggregate, so
     the three distinct counts need neither an expansion of rows nor a second pass.
     """
     clients = (
-        _marked_investors(registry, facts, period)
+        _marked_investors(registry, account_facts(registry, period), period)
         .groupBy("client_code")
         .agg(
             F.count_if("is_holding").alias("total_investor"),
             *(F.bool_or(mark).alias(mark) for mark in ("is_new", "is_emptied", "is_staying")),
-            *(F.sum(name).alias(name) for name in _PLAN_KPIS),
+            *(F.sum(name).alias(name) for name in PLAN_KPIS),
         )
     )
     has_left = F.col("is_emptied") & ~F.col("is_staying")
@@ -85,7 +78,7 @@ def kpis_from_facts(
             "no_of_full_surrender_investor": has_left.cast("bigint"),
         }
     )
-    return stack(counts, amounts).agg(*kpi_totals())
+    return stack(counts, period_amounts(registry.unit_orders, period)).agg(*kpi_totals())
 
 
 def period_amounts(unit_orders: DataFrame, period: Period, by: Sequence[str] = ()) -> DataFrame:
@@ -139,12 +132,11 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
     investors = materialise(_marked_investors(registry, facts, period, by=["fund_id"]))
     staying = investors.where("is_staying").select("client_code", "is_staying").distinct()
     marked = join_summary(investors.drop("is_staying"), staying, "client_code", "left")
-    amounts = (
-        period_amounts(registry.unit_orders, period, by=["account_id"])
-        .join(registry.accounts, "account_id", "left")
-        .join(registry.investors, "investor_id", "left")
-        .select("fund_id", "agent_id", *AMOUNT_KPIS)
-    )
+    amounts = period_amounts(registry.unit_orders, period, by=["account_id"])
+    amounts = amounts.join(registry.accounts, "account_id", "left")
+    agents = registry.investors.select("investor_id", "agent_id")
+    amounts = with_investor(registry, amounts, agents, "left")
+    amounts = amounts.select("fund_id", "agent_id", *AMOUNT_KPIS)
 
     def distinct_count(condition: Column, column: str) -> Column:
         return F.count_distinct(F.when(condition, F.col(column)))
@@ -162,7 +154,7 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
             distinct_count(F.col("is_holding"), "investor_id").alias("total_investor"),
             distinct_count(F.col("is_new"), "client_code").alias("new_added_investor"),
             distinct_count(has_left, "client_code").alias("no_of_full_surrender_investor"),
-            *(count_total(name).alias(name) for name in _PLAN_KPIS),
+            *(count_total(name).alias(name) for name in PLAN_KPIS),
             *(money_total(name).alias(name) for name in AMOUNT_KPIS),
         )
         .where(has_figure | (F.col("level") == "total"))
@@ -176,6 +168,40 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
     )
 
 
+def account_marks(period: Period) -> dict[str, Column]:
+    """For each mark, what an account with its facts needs in order to earn it.
+
+    The plan figures count marked accounts, ``total_investor`` the investors with an ``is_holding``
+    one, and the client figures go by the other marks of all of a client code's accounts.
+    """
+    has_units, has_moved = F.col("snapshot_units") > 0, F.col("has_stock_in_period")
+    net_units = unit_balance(F.col("net_change"), F.col("net_sides"))
+    return {
+        "is_holding": has_units,
+        "is_new": period.contains("opened_on") & F.col("has_approved_order"),
+        "is_emptied": has_moved & (net_units == 0),
+        "is_staying": has_moved & (net_units > 0),
+        "total_sip_investor": has_units & is_sip(),
+        "new_added_sip_investor": starts_sip(period),
+        "no_of_full_surrender_sip_investor": closes_sip(),
+    }
+
+
+def owner_marks(period: Period) -> dict[str, Column]:
+    """For each of the :func:`account_marks`, what the account's investor needs for it to count."""
+    has_code = F.col("client_code").isNotNull()
+    is_active = is_approved() & (F.col("registered_on") <= period.end)
+    return {
+        "is_holding": is_active,
+        "is_new": has_code & F.col("is_newcomer"),
+        "is_emptied": has_code & is_approved(),
+        "is_staying": has_code & is_approved(),
+        "total_sip_investor": is_active,
+        "new_added_sip_investor": F.lit(True),
+        "no_of_full_surrender_sip_investor": F.lit(True),
+    }
+
+
 def _marked_investors(
     registry: Registry, facts: DataFrame, period: Period, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -183,32 +209,17 @@ def _marked_investors(
 
     ``by`` names columns of the accounts under which an investor gets separate rows.
     """
-    has_units = F.col("snapshot_units") > 0
-    net_units = unit_balance(F.col("net_change"), F.col("net_sides"))
     owners = (
         registry.accounts.join(facts, "account_id")
         .groupBy("investor_id", *by)
-        .agg(
-            F.bool_or(has_units).alias("has_units"),
-            F.bool_or(period.contains("opened_on") & F.col("has_approved_order")).alias("opened"),
-            F.bool_or(F.col("has_stock_in_period") & (net_units == 0)).alias("emptied"),
-            F.bool_or(F.col("has_stock_in_period") & (net_units > 0)).alias("kept_units"),
-            F.count_if(has_units & is_sip()).alias("plans_held"),
-            F.count_if(starts_sip(period)).alias("new_added_sip_investor"),
-            F.count_if(closes_sip()).alias("no_of_full_surrender_sip_investor"),
-        )
+        .agg(*(F.count_if(earned).alias(name) for name, earned in account_marks(period).items()))
     )
-    has_code = F.col("client_code").isNotNull()
-    is_active = is_approved() & (F.col("registered_on") <= period.end)
     marks = {
-        "is_holding": is_active & F.col("has_units"),
-        "is_new": has_code & F.col("is_newcomer") & F.col("opened"),
-        "is_emptied": has_code & is_approved() & F.col("emptied"),
-        "is_staying": has_code & is_approved() & F.col("kept_units"),
+        name: F.when(counts, F.col(name)).otherwise(0)
+        for name, counts in owner_marks(period).items()
     }
     return (
         owners.join(investors_with_tenure(registry, period), "investor_id")
-        .withColumns({name: mark.eqNullSafe(True) for name, mark in marks.items()})
-        .withColumn("total_sip_investor", F.when(is_active, F.col("plans_held")))
-        .select("investor_id", "client_code", "agent_id", *by, *marks, *_PLAN_KPIS)
+        .withColumns({name: n if name in PLAN_KPIS else n > 0 for name, n in marks.items()})
+        .select("investor_id", "client_code", "agent_id", *by, *marks)
     )

@@ -12,6 +12,7 @@ from unitbook.functions.dates import month_start
 from unitbook.functions.numbers import MONEY_TOTAL, format_indian
 from unitbook.operators.picks import with_serial_number
 from unitbook.period import Period
+from unitbook.plans.holdings import with_investor
 from unitbook.sources.registry import Registry
 
 
@@ -81,7 +82,8 @@ def _plan_sales(registry: Registry, opened: Column) -> DataFrame:
         .agg(F.count("*").alias("conversion"), F.sum("amount").alias("total_amount"))
     )
     plans = registry.accounts.where(is_sip() & opened)
-    return plans.join(sales, "account_id").join(registry.investors, "investor_id")
+    investors = registry.investors.select("investor_id", "agent_id", "employee_code")
+    return with_investor(registry, plans.join(sales, "account_id"), investors)
 
 
 def _sales_totals() -> list[Column]:

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from unitbook.functions.codes import SURRENDER, is_kind, is_sip, plan_label
 from unitbook.functions.dates import month_diff
 from unitbook.functions.numbers import money_total
-from unitbook.operators.joins import join_parent
+from unitbook.operators.joins import join_parent, narrowed
 from unitbook.period import Period
 from unitbook.plans.balances import first_and_last_txns
 from unitbook.plans.flows import net_change, with_account
+from unitbook.plans.holdings import with_investor
 from unitbook.plans.movements import full_exits
 from unitbook.sources.registry import Registry
+from unitbook.storage.scratch import materialise
 
 
 def sip_surrenders(registry: Registry, period: Period) -> DataFrame:
@@ -22,7 +24,8 @@ def sip_surrenders(registry: Registry, period: Period) -> DataFrame:
     the account's opening to the start of the period.
     """
     orders = registry.unit_orders.where(period.contains("business_date") & is_kind(SURRENDER))
-    plans = registry.accounts.where(is_sip()).join(registry.investors.drop("status"), "investor_id")
+    investors = registry.investors.select("investor_id", "investor_name", "employee_code")
+    plans = with_investor(registry, registry.accounts.where(is_sip()), investors)
     stock = registry.unit_stock.select("stock_id", "order_id", "remaining_units")
     return (
         join_parent(stock, with_account(orders, plans), "order_id", row_id="stock_id")
@@ -48,11 +51,11 @@ def full_surrender_details(registry: Registry, period: Period) -> DataFrame:
     ``surrender_amount`` is the last movement entered. ``total_return`` is what the account paid
     out less what was paid in; accounts that look alike share a line and their returns add up.
     """
+    exits = materialise(full_exits(registry, period))
     lines = (
-        full_exits(registry, period)
-        .join(registry.managers.withColumnRenamed("user_id", "agent_id"), "agent_id")
+        exits.join(registry.managers.withColumnRenamed("user_id", "agent_id"), "agent_id")
         .join(registry.funds, "fund_id")
-        .join(first_and_last_txns(registry.cash_txns), "account_id")
+        .join(first_and_last_txns(narrowed(registry.cash_txns, exits, "account_id")), "account_id")
     )
     return lines.groupBy(
         "investor_name",
