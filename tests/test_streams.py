@@ -4,6 +4,7 @@ from collections.abc import Callable
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from unitbook.streaming.jobs import StreamJobs
 from unitbook.upkeep.activity import ActivityTable
 
 FED_TABLES = (UNIT_ORDERS, UNIT_STOCK, CASH_TXNS, ORDER_CHANGES)
+# The tables that the busiest job writes at a start and in one batch.
+MOST_WRITES = 10
 
 JOBS = {
     queries.monthly_flows_stream: StreamJobs.monthly_flows,
@@ -46,7 +49,8 @@ class Deliveries:
         self.file_numbers = count()
 
     def deliver(self, share: float = 1.0) -> None:
-        """Land the rows not yet delivered, up to this share of each table."""
+        """Land the rows not yet delivered, up to this share of each table, and a new registry."""
+        self.fixed = self.book.write(self.folder / f"fixed-{next(self.file_numbers)}")
         for table in FED_TABLES:
             rows = self.book.rows[table.name]
             end = int(len(rows) * share)
@@ -55,10 +59,9 @@ class Deliveries:
             self.delivered[table.name] = end
 
     def start(self, interval: str | None = None) -> LiveTable:
-        fixed = self.book.write(self.folder / f"fixed-{next(self.file_numbers)}")
         jobs = StreamJobs(
             lambda table: read_feed(self.spark, table.path_in(f"{self.folder}/feeds"), table),
-            Registry.from_parquet(self.spark, fixed),
+            Registry.from_parquet(self.spark, self.fixed),
             Destination(self.spark, f"{self.folder}/out", interval),
         )
         return self.job(jobs)
@@ -87,12 +90,48 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(
             try:
                 deliveries.start().result()
                 break
-            except StreamingQueryException as error:
-                assert "stopped for the test" in str(error) and crashes < 5
+            except (StreamingQueryException, RuntimeError) as error:
+                assert "stopped for the test" in str(error) and crashes < MOST_WRITES
     assert crashes > 0
     assert_matches_definition(deliveries.catch_up(), query, messy_dir)
 
 
+def rows_read(spark, live: LiveTable) -> int:
+    """How many rows the tasks of a stream's run took from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    live.query.awaitTermination()
+    context.listenerBus().waitUntilEmpty()
+    jobs = tracker.getJobIdsForGroup(str(live.query.runId))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.daily_kpis_stream,
+        queries.holdings_stream,
+        queries.revised_flows_stream,
+        queries.order_changes_merge,
+        queries.order_approval_stream,
+    ],
+)
+def test_a_batch_of_one_row_reads_little_of_the_store(spark, large_sample_dir, tmp_path, query):
+    jobs = StreamJobs(
+        lambda table: read_feed(spark, f"{tmp_path}/{table.name}", table),
+        Registry.from_parquet(spark, large_sample_dir),
+        Destination(spark, f"{tmp_path}/out"),
+    )
+    reads = []
+    for name, part in {"history": slice(None, -1), "one_row": slice(-1, None)}.items():
+        for table in FED_TABLES:
+            (tmp_path / table.name).mkdir(exist_ok=True)
+            rows = pq.read_table(table.path_in(large_sample_dir))[part]
+            pq.write_table(rows, tmp_path / table.name / f"{name}.parquet")
+        reads.append(rows_read(spark, JOBS[query](jobs)))
+    assert 0 < reads[1] < reads[0] / 20
+
+
 def test_a_change_redelivered_after_a_restart_is_landed_once(spark, messy_dir, tmp_path):
     deliveries = Deliveries(spark, messy_book(seed=1), tmp_path, StreamJobs.landed_changes)
     deliveries.catch_up(0.5)

@@ -9,10 +9,9 @@ from unitbook.functions.numbers import money_total
 from unitbook.operators.joins import stack
 from unitbook.operators.picks import first_by_date, latest_by_id
 from unitbook.plans.balances import account_orders, net_units
-from unitbook.plans.holdings import stock_entries
+from unitbook.plans.holdings import stock_entries, with_investor
 from unitbook.sources.registry import Registry
 from unitbook.sources.schemas import UNIT_ORDERS
-from unitbook.storage.scratch import materialise
 from unitbook.streaming.destination import Destination, LiveTable
 
 
@@ -23,12 +22,14 @@ def current_holdings(stock: DataFrame, registry: Registry, destination: Destinat
     Spark can split an order with very many rows over several tasks.
     """
     holdings = destination.table("holdings", ["account_id"])
+    owners = registry.unit_orders.select("order_id", "account_id", "business_date")
+    orders = destination.fixed_table("orders", "order_id", [owners], lambda: owners)
 
     def latest(entries: DataFrame) -> DataFrame:
         return latest_by_id(entries, "account_id", "stock_id")
 
     def on_batch(rows: DataFrame, batch: str) -> None:
-        entries = stock_entries(rows, registry.unit_orders).select(
+        entries = stock_entries(rows, orders.lookup(rows)).select(
             "account_id",
             "stock_id",
             F.col("stock_date").alias("business_date"),
@@ -70,13 +71,15 @@ def new_sip_accounts(cash: DataFrame, registry: Registry, destination: Destinati
     A plan starts with its earliest cash movement. A back-dated one therefore moves the plan to an
     earlier month, and an undated one takes it out altogether.
     """
-    with_orders = registry.unit_orders.select("account_id").distinct()
-    plans = materialise(
-        registry.accounts.where(is_sip())
-        .join(registry.investors, "investor_id", "left_semi")
-        .join(with_orders, "account_id", "left_semi")
-        .select("account_id")
-    )
+
+    def counted_plans() -> DataFrame:
+        with_orders = registry.unit_orders.select("account_id").distinct()
+        accounts = registry.accounts.where(is_sip()).join(with_orders, "account_id", "left_semi")
+        investors = registry.investors.select("investor_id")
+        return with_investor(registry, accounts, investors).select("account_id")
+
+    sources = [registry.unit_orders, registry.accounts, registry.investors]
+    plans = destination.fixed_table("plans", "account_id", sources, counted_plans)
     months = destination.small_table("new_sip_accounts", ["month_start"])
     starts = destination.table("first_payments", ["account_id"])
 
@@ -94,7 +97,7 @@ def new_sip_accounts(cash: DataFrame, registry: Registry, destination: Destinati
         )
 
     def on_batch(changed: DataFrame, batch: str) -> None:
-        firsts = changed.join(plans, "account_id", "left_semi")
+        firsts = changed.join(plans.lookup(changed), "account_id", "left_semi")
         moves = counted(firsts, 1)
         if starts.exists():
             moves = stack(moves, counted(starts.lookup(firsts), -1))

@@ -74,8 +74,7 @@ def order_approvals(
 
     def on_batch(rows: DataFrame, batch: str) -> None:
         events.upsert(rows.distinct(), batch)
-        orders = rows.select("order_id").distinct()
-        with destination.staged(events.lookup(orders, by=["order_id"])) as touched:
+        with destination.staged(events.lookup(rows, by=["order_id"])) as touched:
             matches.upsert(match_approvals(touched, deadline), batch)
 
     return LiveTable(destination.on_rows(stream, on_batch), matches.read)

@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from unitbook.storage.files import Folder
+from unitbook.storage.files import Folder, edition_of
 from unitbook.storage.keyed_table import KeyedTable
-from unitbook.storage.scratch import staged
+from unitbook.storage.scratch import scratch_scope, staged
 
 # State grows with accounts and orders, so it is kept off the heap and saved incrementally.
 _STATE_SETTINGS = {
@@ -62,6 +63,19 @@ class Destination:
         """A table of totals, which is cheaper to rewrite than to patch."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys, compact_after=0)
 
+    def fixed_table(
+        self, name: str, key: str, sources: Sequence[DataFrame], build: Callable[[], DataFrame]
+    ) -> KeyedTable:
+        """Rows built from the registry, stored so that each batch can look up just its keys.
+
+        They are built at the first start, and again at one that finds the ``sources`` changed.
+        """
+        table, edition = self.table(name, [key]), edition_of(sources)
+        if not (table.last_batch() or "").startswith(edition):
+            with scratch_scope():
+                table.replace(build(), f"{edition}-{uuid4().hex[:8]}")
+        return table
+
     def staged(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
         """Rows that a batch needs more than once, stored for the length of a block."""
         return staged(rows, Folder(self.spark, self.folder))
@@ -70,7 +84,8 @@ class Destination:
         """Call ``handle`` with each batch of a stream that has no state."""
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            handle(rows, _batch_name(batch_id))
+            with scratch_scope():
+                handle(rows, _batch_name(batch_id))
 
         return self._writer(stream).foreachBatch(on_batch).start()
 
@@ -82,7 +97,7 @@ class Destination:
         """
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            with self.staged(rows) as changed:
+            with scratch_scope(), self.staged(rows) as changed:
                 handle(changed, _batch_name(batch_id))
 
         with _STARTING, self._state_settings():
@@ -99,7 +114,7 @@ class Destination:
         names = Folder(self.spark, self.folder).names()
         if "checkpoint" in names:
             return
-        if any(_batch_name(0) in self.table(name, []).applied_batches() for name in names):
+        if any(self.table(name, []).has_applied(_batch_name(0)) for name in names):
             raise FileExistsError(f"{self.folder} has a stream's tables but not its checkpoint")
 
     @contextmanager

@@ -38,22 +38,23 @@ def monthly_flows(orders: DataFrame, destination: Destination) -> LiveTable:
 def revised_flows(changes: DataFrame, registry: Registry, destination: Destination) -> LiveTable:
     """Keep monthly totals right while orders change, and show how far each month was restated.
 
-    The totals start from the registry's orders. A change takes the order's previous version out
-    of its month and puts the new one into its own. Only changed orders are stored.
+    The totals start from the registry's orders as they are at the first start. A change takes the
+    order's previous version out of its month and puts the new one into its own.
     """
     months = destination.small_table("revised_flows", ["month_start"])
     changed_orders = destination.table("changed_orders", ["order_id"])
-    originals = _versions(registry.unit_orders, F.lit(None).cast("bigint"), exists=F.lit(True))
-    opening = _booked(originals, "version", 1).withColumns(
+    booked = _versions(registry.unit_orders, F.lit(None).cast("bigint"), exists=F.lit(True))
+    originals = destination.table("original_orders", ["order_id"])
+    originals.upsert(booked.where(F.col("version.month_start").isNotNull()), "initial")
+    opening = _booked(originals.read(), "version", 1).withColumns(
         {"original_orders": F.col("orders"), **{name: F.lit(0) for name in _REVISIONS}}
     )
     months.upsert(_add_up_months(opening), "initial")
 
     def on_batch(arrived: DataFrame, batch: str) -> None:
-        orders = arrived.select("order_id").distinct()
-        known = originals.join(orders, "order_id", "left_semi")
+        known = originals.lookup(arrived)
         if changed_orders.exists():
-            known = stack(known, changed_orders.lookup(orders))
+            known = stack(known, changed_orders.lookup(arrived))
         moves = (
             stack(known.withColumn("before", F.col("version")), arrived)
             .groupBy("order_id")
@@ -81,6 +82,8 @@ def redemption_windows(
     before it meets the accounts, and per fund and day before it is spread over its windows.
     """
     windows = destination.small_table("redemption_windows", ["fund_id", "window_end"])
+    in_funds = registry.accounts.select("account_id", "fund_id").dropna()
+    accounts = destination.fixed_table("accounts", "account_id", [in_funds], lambda: in_funds)
 
     def add_up(rows: DataFrame, keys: tuple[str, str] = ("fund_id", "window_end")) -> DataFrame:
         return rows.groupBy(*keys).agg(
@@ -91,7 +94,7 @@ def redemption_windows(
 
     def on_batch(rows: DataFrame, batch: str) -> None:
         per_account = add_up(rows, ("account_id", "business_date"))
-        with_funds = per_account.join(registry.accounts.dropna(subset="fund_id"), "account_id")
+        with_funds = per_account.join(accounts.lookup(rows), "account_id")
         ends = F.explode(F.sequence("business_date", F.date_add("business_date", days - 1)))
         per_fund = add_up(with_funds, ("fund_id", "business_date"))
         windows.accumulate(add_up(per_fund.withColumn("window_end", ends)), add_up, batch)

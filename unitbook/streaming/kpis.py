@@ -5,14 +5,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitbook.functions.numbers import count_total
 from unitbook.operators.joins import join_parent, stack
 from unitbook.period import Period
 from unitbook.plans.account_facts import cash_facts, combine_facts, order_facts, stock_facts
-from unitbook.reports.kpis import AMOUNT_KPIS, kpis_from_facts, period_amounts
+from unitbook.plans.holdings import with_investor
+from unitbook.plans.movements import investors_with_tenure
+from unitbook.reports.kpis import (
+    AMOUNT_KPIS,
+    COUNT_KPIS,
+    PLAN_KPIS,
+    account_marks,
+    kpi_totals,
+    owner_marks,
+    period_amounts,
+)
 from unitbook.sources.registry import Registry
 from unitbook.sources.schemas import UNIT_ORDERS
+from unitbook.storage.scratch import materialise, scratch_scope
 from unitbook.streaming.destination import Destination, LiveTable
 
+_CLIENT_MARKS = ("is_new", "is_emptied", "is_staying")
+_HOLDER_MARKS = ("is_holding", *_CLIENT_MARKS)
+
 
 def live_kpis(
     orders: DataFrame,
@@ -24,8 +39,9 @@ def live_kpis(
 ) -> LiveTable:
     """Keep a period's figures as orders, stock entries and cash arrive, in any order.
 
-    New rows are folded into a stored row of facts per account. The counts are read off those rows
-    and the registry's accounts and investors, so history is never aggregated again.
+    New rows are folded into a stored row of facts per account. Where that changes an account's
+    marks, the difference is added to the tallies of its investor and client code, and what changes
+    there to the figures. A batch reads and writes only the keys that it touches.
 
     Those facts hold for one period only, so each period has a subfolder of its own.
     """
@@ -42,14 +58,28 @@ class _KpiLedger:
 
     A table that is computed from another's earlier state is written before that one changes. A
     batch that is repeated after a failure thus finds the same inputs for what is still missing.
+
+    Tallies and counts rest on one edition of the accounts and investors, and name their batches
+    after it. A start that finds a new edition works them out afresh from the facts.
     """
 
     def __init__(self, registry: Registry, period: Period, destination: Destination) -> None:
-        self.registry, self.period, self.destination = registry, period, destination
+        self.period, self.destination = period, destination
         self.order_owners = destination.table("order_owners", ["order_id"])
-        self.waiting_stock = destination.table("waiting_stock", ["stock_id"])
+        self.waiting_stock = destination.table("waiting_stock", ["order_id", "stock_id"])
         self.facts = destination.table("account_facts", ["account_id"])
+        self.tallies = destination.table("holder_tallies", ["holder"])
+        self.counts = destination.small_table("counts", ["period_end"])
         self.figures = destination.small_table("kpis", ["period_end"])
+        sources = [registry.accounts, registry.investors]
+        self.accounts = destination.fixed_table(
+            "accounts", "account_id", sources, lambda: _owned_accounts(registry, period)
+        )
+        self.edition = self.accounts.last_batch()
+        if self.facts.exists() and not self.tallies.last_batch().startswith(self.edition):
+            with scratch_scope():
+                facts = self.facts.read().withColumn("sign", F.lit(1))
+                self._add_marks(facts, self.edition, afresh=True)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         with self.destination.staged(rows) as arrived:
@@ -58,33 +88,94 @@ class _KpiLedger:
             )
             order_date = F.col("business_date").alias("order_date")
             self.order_owners.upsert(orders.select("order_id", "account_id", order_date), batch)
-            self._fold_into_facts(orders, stock, cash, batch)
-            self._publish_figures(orders, batch)
+            if not self.waiting_stock.has_applied(batch):
+                self._fold_into_facts(orders, stock, cash, batch)
+            amounts = period_amounts(orders, self.period)
+            if self.figures.exists():
+                amounts = stack(amounts, self.figures.read().select(*AMOUNT_KPIS))
+            kpis = stack(self.counts.read(), amounts).agg(*kpi_totals())
+            self.figures.replace(kpis.withColumn("period_end", F.lit(self.period.end)), batch)
 
     def _fold_into_facts(
         self, orders: DataFrame, stock: DataFrame, cash: DataFrame, batch: str
     ) -> None:
-        """A stock row whose order has not arrived waits, and is tried again with each batch."""
+        """A stock row whose order has not arrived waits, and is fetched when that order comes."""
         stock_date = F.col("business_date").alias("stock_date")
-        pending = stock.select("order_id", "stock_id", stock_date, "remaining_units")
+        new = stock.select("order_id", "stock_id", stock_date, "remaining_units")
+        pending = new.dropna(subset="order_id").withColumn("is_new", F.lit(True))
         if self.waiting_stock.exists():
-            pending = stack(pending, self.waiting_stock.read())
-        owners = self.order_owners.read_inserts().withColumn("has_order", F.lit(True))
-        matched = join_parent(pending, owners, "order_id", "left", row_id="stock_id")
-        with self.destination.staged(matched) as entries:
+            released = self.waiting_stock.lookup(orders, ["order_id"]).select(*new.columns)
+            pending = materialise(stack(pending, released))
+        owners = self.order_owners.lookup(pending).withColumn("has_order", F.lit(True))
+        entries = materialise(join_parent(pending, owners, "order_id", "left", row_id="stock_id"))
+
+        if not self.facts.has_applied(batch):
             parts = (
                 order_facts(orders, self.period),
                 stock_facts(entries, self.period),
                 cash_facts(cash),
             )
-            added = stack(*map(combine_facts, parts)).dropna(subset="account_id")
-            self.facts.accumulate(combine_facts(added), combine_facts, batch)
-            unmatched = entries.where(F.col("has_order").isNull()).dropna(subset="order_id")
-            self.waiting_stock.replace(unmatched.select(*pending.columns), batch)
-
-    def _publish_figures(self, orders: DataFrame, batch: str) -> None:
-        amounts = period_amounts(orders, self.period)
-        if self.figures.exists():
-            amounts = stack(amounts, self.figures.read().select(*AMOUNT_KPIS))
-        kpis = kpis_from_facts(self.registry, self.facts.read(), amounts, self.period)
-        self.figures.replace(kpis.withColumn("period_end", F.lit(self.period.end)), batch)
+            self._add_facts(stack(*parts).dropna(subset="account_id"), batch)
+        changed = entries.where(F.col("has_order").isNull() | F.col("is_new").isNull())
+        waiting = changed.select(*new.columns, "has_order")
+        self.waiting_stock.upsert(waiting, batch, delete_when=F.col("has_order"))
+
+    def _add_facts(self, added: DataFrame, batch: str) -> None:
+        before = self.facts.lookup(added) if self.facts.exists() else added.limit(0)
+        after = combine_facts(stack(before, added))
+        signed = materialise(_signed(after, before))
+        self._add_marks(signed, f"{self.edition}-{batch}", afresh=not self.facts.exists())
+        self.facts.upsert(signed.where(F.col("sign") > 0).select(*after.columns), batch)
+
+    def _add_marks(self, signed_facts: DataFrame, batch: str, *, afresh: bool) -> None:
+        """Count facts of ``sign`` 1 in and those of -1 out, from nothing or from what is stored."""
+        marks = {
+            name: F.when(earned & F.col(f"allows_{name}"), F.col("sign"))
+            for name, earned in account_marks(self.period).items()
+        }
+        accounts = signed_facts.join(self.accounts.lookup(signed_facts), "account_id")
+        moves = accounts.groupBy("investor_id", "client_code").agg(
+            *(count_total(mark).alias(name) for name, mark in marks.items())
+        )
+        moves = materialise(moves.where(F.greatest(*map(F.abs, marks)) > 0))
+
+        def by_holder(prefix: str, column: str, *names: str) -> DataFrame:
+            return moves.select(F.concat(F.lit(prefix), column).alias("holder"), *names).dropna()
+
+        changes = stack(
+            by_holder("investor ", "investor_id", "is_holding"),
+            by_holder("client ", "client_code", *_CLIENT_MARKS),
+        )
+        before = changes.limit(0) if afresh else self.tallies.lookup(changes)
+        totals = (count_total(name).alias(name) for name in _HOLDER_MARKS)
+        after = stack(before, changes).groupBy("holder").agg(*totals)
+        parts = [moves.select(*PLAN_KPIS), _counted_holders(_signed(after, before))]
+        counts = stack(*parts, *([] if afresh else [self.counts.read()])).agg(
+            *(count_total(name).alias(name) for name in COUNT_KPIS)
+        )
+        self.counts.replace(counts.withColumn("period_end", F.lit(self.period.end)), batch)
+        (self.tallies.replace if afresh else self.tallies.upsert)(after, batch)
+
+
+def _owned_accounts(registry: Registry, period: Period) -> DataFrame:
+    """The accounts of known investors, with the marks that each investor allows."""
+    allowed = (counts.alias(f"allows_{name}") for name, counts in owner_marks(period).items())
+    owners = investors_with_tenure(registry, period).select("investor_id", "client_code", *allowed)
+    return with_investor(registry, registry.accounts.drop("fund_id", "reg_no"), owners)
+
+
+def _signed(after: DataFrame, before: DataFrame) -> DataFrame:
+    return stack(after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1)))
+
+
+def _counted_holders(signed_tallies: DataFrame) -> DataFrame:
+    """What investors and client codes with so many marked accounts add to the figures."""
+    has_left = (F.col("is_emptied") > 0) & (F.col("is_staying") == 0)
+    counts_if = {
+        "total_investor": F.col("is_holding") > 0,
+        "new_added_investor": F.col("is_new") > 0,
+        "no_of_full_surrender_investor": has_left,
+    }
+    return signed_tallies.select(
+        *(F.when(holds, F.col("sign")).alias(name) for name, holds in counts_if.items())
+    )
