@@ -13,6 +13,7 @@ from unitbook import Period, Registry
 from unitbook.analytics import queries
 from unitbook.audits.orders import quarantine_orders
 from unitbook.defaults import YEAR_END
+from unitbook.lookups.totals import contact_coverage
 
 SMALL_REGISTRIES = ("messy_dir", "extreme_dir", "empty_dir")
 
@@ -195,10 +196,40 @@ def test_gains_are_split_by_year_and_term_over_all_accounts(book, run):
             (investor, 2024, "long", 10, 0, 100, 200, 100),
             (investor, 2024, "short", 2, 0, Decimal("43.33"), 32, Decimal("-11.33")),
             (investor, 2025, "long", 2, 2, 0, 0, 0),
+            (investor, 2025, "uncovered", 3, 0, 0, 0, 0),
         ],
     )
 
 
+def test_a_later_purchase_does_not_restate_a_closed_year(book, run):
+    investor = book.investor()
+    account = book.account(investor)
+    book.order(account, "sell", 4, "2023-01-01", amount=40)
+    book.order(account, "surr", 10, "2023-06-01", amount=200)
+    year = [
+        (investor, 2023, "short", 4, 0, 40, 80, 40),
+        (investor, 2023, "uncovered", 6, 0, 0, 0, 0),
+    ]
+    assert_rows(run(queries.realized_gains_by_year), year)
+    book.order(account, "sell", 5, "2024-02-01", amount=10)
+    assert_rows(run(queries.realized_gains_by_year), year)
+
+
+@pytest.mark.parametrize(
+    ("cutoff", "missed"),
+    [("2024-11-29", []), ("2024-11-30", [(1,)]), ("2024-12-15", [(1,)]), ("2024-12-31", [(2,)])],
+)
+def test_only_completed_months_count_as_missed(book, run, cutoff, missed):
+    book.deal(book.account(), on="2024-10-10")
+    assert_rows(run(queries.sip_arrears, cutoff=day(cutoff)).select("months_missed"), missed)
+
+
+def test_a_blank_contact_is_not_on_file(book, run):
+    for mobile, email in [("0171", ""), (" ", "a@b.example"), ("", None), (None, "c@d.example")]:
+        book.investor(mobile=mobile, email=email)
+    assert_rows(run(contact_coverage), [(4, 1, 2)])
+
+
 def test_gains_match_a_queue_of_lots(spark, messy_dir, any_group_size):
     owners = dict(fetch(messy_dir, "SELECT account_id, investor_id FROM accounts"))
     orders = [row for row in fetch(messy_dir, BOOKED_ORDERS) if row[3] > 0 and row[0] in owners]
@@ -211,10 +242,12 @@ def test_gains_match_a_queue_of_lots(spark, messy_dir, any_group_size):
             bought_on, units = lots[account].popleft()
             taken = min(units, wanted)
             term = "long" if (on - bought_on).days > 365 else "short"
-            redeemed[owners[account], on.year, term] += taken
+            redeemed[owners[account], on.year, "uncovered" if on < bought_on else term] += taken
             wanted -= taken
             if taken < units:
                 lots[account].appendleft((bought_on, units - taken))
+        if kind == "surr" and wanted:
+            redeemed[owners[account], on.year, "uncovered"] += wanted
     gains = queries.realized_gains_by_year(spark, messy_dir)
     expected = [(*key, units) for key, units in redeemed.items()]
     assert_rows(gains.select("investor_id", "year", "term", "units"), expected)

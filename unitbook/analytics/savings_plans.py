@@ -57,10 +57,11 @@ def sip_payment_streaks(registry: Registry) -> DataFrame:
 
 
 def sip_arrears(registry: Registry, cutoff: date) -> DataFrame:
-    """The call list of plans that still hold units but were not paid in the cutoff's month.
+    """The call list of plans that still hold units but have let a whole month go by unpaid.
 
-    ``months_missed`` counts that month too. ``payment_failed`` tells a plan whose payment has
-    bounced since from one whose owner simply stopped. A plan that was never paid is not listed.
+    ``months_missed`` counts the months that were completed by the cutoff since the last payment.
+    ``payment_failed`` tells a plan whose payment has bounced since from one whose owner simply
+    stopped. A plan that was never paid is not listed.
     """
     paid_on = F.when(is_purchase(), F.col("business_date"))
     bounced_on = F.when(F.col("settlement") == DISHONOURED, F.col("business_date"))
@@ -69,7 +70,7 @@ def sip_arrears(registry: Registry, cutoff: date) -> DataFrame:
         .groupBy("account_id")
         .agg(
             F.max(paid_on).alias("last_paid_on"),
-            month_diff(F.max(paid_on), F.lit(cutoff)).alias("months_missed"),
+            (month_diff(F.max(paid_on), F.date_add(F.lit(cutoff), 1)) - 1).alias("months_missed"),
             (F.max(bounced_on) > F.max(paid_on)).eqNullSafe(True).alias("payment_failed"),
         )
         .where(F.col("months_missed") > 0)

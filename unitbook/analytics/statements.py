@@ -17,9 +17,11 @@ from unitbook.functions.numbers import (
     zero_if_null,
 )
 from unitbook.operators.groups import Groups, over_groups, with_measures
+from unitbook.operators.joins import stack
 from unitbook.operators.measures import running_count, running_max, running_min, running_sum
 from unitbook.plans.flows import net_change
 from unitbook.sources.registry import Registry
+from unitbook.storage.scratch import materialise
 
 _ACCOUNT = ["account_id"]
 _SEQUENCE = ["business_date", "order_id"]
@@ -64,21 +66,34 @@ def fifo_redemption_lots(registry: Registry) -> DataFrame:
 def realized_gains_by_year(registry: Registry, long_term_days: int = 365) -> DataFrame:
     """Each investor's yearly gains on redeemed units, first in first out, as for a tax statement.
 
-    Units held for more than ``long_term_days`` are shown apart. Units for which either order lacks
-    an amount are counted as ``unpriced_units`` and left out of the money.
+    The ``term`` is ``long`` for units held more than ``long_term_days``, and else ``short``. Units
+    that the account had not yet bought are ``uncovered`` and have no gain, so a later purchase
+    never restates a year. Units for which either order lacks an amount are counted as
+    ``unpriced_units`` and left out of the money.
     """
-    is_priced = F.col("cost").isNotNull() & F.col("proceeds").isNotNull()
+    units, is_priced = F.col("units"), F.col("cost").isNotNull() & F.col("proceeds").isNotNull()
     parts = {
-        "units": F.col("units"),
-        "unpriced_units": F.when(~is_priced, F.col("units")),
+        "units": units,
+        "unpriced_units": F.when(~is_priced, units),
         "cost": F.when(is_priced, F.col("cost").cast("decimal(19,2)")),
         "proceeds": F.when(is_priced, F.col("proceeds").cast("decimal(19,2)")),
     }
     term = F.when(F.col("days_held") > long_term_days, "long").otherwise("short")
-    return (
+    covered = materialise(
         _matched_lots(registry)
+        .where(F.col("days_held") >= 0)
         .groupBy("account_id", F.year("redeemed_on").alias("year"), term.alias("term"))
         .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
+    )
+    redeemed = _unit_moves(registry).where("is_out").withColumn("year", F.year("business_date"))
+    uncovered = (
+        stack(redeemed, covered.withColumn("units", -units))
+        .groupBy("account_id", "year", F.lit("uncovered").alias("term"))
+        .agg(F.sum(units).alias("units"))
+        .where(units > 0)
+    )
+    return (
+        stack(covered, uncovered)
         .join(registry.accounts, "account_id")
         .groupBy("investor_id", "year", "term")
         .agg(

@@ -1,2 +1,4 @@
-SELECT count(*) AS investors, count(mobile) AS with_mobile, count(email) AS with_email
+SELECT count(*) AS investors,
+       count(*) FILTER (trim(mobile, ' ') <> '') AS with_mobile,
+       count(*) FILTER (trim(email, ' ') <> '') AS with_email
 FROM investors

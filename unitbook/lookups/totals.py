@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from unitbook.functions.codes import DIVIDEND, SELL, SURRENDER, is_kind
 from unitbook.functions.numbers import count_total, unit_total
+from unitbook.functions.text import has_content
 from unitbook.operators.joins import stack
 from unitbook.plans.balances import account_orders, net_units
 from unitbook.plans.flows import dealings, net_change, purchased, redeemed
@@ -18,11 +19,11 @@ def cash_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many investors there are, and how many have a mobile and an email on file."""
+    """How many investors there are, and how many have a mobile and an email that is not blank."""
     return Registry.from_parquet(spark, data_dir).investors.agg(
         F.count("*").alias("investors"),
-        F.count("mobile").alias("with_mobile"),
-        F.count("email").alias("with_email"),
+        F.count_if(has_content(F.col("mobile"))).alias("with_mobile"),
+        F.count_if(has_content(F.col("email"))).alias("with_email"),
     )
 
 
