@@ -36,6 +36,8 @@ _END, _RARE = 0, 1
 _COUNT_BYTES = 8 << 20
 _CHUNK_BYTES = 2 << 20
 _LEVELS_PER_DOUBLING = 8
+# A longer word is always looked up by the join, which bounds the bytes that are broadcast.
+_HEAD_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -122,8 +124,8 @@ def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> L
     numbers, distinct, totals = np.array(levels, np.int64).reshape(-1, 3).T
     # Words seen once stay out, so that the network learns how often to expect a new word.
     excluded = numbers[np.cumsum(distinct) > shape.head_words].max(initial=0)
-    head = counts.where(level > int(excluded)).toArrow()
-    head = head.sort_by([("count", "descending"), ("word", "ascending")])
+    head = counts.where((level > int(excluded)) & (F.octet_length("word") <= _HEAD_WORD_BYTES))
+    head = head.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
     ends, words = texts.count(), int(totals.sum())
     vocabulary = _vocabulary(head, words, ends, shape.own_symbols)

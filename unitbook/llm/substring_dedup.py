@@ -75,7 +75,7 @@ def _repeated_spans(texts: DataFrame, window: int, group_words: int) -> DataFram
     )
     leaders = compared.where(F.col("digest").isNotNull())
     earliest = leaders.groupBy("digest").agg(F.min("_id").alias("earliest"))
-    # A window leads at most once in each part of its anchor, so no digest is frequent here.
+    # A window leads in only one document for each part of its anchor, so no digest is frequent.
     overtaken = leaders.join(earliest, "digest").where(F.col("_id") > F.col("earliest"))
     repeats = compared.where(F.col("digest").isNull()).unionByName(overtaken.drop("earliest"))
     return repeats.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
