@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 ``sf_dir`` is the folder with ``documents.parquet`` and ``benchmark.parquet``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from unitbook.llm.decontamination import drop_contaminated
@@ -12,7 +14,9 @@ from unitbook.llm.language_id import keep_languages, learn_languages
 from unitbook.llm.mixing import cycled_weights, plan_mix
 from unitbook.llm.near_dedup import drop_near_duplicates
 from unitbook.llm.queries import SOURCE_WEIGHTS, write_and_index
+from unitbook.session import build_session
 from unitbook.storage.scratch import materialised
+from unitbook.storage.snapshots import replace_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for _, stage in filters:
         docs = materialised(stage)(spark, docs, sf_dir)
     return write(spark, docs, sf_dir, output_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="gets the folders tokens and index")
+    options = parser.parse_args()
+    index = run(build_session("corpus pipeline"), options.data, options.output)
+    replace_table(index, f"{options.output}/index")
+
+
+if __name__ == "__main__":
+    main()
