@@ -114,7 +114,8 @@ def test_a_heavy_key_is_found_however_well_it_compresses(spark, tmp_path):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, any_group_size, how):
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, any_group_size, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.createDataFrame(skewed_rows(), "key string, day date, id bigint, value int")
     parents = spark.createDataFrame([("busy", 1), ("k1", 2), (None, 3)], "key string, parent int")
     salted = join_parent(rows, parents, "key", how, row_id="id")
@@ -191,12 +192,13 @@ def test_not_in_is_three_valued(spark, others, not_in):
     assert_rows(marked, zip(keys, not_in, [answer is not False for answer in not_in]))
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("task_edges", [0, 100])
+def test_components_follow_long_chains_stars_and_cycles(spark, task_edges):
     chain = [(node, node + 1) for node in range(300)]
     star = [(node, 1000) for node in range(1001, 1400)]
     cycle = [(-1, -2), (-2, -3), (-3, -1), (-1, -3)]
     edges = spark.createDataFrame([*chain, *star, *cycle, (5000, 5000)], "a bigint, b bigint")
     found = defaultdict(list)
-    for node, component in sorted(rows_of(connected_components(edges))):
+    for node, component in sorted(rows_of(connected_components(edges, task_edges))):
         found[component].append(node)
     assert sorted(found.values()) == [[-3, -2, -1], [*range(301)], [*range(1000, 1400)]]
