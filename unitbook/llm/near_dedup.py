@@ -120,12 +120,11 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     labels = connected_components(_links(materialise(stars.distinct()), texts, similarity))
 
     others = members.where(F.col("node") != F.col("pivot")).drop("pivot")
-    undecided = _undecided(_labelled(others, labels))
+    undecided = _undecided(_labelled(others, labels).withColumnRenamed("bucket", "group"))
     if undecided.isEmpty():
         return labels
-    hopeful = _may_link_elsewhere(undecided, texts, similarity)
-    undecided = _undecided(undecided.drop("is_target").join(hopeful, "node"))
-    links = materialise(_links(undecided.withColumnRenamed("bucket", "group"), texts, similarity))
+    hopeful = undecided.join(_may_link_elsewhere(undecided, texts, similarity), "node")
+    links = materialise(_links(_undecided(hopeful.drop("is_target")), texts, similarity))
     return labels if links.isEmpty() else connected_components(links.union(labels))
 
 
@@ -136,17 +135,25 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 @materialised
 def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components; those outside the largest are targets."""
+    """The members of groups with several components; those outside the largest are targets.
+
+    A group is named anew by a hash of its members, so that bands which agree are handled once.
+    """
     members = materialise(members)
-    buckets = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+    groups = (
+        members.groupBy("group", "component")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("name"))
+        .groupBy("group")
+        .agg(
+            F.max(F.struct("size", "component")).component.alias("largest"),
+            F.bit_xor("name").alias("name"),
+            (F.count("*") > 1).alias("is_mixed"),
+        )
     )
-    mixed = materialise(buckets.where(F.col("components") > 1).drop("components"))
-    joined = join_parent(members, mixed, "bucket", row_id="node")
-    return joined.withColumn("is_target", F.col("component") != F.col("largest")).drop("largest")
+    joined = join_parent(members, materialise(groups.where("is_mixed")), "group", row_id="node")
+    is_target = (F.col("component") != F.col("largest")).alias("is_target")
+    group = F.col("name").alias("group")
+    return joined.select(group, "node", "n_shingles", "component", is_target).distinct()
 
 
 @materialised
