@@ -54,7 +54,7 @@ def map_chunks(
 def text_function(
     spark: SparkSession, step: Callable[..., Columns], schema: str
 ) -> Callable[..., Column]:
-    """A function from a text and any further columns to a struct, computed in chunks by ``step``."""
+    """A function from a text and further columns to a struct, computed in chunks by ``step``."""
     struct = _prepare(spark, schema)
     layout = to_arrow_schema(struct)
 
