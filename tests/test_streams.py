@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import Book, day, messy_book, write_rows
 from tests.compare import assert_matches_definition, assert_rows, rows_of
+from tests.event_log import logged_tasks
 from unitbook import Registry
 from unitbook.defaults import MONTH
 from unitbook.plans.queries import account_activity
@@ -96,16 +97,6 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(
     assert_matches_definition(deliveries.catch_up(), query, messy_dir)
 
 
-def rows_read(spark, live: LiveTable) -> int:
-    """How many rows the tasks of a stream's run took from files."""
-    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
-    live.query.awaitTermination()
-    context.listenerBus().waitUntilEmpty()
-    jobs = tracker.getJobIdsForGroup(str(live.query.runId))
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -128,8 +119,10 @@ def test_a_batch_of_one_row_reads_little_of_the_store(spark, large_sample_dir, t
             (tmp_path / table.name).mkdir(exist_ok=True)
             rows = pq.read_table(table.path_in(large_sample_dir))[part]
             pq.write_table(rows, tmp_path / table.name / f"{name}.parquet")
-        reads.append(rows_read(spark, JOBS[query](jobs)))
-    assert 0 < reads[1] < reads[0] / 20
+        with logged_tasks(spark, tmp_path) as tasks:
+            JOBS[query](jobs).query.awaitTermination()
+        reads.append(sum(task.rows_from_files for task in tasks))
+    assert reads[0] > 100_000 and 0 < reads[1] < 10_000
 
 
 def test_a_change_redelivered_after_a_restart_is_landed_once(spark, messy_dir, tmp_path):
@@ -175,6 +168,15 @@ def test_stock_that_arrives_before_its_order_waits_for_it(spark, book, tmp_path)
     assert deliveries.catch_up().first().total_investor == 1
 
 
+def test_a_restart_takes_in_an_account_that_the_registry_has_gained(spark, book, tmp_path):
+    deliveries = Deliveries(spark, book, tmp_path, JOBS[queries.daily_kpis_stream])
+    book.deal(book.account())
+    book.deal(account_id=5)
+    assert deliveries.catch_up().first().total_investor == 1
+    book.account(account_id=5)
+    assert deliveries.catch_up().first().total_investor == 2
+
+
 def test_an_older_change_does_not_revive_a_deleted_order(spark, book, tmp_path):
     deliveries = Deliveries(spark, book, tmp_path, StreamJobs.current_orders)
     order = book.order(1)
