@@ -3,6 +3,7 @@
 import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -11,13 +12,17 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from unitbook.llm import arrays
-from unitbook.llm.words import Words
+from unitbook.llm.words import Words, padded
 
 # At about 150 bytes each.
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 40
 _TEXTS_AT_ONCE = 256
-_PROBE = "One two\tthree\nfour\r\n\n5 6  it's, (so) \x0b\x0c éclaiŕ 日本 end. "
+_LETTER, _STOP = 1, 2
+_BYTE_KINDS = bytes(
+    _LETTER if bytes([code]).isalpha() else _STOP * (code in b",.;:!?") for code in range(256)
+)
+_PROBE = "One two\tthree\nfour\r\n\n5 6  it's, (so) \x0b\x0c é; 日本 a.b c:d why?! no... end. "
 
 
 @dataclass(frozen=True)
@@ -40,10 +45,11 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
-        if self._ignores_whitespace:
-            words = Words.split(texts)
+        if self._goes_by_words:
+            words = Words.split(_with_stops_detached(texts))
             vocabulary, places = words.vocabulary()
-            data, bounds = arrays.bytes_of(self._recall(vocabulary.to_pylist()).take(places))
+            distinct = arrays.bytes_of(padded(vocabulary, after=" "))[0].tobytes().split()
+            data, bounds = arrays.bytes_of(self._recall(distinct).take(places))
             bounds = bounds[words.offsets]
         else:
             encoded = pa.array(self._tokenize(texts.to_pylist()), pa.large_binary())
@@ -61,16 +67,27 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _ignores_whitespace(self) -> bool:
+    def _goes_by_words(self) -> bool:
         """Whether a text's ids are just those of its words, so that these can be remembered."""
-        whole, *words = self._tokenize([_PROBE, *_PROBE.split()])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        parted = _with_stops_detached(pa.array([probe]))[0].as_py().split()
+        whole, *words = self._tokenize([probe, *parted])
         return whole == b"".join(words)
 
     @cached_property
-    def _memory(self) -> dict[str, bytes]:
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether the vocabulary marks it as the last of a word."""
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        last = [number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), last)
+
+    @cached_property
+    def _memory(self) -> dict[bytes, bytes]:
         return {}
 
-    def _recall(self, words: list[str]) -> pa.Array:
+    def _recall(self, words: list[bytes]) -> pa.Array:
         """The ids of each word. A full memory drops its newer half, which holds the rarer words."""
         memory = self._memory
         if len(memory) > _REMEMBERED_WORDS:
@@ -78,12 +95,26 @@ class TextEncoder:
                 memory.popitem()
         found = list(map(memory.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[place] for place in missing])):
-            found[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                memory[words[place]] = ids
+        missing.sort(key=lambda place: words[place].decode().isalpha())
+        for first in range(0, len(missing), _TEXTS_AT_ONCE):
+            some = missing[first : first + _TEXTS_AT_ONCE]
+            new_words = [words[place].decode() for place in some]
+            for place, ids in zip(some, self._tokenize_words(new_words)):
+                found[place] = ids
+                if len(words[place]) <= _LONGEST_REMEMBERED:
+                    memory[words[place]] = ids
         return pa.array(found, pa.large_binary())
 
+    def _tokenize_words(self, words: list[str]) -> list[bytes]:
+        """Words of letters cost half as much if joined, and cut again where words end."""
+        if all(map(str.isalpha, words)) and self._ends_word.any():
+            [joined] = self._tokenize([" ".join(words)])
+            ends = np.flatnonzero(self._ends_word[np.frombuffer(joined, self.id_type)]) + 1
+            if len(ends) == len(words):
+                edges = pairwise([0, *(ends * self.id_type.itemsize).tolist()])
+                return [joined[start:end] for start, end in edges]
+        return self._tokenize(words)
+
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         return [
             np.array(encoding.ids, self.id_type).tobytes()
@@ -92,3 +123,12 @@ class TextEncoder:
                 texts[first : first + _TEXTS_AT_ONCE], add_special_tokens=False
             )
         ]
+
+
+def _with_stops_detached(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a comma or stop, which leaves far fewer different words."""
+    data, bounds = arrays.bytes_of(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    places = np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)) + 1
+    spaced = np.insert(data, places, ord(" "))
+    return arrays.strings_from(spaced, bounds + np.searchsorted(places, bounds))
