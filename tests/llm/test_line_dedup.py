@@ -1,13 +1,19 @@
 import random
+import string
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose
+from unitbook.llm import line_dedup
 from unitbook.llm.edit_distance import within_edits
 from unitbook.llm.line_dedup import remove_repeated_lines
+from unitbook.llm.segments import coarse_substrings, fine_substrings
+from unitbook.llm.tiles import map_tiles
 
 
 def levenshtein(first: str, second: str) -> int:
@@ -73,6 +79,38 @@ def test_the_join_removes_what_comparing_all_lines_does(spark, limit, tile_chara
     assert_rows(result, brute_force(rows, limit))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.randoms(use_true_random=True), st.integers(0, 200), st.integers(0, 4))
+def test_probing_finds_all_but_as_many_segments_as_there_are_edits(rng, length, limit):
+    def keys_of(line, choose):
+        substrings = zip(*choose(np.array([len(line)]), limit))
+        keys = [((n, line[at : at + width]), own) for _, at, width, n, own in substrings]
+        return {key for key, is_segment in keys if is_segment}, {key for key, _ in keys}
+
+    line = "".join(rng.choices(string.ascii_letters, k=length))
+    shorter, longer = sorted([line, edited(rng, line, limit)], key=len)
+    for choose in (coarse_substrings, fine_substrings):
+        segments, probes = keys_of(shorter, choose)[0], keys_of(longer, choose)[1]
+        assert len(segments - probes) <= limit < len(segments)
+
+
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    rng, compared = random.Random(0), []
+    template = "This page was made for the visitor with the number {:030x} just now."
+    rows = [(number, template.format(rng.getrandbits(120))) for number in range(5000)]
+    rows.append((5000, edited(rng, rows[17][1], 2) + "\n"))
+
+    def count_and_map(members, *arguments):
+        compared.append(members.agg(F.sum(F.col("rows") + F.col("columns") - 1)).first()[0])
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_tiles", count_and_map)
+    result = remove_repeated_lines(documents(spark, rows), tile_characters=20_000)
+    assert_rows(result.where("n_removed > 0"), [(5000, 2, 1, "")])
+    # A grid over the shared beginning alone would copy each line to some 140 tiles.
+    assert compared[0] < 3 * len(rows)
+
+
 def test_odd_rows_get_their_stated_results(spark):
     rows = odd_rows()
     texts = dict(rows)

@@ -7,25 +7,28 @@ substrings that could be a segment of a line up to ``max_edits`` shorter. Lines
 key are verified by banded bit-parallel edit distance, inside the task that holds them.
 
 Copies collapse into their first occurrence before the search, so a frequent line costs no more
-than a rare one.
+than a rare one. Different lines that crowd under one key, as those made from a template do, are
+cut again into short segments and indexed by their rarest, which lie where the lines differ.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitbook.llm import arrays
 from unitbook.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from unitbook.llm.edit_distance import within_edits
+from unitbook.llm.segments import Substrings, coarse_substrings, fine_substrings
 from unitbook.llm.tasks import Columns, columns_at, map_chunks, text_function
 from unitbook.llm.tiles import map_tiles, with_grids
+from unitbook.operators.joins import join_parent
 from unitbook.storage.scratch import materialise, materialised
 
 MAX_EDITS = 2
@@ -36,8 +39,6 @@ TILE_CHARACTERS = 1_000_000
 _MOST_EDITS = 31
 # A line counts for this many characters besides its own, which bounds the rows of a tile.
 _BASE_WEIGHT = 200
-# Segment widths keep this many leading bits, so that lines of nearby lengths share an index.
-_WIDTH_BITS = 4
 _DIGEST_BYTES = 16
 _POSITION = [*KEY, "line"]
 
@@ -78,34 +79,54 @@ def _novel_lines(texts: DataFrame, max_edits: int, tile_characters: int) -> Data
     )
 
     entries = firsts.select("member", "length", F.posexplode("keys").alias("place", "group"))
-    entries = entries.select(
-        "group",
-        "member",
-        (F.col("place") <= max_edits).alias("is_target"),
-        (F.col("length") + _BASE_WEIGHT).alias("weight"),
-    )
-    candidates = with_grids(entries, tile_characters).join(firsts.drop("keys"), "member")
-    wanted = materialise(
-        candidates.groupBy(*KEY).agg(
-            F.collect_list(F.struct(*candidates.drop(*KEY).columns)).alias("wanted")
-        )
-    )
-    with_lines = (
+    entries = entries.withColumn("is_target", F.col("place") <= max_edits)
+    members = _groups(entries, tile_characters).join(firsts.drop("keys"), "member")
+    by_document = F.collect_list(F.struct(*members.drop(*KEY).columns)).alias("wanted")
+    wanted = materialise(members.groupBy(*KEY).agg(by_document))
+    candidates = (
         texts.join(wanted, KEY)
         .dropDuplicates(KEY)
         .withColumn("text", F.split("text", "\n"))
         .select(*KEY, "text", F.inline("wanted"))
         .withColumn("text", F.col("text")[F.col("line")])
     )
+    if not wanted.where(F.array_max("wanted.rows") > 1).isEmpty():
+        candidates = _with_crowds_regrouped(materialise(candidates), max_edits, tile_characters)
     verify = partial(_later_of_similar, max_edits=max_edits)
-    similar = map_tiles(with_lines, verify, f"{KEY_SCHEMA}, line int")
+    similar = map_tiles(candidates, verify, f"{KEY_SCHEMA}, line int")
 
-    verdicts = firsts.select(*_POSITION, F.lit(True).alias("is_first")).union(
+    judged = firsts.select(*_POSITION, F.lit(True).alias("is_first")).union(
         similar.withColumn("is_first", F.lit(False))
     )
     first, near = (F.when(F.col("is_first") == which, F.col("line")) for which in (True, False))
     novel = F.array_except(F.collect_list(first), F.collect_set(near))
-    return verdicts.groupBy(*KEY).agg(novel.alias("novel"))
+    return judged.groupBy(*KEY).agg(novel.alias("novel"))
+
+
+def _groups(entries: DataFrame, tile_characters: int) -> DataFrame:
+    weight = (F.col("length") + _BASE_WEIGHT).alias("weight")
+    return with_grids(entries.select("group", "member", "is_target", weight), tile_characters)
+
+
+def _with_crowds_regrouped(
+    candidates: DataFrame, max_edits: int, tile_characters: int
+) -> DataFrame:
+    """Replace the groups whose indexed lines overflow a tile by a finer join of their members."""
+    is_crowded = F.col("rows") > 1
+    lines = candidates.where(is_crowded).drop("group", "is_target", "rows", "columns")
+    lines = materialise(lines.dropDuplicates(["member"]))
+    schema = "member bigint, length int, group bigint, is_target boolean"
+    entries = materialise(map_chunks(lines, partial(_fine_entries, max_edits=max_edits), schema))
+
+    segments, probes = entries.where("is_target"), entries.where(~F.col("is_target"))
+    frequencies = materialise(segments.groupBy("group").count())
+    rarest_first = Window.partitionBy("member").orderBy("count", "group")
+    chosen = join_parent(segments, frequencies, "group", row_id="member").withColumn(
+        "is_target", F.row_number().over(rarest_first) <= max_edits + 1
+    )
+    entries = materialise(chosen.drop("count")).unionByName(probes)
+    regrouped = _groups(entries, tile_characters).join(lines, "member")
+    return candidates.where(~is_crowded).unionByName(regrouped)
 
 
 def _describe_lines(chunk: pa.RecordBatch, max_edits: int) -> Columns:
@@ -115,55 +136,38 @@ def _describe_lines(chunk: pa.RecordBatch, max_edits: int) -> Columns:
     """
     lines, counts, is_blank = _split_lines(chunk["text"])
     lines = lines.filter(~is_blank)
-    data, byte_bounds = arrays.bytes_of(lines)
-    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    bounds = np.searchsorted(characters, byte_bounds)
-    lengths = np.diff(bounds)
-
-    starts, widths, numbers, is_used = _substrings(lengths, max_edits)
-    owners = np.nonzero(is_used)[0]
-    starts, widths, numbers = bounds[owners] + starts[is_used], widths[is_used], numbers[is_used]
-    contents = arrays.hash_spans(data, characters[starts], characters[starts + widths])
-    keys = arrays.mix(contents + numbers.astype(np.uint64)).view(np.int64)
-    bits = np.uint64(1) << (data[characters[1:] - 1] & 63)
+    substrings, keys = _keyed(lines, partial(coarse_substrings, max_edits=max_edits))
+    data, bounds = arrays.bytes_of(lines)
+    ends_character = np.roll(data, -1) & 0xC0 != 0x80
+    bits = ends_character.astype(np.uint64) << (data & 63)
     contents = lines.cast(pa.large_binary()).to_pylist()
     return {
         **columns_at(chunk, KEY, arrays.owners_of(counts)[~is_blank]),
         "line": arrays.ranges(0, counts)[~is_blank],
-        "length": lengths,
+        "length": pc.utf8_length(lines),
         "parity": np.bitwise_xor.reduceat(bits, bounds[:-1]).view(np.int64),
-        "keys": arrays.lists_from(pa.array(keys), owners, len(lines)),
+        "keys": arrays.lists_from(pa.array(keys), substrings.lines, len(lines)),
         "digest": [hashlib.sha256(content).digest()[:_DIGEST_BYTES] for content in contents],
     }
 
 
-def _substrings(lengths: np.ndarray, max_edits: int) -> list[np.ndarray]:
-    """For lines of these lengths, a table each of starts, widths, segment numbers and use.
+def _fine_entries(chunk: pa.RecordBatch, max_edits: int) -> Columns:
+    substrings, keys = _keyed(chunk["text"], partial(fine_substrings, max_edits=max_edits))
+    owners = columns_at(chunk, ["member", "length"], substrings.lines)
+    return {**owners, "group": keys, "is_target": substrings.is_segment}
 
-    Of two similar lines, some segment ``i`` of the shorter survives with at most ``i`` edits
-    before it and ``max_edits - i`` after it, which bounds how far it moves. The last segment is
-    taken from the line's end, where it does not move at all.
-    """
-    own, shorter = _width(lengths, max_edits), _width(lengths - max_edits, max_edits)
-    segments = [(number, 0) for number in range(max_edits + 1)]
-    shifted = [
-        (number, shift)
-        for number in range(max_edits)
-        for shift in range(-min(number, max_edits - number), number + 1)
-        if shift
-    ]
-    numbers, shifts = np.array(2 * (segments + shifted)).T
-    is_own = np.arange(len(numbers)) < len(numbers) // 2
-    widths, lengths = np.where(is_own, own[:, None], shorter[:, None]), lengths[:, None]
-    starts = np.where(numbers == max_edits, lengths - widths, numbers * widths + shifts)
-    is_used = (is_own | (own != shorter)[:, None]) & (starts >= 0) & (starts + widths <= lengths)
-    return np.broadcast_arrays(starts, widths, numbers, is_used)
-
-
-def _width(lengths: np.ndarray, max_edits: int) -> np.ndarray:
-    exact = np.maximum(lengths, 0) // (max_edits + 1)
-    dropped = np.maximum(np.frexp(exact)[1] - _WIDTH_BITS, 0)
-    return exact >> dropped << dropped
+
+def _keyed(
+    lines: pa.Array, choose: Callable[[np.ndarray], Substrings]
+) -> tuple[Substrings, np.ndarray]:
+    """The substrings chosen for the lines' lengths, and a hash of each with its segment number."""
+    data, byte_bounds = arrays.bytes_of(lines)
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    bounds = np.searchsorted(characters, byte_bounds)
+    substrings = choose(np.diff(bounds))
+    starts = bounds[substrings.lines] + substrings.starts
+    contents = arrays.hash_spans(data, characters[starts], characters[starts + substrings.widths])
+    return substrings, arrays.mix(contents + substrings.numbers.astype(np.uint64)).view(np.int64)
 
 
 def _later_of_similar(tile: list[dict], max_edits: int) -> Iterator[tuple]:
