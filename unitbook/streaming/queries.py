@@ -1,7 +1,8 @@
 """Ready-made replays: a registry folder's history is streamed through a job, in several batches.
 
-Each returns the job's table once the history is used up. The tables lie in the shared scratch
-folder; to keep one, or to follow live feeds, use :class:`~unitbook.streaming.jobs.StreamJobs`.
+Each copies the history into files of batch size, and returns the job's table once they are used up.
+All of that lies in the shared scratch folder. To stream files where they lie, keep the table or
+follow live feeds, use :class:`~unitbook.streaming.jobs.StreamJobs`.
 """
 
 from functools import partial
