@@ -102,7 +102,7 @@ class Mix:
 def cycled_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the pattern, repeated along their names with null last."""
     name = [F.col("source").isNull(), F.col("source")]
-    sources = with_serial_number(docs.select("source").distinct(), name, "number")
+    sources = with_serial_number(docs.select(_source()).distinct(), name, "number")
     weights = F.lit([float(weight) for weight in pattern])
     return sources.select("source", weights[(F.col("number") - 1) % len(pattern)].alias("weight"))
 
@@ -135,12 +135,16 @@ def _sizes(docs: DataFrame) -> DataFrame:
         return {"words": Words.split(texts).counts}
 
     size = text_function(docs.sparkSession, count_words, "words bigint")(whole_text()).words
-    rows = docs.select(document_id(), *key_columns("source"), "source", size.alias("size"))
+    rows = docs.select(document_id(), *key_columns("source"), _source(), size.alias("size"))
     return rows.select("*", _stream(), F.monotonically_increasing_id().alias("row"))
 
 
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
 def _stream() -> Column:
-    return F.coalesce(F.concat(F.lit("+"), F.col("source")), F.lit("")).alias("stream")
+    return F.coalesce(F.concat(F.lit("+"), _source()), F.lit("")).alias("stream")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
