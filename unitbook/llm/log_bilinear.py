@@ -103,8 +103,8 @@ class Network:
         of_matrices[:] = inputs.T @ towards
         _add_rows(of_outputs, targets, pull * predicted)
         _add_rows(of_outputs, noise, push.transpose(0, 2, 1) @ grouped)
-        np.add.at(of_biases, targets, pull[:, 0])
-        np.add.at(of_biases, noise.reshape(-1), push.sum(axis=1).reshape(-1))
+        _add_rows(of_biases[:, None], targets, pull)
+        _add_rows(of_biases[:, None], noise, push.sum(axis=1))
         return gradient
 
     def _context(self, examples: np.ndarray) -> np.ndarray:
@@ -126,4 +126,6 @@ class Network:
 def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
     width = table.shape[1]
     cells = places.reshape(-1, 1) * width + np.arange(width)
-    np.add.at(table.reshape(-1), cells.reshape(-1), rows.reshape(-1))
+    # An unpickled array has a copy of its dtype, with which numpy takes a path many times slower.
+    totals, terms = (array.reshape(-1).view(np.float32) for array in (table, rows))
+    np.add.at(totals, cells.reshape(-1), terms)
