@@ -191,3 +191,9 @@ def test_a_bucketed_store_joins_stock_to_orders_without_a_shuffle(
     assert "hashpartitioning(order_id" in plan_of(plain)
     assert "hashpartitioning(order_id" not in plan_of(bucketed)
     assert_rows(bucketed, rows_of(plain))
+
+
+def test_a_registry_can_be_read_from_the_catalog(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE kept LOCATION '{tmp_path}'")
+    spark.sql("CREATE TABLE kept.funds USING parquet AS SELECT 1L fund_id, 'Growth' fund_name")
+    assert_rows(Registry.from_catalog(spark, "kept").funds, [(1, "Growth")])

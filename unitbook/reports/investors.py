@@ -42,7 +42,7 @@ def investor_demographics(
     )
     current_value = F.col("free_units") * F.col("sell_price")
     return (
-        _with_free_units(holdings, materialise(free_units))
+        _with_free_units(holdings, free_units)
         .join(latest_navs(registry).select("fund_id", "sell_price"), "fund_id", "left")
         .join(registry.funds, "fund_id", "left")
         .join(registry.occupations, "occupation_id", "left")

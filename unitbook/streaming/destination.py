@@ -70,7 +70,8 @@ class Destination:
 
         They are built at the first start, and again at one that finds the ``sources`` changed.
         """
-        table, edition = self.table(name, [key]), edition_of(sources)
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", [key], keep_batches=1)
+        edition = edition_of(sources)
         if not (table.last_batch() or "").startswith(edition):
             with scratch_scope():
                 table.replace(build(), f"{edition}-{uuid4().hex[:8]}")
