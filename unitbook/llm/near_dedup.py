@@ -137,23 +137,22 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 def _undecided(members: DataFrame) -> DataFrame:
     """The members of groups with several components; those outside the largest are targets.
 
-    A group is named anew by a hash of its members, so that bands which agree are handled once.
+    Groups with the same first member, which are mostly one family seen in several bands, merge.
     """
     members = materialise(members)
     groups = (
         members.groupBy("group", "component")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("name"))
+        .agg(F.count("*").alias("size"), F.min("node").alias("first"))
         .groupBy("group")
         .agg(
             F.max(F.struct("size", "component")).component.alias("largest"),
-            F.bit_xor("name").alias("name"),
+            F.min("first").alias("first"),
             (F.count("*") > 1).alias("is_mixed"),
         )
     )
     joined = join_parent(members, materialise(groups.where("is_mixed")), "group", row_id="node")
-    is_target = (F.col("component") != F.col("largest")).alias("is_target")
-    group = F.col("name").alias("group")
-    return joined.select(group, "node", "n_shingles", "component", is_target).distinct()
+    merged = joined.groupBy(F.col("first").alias("group"), "node", "n_shingles", "component")
+    return merged.agg(F.bool_or(F.col("component") != F.col("largest")).alias("is_target"))
 
 
 @materialised
