@@ -49,7 +49,7 @@ class Similarity:
     threshold: float = 0.8
     shingle_words: int = 5
     banding: Banding | None = None
-    tile_shingles: int = 200_000
+    tile_shingles: int = 50_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
