@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitbook.audits import links, orders, postings, reconciliation
+from unitbook.audits import links, orders, payments, postings, reconciliation
 from unitbook.sources.registry import Registry
-from unitbook.storage.scratch import output_path
+from unitbook.storage.scratch import output_path, scratch_scope
+from unitbook.storage.snapshots import replace_table
 
 
 def order_validation(
@@ -42,6 +43,18 @@ def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.cash_reconciliation(Registry.from_parquet(spark, data_dir))
 
 
+def order_payment_links(
+    spark: SparkSession,
+    data_dir: str,
+    allowed_days: int = payments.CLEARING_DAYS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store and return each purchase and redemption with the cash movement that paid it."""
+    with scratch_scope():
+        paid = payments.link_payments(Registry.from_parquet(spark, data_dir), allowed_days)
+        return replace_table(paid, output_path(spark, output_dir, "payment_links"))
+
+
 def backdated_stock_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance entries dated before an entry that was made earlier."""
     return postings.backdated_stock_entries(Registry.from_parquet(spark, data_dir))
