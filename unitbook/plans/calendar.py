@@ -37,11 +37,19 @@ def reporting_period(registry: Registry, run_date: date | None = None) -> Period
     return Period.month_to_date(end)
 
 
-def reporting_periods(registry: Registry) -> DataFrame:
-    """The period and labels of a report for every run date that the calendar supports."""
+def reporting_periods(registry: Registry, run_dates: Period | None = None) -> DataFrame:
+    """The period and labels of a report for each run date that has an earlier business day.
+
+    Without ``run_dates``, these end on the day after the calendar's last.
+    """
     next_day = F.lead("business_date").over(Window.orderBy("business_date"))
     first_run = F.date_add("business_date", 1)
-    days = registry.business_days.withColumn("last_run", F.coalesce(next_day, first_run))
+    last_run = F.coalesce(next_day, first_run)
+    if run_dates:
+        first_run = F.greatest(first_run, F.lit(run_dates.start))
+        last_run = F.least(next_day, F.lit(run_dates.end))
+    days = registry.business_days.withColumn("last_run", last_run)
+    days = days.where(first_run <= F.col("last_run"))
     return days.withColumn("run_date", F.explode(F.sequence(first_run, "last_run"))).select(
         "run_date",
         month_start("business_date").alias("period_start"),

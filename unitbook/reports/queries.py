@@ -8,10 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unitbook.defaults import CONTACT_PERIOD, EXIT_WEEK, MONTH, RUN_DATE, YEAR_END
+from unitbook.defaults import CONTACT_PERIOD, EXIT_WEEK, MONTH, RECENT_RUNS, RUN_DATE, YEAR_END
 from unitbook.period import Period
 from unitbook.plans.calendar import reporting_period
-from unitbook.reports import backfill, catalogue, kpis, rankings
+from unitbook.reports import backfill, catalogue, kpis, rankings, restatements
 from unitbook.reports.run import run_reports
 from unitbook.sources.registry import Registry
 from unitbook.storage.scratch import output_path
@@ -114,6 +114,13 @@ def kpi_backfill(
     return backfill.backfill_kpis(Registry.from_parquet(spark, data_dir), path, dates)
 
 
+def flows_as_published(
+    spark: SparkSession, data_dir: str, run_dates: Period = RECENT_RUNS
+) -> DataFrame:
+    """The sales and redemptions that each day's report showed, beside what its period shows now."""
+    return restatements.flows_as_published(Registry.from_parquet(spark, data_dir), run_dates)
+
+
 def manager_sip_sales(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each manager's sales into the savings plans opened in the period, unranked."""
     return rankings.manager_sip_sales(Registry.from_parquet(spark, data_dir), period)
