@@ -5,7 +5,6 @@ import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date
-from functools import partial
 from pathlib import Path
 from typing import get_args, get_type_hints
 
@@ -20,14 +19,16 @@ from unitbook.reports.catalogue import REPORTS
 from unitbook.reports.run import FAILED, run_reports
 from unitbook.session import build_session
 from unitbook.sources.feeds import DEFAULT_FILES_PER_BATCH, read_feed
-from unitbook.sources.jdbc import JdbcSettings, read_registry_table
+from unitbook.sources.mapped import MappedSource
 from unitbook.sources.registry import Registry
+from unitbook.sources.schemas import UNIT_ORDERS
 from unitbook.sources.statements import run_statement
 from unitbook.storage.sheets import export_sheet
 from unitbook.storage.snapshots import replace_table
 from unitbook.streaming.destination import Destination
 from unitbook.streaming.jobs import JOB_NAMES, StreamJobs
-from unitbook.upkeep.load import load_registry
+from unitbook.upkeep.capture import capture_order_changes
+from unitbook.upkeep.load import import_registry, load_registry
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -44,15 +45,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.source:
-        source, concurrency = Registry.from_parquet(spark, options.source), DEFAULT_CONCURRENCY
+    source = MappedSource.from_session(spark, options.source)
+    if options.totals:
+        profile = import_registry(source, options.data, options.buckets)
     else:
-        fetch = partial(read_registry_table, spark, JdbcSettings.from_session(spark))
-        source, concurrency = Registry(spark, fetch), 1
-    profile = load_registry(source, options.data, concurrency, options.buckets)
+        profile = load_registry(source.tables, options.data, source.concurrency, options.buckets)
     profile.show(100, truncate=False)
 
 
+def _capture(spark: SparkSession, options: argparse.Namespace) -> None:
+    earlier = Registry.from_parquet(spark, options.earlier).raw(UNIT_ORDERS)
+    capture_order_changes(earlier, _registry(spark, options).raw(UNIT_ORDERS), options.output)
+
+
 def _period(spark: SparkSession, options: argparse.Namespace) -> None:
     period = reporting_period(_registry(spark, options), options.run_date)
     print(f"{period.start}:{period.end}")
@@ -155,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "check and normalise the registry into the --data folder")
     load.add_argument("--source", help="a folder of raw tables; by default the JDBC database")
     load.add_argument("--buckets", type=int, help="lay orders and stock out to join unshuffled")
+    load.add_argument("--totals", action="store_true", help="print each column's control total")
+
+    capture = command("capture", _capture, "store the changes between two extracts", "--output")
+    capture.add_argument("--earlier", required=True, help="the registry folder before --data")
 
     command("period", _period, "print the period that a report would cover", "--run-date")
 

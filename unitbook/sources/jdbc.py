@@ -45,8 +45,7 @@ class JdbcSettings:
         if not url:
             raise ValueError(f"Set {SETTING_PREFIX}url to the address of the registry's database")
         connections = int(setting("connections") or MAX_CONNECTIONS)
-        given = {name: setting(f"statement.{name}") for name in TABLES_BY_NAME}
-        statements = {name: text for name, text in given.items() if text}
+        statements = configured_statements(spark, SETTING_PREFIX)
         return cls(url, setting("user"), setting("password"), connections, statements)
 
     def options(self) -> dict[str, str]:
@@ -62,6 +61,12 @@ class JdbcSettings:
         return {name: str(value) for name, value in options.items() if value is not None}
 
 
+def configured_statements(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings ``<prefix>statement.<table>``, by the table's name."""
+    given = {name: spark.conf.get(f"{prefix}statement.{name}", None) for name in TABLES_BY_NAME}
+    return {name: text for name, text in given.items() if text}
+
+
 def read_jdbc(
     spark: SparkSession,
     settings: JdbcSettings,
@@ -98,7 +103,6 @@ def read_registry_table(spark: SparkSession, settings: JdbcSettings, table: Tabl
     """Fetch a registry table in ranges of its key, under the declared names and types."""
     statement = settings.statements.get(table.name)
     source = {"statement": statement} if statement else {"table": table.name}
-    fetched = read_jdbc(spark, settings, **source, split_by=table.key)
-    rows = fetched.toDF(*(column.lower() for column in fetched.columns))
-    table.check_schema(rows)
-    return rows.select(*table.columns)
+    # Checked first without fetching a row, since a missing or mistyped key would break the split.
+    table.declared_columns(read_jdbc(spark, settings, **source))
+    return table.declared_columns(read_jdbc(spark, settings, **source, split_by=table.key))

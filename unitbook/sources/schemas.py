@@ -44,6 +44,12 @@ class Table:
         if problems:
             raise SchemaError(f"Table {self.name}: {'; '.join(problems)}")
 
+    def declared_columns(self, fetched: DataFrame) -> DataFrame:
+        """The checked columns of this table from a statement's result, whatever their case."""
+        rows = fetched.toDF(*(column.lower() for column in fetched.columns))
+        self.check_schema(rows)
+        return rows.select(*self.columns)
+
 
 INVESTORS = Table(
     "investors",

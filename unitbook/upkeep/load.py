@@ -1,16 +1,22 @@
 """Loading the registry into a checked, normalised store for the reports."""
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from unitbook.concurrency import map_concurrently
 from unitbook.functions.codes import normalise_flag
+from unitbook.functions.numbers import zero_if_null
 from unitbook.operators.joins import stack
+from unitbook.sources.mapped import MappedSource
 from unitbook.sources.parquet import write_table
 from unitbook.sources.registry import Registry
 from unitbook.sources.schemas import REGISTRY_TABLES, Table
 from unitbook.storage.files import publishing
 
+_CONTROL_TOTAL = "decimal(38,4)"
+
 
 class KeyViolationError(ValueError):
     """A table's key is null or occurs twice."""
@@ -29,17 +35,42 @@ def load_registry(
 
     The result has a row per column: the table's rows, its nulls and the values that were altered.
     """
+    changes = _store_tables(source, store_dir, concurrency, buckets)
+
+    def changed_count(table: Table, column: str) -> Column:
+        return F.lit(changes[table.name].get(column, 0)).cast("bigint").alias("changed_count")
+
+    return _profile(Registry.from_parquet(source.spark, store_dir), changed_count)
+
+
+def import_registry(source: MappedSource, store_dir: str, buckets: int | None = None) -> DataFrame:
+    """Store a source's tables as :func:`load_registry` does, and return their control totals."""
+    _store_tables(source.tables, store_dir, source.concurrency, buckets)
+    return control_totals(Registry.from_parquet(source.tables.spark, store_dir))
+
+
+def control_totals(registry: Registry) -> DataFrame:
+    """Each column's rows, nulls and exact sum, to hold against the same figures of the source.
+
+    Numbers and ids are summed as they are, dates as days since 1970-01-01, and text as its length
+    in UTF-8 bytes. The sum of no values is 0.
+    """
+    return _profile(registry, _control_total)
+
+
+def _store_tables(
+    source: Registry, store_dir: str, concurrency: int, buckets: int | None
+) -> dict[str, dict[str, int]]:
+    """Publish the store. Returns for each table how many values of each flag were altered."""
     spark = source.spark
     with publishing(spark, store_dir) as draft:
 
-        def copy(table: Table) -> dict[str, int]:
+        def copy(table: Table) -> tuple[str, dict[str, int]]:
             changed = _copy_table(source, table, draft, buckets)
             _check_key(Registry.from_parquet(spark, draft).raw(table), table)
-            return changed
+            return table.name, changed
 
-        changes = map_concurrently(spark, copy, REGISTRY_TABLES, concurrency)
-    store = Registry.from_parquet(spark, store_dir)
-    return stack(*(_profile(store, *loaded) for loaded in zip(REGISTRY_TABLES, changes)))
+        return dict(map_concurrently(spark, copy, REGISTRY_TABLES, concurrency))
 
 
 def _copy_table(source: Registry, table: Table, folder: str, buckets: int | None) -> dict[str, int]:
@@ -65,15 +96,26 @@ def _check_key(rows: DataFrame, table: Table) -> None:
         raise KeyViolationError(f"Table {table.name}: key {table.key} is {shown} in {count} row(s)")
 
 
-def _profile(store: Registry, table: Table, changed: dict[str, int]) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            F.lit(changed.get(column, 0)).cast("bigint").alias("changed_count"),
-        )
-        for column in table.columns
-    ]
-    return store.raw(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+def _control_total(table: Table, column: str) -> Column:
+    as_number = {"date": F.unix_date, "string": F.octet_length}.get(table.columns[column], F.col)
+    total = F.sum(as_number(column).cast(_CONTROL_TOTAL))
+    return zero_if_null(total).cast(_CONTROL_TOTAL).alias("control_total")
+
+
+def _profile(store: Registry, figure: Callable[[Table, str], Column]) -> DataFrame:
+    """A row per column with its counts and one more figure, from one pass over each table."""
+
+    def of_table(table: Table) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(table.name).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(column)).alias("null_count"),
+                figure(table, column),
+            )
+            for column in table.columns
+        ]
+        return store.raw(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return stack(*map(of_table, REGISTRY_TABLES))
