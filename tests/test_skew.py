@@ -7,6 +7,7 @@ import pytest
 from tests.compare import connect
 from tests.event_log import logged_tasks
 from unitbook.analytics import queries as analytics
+from unitbook.audits import queries as audits
 from unitbook.lookups import matches
 from unitbook.operators.skew import HEAVY_KEY_ROWS
 from unitbook.plans import queries as ledger
@@ -28,7 +29,14 @@ CROWDED_VALUES = {
         "account_id": "(SELECT min(account_id) FROM accounts WHERE fund_id IS NOT NULL)",
         "business_date": "DATE '2024-12-10'",
         "kind": "'surr'",
+        "amount": "500",
     },
+    "cash_txns": {
+        "account_id": "(SELECT min(account_id) FROM accounts WHERE fund_id IS NOT NULL)",
+        "business_date": "DATE '2024-12-12'",
+        "amount": "500",
+    },
+    "order_changes": {"order_id": "(SELECT min(order_id) FROM unit_orders)"},
     "unit_stock": {
         "order_id": "(SELECT min(order_id) FROM unit_orders)",
         "business_date": "DATE '2024-12-10'",
@@ -41,8 +49,9 @@ def crowded_dir(large_sample_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("crowded"))
     with connect(large_sample_dir) as connection:
         for table in ALL_TABLES:
+            row_id = next(iter(table.columns))
             crowded = {
-                name: f"if(hash({table.key}) % 3 = 0, {value}, {name}) AS {name}"
+                name: f"if(hash({row_id}) % 3 = 0, {value}, {name}) AS {name}"
                 for name, value in CROWDED_VALUES.get(table.name, {}).items()
             }
             columns = ", ".join(crowded.get(name, name) for name in table.columns)
@@ -55,9 +64,11 @@ def crowded_dir(large_sample_dir, tmp_path_factory) -> str:
     [
         analytics.fund_switches,
         analytics.linked_investor_groups,
+        audits.order_payment_links,
         ledger.current_free_units,
         matches.account_directory,
         matches.same_day_postings,
+        reports.flows_as_published,
         reports.investor_demographics,
         reports.kpi_backfill,
         reports.sip_surrenders,

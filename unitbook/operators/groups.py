@@ -85,7 +85,7 @@ class _HeavyGroups(Groups):
 
     def with_measures(self, **measures: Measure) -> Self:
         blocked = self._stored_in_blocks()
-        own = blocked._measured_within([*self.keys, _BLOCK], measures)
+        own = blocked.transform(self._dealt_out)._measured_within([*self.keys, _BLOCK], measures)
         joined = self._join_blocks(own, blocked._inheritance(measures))
         combined = (
             measure.combine(F.col(name), F.col(f"_inherited_{name}"))
@@ -107,9 +107,15 @@ class _HeavyGroups(Groups):
         blocked = materialise(ranges.withColumn(_BLOCK, F.spark_partition_id()))
         return replace(self, rows=blocked, is_cut=True)
 
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Give the tasks blocks in turn. A window's own hashing would pile several on one task."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionById(min(self.blocks, tasks), _BLOCK)
+
     def _join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
+        """Stored, ``per_block`` has a size that Spark can check to spare the rows a shuffle."""
         same_block = [self._identity() == F.col("_group"), F.col(_BLOCK) == F.col("_heir")]
-        return rows.join(per_block, same_block).drop("_group", "_heir")
+        return rows.join(materialise(per_block), same_block).drop("_group", "_heir")
 
     def _identity(self) -> Column:
         """The keys as one value, in which nulls compare equal."""
