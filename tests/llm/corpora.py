@@ -17,7 +17,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "_id _variant _salt _pieces copies copy document prediction found score size row group node "
-    "digest spans start end kept range run position stream target weight n_words n_tokens line"
+    "digest spans start end kept range run position stream target weight n_words n_tokens line "
+    "_subvariant rank first mask part cells links groups repeats stretches count seat"
 ).split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

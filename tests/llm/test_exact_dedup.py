@@ -55,3 +55,9 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert_rows(find_exact_duplicates(documents(spark, [])), [])
+
+
+def test_very_many_different_texts_without_an_id_all_stay(spark):
+    text = F.sha2(F.col("id").cast("string"), 256).alias("text")
+    docs = spark.range(300_000).select(F.lit(None).cast("bigint").alias("doc_id"), text)
+    assert drop_exact_duplicates(docs).count() == 300_000

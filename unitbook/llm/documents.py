@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A document is known by its id, with null ranked last, and by a hash that tells apart the texts
-# of rows which share an id.
-KEY = ["_id", "_variant"]
-KEY_SCHEMA = "_id bigint, _variant int"
+# A document is known by its id, with null ranked last, and by two hashes of 64 bits each that tell
+# apart the texts of rows which share an id.
+KEY = ["_id", "_variant", "_subvariant"]
+KEY_SCHEMA = "_id bigint, _variant bigint, _subvariant bigint"
 NULL_ID = 2**63 - 1
 
 # Runs of ASCII whitespace other than one plain space, which needs no replacing.
@@ -28,10 +28,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def text_digest() -> Column:
+    """The SHA-256 of the :func:`whole_text`, as 32 bytes."""
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
 def key_columns(*also: str) -> list[Column]:
     """A document's ``KEY``. Rows that differ in a column named in ``also`` get different keys."""
     rank = F.coalesce(document_id(), F.lit(NULL_ID))
-    return [rank.alias("_id"), F.hash(whole_text(), *also).alias("_variant")]
+    hashes = (F.xxhash64(F.lit(seed), whole_text(), *also) for seed in (1, 2))
+    return [part.alias(name) for part, name in zip([rank, *hashes], KEY)]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
