@@ -41,6 +41,11 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the integers between each two neighbouring offsets, 0 where there are none."""
+    return np.diff(offsets_of(values)[offsets])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which any of the columns differs from the position before."""
     opens = np.ones(len(columns[0]), bool)
@@ -114,6 +119,17 @@ def strings_from(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
 
 
+def binaries_from(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two neighbouring offsets."""
+    return strings_from(values, offsets * values.itemsize).view(pa.large_binary())
+
+
+def joined(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The strings or binaries between each two neighbouring offsets, as one binary."""
+    data, bounds = bytes_of(values)
+    return binaries_from(data, bounds[offsets])
+
+
 def lists_from(values: pa.Array, owners: np.ndarray, size: int) -> pa.Array:
     """``size`` lists, each with the values that it owns. The owners must ascend."""
     offsets = offsets_of(np.bincount(owners, minlength=size))

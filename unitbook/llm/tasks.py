@@ -46,9 +46,10 @@ def map_chunks(
     step: Callable[[pa.RecordBatch], Columns],
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
+    bulk: str = "text",
 ) -> DataFrame:
-    """Apply ``step`` to each chunk of rows that have a ``text``."""
-    return map_batches(rows, lambda batches: map(step, chunks(batches, chunk_bytes)), schema)
+    """Apply ``step`` to each chunk of rows, whose size lies in the column ``bulk``."""
+    return map_batches(rows, lambda batches: map(step, chunks(batches, chunk_bytes, bulk)), schema)
 
 
 def text_function(
@@ -69,19 +70,21 @@ def text_function(
 
 
 def chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, bulk: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows whose ``text`` exceeds ``chunk_bytes`` by less than their last row."""
+    """Runs of whole rows whose ``bulk`` exceeds ``chunk_bytes`` by less than their last row."""
     for batch in batches:
-        starts = arrays.offsets_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)[:-1]
+        starts = arrays.offsets_of(pc.binary_length(batch[bulk]).to_numpy() + _ROW_BYTES)[:-1]
         for start, end in pairwise([*arrays.run_starts(starts // chunk_bytes), len(batch)]):
             yield batch.slice(start, end - start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Like :func:`chunks` for rows sorted by an integer ``key``, but never parting a key's rows."""
     pending: list[pa.RecordBatch] = []
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, chunk_bytes):
         keys = chunk[key].to_numpy()
         last_group = int(np.searchsorted(keys, keys[-1]))
         if last_group or (pending and pending[-1][key][-1].as_py() != keys[-1]):
