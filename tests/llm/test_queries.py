@@ -24,6 +24,7 @@ DEFINED_QUERIES = [
     queries.benchmark_contamination,
     queries.deduplicated_passages,
     queries.exact_duplicate_groups,
+    queries.filter_interactions,
     queries.near_duplicate_groups,
 ]
 
@@ -31,7 +32,7 @@ DEFINED_QUERIES = [
 @pytest.mark.parametrize("query", DEFINED_QUERIES)
 def test_a_query_matches_its_definition(spark, sample_dir, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "labels"):
             connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql_definition(query)).to_arrow_table()
     actual = query(spark, sample_dir).toArrow()

@@ -1,7 +1,8 @@
 """The corpus operators as ready-made functions of ``(spark, data_dir)``.
 
-Each applies one operator to all of ``<data_dir>/documents.parquet`` and gives one row for each
-document, with a digest in place of bulky output, so that two runs are easily compared.
+Each applies one operator to all of ``<data_dir>/documents.parquet``. All but the audit give one row
+for each document, with a digest in place of bulky output, so that two runs are easily compared.
+``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
 """
 
 import os
@@ -9,16 +10,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unitbook.llm.aligner import Aligner
+from unitbook.llm.byte_tokenizers import load_tokenizer
 from unitbook.llm.decontamination import find_contamination
-from unitbook.llm.documents import in_fold, read_table, single_spaced
+from unitbook.llm.documents import document_id, in_fold, read_table, single_spaced
 from unitbook.llm.exact_dedup import find_exact_duplicates
+from unitbook.llm.filter_audit import audit_filters
 from unitbook.llm.language_id import identify_languages, learn_languages
 from unitbook.llm.line_dedup import remove_repeated_lines
 from unitbook.llm.lm_scoring import score_documents, train_language_model
 from unitbook.llm.mixing import cycled_weights, plan_mix
 from unitbook.llm.near_dedup import Similarity, find_near_duplicates
+from unitbook.llm.quality_filters import FAILURES, find_failures
 from unitbook.llm.secret_scan import LEARNED, RULES, find_secrets, train_secret_tagger
 from unitbook.llm.substring_dedup import remove_repeated_passages
+from unitbook.llm.suffix_dedup import remove_repeated_bytes
+from unitbook.llm.token_alignment import align_corpus
 from unitbook.llm.token_shards import read_token_shards, write_token_shards
 from unitbook.llm.tokenizing import TextEncoder
 from unitbook.storage.scratch import output_path
@@ -26,6 +33,7 @@ from unitbook.storage.scratch import output_path
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +56,9 @@ def write_and_index(
 ) -> DataFrame:
     """Write ``<output_dir>/tokens`` and read back each document's place, length and CRC-32.
 
-    Without ``output_dir`` the shards last as long as the application. ``tokenizer_dir`` defaults
-    to the environment variable ``TOKENIZER_DIR``.
+    Without ``output_dir`` the shards last as long as the application.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     path = output_path(docs.sparkSession, output_dir, "tokens")
     write_token_shards(docs, path, TextEncoder.from_file(tokenizer, END_ID))
     stored = read_token_shards(docs.sparkSession, path)
@@ -136,5 +143,53 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(_documents(spark, data_dir))
 
 
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenization of each text line up."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    paths = (_tokenizer_path(tokenizer_dir, name) for name in ALIGNED_TOKENIZER_FILES)
+    aligner = Aligner(*map(load_tokenizer, paths))
+    alignment = align_corpus(_documents(spark, data_dir), aligner, keep_groups=digest)
+    return alignment.report().withColumnRenamed("groups", "groups_sha256")
+
+
+def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the 200-byte strings that occur more than once."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, at each step of each of their orders.
+
+    A text fails A if it is short, B if repetitive, C if full of capitals, D if it has symbols and
+    E if it is a copy. ``labels`` says which documents are good and which are toxic.
+    """
+    labels = (
+        read_table(spark, data_dir, "labels")
+        .groupBy(document_id())
+        .agg(*(F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")))
+    )
+    return audit_filters(
+        find_failures(_documents(spark, data_dir)).join(labels, "doc_id", "left"),
+        fails=dict(zip("ABCDE", map(F.col, FAILURES))),
+        part=F.coalesce("source", F.lit("")),
+        tallies={"good": F.col("quality"), "toxic": F.col("toxic")},
+    ).steps()
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
