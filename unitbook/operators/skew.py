@@ -2,17 +2,21 @@
 
 Rows are drawn at a fixed rate, whatever the size of the input, and counted by key. The draw only
 decides how work is spread: every row is still processed, and no result depends on what was drawn.
+A stored table need not be drawn from again and again; see :class:`KeyStatistics`.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import Context
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from unitbook.storage.files import estimated_bytes
-from unitbook.storage.scratch import materialise
+from unitbook.storage.files import Folder, estimated_bytes, publishing
+from unitbook.storage.scratch import materialise, scratch_scope
 
 # The setting for about how many rows make a key heavy.
 HEAVY_KEY_ROWS = "spark.unitbook.heavyKeyRows"
@@ -52,9 +56,72 @@ class HeavyKeys:
         return marked.select(*rows.columns, F.coalesce(PIECES, F.lit(1)).alias(PIECES))
 
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """Scan the keys once for heavy ones; None if there are none. Null is a key like any other."""
-    heavy_rows = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))
+class KeyStatistics:
+    """The heavy keys of one edition of a table, for all jobs that read it.
+
+    No part of a table has a heavier key than the whole, so they serve any selection of its rows.
+    They are read from ``folder`` if they were stored there. Otherwise the first job that asks for a
+    key has it scanned, and the answer lasts as long as this object.
+    """
+
+    def __init__(
+        self, spark: SparkSession, read: Callable[[], DataFrame], folder: Folder | None = None
+    ) -> None:
+        self._spark = spark
+        self._read = read
+        self._folder = folder
+        self._known: dict[str, HeavyKeys | None] = {}
+        self._turn = Lock()
+
+    def heavy_keys(self, keys: Sequence[str]) -> HeavyKeys | None:
+        """What :func:`find_heavy_keys` gives on the whole table."""
+        with self._turn:
+            if (name := self._name(keys)) not in self._known:
+                # Outside any caller's scratch scope, since the answer serves later jobs too.
+                self._known[name] = Context().run(self._load_or_find, keys)
+            return self._known[name]
+
+    def is_stored(self, keys: Sequence[str]) -> bool:
+        """Whether these keys' statistics lie in the folder, for the present meaning of heavy."""
+        return self._folder is not None and (self._folder / self._name(keys)).exists()
+
+    def store(self, keys: Sequence[str]) -> None:
+        """Put these keys' statistics in the folder, so that no later application scans for them."""
+        if self._folder is None:
+            raise ValueError("Statistics can be stored only beside a table's files")
+        if self.is_stored(keys):
+            return
+        path = f"{self._folder}/{self._name(keys)}"
+        with scratch_scope(), publishing(self._spark, path) as draft:
+            sizes = None
+            if heavy := find_heavy_keys(self._read(), keys):
+                heavy.table.write.parquet(f"{draft}/keys")
+                schema = heavy.table.schema.toDDL()
+                sizes = {"schema": schema, "most_pieces": heavy.most_pieces, "blocks": heavy.blocks}
+            Folder(self._spark, f"{draft}/sizes.json").write_bytes(json.dumps(sizes).encode())
+
+    def _load_or_find(self, keys: Sequence[str]) -> HeavyKeys | None:
+        if not self.is_stored(keys):
+            return find_heavy_keys(self._read(), keys)
+        folder = self._folder / self._name(keys)
+        if (sizes := json.loads((folder / "sizes.json").read_bytes())) is None:
+            return None
+        table = self._spark.read.schema(sizes.pop("schema")).parquet(f"{folder}/keys")
+        return HeavyKeys(keys, table, **sizes)
+
+    def _name(self, keys: Sequence[str]) -> str:
+        return "-".join([*keys, str(_heavy_rows(self._spark))])
+
+
+# Where heavy keys come from: rows to scan, or the statistics of the table that they stem from.
+KeySource = DataFrame | KeyStatistics
+
+
+def find_heavy_keys(rows: KeySource, keys: Sequence[str]) -> HeavyKeys | None:
+    """The heavy keys, from at most one scan, or None without any. Null is a key like any other."""
+    if isinstance(rows, KeyStatistics):
+        return rows.heavy_keys(keys)
+    heavy_rows = _heavy_rows(rows.sparkSession)
     names = [f"_heavy_{key}" for key in keys]
     draws = rows.select(*keys).toDF(*names).sample(min(1.0, _HEAVY_DRAWS / heavy_rows), seed=0)
     heavy = draws.groupBy(*names).agg(F.count("*").alias(PIECES))
@@ -73,3 +140,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
 def is_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own check of a table's size will broadcast it, sparing a join its shuffle."""
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _heavy_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_KEY_ROWS, str(_DEFAULT_HEAVY_KEY_ROWS)))

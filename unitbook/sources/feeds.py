@@ -4,8 +4,8 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from unitbook.sources.footers import complaints, marking_schema
 from unitbook.sources.parquet import read_table
 from unitbook.sources.schemas import Table
 from unitbook.storage.scratch import scratch_folder
@@ -13,44 +13,18 @@ from unitbook.storage.scratch import scratch_folder
 DEFAULT_FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
-# Spark reads a column that a file lacks as the column's default. These defaults, one for each type,
-# are values that no registry holds, so that such a column can be told from one of nulls.
-_ABSENT = {
-    "string": "'\\u0000absent'",
-    "int": "-1777777777",
-    "bigint": "-7777777777777777777",
-    "decimal": "-77777777.77",
-    "date": "'7777-07-07'",
-    "timestamp": "'7777-07-07 07:07:07Z'",
-}
-
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the files that land in a folder, with the table's declared schema.
 
-    A feed of another shape raises ``SchemaError`` here. A single such file fails its batch, before
-    the stream has recorded it as done.
+    A file of another shape raises ``SchemaError`` here. One that lands later fails its batch,
+    before the stream has recorded it as done.
     """
     if spark.read.schema(table.schema).parquet(folder).inputFiles():
-        table.check_schema(spark.read.parquet(folder))
-    schema, checks = StructType.fromDDL(table.schema), []
-    for field in schema:
-        data_type = table.columns[field.name]
-        absent = f"CAST({_ABSENT[data_type.partition('(')[0]]} AS {data_type})"
-        field.metadata["EXISTS_DEFAULT"] = absent
-        checks.append(F.when(F.col(field.name) == F.expr(absent), F.lit(field.name)))
-    missing = F.coalesce(*checks)
-    complaint = F.concat(F.lit(f"Table {table.name}: a file lacks the column "), missing)
-    # By default Spark would ignore a file whose time stamp is a week behind the newest.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return (
-        reader.schema(schema)
-        .parquet(folder)
-        .where(F.assert_true(missing.isNull(), complaint).isNull())
-        .select(*(F.col(column).alias(column, metadata={}) for column in table.columns))
-    )
+        read_table(spark, folder, table)
+    return _stream(spark, folder, table, files_per_batch)
 
 
 def replay_table(
@@ -63,13 +37,25 @@ def replay_table(
 ) -> DataFrame:
     """Stream a stored table's history in about ``batches`` batches.
 
-    A stream advances by whole files, so a table that is one file is one batch. With ``recut`` the
-    table is first copied into enough files, in the shared scratch folder.
+    A stream advances by whole files, so a table that is one file is one batch. With ``recut``, a
+    table of fewer files than batches is first copied into enough, in the shared scratch folder.
     """
     folder = table.path_in(data_dir)
     rows = read_table(spark, folder, table)
-    if recut:
+    if recut and len(rows.inputFiles()) < batches:
         folder = table.path_in(scratch_folder(spark))
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches**2)).parquet(folder)
         rows = spark.read.schema(table.schema).parquet(folder)
-    return read_feed(spark, folder, table, ceil(len(rows.inputFiles()) / batches))
+    return _stream(spark, folder, table, ceil(len(rows.inputFiles()) / batches))
+
+
+def _stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
+    """Each batch's files are opened twice: for their footers, and for the columns that are used."""
+    # By default Spark would ignore a file whose time stamp is a week behind the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    rows = reader.schema(marking_schema(table)).parquet(folder)
+    # Spark moves no later filter ahead of a random one, where it might hide a complaint.
+    alarm = F.raise_error(F.col("complaint")).cast("double") < F.rand(0)
+    columns = [F.col(column).alias(column, metadata={}) for column in table.columns]
+    faulty = complaints(rows, table, table.columns).where(alarm)
+    return rows.select(columns).union(faulty.select(columns))

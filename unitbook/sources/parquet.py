@@ -12,26 +12,35 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from unitbook.operators.skew import KeyStatistics
+from unitbook.sources.footers import check_files
 from unitbook.sources.schemas import TABLES_BY_NAME, UNIT_ORDERS, UNIT_STOCK, Table
 from unitbook.storage.files import Folder
 
 _BUCKETED_TABLES = (UNIT_ORDERS, UNIT_STOCK)
 _BUCKET_KEY = "order_id"
 _LAYOUT = "_buckets"
+_STATISTICS = "_statistics"
 
 
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Open a table's files, raising ``SchemaError`` unless they have its columns and types."""
+    """Open a table's files, raising ``SchemaError`` unless each has its columns and types."""
     folder = Folder(spark, path)
     layout = (folder / _LAYOUT).names() if table in _BUCKETED_TABLES else []
     if layout:
         rows = _read_buckets(spark, str(folder), table, int(layout[0]))
     else:
         rows = spark.read.schema(table.schema).parquet(path)
-    _check_once(spark, path, table.name, folder.modified())
+    _check_once(spark, path, table.name, folder.edition(), folder.modified())
     return rows.select(*table.columns)
 
 
+def key_statistics(spark: SparkSession, path: str, table: Table) -> KeyStatistics:
+    """The heavy keys of a table's present files, which are kept under ``_statistics`` beside it."""
+    folder = Folder(spark, path)
+    return _statistics_of(spark, path, table.name, folder.edition(), folder.modified())
+
+
 def write_table(rows: DataFrame, path: str, table: Table, buckets: int | None = None) -> None:
     """Store a table at a new path. Orders and stock go into ``buckets`` if that is given."""
     if not buckets or table not in _BUCKETED_TABLES:
@@ -45,9 +54,17 @@ def write_table(rows: DataFrame, path: str, table: Table, buckets: int | None =
 
 
 @lru_cache(maxsize=256)
-def _check_once(spark: SparkSession, path: str, table_name: str, modified: int) -> None:
-    """Reading a footer takes a Spark job, which is not repeated until the path is modified."""
-    TABLES_BY_NAME[table_name].check_schema(spark.read.parquet(path))
+def _check_once(spark: SparkSession, path: str, name: str, edition: str, modified: int) -> None:
+    """Reading footers takes Spark jobs, which are not repeated until the files change."""
+    check_files(spark, path, TABLES_BY_NAME[name])
+
+
+@lru_cache(maxsize=256)
+def _statistics_of(
+    spark: SparkSession, path: str, name: str, edition: str, modified: int
+) -> KeyStatistics:
+    folder = Folder(spark, path).parent / f"{_STATISTICS}/{name}/{edition}"
+    return KeyStatistics(spark, lambda: read_table(spark, path, TABLES_BY_NAME[name]), folder)
 
 
 def _read_buckets(spark: SparkSession, location: str, table: Table, buckets: int) -> DataFrame:

@@ -13,12 +13,13 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, column types, unique key and flag columns."""
+    """A table's name, column types, unique key, flag columns and the link to its parent table."""
 
     name: str
     columns: dict[str, str]
     key: str | None = None
     flags: tuple[str, ...] = ()
+    link: str | None = None
 
     @property
     def schema(self) -> str:
@@ -83,6 +84,7 @@ ACCOUNTS = Table(
         "opened_on": "date",
     },
     key="account_id",
+    link="investor_id",
 )
 UNIT_ORDERS = Table(
     "unit_orders",
@@ -98,6 +100,7 @@ UNIT_ORDERS = Table(
     },
     key="order_id",
     flags=("kind", "status", "settlement"),
+    link="account_id",
 )
 UNIT_STOCK = Table(
     "unit_stock",
@@ -110,6 +113,7 @@ UNIT_STOCK = Table(
         "free_units": "decimal(18,4)",
     },
     key="stock_id",
+    link="order_id",
 )
 CASH_TXNS = Table(
     "cash_txns",
@@ -120,6 +124,7 @@ CASH_TXNS = Table(
         "amount": "decimal(18,2)",
     },
     key="txn_id",
+    link="account_id",
 )
 NAVS = Table(
     "navs",
@@ -165,5 +170,6 @@ REGISTRY_TABLES = (
     OCCUPATIONS,
     BUSINESS_DAYS,
 )
+LEDGER_TABLES = (UNIT_ORDERS, UNIT_STOCK, CASH_TXNS)
 ALL_TABLES = (*REGISTRY_TABLES, ORDER_CHANGES)
 TABLES_BY_NAME = {table.name: table for table in ALL_TABLES}

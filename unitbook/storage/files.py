@@ -61,6 +61,11 @@ class Folder:
         """The bytes in all files under this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def edition(self) -> str:
+        """A name that changes when files under this path come, go or change size, but not move."""
+        summary = self._fs.getContentSummary(self._path)
+        return f"{summary.getFileCount()}-files-{summary.getLength()}-bytes"
+
     def modified(self) -> int:
         """When this file or folder last changed, in milliseconds."""
         return self._fs.getFileStatus(self._path).getModificationTime()
@@ -74,6 +79,11 @@ class Folder:
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(content)
 
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder in one step. The target must not exist."""
         if target.exists():

@@ -1,7 +1,7 @@
 """Ready-made replays: a registry folder's history is streamed through a job, in several batches.
 
-Each copies the history into files of batch size, and returns the job's table once they are used up.
-All of that lies in the shared scratch folder. To stream files where they lie, keep the table or
+Files are streamed where they lie; only a table of too few files for that is first cut into more.
+Each replay returns the job's table, which lies in the shared scratch folder. To keep the table or
 follow live feeds, use :class:`~unitbook.streaming.jobs.StreamJobs`.
 """
 
