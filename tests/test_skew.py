@@ -1,16 +1,20 @@
 """No task is oversized when one key has a third of a table, with no help from Spark's settings."""
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.compare import connect
+from tests.builders import Book
+from tests.compare import assert_matches_definition, connect
 from tests.event_log import logged_tasks
 from unitbook.analytics import queries as analytics
 from unitbook.audits import queries as audits
 from unitbook.lookups import matches
 from unitbook.operators.skew import HEAVY_KEY_ROWS
 from unitbook.plans import queries as ledger
+from unitbook.reports import figures
 from unitbook.reports import queries as reports
 from unitbook.sources.schemas import ALL_TABLES
 
@@ -59,6 +63,41 @@ def crowded_dir(large_sample_dir, tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def one_client_dir(tmp_path_factory) -> str:
+    """Nearly everyone leaves in one month. A third share one client code, and a third have none."""
+    book = Book()
+    for number in range(12_000):
+        account = book.account(book.investor(client_code=["BUSY", None, f"C{number}"][number % 3]))
+        book.deal(account)
+        if number % 30 != 2:
+            book.deal(account, "surr", balance=0)
+    return book.write(tmp_path_factory.mktemp("one_client"))
+
+
+@pytest.fixture
+def check_tasks(spark, configure, tmp_path) -> Callable[..., DataFrame]:
+    """Runs a query and checks that the tasks of each stage read about equally many rows."""
+
+    def check(query: Callable, data_dir: str, broadcast_bytes: int = LOOKUP_BYTES) -> DataFrame:
+        configure(HEAVY_KEY_ROWS, HEAVY_ROWS)
+        configure("spark.sql.shuffle.partitions", PARTITIONS)
+        configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+        configure("spark.sql.adaptive.enabled", "false")
+        with logged_tasks(spark, tmp_path) as tasks:
+            result = query(spark, data_dir)
+            result.write.format("noop").mode("overwrite").save()
+        stages = defaultdict(list)
+        for task in tasks:
+            stages[task.stage].append(task.rows_from_shuffle)
+        assert any(map(sum, stages.values()))
+        for rows in stages.values():
+            assert max(rows) <= 2 * (sum(rows) / PARTITIONS + HEAVY_ROWS)
+        return result
+
+    return check
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -74,16 +113,14 @@ def crowded_dir(large_sample_dir, tmp_path_factory) -> str:
         reports.sip_surrenders,
     ],
 )
-def test_no_task_gets_a_large_share_of_a_shuffle(spark, crowded_dir, configure, tmp_path, query):
-    configure(HEAVY_KEY_ROWS, HEAVY_ROWS)
-    configure("spark.sql.shuffle.partitions", PARTITIONS)
-    configure("spark.sql.autoBroadcastJoinThreshold", LOOKUP_BYTES)
-    configure("spark.sql.adaptive.enabled", "false")
-    with logged_tasks(spark, tmp_path) as tasks:
-        query(spark, crowded_dir).write.format("noop").mode("overwrite").save()
-    stages = defaultdict(list)
-    for task in tasks:
-        stages[task.stage].append(task.rows_from_shuffle)
-    assert any(map(sum, stages.values()))
-    for rows in stages.values():
-        assert max(rows) <= 2 * (sum(rows) / PARTITIONS + HEAVY_ROWS)
+def test_no_task_gets_a_large_share_of_a_shuffle(crowded_dir, check_tasks, query):
+    check_tasks(query, crowded_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [figures.no_of_full_surrender_investor, ledger.full_exits, reports.kpis_by_fund_and_manager],
+)
+def test_no_task_gets_all_leavers_of_one_client_code(one_client_dir, check_tasks, query):
+    result = check_tasks(query, one_client_dir, broadcast_bytes=-1)
+    assert_matches_definition(result, query, one_client_dir)

@@ -4,6 +4,8 @@ Orders are taken by date and then by id. Each job is written as running sums, mi
 with no loop over an account's orders, so that a pooled account is spread over many tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from unitbook.operators.joins import stack
 from unitbook.operators.measures import running_count, running_max, running_min, running_sum
 from unitbook.plans.flows import net_change
 from unitbook.sources.registry import Registry
+from unitbook.sources.schemas import UNIT_ORDERS
 from unitbook.storage.scratch import materialise
 
 _ACCOUNT = ["account_id"]
@@ -39,6 +42,7 @@ def account_statement(registry: Registry) -> DataFrame:
         lines,
         _ACCOUNT,
         _SEQUENCE,
+        registry.statistics(UNIT_ORDERS),
         line_no=running_count(),
         running_units=running_sum(F.col("unit_change")),
         running_invested=running_sum(F.col("invested")),
@@ -136,7 +140,7 @@ def average_cost_basis(registry: Registry) -> DataFrame:
             F.sum(paid * F.exp("log_kept")).alias("cost_basis"),
         )
 
-    bases = over_groups(_unit_moves(registry), _ACCOUNT, _SEQUENCE, settle)
+    bases = _over_unit_moves(registry, settle)
     return bases.withColumn("average_cost", ratio(F.col("cost_basis"), F.col("units_left")))
 
 
@@ -174,7 +178,7 @@ def _matched_lots(registry: Registry) -> DataFrame:
         fraction = ratio(F.col("overlap"), F.col(f"{order}.units"))
         return F.col(f"{order}.amount").cast("double") * fraction
 
-    matches = over_groups(_unit_moves(registry), _ACCOUNT, _SEQUENCE, match)
+    matches = _over_unit_moves(registry, match)
     return matches.where(F.col("overlap") > 0).select(
         F.col("redemption.order_id").alias("redemption_id"),
         F.col("lot.order_id").alias("lot_id"),
@@ -191,7 +195,8 @@ def _booked_orders(registry: Registry) -> DataFrame:
     return registry.unit_orders.where(is_booked()).dropna(subset=["account_id", "business_date"])
 
 
-def _unit_moves(registry: Registry) -> DataFrame:
+def _over_unit_moves(registry: Registry, compute: Callable[[Groups], DataFrame]) -> DataFrame:
     moves = _booked_orders(registry).where(F.col("units") > 0)
     is_out = is_kind(SURRENDER).alias("is_out")
-    return moves.select(*_ACCOUNT, *_SEQUENCE, is_out, "units", "amount")
+    moves = moves.select(*_ACCOUNT, *_SEQUENCE, is_out, "units", "amount")
+    return over_groups(moves, _ACCOUNT, _SEQUENCE, compute, registry.statistics(UNIT_ORDERS))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from unitbook.operators.measures import Measure
-from unitbook.operators.skew import PIECES, find_heavy_keys
+from unitbook.operators.skew import PIECES, KeySource, find_heavy_keys
 from unitbook.storage.scratch import materialise
 
 _BLOCK = "_block"
@@ -142,13 +142,15 @@ def over_groups(
     keys: Sequence[str],
     order: Sequence[str],
     compute: Callable[[Groups], DataFrame],
+    keys_of: KeySource | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to the ordinary and the heavy groups, and return both results.
 
     ``order`` is ascending with nulls first, and should tell a group's rows apart, since tied
     rows stay in one block. ``rows`` is read more than once, so materialise a costly input.
+    With ``keys_of``, heavy groups are those of the table that the rows stem from.
     """
-    heavy = find_heavy_keys(rows, keys)
+    heavy = find_heavy_keys(rows if keys_of is None else keys_of, keys)
     if heavy is None:
         return compute(Groups(rows, keys, order))
     spread_by, pieces = order or rows.columns, F.col(PIECES)
@@ -160,15 +162,21 @@ def over_groups(
 
 
 def with_measures(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    keys_of: KeySource | None = None,
+    **measures: Measure,
 ) -> DataFrame:
     """Add order-dependent measures to the rows of groups of any size."""
-    return over_groups(rows, keys, order, lambda groups: groups.with_measures(**measures).rows)
+    return over_groups(rows, keys, order, lambda it: it.with_measures(**measures).rows, keys_of)
 
 
-def with_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], keys_of: KeySource | None = None, **aggregates: Column
+) -> DataFrame:
     """Add aggregates of the whole group to the rows of groups of any size."""
-    return over_groups(rows, keys, [], lambda groups: groups.with_totals(**aggregates).rows)
+    return over_groups(rows, keys, [], lambda it: it.with_totals(**aggregates).rows, keys_of)
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:

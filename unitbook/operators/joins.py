@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitbook.functions.dates import month_start, months_spanned
-from unitbook.operators.skew import PIECES, find_heavy_keys, is_broadcast
+from unitbook.operators.skew import PIECES, KeySource, find_heavy_keys, is_broadcast
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -29,18 +29,19 @@ def join_parent(
     how: str = "inner",
     *,
     row_id: str,
-    keys_of: DataFrame | None = None,
+    keys_of: KeySource | None = None,
 ) -> DataFrame:
     """Join rows to the parent that each refers to, even if one parent has a third of them.
 
     The rows of a heavy key are salted by their ``row_id``, and only that key's parent is copied
     for each salt. Without a heavy key, or without a shuffle, this is a plain join. The keys are
     scanned once beforehand: those of ``rows`` or, where they are costly to compute, those of the
-    table ``keys_of`` that they stem from.
+    table ``keys_of`` that they stem from. That table's statistics spare the scan.
     """
     keys = [key] if isinstance(key, str) else key
     scanned = rows if keys_of is None else keys_of
-    heavy = None if is_broadcast(parents) else find_heavy_keys(scanned, keys)
+    is_local = is_broadcast(parents) or (how == "inner" and is_broadcast(rows))
+    heavy = None if is_local else find_heavy_keys(scanned, keys)
     if heavy is None:
         return rows.join(parents, keys, how)
     pieces = F.col(PIECES)
@@ -49,16 +50,6 @@ def join_parent(
     return salted.drop(PIECES).join(copies.drop(PIECES), [*keys, "_salt"], how).drop("_salt")
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Spare an aggregate, whose result will be joined to the stored ``wanted``, all other keys.
-
-    That pays only if it takes no shuffle. Otherwise all rows are returned, since aggregating them
-    first shrinks a busy key more than any filter would.
-    """
-    keys = wanted.select(key)
-    return rows.join(keys, key, "left_semi") if is_broadcast(keys) else rows
-
-
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from unitbook.operators.groups import with_measures, with_totals
 from unitbook.operators.measures import running_count
+from unitbook.operators.skew import KeySource
 from unitbook.storage.scratch import materialise
 
 
-def latest_by_id(rows: DataFrame, key: str, id_column: str) -> DataFrame:
+def latest_by_id(rows: DataFrame, key: str | list[str], id_column: str) -> DataFrame:
     """Each key's row with the highest id, whatever its date. Rows of equal id must be copies.
 
     This is an aggregate, so a busy key shrinks to one row per task before the shuffle, and it
     works on streams too.
     """
-    others = [column for column in rows.columns if column not in (key, id_column)]
-    latest = rows.groupBy(key).agg(
+    keys = [key] if isinstance(key, str) else key
+    others = [column for column in rows.columns if column not in (*keys, id_column)]
+    latest = rows.groupBy(*keys).agg(
         F.max(id_column).alias(id_column),
         *(F.max_by(column, id_column).alias(column) for column in others),
     )
@@ -31,9 +33,12 @@ def first_by_date(rows: DataFrame, key: str, date_column: str, id_column: str) -
     return first.select(key, "_row.*").select(*rows.columns)
 
 
-def latest_with_ties(rows: DataFrame, key: str, date_column: str) -> DataFrame:
+def latest_with_ties(
+    rows: DataFrame, key: str, date_column: str, keys_of: KeySource | None = None
+) -> DataFrame:
     """All rows on their key's greatest date. Null keys and null dates are never latest."""
-    dated = with_totals(rows.dropna(subset=[key, date_column]), [key], _last=F.max(date_column))
+    dated = rows.dropna(subset=[key, date_column])
+    dated = with_totals(dated, [key], keys_of, _last=F.max(date_column))
     return dated.where(F.col(date_column) == F.col("_last")).drop("_last")
 
 

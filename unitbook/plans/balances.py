@@ -75,21 +75,23 @@ def unit_balances(registry: Registry, cutoff: date) -> DataFrame:
     )
 
 
-def account_activity(unit_orders: DataFrame) -> DataFrame:
-    """Each account's lifetime dealing, in any status.
+def activity_totals() -> dict[str, Column]:
+    """Aggregates by name: an account's lifetime dealing, in any status.
 
     ``total_investment`` is the amount of every kind but surrenders, so it includes dividends.
     """
-    return (
-        account_orders(unit_orders)
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.sum(F.when(~is_kind(SURRENDER), F.col("amount"))).alias("total_investment"),
-            F.count_if(is_kind(SURRENDER)).alias("surr_frequency"),
-            F.max("business_date").alias("last_order_date"),
-        )
-    )
+    return {
+        "order_count": F.count("*"),
+        "total_investment": F.sum(F.when(~is_kind(SURRENDER), F.col("amount"))),
+        "surr_frequency": F.count_if(is_kind(SURRENDER)),
+        "last_order_date": F.max("business_date"),
+    }
+
+
+def account_activity(unit_orders: DataFrame) -> DataFrame:
+    """The :func:`activity_totals` of each account that has an order."""
+    totals = (total.alias(name) for name, total in activity_totals().items())
+    return account_orders(unit_orders).groupBy("account_id").agg(*totals)
 
 
 def first_and_last_txns(cash_txns: DataFrame) -> DataFrame:

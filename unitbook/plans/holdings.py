@@ -6,6 +6,7 @@ never counts. The row is chosen before its balance is looked at: an empty or nul
 fall back to an earlier row.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,34 +15,52 @@ from pyspark.sql import functions as F
 from unitbook.functions.codes import is_approved, is_sip
 from unitbook.functions.numbers import unit_total
 from unitbook.operators.joins import join_parent
+from unitbook.operators.key_filter import narrowed
 from unitbook.operators.picks import latest_by_id
+from unitbook.operators.skew import KeySource
 from unitbook.sources.registry import Registry
+from unitbook.sources.schemas import ACCOUNTS, UNIT_STOCK
 
 
-def stock_entries(unit_stock: DataFrame, unit_orders: DataFrame) -> DataFrame:
-    """Stock rows with their order's ``account_id``, the ``stock_date`` and the ``order_date``."""
+def stock_entries(
+    unit_stock: DataFrame,
+    unit_orders: DataFrame,
+    keys_of: KeySource | None = None,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Stock rows with their order's ``account_id``, the ``stock_date`` and the ``order_date``.
+
+    ``carried`` names further columns of the orders, and ``keys_of`` knows the stock's heavy orders.
+    """
     owners = unit_orders.where(F.col("account_id").isNotNull()).select(
-        "order_id", "account_id", F.col("business_date").alias("order_date")
+        "order_id", "account_id", F.col("business_date").alias("order_date"), *carried
     )
     stock = unit_stock.withColumnRenamed("business_date", "stock_date")
-    return join_parent(stock, owners, "order_id", row_id="stock_id")
+    return join_parent(stock, owners, "order_id", row_id="stock_id", keys_of=keys_of)
 
 
 def all_entries(
     registry: Registry, end: date | None = None, start: date | None = None
 ) -> DataFrame:
-    """The registry's :func:`stock_entries`. Given bounds, no stock dated outside them is read."""
+    """The registry's :func:`stock_entries`. Given bounds, no stock dated outside them is read.
+
+    With a ``start`` only the orders that this stock refers to are shuffled, and unless statistics
+    are stored, it alone is scanned for heavy keys.
+    """
     stock = registry.unit_stock.where(dated_within("business_date", start, end))
-    return stock_entries(stock, registry.unit_orders)
+    statistics = registry.statistics(UNIT_STOCK)
+    if not start:
+        return stock_entries(stock, registry.unit_orders, statistics)
+    keys_of = statistics if statistics.is_stored(["order_id"]) else None
+    return stock_entries(stock, narrowed(registry.unit_orders, stock, "order_id"), keys_of)
 
 
 def with_investor(
     registry: Registry, accounts: DataFrame, investors: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Rows of accounts with their investor's columns, even if one investor has most accounts."""
-    return join_parent(
-        accounts, investors, "investor_id", how, row_id="account_id", keys_of=registry.accounts
-    )
+    known = registry.statistics(ACCOUNTS)
+    return join_parent(accounts, investors, "investor_id", how, row_id="account_id", keys_of=known)
 
 
 def snapshots(registry: Registry, end: date | None = None, start: date | None = None) -> DataFrame:

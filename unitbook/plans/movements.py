@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from unitbook.functions.codes import is_approved, is_redemption, is_sip
 from unitbook.functions.numbers import ratio, zero_if_null
-from unitbook.operators.joins import join_summary, narrowed
+from unitbook.operators.joins import join_parent
+from unitbook.operators.key_filter import may_be_among, narrowed
 from unitbook.period import Period
 from unitbook.plans.account_facts import account_facts, closes_sip, starts_sip
 from unitbook.plans.balances import account_orders, net_units
@@ -70,37 +71,45 @@ def full_exits(registry: Registry, period: Period) -> DataFrame:
     Only approved investors' accounts with a stock entry in the period are looked at. One has left
     if its net units are 0 and none of those accounts under the same client code has any. Units in
     an account that was idle do not keep a client, and a null code ties no accounts together.
-    Each account comes with the ``paid_in`` and ``paid_out`` of its whole life.
+    Each account comes with the ``paid_in`` and ``paid_out`` of its whole life. The orders of idle
+    accounts are dropped as they are scanned, so what is shuffled follows the period's dealing.
     """
     entries = all_entries(registry, period.end, period.start)
     touched = materialise(entries.select("account_id").distinct())
     investors = registry.investors.where(is_approved()).select(
         "investor_id", "investor_name", "client_code", "mobile", "email", "agent_id"
     )
-    totals = _lifetime_totals(narrowed(registry.unit_orders, touched, "account_id"))
+    may_be_touched = may_be_among(touched, "account_id")
     accounts = (
-        registry.accounts.join(touched, "account_id", "left_semi")
-        .join(totals, "account_id")
+        registry.accounts.where(may_be_touched)
+        .join(touched, "account_id", "left_semi")
+        .join(_lifetime_totals(registry.unit_orders.where(may_be_touched)), "account_id")
         .where(F.col("net_units") >= 0)
     )
     candidates = materialise(with_investor(registry, accounts, investors))
     staying = candidates.where(F.col("net_units") > 0).select("client_code").distinct()
     emptied = candidates.where(F.col("net_units") == 0)
-    return join_summary(emptied, staying, "client_code", "left_anti")
+    return join_parent(emptied, staying, "client_code", "left_anti", row_id="account_id")
 
 
 def with_holds_elsewhere(registry: Registry, exits: DataFrame) -> DataFrame:
-    """Mark the exits whose client code has positive net units in any account at all."""
-    holding = _lifetime_totals(registry.unit_orders).where(F.col("net_units") > 0)
+    """Mark the exits whose client code has positive net units in any account at all.
+
+    Only the orders of the accounts under those codes are summed.
+    """
+    exits = materialise(exits)
+    namesakes = narrowed(client_codes(registry), exits, "client_code")
+    accounts = registry.accounts.select("account_id", "investor_id")
+    accounts = narrowed(accounts, namesakes, "investor_id")
+    accounts = materialise(with_investor(registry, accounts, namesakes))
+    totals = _lifetime_totals(narrowed(registry.unit_orders, accounts, "account_id"))
     codes = (
-        registry.accounts.join(holding, "account_id", "left_semi")
-        .select("investor_id")
-        .distinct()
-        .join(registry.investors, "investor_id")
+        accounts.join(totals.where(F.col("net_units") > 0), "account_id", "left_semi")
         .select("client_code", F.lit(True).alias("holds_elsewhere"))
         .distinct()
     )
-    return join_summary(exits, codes, "client_code", "left").fillna({"holds_elsewhere": False})
+    marked = join_parent(exits, codes, "client_code", "left", row_id="account_id")
+    return marked.fillna({"holds_elsewhere": False})
 
 
 def realized_returns(registry: Registry) -> DataFrame:

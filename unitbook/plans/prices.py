@@ -9,9 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unitbook.operators.groups import with_totals
 from unitbook.operators.joins import join_as_of, join_parent
 from unitbook.operators.picks import latest_with_ties
 from unitbook.sources.registry import Registry
+from unitbook.sources.schemas import UNIT_ORDERS, UNIT_STOCK
 from unitbook.storage.scratch import materialise
 
 
@@ -38,12 +40,16 @@ def with_price(registry: Registry, rows: DataFrame, day: Column) -> DataFrame:
     return join_as_of(rows, price_history(registry), ["fund_id"], day, since="nav_date")
 
 
-def newest_stock(unit_stock: DataFrame, orders: DataFrame) -> DataFrame:
-    """The stock rows on the last stock date of each of the ``orders``, with its ``account_id``."""
-    stock = unit_stock.drop("remaining_units").dropna(subset=["order_id", "business_date"])
-    owners = orders.select("order_id", "account_id")
-    wanted = materialise(join_parent(stock, owners, "order_id", row_id="stock_id"))
-    return latest_with_ties(wanted, "order_id", "business_date").drop("business_date")
+def stock_of(
+    registry: Registry, stock: DataFrame, orders: DataFrame, **totals: Column
+) -> DataFrame:
+    """Some of the registry's ``stock`` joined to some ``orders``, with totals over each order."""
+    known = registry.statistics(UNIT_STOCK)
+    rows = join_parent(stock, orders, "order_id", row_id="stock_id", keys_of=known)
+    if known.heavy_keys(["order_id"]):
+        # Heavy orders are totalled apart from the others, and both would repeat the join.
+        rows = materialise(rows)
+    return with_totals(rows, ["order_id"], known, **totals)
 
 
 def current_free_units(registry: Registry) -> DataFrame:
@@ -52,9 +58,12 @@ def current_free_units(registry: Registry) -> DataFrame:
     Orders, stock rows and prices that tie on the latest date all count, and multiply the rows.
     """
     orders = registry.unit_orders.select("account_id", "order_id", "business_date")
+    known = registry.statistics(UNIT_ORDERS)
+    latest = latest_with_ties(orders, "account_id", "business_date", known).drop("business_date")
+    stock = registry.unit_stock.drop("remaining_units")
     return (
-        newest_stock(registry.unit_stock, latest_with_ties(orders, "account_id", "business_date"))
-        .where(F.col("free_units") > 0)
+        stock_of(registry, stock, latest, last_date=F.max("business_date"))
+        .where((F.col("business_date") == F.col("last_date")) & (F.col("free_units") > 0))
         .join(latest_navs(registry), "fund_id", "left")
         .select(
             "account_id",

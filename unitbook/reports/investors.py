@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from unitbook.functions.codes import strict_plan_label
 from unitbook.functions.dates import age_years, month_diff
 from unitbook.functions.text import client_name, fill_na_text
-from unitbook.operators.joins import join_parent, stack
+from unitbook.operators.groups import with_totals
+from unitbook.operators.picks import latest_by_id
 from unitbook.period import Period, resolve_run_date
-from unitbook.plans.balances import account_activity
-from unitbook.plans.holdings import active_holders, active_holdings
-from unitbook.plans.prices import latest_navs, newest_stock
+from unitbook.plans.balances import account_orders, activity_totals
+from unitbook.plans.holdings import active_holders, active_investors, stock_entries, with_investor
+from unitbook.plans.prices import latest_navs, stock_of
 from unitbook.sources.registry import Registry
+from unitbook.sources.schemas import UNIT_ORDERS, UNIT_STOCK
 from unitbook.storage.scratch import materialise
 
+# The columns of a stock entry that value a holding.
+_VALUATION = ("stock_date", "stock_fund_id", "free_units", "is_latest")
+
 
 def investor_demographics(
     registry: Registry, cutoff: date, run_date: date | None = None
@@ -28,21 +33,15 @@ def investor_demographics(
     ``months_of_investment`` also runs from the snapshot's order.
     """
     today = F.lit(resolve_run_date(run_date))
-    holdings = materialise(
-        active_holdings(registry, cutoff)
-        .where(F.col("investor_name").isNotNull())
-        .join(account_activity(registry.unit_orders), "account_id")
-        .drop("free_units", "institution_name", "mobile", "email", "employee_code")
-    )
-    current = holdings.where(F.col("order_date") == F.col("last_order_date"))
-    free_units = (
-        newest_stock(registry.unit_stock, current)
-        .where(F.col("free_units") > 0)
-        .select("account_id", "fund_id", "free_units")
-    )
+    entries = materialise(_telling_entries(registry, cutoff))
+    dated = entries.where(F.col("stock_date") <= cutoff).drop(*_VALUATION)
+    held = latest_by_id(dated, "account_id", "stock_id").where(F.col("remaining_units") > 0)
+    named = active_investors(registry, cutoff).where(F.col("investor_name").isNotNull())
+    named = named.drop("institution_name", "mobile", "email", "employee_code")
+    accounts = registry.accounts.join(held.drop("stock_id"), "account_id")
     current_value = F.col("free_units") * F.col("sell_price")
     return (
-        _with_free_units(holdings, free_units)
+        _with_free_units(registry, with_investor(registry, accounts, named), entries)
         .join(latest_navs(registry).select("fund_id", "sell_price"), "fund_id", "left")
         .join(registry.funds, "fund_id", "left")
         .join(registry.occupations, "occupation_id", "left")
@@ -78,8 +77,35 @@ def investor_contacts(registry: Registry, period: Period) -> DataFrame:
     return contacts.withColumns({name: fill_na_text(F.col(name)) for name in contacts.columns})
 
 
-def _with_free_units(holdings: DataFrame, free_units: DataFrame) -> DataFrame:
-    """A left join in two halves, since only an inner one can spread an order of very many rows."""
-    keys = ["account_id", "fund_id"]
-    valued = join_parent(free_units, holdings, keys, row_id="free_units")
-    return stack(valued, holdings.join(free_units.select(keys).distinct(), keys, "left_anti"))
+def _telling_entries(registry: Registry, cutoff: date) -> DataFrame:
+    """All that the report needs of orders and stock, a few rows for each account, from one pass.
+
+    These are the entries of the account's latest orders, and of its other entries only the last one
+    by the cutoff. Each carries the account's lifetime totals.
+    """
+    totals = activity_totals()
+    orders = account_orders(registry.unit_orders).drop("units", "status", "settlement")
+    orders = with_totals(orders, ["account_id"], registry.statistics(UNIT_ORDERS), **totals)
+    orders = orders.withColumn("is_latest", F.col("business_date") == F.col("last_order_date"))
+    carried = ["is_latest", "total_investment", "surr_frequency"]
+    entries = (
+        stock_entries(registry.unit_stock, orders, registry.statistics(UNIT_STOCK), carried)
+        .where(F.col("is_latest") | (F.col("stock_date") <= cutoff))
+        .withColumn("kept_id", F.when(F.col("is_latest"), F.col("stock_id")))
+        .withColumnRenamed("fund_id", "stock_fund_id")
+    )
+    return latest_by_id(entries, ["account_id", "kept_id"], "stock_id").drop("kept_id")
+
+
+def _with_free_units(registry: Registry, holdings: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each holding with the ``free_units`` of its order's newest entries, or else with null."""
+    day = F.col("stock_date")
+    in_own_fund = F.col("stock_fund_id") == F.col("fund_id")
+    is_free = F.col("is_latest") & in_own_fund & (F.col("free_units") > 0)
+    stock = entries.select("stock_id", "order_id", *_VALUATION)
+    last_days = {"last_date": F.max(day), "last_free_date": F.max(F.when(is_free, day))}
+    return (
+        stock_of(registry, stock, holdings, **last_days)
+        .where((day == F.col("last_date")) & (is_free | ~day.eqNullSafe(F.col("last_free_date"))))
+        .withColumn("free_units", F.when(is_free, F.col("free_units")))
+    )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from unitbook.functions.codes import is_approved, is_sip
 from unitbook.functions.numbers import MONEY_TOTAL, count_total, money_total
-from unitbook.operators.joins import join_summary, stack
+from unitbook.operators.joins import join_parent, stack
 from unitbook.period import Period
 from unitbook.plans.account_facts import account_facts, closes_sip, starts_sip
 from unitbook.plans.balances import unit_balance
@@ -131,7 +131,8 @@ def kpis_by_fund_and_manager(registry: Registry, period: Period) -> DataFrame:
     facts = account_facts(registry, period)
     investors = materialise(_marked_investors(registry, facts, period, by=["fund_id"]))
     staying = investors.where("is_staying").select("client_code", "is_staying").distinct()
-    marked = join_summary(investors.drop("is_staying"), staying, "client_code", "left")
+    investors = investors.drop("is_staying")
+    marked = join_parent(investors, staying, "client_code", "left", row_id="investor_id")
     amounts = period_amounts(registry.unit_orders, period, by=["account_id"])
     amounts = amounts.join(registry.accounts, "account_id", "left")
     agents = registry.investors.select("investor_id", "agent_id")

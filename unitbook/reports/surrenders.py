@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from unitbook.functions.codes import SURRENDER, is_kind, is_sip, plan_label
 from unitbook.functions.dates import month_diff
 from unitbook.functions.numbers import money_total
-from unitbook.operators.joins import join_parent, narrowed
+from unitbook.operators.joins import join_parent
+from unitbook.operators.key_filter import narrowed
 from unitbook.period import Period
 from unitbook.plans.balances import first_and_last_txns
 from unitbook.plans.flows import net_change, with_account
 from unitbook.plans.holdings import with_investor
 from unitbook.plans.movements import full_exits
 from unitbook.sources.registry import Registry
+from unitbook.sources.schemas import UNIT_STOCK
 from unitbook.storage.scratch import materialise
 
 
@@ -21,14 +23,17 @@ def sip_surrenders(registry: Registry, period: Period) -> DataFrame:
 
     Orders of any status count. There is a line for each of an order's stock rows and each manager
     who has the investor's employee code, and identical lines are all kept. The duration runs from
-    the account's opening to the start of the period.
+    the account's opening to the start of the period. The stock of other orders is dropped as it is
+    scanned.
     """
     orders = registry.unit_orders.where(period.contains("business_date") & is_kind(SURRENDER))
     investors = registry.investors.select("investor_id", "investor_name", "employee_code")
     plans = with_investor(registry, registry.accounts.where(is_sip()), investors)
     stock = registry.unit_stock.select("stock_id", "order_id", "remaining_units")
+    stock, known = narrowed(stock, orders, "order_id"), registry.statistics(UNIT_STOCK)
+    surrenders = with_account(orders, plans)
     return (
-        join_parent(stock, with_account(orders, plans), "order_id", row_id="stock_id")
+        join_parent(stock, surrenders, "order_id", row_id="stock_id", keys_of=known)
         .join(registry.funds, "fund_id")
         .join(registry.managers, "employee_code")
         .select(
@@ -50,6 +55,7 @@ def full_surrender_details(registry: Registry, period: Period) -> DataFrame:
     An exit is listed if its manager (by agent id), its fund and a cash movement are known.
     ``surrender_amount`` is the last movement entered. ``total_return`` is what the account paid
     out less what was paid in; accounts that look alike share a line and their returns add up.
+    The cash movements of other accounts are dropped as they are scanned.
     """
     exits = materialise(full_exits(registry, period))
     lines = (

@@ -9,9 +9,10 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from unitbook.operators.skew import KeyStatistics
 from unitbook.sources import schemas
 from unitbook.sources.jdbc import JdbcSettings, read_registry_table
-from unitbook.sources.parquet import read_table
+from unitbook.sources.parquet import key_statistics, read_table
 from unitbook.sources.schemas import Table
 from unitbook.storage.scratch import materialise
 
@@ -24,17 +25,21 @@ class Registry:
     is dropped on reading, because each report has its own idea of which statuses count.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, read: Callable[[Table], DataFrame], folder: str | None = None
+    ) -> None:
         self.spark = spark
         self._read = read
+        self._folder = folder
+        self._statistics: dict[str, KeyStatistics] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Registry:
         """Read ``<folder>/<table>.parquet``, plain, partitioned or bucketed.
 
-        A table whose files lack a column or hold another type is refused when it is opened.
+        A table with a file that lacks a column or holds another type is refused when it is opened.
         """
-        return cls(spark, lambda table: read_table(spark, table.path_in(folder), table))
+        return cls(spark, lambda table: read_table(spark, table.path_in(folder), table), folder)
 
     @classmethod
     def from_jdbc(cls, spark: SparkSession, settings: JdbcSettings) -> Registry:
@@ -76,6 +81,16 @@ class Registry:
         """A table with its flags in lower case and without trailing spaces."""
         return table.normalise(self.raw(table))
 
+    def statistics(self, table: Table) -> KeyStatistics:
+        """A table's heavy keys. Those of Parquet files are remembered until the files change."""
+        if table.name not in self._statistics:
+            self._statistics[table.name] = (
+                key_statistics(self.spark, table.path_in(self._folder), table)
+                if self._folder
+                else KeyStatistics(self.spark, lambda: self.raw(table))
+            )
+        return self._statistics[table.name]
+
     @cached_property
     def investors(self) -> DataFrame:
         """Persons and institutions. A client who registered again has several rows."""

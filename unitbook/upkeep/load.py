@@ -31,7 +31,7 @@ def load_registry(
     on the copy. The store is replaced only if every table passes. ``concurrency`` tables are
     copied at a time. Leave it at 1 for a database, where each may use all allowed connections.
     With ``buckets``, chosen to give a few hundred megabytes of orders each, every later job joins
-    stock to orders without a shuffle.
+    stock to orders without a shuffle. The store gets :func:`store_statistics` too.
 
     The result has a row per column: the table's rows, its nulls and the values that were altered.
     """
@@ -49,6 +49,15 @@ def import_registry(source: MappedSource, store_dir: str, buckets: int | None =
     return control_totals(Registry.from_parquet(source.tables.spark, store_dir))
 
 
+def store_statistics(registry: Registry) -> None:
+    """Keep beside a registry's files which investors, accounts and orders have very many rows.
+
+    Jobs then split their work without first scanning for those, until a table's files change.
+    """
+    linked = [table for table in REGISTRY_TABLES if table.link]
+    map_concurrently(registry.spark, lambda it: registry.statistics(it).store([it.link]), linked)
+
+
 def control_totals(registry: Registry) -> DataFrame:
     """Each column's rows, nulls and exact sum, to hold against the same figures of the source.
 
@@ -70,7 +79,9 @@ def _store_tables(
             _check_key(Registry.from_parquet(spark, draft).raw(table), table)
             return table.name, changed
 
-        return dict(map_concurrently(spark, copy, REGISTRY_TABLES, concurrency))
+        changes = dict(map_concurrently(spark, copy, REGISTRY_TABLES, concurrency))
+        store_statistics(Registry.from_parquet(spark, draft))
+    return changes
 
 
 def _copy_table(source: Registry, table: Table, folder: str, buckets: int | None) -> dict[str, int]:
