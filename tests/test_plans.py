@@ -78,14 +78,18 @@ def test_the_period_reaches_even_the_sampling_scan_of_stock(plan, written_plans,
 @pytest.mark.parametrize("query", [ledger.current_free_units, reports.investor_demographics])
 def test_no_window_runs_over_all_stock(plan, written_plans, query):
     plans = [plan(query), *written_plans]
-    by_order = [text for text in plans if "windowspecdefinition(order_id" in text]
-    assert by_order and not scans_of("unit_stock", by_order)
+    [by_order] = [text for text in plans if "windowspecdefinition(order_id" in text]
+    # Steps are described from the scans upwards, and the join leaves only the wanted orders' stock.
+    below_window = by_order.partition("windowspecdefinition(order_id")[0]
+    assert "Left keys [1]: [order_id" in below_window.rpartition("/unit_stock.parquet")[2]
 
 
 def test_a_ranged_backfill_prunes_its_scans_and_stores_no_single_entries(plan, written_plans):
     plan(partial(reports.kpi_backfill, dates=EXIT_WEEK))
-    from_stock = [text for text in written_plans if scans_of("unit_stock", [text])]
-    [balances] = [text for text in from_stock if "remaining_units" in text]
-    assert "LessThanOrEqual(business_date,2025-02-22)" in balances and "partial_max_by" in balances
-    [amounts] = [scan for scan in scans_of("unit_orders", written_plans) if "amount" in scan]
+    plans = [text for text in written_plans if "Sample" not in text]
+    [accounts] = [text for text in plans if scans_of("unit_stock", [text])]
+    assert len(scans_of("unit_stock", plans)) == len(scans_of("cash_txns", plans)) == 1
+    assert "partial_max_by" in accounts and "collect_list(holding_steps" in accounts
+    [amounts] = [scan for scan in scans_of("unit_orders", plans) if "amount" in scan]
     assert "GreaterThanOrEqual(business_date,2025-02-01)" in amounts
+    assert "LessThanOrEqual(business_date,2025-02-22)" in amounts

@@ -5,7 +5,9 @@ minima and maxima. Partial rows therefore combine in any order, which lets the b
 the live stream share these definitions, and lets a busy account shrink before any shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from unitbook.functions.codes import is_approved, is_sip
@@ -15,12 +17,32 @@ from unitbook.plans.balances import HELD_KINDS, NET_KINDS, known_sides, unit_bal
 from unitbook.plans.holdings import all_entries
 from unitbook.sources.registry import Registry
 
-
-def order_facts(unit_orders: DataFrame, period: Period) -> DataFrame:
-    """What each order contributes to its account's row."""
-    by_end = F.col("business_date") <= period.end
+# How the values of each fact combine.
+_FACTS = {
+    "has_order": F.bool_or,
+    "has_approved_order": F.bool_or,
+    "net_change": F.sum,
+    "net_sides": F.bit_or,
+    "held_change": F.sum,
+    "held_sides": F.bit_or,
+    "snapshot_id": F.max,
+    "snapshot_units": lambda units: F.max_by(units, "snapshot_id"),
+    "has_stock_in_period": F.bool_or,
+    "last_posted_order_date": F.max,
+    "first_txn_date": F.min,
+    "has_undated_txn": F.bool_or,
+}
+
+
+def order_facts(
+    unit_orders: DataFrame, period: Period | None, beside: Sequence[Column] = ()
+) -> DataFrame:
+    """What each order contributes to its account's row. No period means one that never ends."""
+    day = F.col("business_date")
+    by_end = day <= period.end if period else day.isNotNull()
     return unit_orders.select(
         "account_id",
+        *beside,
         F.lit(True).alias("has_order"),
         is_approved().alias("has_approved_order"),
         unit_change(NET_KINDS).alias("net_change"),
@@ -42,33 +64,36 @@ def stock_facts(entries: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def cash_facts(cash_txns: DataFrame) -> DataFrame:
+def cash_facts(cash_txns: DataFrame, beside: Sequence[Column] = ()) -> DataFrame:
     """What each cash movement contributes to its account's row."""
     return cash_txns.select(
         "account_id",
+        *beside,
         F.col("business_date").alias("first_txn_date"),
         F.col("business_date").isNull().alias("has_undated_txn"),
     )
 
 
-def combine_facts(parts: DataFrame) -> DataFrame:
-    """Reduce contributions, or rows combined before, to one row per account with their facts."""
-    aggregates = {
-        "has_order": F.bool_or("has_order"),
-        "has_approved_order": F.bool_or("has_approved_order"),
-        "net_change": F.sum("net_change").cast(UNIT_TOTAL),
-        "net_sides": F.bit_or("net_sides"),
-        "held_change": F.sum("held_change").cast(UNIT_TOTAL),
-        "held_sides": F.bit_or("held_sides"),
-        "snapshot_id": F.max("snapshot_id"),
-        "snapshot_units": F.max_by("snapshot_units", "snapshot_id"),
-        "has_stock_in_period": F.bool_or("has_stock_in_period"),
-        "last_posted_order_date": F.max("last_posted_order_date"),
-        "first_txn_date": F.min("first_txn_date"),
-        "has_undated_txn": F.bool_or("has_undated_txn"),
-    }
-    present = (column.alias(name) for name, column in aggregates.items() if name in parts.columns)
-    return parts.groupBy("account_id").agg(*present)
+def combine_facts(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Reduce contributions, or rows combined before, to one row per account and ``by`` columns."""
+    return parts.groupBy("account_id", *by).agg(*fact_totals(parts.columns))
+
+
+def running_facts(rows: DataFrame, order: WindowSpec, but: Collection[str] = ()) -> DataFrame:
+    """Combine each row's facts, ``but`` for some, with those of the rows before it in a window."""
+    names = [name for name in _FACTS if name in rows.columns and name not in but]
+    totals = fact_totals(names, order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumns(dict(zip(names, totals)))
+
+
+def fact_totals(columns: Collection[str], over: WindowSpec | None = None) -> list[Column]:
+    """The aggregates that combine the facts among some columns, in a group or ``over`` a window."""
+
+    def total(name: str) -> Column:
+        combined = _FACTS[name](name).over(over) if over else _FACTS[name](name)
+        return (combined.cast(UNIT_TOTAL) if _FACTS[name] is F.sum else combined).alias(name)
+
+    return [total(name) for name in _FACTS if name in columns]
 
 
 def account_facts(registry: Registry, period: Period) -> DataFrame:

@@ -6,35 +6,19 @@ changes are summed per day and accumulated along the calendar, so history is rea
 many days are asked for.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitbook.concurrency import map_concurrently
 from unitbook.functions.codes import is_approved, is_sip
 from unitbook.functions.dates import month_start
 from unitbook.functions.numbers import MONEY_TOTAL
 from unitbook.operators.joins import stack
-from unitbook.period import Period
-from unitbook.plans.account_facts import cash_facts, combine_facts
-from unitbook.plans.balances import (
-    HELD_KINDS,
-    account_orders,
-    known_sides,
-    net_units,
-    unit_balance,
-    unit_change,
-)
+from unitbook.period import ONE_DAY, Period
+from unitbook.plans.account_facts import combine_facts, fact_totals, running_facts
+from unitbook.plans.balances import unit_balance
 from unitbook.plans.flows import dealings, purchased, redeemed
-from unitbook.plans.holdings import (
-    all_entries,
-    daily_entries,
-    dated_within,
-    holder_steps,
-    holding_spans,
-    holding_steps,
-    span_edges,
-    with_investor,
-)
+from unitbook.plans.holdings import holder_steps, span_edges, with_investor
+from unitbook.plans.openings import OpeningBalances, ledger_facts
 from unitbook.reports.kpis import AMOUNT_KPIS, COUNT_KPIS, kpi_totals
 from unitbook.sources.registry import Registry
 from unitbook.storage.files import Folder
@@ -43,32 +27,41 @@ from unitbook.storage.snapshots import replace_table
 
 # These two carry over from month to month. The other figures start each month at zero.
 _STANDING_KPIS = ("total_investor", "total_sip_investor")
+# The figures of every day go by these facts as they are over an account's whole life.
+_LIFETIME_FACTS = (
+    "has_order",
+    "has_approved_order",
+    "net_change",
+    "net_sides",
+    "first_txn_date",
+    "has_undated_txn",
+)
 
 
-def kpi_history(registry: Registry, dates: Period | None = None) -> DataFrame:
+def kpi_history(
+    registry: Registry, dates: Period | None = None, facts: DataFrame | None = None
+) -> DataFrame:
     """The month-to-date figures at each business day in ``dates``, by default at all of them.
 
-    Balances are read up to the last day wanted, and movements only in the months wanted. Net
-    units, first payments and whether an order has stock depend on all history.
+    ``facts`` may stand in for the registry's :func:`~unitbook.plans.openings.ledger_facts`.
     """
-    start, end = (dates.start.replace(day=1), dates.end) if dates else (None, None)
-    in_months = dated_within("business_date", start, end)
-    stock_days = all_entries(registry, end).dropna(subset="stock_date")
-    accounts, balances = map_concurrently(
-        registry.spark, materialise, [_dealing_accounts(registry), daily_entries(stock_days)]
-    )
-    days = registry.business_days
+    facts = ledger_facts(registry) if facts is None else facts
+    days, orders = registry.business_days, registry.unit_orders
     if dates:
+        months = Period(dates.start.replace(day=1), dates.end)
         days = days.where(dates.contains("business_date"))
-    orders = registry.unit_orders.where(dated_within("business_date", None, end))
+        orders = orders.where(months.contains("business_date"))
+        # All that lies before or after these months matters only in sum.
+        day = F.greatest("day", F.lit(months.start - ONE_DAY))
+        facts = facts.withColumn("day", F.least(day, F.date_add(F.lit(months.end), 1)))
+    accounts = materialise(_dealing_accounts(registry, _account_histories(facts)))
     changes = stack(
         days.select(F.col("business_date").alias("day"), F.lit(True).alias("is_wanted")),
-        _holding_changes(balances, accounts),
+        _holding_changes(accounts),
         _new_clients(registry, accounts),
-        _started_plans(registry, accounts),
-        _client_exits(balances.where(dated_within("stock_date", start, end)), accounts),
-        _closed_plans(orders, _with_stock(registry, orders.where(in_months)), accounts),
-        _daily_amounts(orders.where(in_months)),
+        _plan_changes(accounts),
+        _client_exits(accounts),
+        _daily_amounts(orders),
     )
     daily = changes.groupBy("day").agg(F.bool_or("is_wanted").alias("is_wanted"), *kpi_totals())
 
@@ -83,45 +76,88 @@ def kpi_history(registry: Registry, dates: Period | None = None) -> DataFrame:
     return wanted.select(F.col("day").alias("period_end"), *figures)
 
 
-def backfill_kpis(registry: Registry, path: str, dates: Period | None = None) -> DataFrame:
+def backfill_kpis(
+    registry: Registry, path: str, dates: Period | None = None, balances_path: str | None = None
+) -> DataFrame:
     """Store :func:`kpi_history` at ``path``, keeping the stored days outside ``dates``.
 
     The table has one row per business day, so it is rewritten whole instead of being partitioned.
+
+    A run over all days, or the first run, keeps opening balances at ``balances_path`` if that is
+    given. A later run over ``dates`` then starts from those of its first month. If the ledger has
+    changed before that month, it starts from the last month that is unaffected.
     """
     with scratch_scope():
-        history = kpi_history(registry, dates)
+        facts = None
+        if balances_path:
+            openings = OpeningBalances(registry, balances_path)
+            resumes = dates and openings.exists()
+            facts = openings.facts_from(dates.start) if resumes else openings.rebuild()
+        history = kpi_history(registry, dates, facts)
         if dates and Folder(registry.spark, path).recovered().exists():
             stored = registry.spark.read.schema(history.schema).parquet(path)
             history = stored.where(~dates.contains("period_end")).unionByName(history)
         return replace_table(history, path)
 
 
-def _dealing_accounts(registry: Registry) -> DataFrame:
-    """The accounts that can count at all, being those with an order and a known investor."""
-    orders = account_orders(registry.unit_orders).groupBy("account_id")
-    totals = orders.agg(
-        net_units().alias("net_units"), F.bool_or(is_approved()).alias("has_approved_order")
+def _account_histories(facts: DataFrame) -> DataFrame:
+    """Each account's lifetime facts, and the days on which it starts or stops to count.
+
+    ``holding_steps`` say when it has units, and ``closing_steps`` when it holds none after an order
+    posted in the same month. ``first_entries`` has the day of each month's first stock entry. Facts
+    are summed by day first, so the calendar bounds the window and the lists of even a busy account.
+    """
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    month, entry_day = month_start("day"), F.when(F.col("snapshot_id").isNotNull(), F.col("day"))
+    daily = combine_facts(facts, by=["day"]).withColumn("entry_day", entry_day)
+    is_empty = unit_balance(F.col("held_change"), F.col("held_sides")) == 0
+    states = running_facts(daily, by_day, but=_LIFETIME_FACTS).withColumns(
+        {
+            "holds": (F.col("snapshot_units") > 0).eqNullSafe(True).cast("int"),
+            "closed_in": F.when(is_empty & (F.col("last_posted_order_date") >= month), month),
+        }
     )
-    accounts = registry.accounts.join(totals, "account_id")
+
+    def step(change: Column) -> Column:
+        return F.when(change != 0, F.struct("day", change.alias("step")))
+
+    was_closed = F.lag("closed_in").over(by_day).eqNullSafe(month)
+    earlier_entry = F.max("entry_day").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    events = {
+        "holding_steps": step(F.col("holds") - F.lag("holds", default=0).over(by_day)),
+        "closing_steps": step(F.col("closed_in").isNotNull().cast("int") - was_closed.cast("int")),
+        "first_entries": F.when(~(earlier_entry >= month).eqNullSafe(True), F.col("entry_day")),
+    }
+    totals = [*fact_totals(_LIFETIME_FACTS), *(F.collect_list(name).alias(name) for name in events)]
+    return states.withColumns(events).groupBy("account_id").agg(*totals)
+
+
+def _dealing_accounts(registry: Registry, histories: DataFrame) -> DataFrame:
+    """The accounts that can count at all, being those with an order and a known investor."""
+    accounts = registry.accounts.join(histories.where("has_order"), "account_id")
     return with_investor(registry, accounts, registry.investors).select(
-        *totals.columns,
         "investor_id",
         "client_code",
         "opened_on",
         "registered_on",
+        "has_approved_order",
+        "holding_steps",
+        "closing_steps",
+        "first_entries",
+        unit_balance(F.col("net_change"), F.col("net_sides")).alias("net_units"),
+        F.when(~F.col("has_undated_txn"), F.col("first_txn_date")).alias("first_paid_on"),
         is_sip().alias("is_sip"),
         is_approved().alias("is_approved"),
     )
 
 
-def _holding_changes(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+def _holding_changes(accounts: DataFrame) -> DataFrame:
     """Holders and their plans. What happens before an investor registers counts from that day."""
     steps = (
-        holding_steps(holding_spans(entries))
-        .join(accounts.where("is_approved").dropna(subset="registered_on"), "account_id")
+        accounts.where(F.col("is_approved") & F.col("registered_on").isNotNull())
+        .select("*", F.inline("holding_steps"))
         .select("investor_id", "is_sip", F.greatest("day", "registered_on").alias("day"), "step")
     )
-    steps = materialise(steps)
     return stack(
         holder_steps(steps).select("day", F.col("step").alias("total_investor")),
         steps.where("is_sip").select("day", F.col("step").alias("total_sip_investor")),
@@ -132,41 +168,36 @@ def _new_clients(registry: Registry, accounts: DataFrame) -> DataFrame:
     """A client counts from the first qualifying account opened in an investor's first month."""
     first_opened = registry.accounts.groupBy("investor_id").agg(F.min("opened_on").alias("first"))
     return (
-        accounts.where("has_approved_order")
+        accounts.where(F.col("has_approved_order") & F.col("client_code").isNotNull())
         .groupBy("investor_id")
         .agg(F.any_value("client_code").alias("client_code"), F.min("opened_on").alias("day"))
         .join(first_opened, "investor_id")
-        .where(F.col("client_code").isNotNull() & (month_start("day") == month_start("first")))
+        .where(month_start("day") == month_start("first"))
         .groupBy("client_code", month_start("day"))
         .agg(F.min("day").alias("day"))
         .select("day", F.lit(1).alias("new_added_investor"))
     )
 
 
-def _started_plans(registry: Registry, accounts: DataFrame) -> DataFrame:
-    return (
-        combine_facts(cash_facts(registry.cash_txns))
-        .where(~F.col("has_undated_txn"))
-        .join(accounts.where("is_sip"), "account_id", "left_semi")
-        .select(F.col("first_txn_date").alias("day"), F.lit(1).alias("new_added_sip_investor"))
+def _plan_changes(accounts: DataFrame) -> DataFrame:
+    """The days on which savings plans start, and start and stop counting as closed."""
+    plans = accounts.where("is_sip")
+    return stack(
+        plans.select("first_paid_on", F.lit(1)).toDF("day", "new_added_sip_investor").dropna(),
+        plans.select(F.inline("closing_steps")).toDF("day", "no_of_full_surrender_sip_investor"),
     )
 
 
-def _client_exits(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+def _client_exits(accounts: DataFrame) -> DataFrame:
     """The days on which clients start and stop counting as gone.
 
     In each month that lasts from the first entry on an emptied account until the first entry on
     one that still has net units.
     """
-    first_entries = (
-        entries.dropna(subset="stock_date")
-        .groupBy("account_id", month_start("stock_date").alias("month"))
-        .agg(F.min("stock_date").alias("day"))
-    )
-    clients = accounts.where("is_approved").dropna(subset="client_code")
     gone = (
-        first_entries.join(clients, "account_id")
-        .groupBy("client_code", "month")
+        accounts.where(F.col("is_approved") & F.col("client_code").isNotNull())
+        .select("client_code", "net_units", F.explode("first_entries").alias("day"))
+        .groupBy("client_code", month_start("day").alias("month"))
         .agg(
             F.min(F.when(F.col("net_units") == 0, F.col("day"))).alias("since"),
             F.min(F.when(F.col("net_units") > 0, F.col("day"))).alias("until"),
@@ -176,46 +207,6 @@ def _client_exits(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     return span_edges(gone).select("day", F.col("step").alias("no_of_full_surrender_investor"))
 
 
-def _with_stock(registry: Registry, orders: DataFrame) -> DataFrame:
-    return orders.join(registry.unit_stock.select("order_id").distinct(), "order_id", "left_semi")
-
-
-def _closed_plans(orders: DataFrame, posted: DataFrame, accounts: DataFrame) -> DataFrame:
-    """A plan counts as closed while it holds nothing after an order posted in the same month."""
-    postings = posted.select(
-        "account_id", F.col("business_date").alias("day"), F.lit(True).alias("is_posted")
-    )
-    orders = orders.select(
-        "account_id",
-        F.col("business_date").alias("day"),
-        unit_change(HELD_KINDS).alias("change"),
-        known_sides(HELD_KINDS).alias("sides"),
-    )
-    daily = (
-        stack(orders, postings)
-        .dropna(subset="day")
-        .groupBy("account_id", "day")
-        .agg(
-            F.sum("change").alias("change"),
-            F.bit_or("sides").alias("sides"),
-            F.bool_or("is_posted").alias("is_posted"),
-        )
-        .join(accounts.where("is_sip"), "account_id", "left_semi")
-    )
-    by_day = Window.partitionBy("account_id").orderBy("day")
-    this_month = month_start("day")
-    is_empty = unit_balance(F.sum("change").over(by_day), F.bit_or("sides").over(by_day)) == 0
-    last_posted = F.max(F.when(F.col("is_posted"), F.col("day"))).over(by_day)
-    closed_in = F.when(is_empty & (last_posted >= this_month), this_month)
-    is_closed = F.col("closed_in").isNotNull().cast("int")
-    was_closed = F.lag("closed_in").over(by_day).eqNullSafe(this_month).cast("int")
-    return (
-        daily.withColumn("closed_in", closed_in)
-        .select("day", (is_closed - was_closed).alias("no_of_full_surrender_sip_investor"))
-        .where(F.col("no_of_full_surrender_sip_investor") != 0)
-    )
-
-
 def _daily_amounts(orders: DataFrame) -> DataFrame:
     return (
         dealings(orders)

@@ -7,14 +7,19 @@ and return what they wrote.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unitbook.defaults import CONTACT_PERIOD, EXIT_WEEK, MONTH, RECENT_RUNS, RUN_DATE, YEAR_END
 from unitbook.period import Period
+from unitbook.plans.balances import unit_balance
 from unitbook.plans.calendar import reporting_period
+from unitbook.plans.openings import OpeningBalances
 from unitbook.reports import backfill, catalogue, kpis, rankings, restatements
 from unitbook.reports.run import run_reports
 from unitbook.sources.registry import Registry
-from unitbook.storage.scratch import output_path
+from unitbook.storage.scratch import output_path, scratch_scope
+
+_OPENING_BALANCES = "opening_balances"
 
 
 def daily_summary(
@@ -109,9 +114,34 @@ def kpis_by_fund_and_manager(
 def kpi_backfill(
     spark: SparkSession, data_dir: str, dates: Period | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the eight figures for every business day."""
+    """Store and return the eight figures for every business day.
+
+    An ``output_dir`` also keeps opening balances, from which a rerun of some ``dates`` starts.
+    """
     path = output_path(spark, output_dir, "kpi_history")
-    return backfill.backfill_kpis(Registry.from_parquet(spark, data_dir), path, dates)
+    balances = output_dir and f"{output_dir}/{_OPENING_BALANCES}"
+    return backfill.backfill_kpis(Registry.from_parquet(spark, data_dir), path, dates, balances)
+
+
+def opening_balances(
+    spark: SparkSession, data_dir: str, month: date = MONTH.start, output_dir: str | None = None
+) -> DataFrame:
+    """Store every month's opening balances for reruns of the backfill, and return one month's.
+
+    They are each account's recorded balance, its units held by its orders and its first payment,
+    from the rows dated before the month. A stock entry counts if its order is dated before it too.
+    """
+    path = output_path(spark, output_dir, _OPENING_BALANCES)
+    store = OpeningBalances(Registry.from_parquet(spark, data_dir), path)
+    with scratch_scope():
+        store.rebuild()
+    return store.at(month.replace(day=1)).select(
+        "account_id",
+        F.col("snapshot_id").alias("stock_id"),
+        F.col("snapshot_units").alias("remaining_units"),
+        unit_balance(F.col("held_change"), F.col("held_sides")).alias("units_held"),
+        "first_txn_date",
+    )
 
 
 def flows_as_published(
