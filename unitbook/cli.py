@@ -27,8 +27,10 @@ from unitbook.storage.sheets import export_sheet
 from unitbook.storage.snapshots import replace_table
 from unitbook.streaming.destination import Destination
 from unitbook.streaming.jobs import JOB_NAMES, StreamJobs
+from unitbook.upkeep.archive import archive_closed_accounts
 from unitbook.upkeep.capture import capture_order_changes
-from unitbook.upkeep.load import import_registry, load_registry
+from unitbook.upkeep.load import import_registry, load_registry, store_statistics
+from unitbook.upkeep.pseudonyms import pseudonymise_registry, withheld_secret
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -53,6 +55,19 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     profile.show(100, truncate=False)
 
 
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    store_statistics(_registry(spark, options))
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    archive_closed_accounts(_registry(spark, options), options.output, options.cutoff)
+
+
+def _pseudonymise(spark: SparkSession, options: argparse.Namespace) -> None:
+    with withheld_secret(spark) as secret:
+        pseudonymise_registry(_registry(spark, options), options.output, secret)
+
+
 def _capture(spark: SparkSession, options: argparse.Namespace) -> None:
     earlier = Registry.from_parquet(spark, options.earlier).raw(UNIT_ORDERS)
     capture_order_changes(earlier, _registry(spark, options).raw(UNIT_ORDERS), options.output)
@@ -80,7 +95,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
-    backfill_kpis(_registry(spark, options), options.output, options.period)
+    backfill_kpis(_registry(spark, options), options.output, options.period, options.balances)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -162,6 +177,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--buckets", type=int, help="lay orders and stock out to join unshuffled")
     load.add_argument("--totals", action="store_true", help="print each column's control total")
 
+    command("analyse", _analyse, "store heavy-key statistics in a folder that was not loaded")
+
+    archive = command("archive", _archive, "part the ledger into live and archive", "--output")
+    archive.add_argument("--cutoff", type=date.fromisoformat, required=True, help="closed by then")
+
+    command("pseudonymise", _pseudonymise, "copy the registry with tokens for names", "--output")
+
     capture = command("capture", _capture, "store the changes between two extracts", "--output")
     capture.add_argument("--earlier", required=True, help="the registry folder before --data")
 
@@ -171,7 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("names", nargs="*", help=f"all by default: {', '.join(REPORTS)}")
     report.add_argument("--refresh", action="store_true", help="redo reports already written")
 
-    command("backfill", _backfill, "store the daily figures of past days", "--output", "--period")
+    past = command("backfill", _backfill, "store past days' figures", "--output", "--period")
+    past.add_argument("--balances", help="a folder for opening balances, to rerun a --period from")
 
     sql = command("sql", _sql, "run a statement with :start and :end into CSV", *dated_output)
     sql.add_argument("file", type=Path, help="a file of Spark SQL")

@@ -11,6 +11,7 @@ from unitbook.storage.scratch import output_path
 from unitbook.storage.snapshots import replace_table
 from unitbook.upkeep.load import load_registry
 from unitbook.upkeep.orders import order_versions
+from unitbook.upkeep.pseudonyms import personal_details, pseudonymise_registry, withheld_secret
 
 
 def registry_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,3 +26,16 @@ def order_version_history(
     """Store and return each order's versions, which explain why past figures moved."""
     versions = order_versions(Registry.from_parquet(spark, data_dir).order_changes)
     return replace_table(versions, output_path(spark, output_dir, "order_versions"))
+
+
+def pseudonymised_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a copy of the registry for analysts, and return what it shows of each investor.
+
+    The secret behind its tokens is the setting ``spark.unitbook.pseudonym.secret``.
+    """
+    path = output_path(spark, output_dir, "pseudonymised")
+    with withheld_secret(spark) as secret:
+        copy = pseudonymise_registry(Registry.from_parquet(spark, data_dir), path, secret)
+        return personal_details(copy)
