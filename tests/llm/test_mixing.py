@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import assert_passed_on, documents, odd_rows, prose, words_of
@@ -38,7 +39,7 @@ def mix(docs):
     return plan_mix(docs, cycled_weights(docs, (5, 2, 1)), RECIPE)
 
 
-def test_targets_are_capped_and_reshared_and_nearly_met(mix):
+def test_targets_are_capped_and_reshared_and_met(mix):
     sizes, taken = Counter(), Counter()
     for _, text, source in source_rows():
         sizes[source] += len(words_of(text))
@@ -50,15 +51,14 @@ def test_targets_are_capped_and_reshared_and_nearly_met(mix):
         assert row.source_size == sizes[row.source] and 0 <= row.taken <= 3 * row.size
         assert row.target == pytest.approx(targets[row.source])
         taken[row.source] += row.taken
-    assert all(abs(taken[source] - targets[source]) <= RECIPE.block_words for source in sizes)
+    assert all(abs(taken[source] - targets[source]) <= 0.5 for source in sizes)
 
 
 def test_seats_go_one_by_one_to_the_highest_quotient(mix):
     sources = sorted(mix.targets.collect(), key=lambda row: row.stream)
     won, expected = Counter(), []
-    for seat in range(round(sum(row.target for row in sources) / RECIPE.block_words)):
-        able = [row for row in sources if won[row] * RECIPE.block_words < 3 * row.source_size]
-        winner = max(able, key=lambda row: row.target / (2 * won[row] + 1))
+    while bidders := [row for row in sources if won[row] * RECIPE.block_words <= row.target - 0.5]:
+        seat, winner = len(expected), max(bidders, key=lambda row: row.target / (2 * won[row] + 1))
         expected.append((winner.source, won[winner], seat, seat // RECIPE.blocks_per_shard))
         won[winner] += 1
     assert_rows(mix.blocks.drop("stream"), expected)
@@ -71,9 +71,19 @@ def test_pieces_fill_their_blocks_without_gaps(mix):
     for piece in sorted(mix.pieces.collect(), key=lambda piece: piece.position):
         assert piece.position == filled[piece.seat] and piece.n_words > 0
         filled[piece.seat] += piece.n_words
-    short = [words for words in filled.values() if words != RECIPE.block_words]
+    short = {seat for seat, words in filled.items() if words != RECIPE.block_words}
+    last_seats = dict(rows_of(mix.blocks.groupBy("source").max("seat")))
     assert sorted(filled) == list(range(len(filled)))
-    assert len(short) <= 2 and all(words < RECIPE.block_words for words in short)
+    assert short <= set(last_seats.values()) and max(filled.values()) == RECIPE.block_words
+
+
+def test_a_source_far_smaller_than_a_block_gets_its_target(spark):
+    source = F.when(F.col("id") == 0, "a").when(F.col("id") % 2 == 0, "b").otherwise("c")
+    text = F.repeat(F.lit("w "), F.when(F.col("id") == 0, 300).otherwise(20_000))
+    docs = spark.range(201).select("id", text, source).toDF("doc_id", "text", "source")
+    report = plan_mix(docs, cycled_weights(docs, (5, 2, 1))).report()
+    expected = [("a", 900), ("b", 2_666_267), ("c", 1_333_133)]
+    assert_rows(report.groupBy("source").sum("taken"), expected)
 
 
 def test_the_seed_alone_decides_the_selection(docs, mix):
@@ -85,12 +95,15 @@ def test_the_seed_alone_decides_the_selection(docs, mix):
     assert taken(plan_mix(docs, weights, Recipe(block_words=16, seed=1))) != taken(mix)
 
 
-def test_applying_repeats_whole_rows(docs, mix):
+def test_applying_repeats_whole_rows_in_the_order_of_the_seats(docs, mix):
     copies = {row.doc_id: int(row.taken / (row.size or 1) + 0.5) for row in mix.report().collect()}
     mixed = mix.apply(docs)
     expected = [row for row in source_rows() for _ in range(copies[row[0]])]
     assert_rows(mixed.select("doc_id", "text", "source"), expected)
     assert_passed_on(mixed, docs)
+    starts = mix.pieces.where("first_word = 0").orderBy("seat", "position").collect()
+    in_order = [(piece.doc_id,) for piece in starts if piece.epoch < copies[piece.doc_id]]
+    assert rows_of(mixed.select("doc_id")) == in_order
 
 
 def test_odd_rows_are_each_taken_and_a_source_without_weight_is_not(spark):

@@ -45,10 +45,20 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_id(), *key_columns(), whole_text())
 
 
-def take_documents(docs: DataFrame, wanted: DataFrame, *also: str) -> DataFrame:
+def keyed_documents(docs: DataFrame, *also: str) -> DataFrame:
+    """Each row's :func:`key_columns`, and all its own columns in the struct ``document``."""
+    return docs.select(*key_columns(*also), F.struct("*").alias("document"))
+
+
+def stored_order() -> list[Column]:
+    """Columns that sort rows as they lie in their files, which Spark reads largest first."""
+    name = F.input_file_name()
+    return [F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()]
+
+
+def take_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as ``copies`` in ``wanted`` says for its ``KEY``."""
-    wrapped = docs.select(*key_columns(*also), F.struct("*").alias("document"))
-    found = wrapped.join(wanted.where(F.col("copies") > 0), KEY).dropDuplicates(KEY)
+    found = keyed_documents(docs).join(wanted.where(F.col("copies") > 0), KEY).dropDuplicates(KEY)
     repeated = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("document.*")
 

@@ -3,7 +3,8 @@
 The mix is a sequence of blocks of equally many words. A source that has ``k`` blocks bids
 ``target / (2k + 1)`` for the next, and the highest quotient wins. Consecutive blocks form a shard.
 The method never takes a block back, so each shard, and each run of shards from the first, has
-whole quotas close to the target shares.
+whole quotas close to the target shares. A source bids until its target is met, for which its last
+block is a short one, so even a source far smaller than a block gets its words.
 
 Which words fill a source's blocks is decided by a seed: its documents are laid end to end in
 shuffled order, again and again if it is to be repeated, and cut into blocks.
@@ -20,8 +21,8 @@ from unitbook.llm.documents import (
     KEY,
     document_id,
     key_columns,
+    keyed_documents,
     shuffle_partitions,
-    take_documents,
     whole_text,
 )
 from unitbook.llm.tasks import Columns, text_function
@@ -32,8 +33,6 @@ from unitbook.operators.measures import running_sum
 from unitbook.operators.picks import with_serial_number
 from unitbook.storage.scratch import materialise
 
-_LARGEST_BLOCK = 2048
-_BLOCKS_PER_SOURCE = 500
 _BIDS_PER_ROW = 10_000
 _LANES_PER_PARTITION = 8
 
@@ -43,18 +42,18 @@ class Recipe:
     """How much to take, and in which units.
 
     The mix has ``share`` times the corpus's words, and no document more than ``max_repeats``
-    times. A block has ``block_words``: by default 2048, or fewer if an average source would get
-    under 500 blocks, since a quota is only exact to about one block.
+    times. A block has ``block_words``, which decides how finely sources alternate but not how many
+    words each gets.
     """
 
     share: float = 1.0
     max_repeats: int = 3
-    block_words: int | None = None
+    block_words: int = 2048
     blocks_per_shard: int = 4096
     seed: int = 0
 
     def __post_init__(self) -> None:
-        sizes = (self.max_repeats, self.blocks_per_shard, self.block_words or 1)
+        sizes = (self.max_repeats, self.blocks_per_shard, self.block_words)
         if self.share < 0 or min(sizes) < 1:
             raise ValueError("share must not be negative, and the counts must be positive")
 
@@ -64,7 +63,7 @@ class Mix:
     """A planned mix. ``row`` numbers the input rows, and ``stream`` is a non-null source key.
 
     * ``sizes``: each row's ``doc_id``, ``source`` and ``size`` in words.
-    * ``targets``: each source's ``source_size`` and ``target`` in words.
+    * ``targets``: each source's ``source_size``, its ``target`` and, rounded, its ``quota``.
     * ``blocks``: each ``block`` that a source won, with its ``seat`` in the mix and its ``shard``.
     * ``pieces``: what fills each seat: ``n_words`` of a row from ``first_word`` on, placed at
       ``position`` in the block, in the source's pass number ``epoch``.
@@ -81,18 +80,26 @@ class Mix:
 
     def report(self) -> DataFrame:
         """For each row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
-        targets = self.targets.drop("source")
+        targets = self.targets.drop("source", "quota")
         rows = join_parent(self._taken(), targets, "stream", row_id="row", keys_of=self.sizes)
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The planned rows, whole and unchanged, each as often as the mix takes it.
+        """The planned rows, whole and unchanged, as often as the mix takes them and in its order.
 
-        The one document in which a source's last block ends counts if half of it is taken.
+        A copy stands where its first word does. The one document in which a source's last block
+        ends counts if half of it is taken.
         """
-        copies = F.round(F.try_divide("taken", "size")).cast("int")
-        wanted = self._taken().groupBy(*KEY).agg(F.sum(copies).alias("copies"))
-        return take_documents(docs, materialise(wanted), "source")
+        copies = self.pieces.groupBy("row", "epoch").agg(
+            F.sum("n_words").alias("taken"),
+            F.min("seat").alias("seat"),
+            F.min_by("position", "seat").alias("position"),
+        )
+        wanted = copies.join(self.sizes, "row").where(2 * F.col("taken") >= F.col("size"))
+        wanted = materialise(wanted.select(*KEY, "seat", "position"))
+        rows = keyed_documents(docs, "source").dropDuplicates(KEY)
+        placed = join_parent(wanted, rows, KEY, row_id="seat")
+        return placed.orderBy("seat", "position").select("document.*")
 
     def _taken(self) -> DataFrame:
         taken = self.pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
@@ -120,14 +127,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     """
     sizes = materialise(_sizes(docs))
     targets = materialise(_targets(sizes, weights, recipe))
-    total, sources = targets.agg(F.sum("target"), F.count_if(F.col("target") > 0)).first()
-    # Rounding removes the last digits of the sum, which depend on the order of adding.
-    wanted = round(total or 0.0, 3)
-    fine_enough = int(wanted / max(sources, 1) / _BLOCKS_PER_SOURCE)
-    block_words = recipe.block_words or max(1, min(_LARGEST_BLOCK, fine_enough))
-    seats = round(wanted / block_words)
-    blocks = materialise(_apportion(targets, seats, block_words, recipe))
-    return Mix(sizes, targets, blocks, _pieces(sizes, targets, blocks, block_words, recipe))
+    blocks = materialise(_apportion(targets, recipe))
+    return Mix(sizes, targets, blocks, _pieces(sizes, targets, blocks, recipe))
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
@@ -168,16 +169,18 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     levels = (budget - F.col("caps_so_far") + cap) / F.col("weight_left")
     level = in_order.agg(F.max(levels)).first()[0] or 0.0
     target = F.when(weight > 0, F.least(cap.cast("double"), weight * level)).otherwise(0.0)
-    return sources.select("stream", "source", "source_size", target.alias("target"))
+    # The first rounding removes the last digits of the level, which depend on the order of adding.
+    quota = F.round(F.round(target, 3)).cast("bigint").alias("quota")
+    return sources.select("stream", "source", "source_size", target.alias("target"), quota)
 
 
-def _apportion(targets: DataFrame, seats: int, block_words: int, recipe: Recipe) -> DataFrame:
-    """Rank a bid for every block that a source could fill, and seat the highest quotients."""
-    last_block = _whole(F.col("source_size") * recipe.max_repeats - 1, block_words)
+def _apportion(targets: DataFrame, recipe: Recipe) -> DataFrame:
+    """Make a bid for every block that a source needs, and seat them from the highest quotient."""
+    last_block = _whole(F.col("quota") - 1, recipe.block_words)
     firsts = F.sequence(F.lit(0), last_block, F.lit(_BIDS_PER_ROW))
     some = F.sequence("first", F.least(F.col("first") + _BIDS_PER_ROW - 1, last_block))
     bids = (
-        targets.where(F.col("target") > 0)
+        targets.where(F.col("quota") > 0)
         .withColumn("first", F.explode(firsts))
         .repartition(shuffle_partitions(targets.sparkSession), "stream", "first")
         .select("stream", "source", "target", F.explode(some).alias("block"))
@@ -185,7 +188,7 @@ def _apportion(targets: DataFrame, seats: int, block_words: int, recipe: Recipe)
     quotient = F.col("target") / (2 * F.col("block") + 1)
     ranked = with_serial_number(bids, [-quotient, F.col("stream")], "rank")
     seat = F.col("rank") - 1
-    return ranked.where(seat < seats).select(
+    return ranked.select(
         "stream",
         "source",
         "block",
@@ -194,16 +197,13 @@ def _apportion(targets: DataFrame, seats: int, block_words: int, recipe: Recipe)
     )
 
 
-def _pieces(
-    sizes: DataFrame, targets: DataFrame, blocks: DataFrame, block_words: int, recipe: Recipe
-) -> DataFrame:
-    quotas = blocks.groupBy("stream").agg((F.count("*") * block_words).alias("quota"))
-    quotas = materialise(quotas.join(targets.select("stream", "source_size"), "stream"))
+def _pieces(sizes: DataFrame, targets: DataFrame, blocks: DataFrame, recipe: Recipe) -> DataFrame:
+    quotas, block_words = targets.select("stream", "source_size", "quota"), recipe.block_words
     shuffled = _laid_end_to_end(sizes.where(F.col("size") > 0), recipe.seed)
     rows = join_parent(shuffled, quotas, "stream", row_id="row", keys_of=sizes)
 
     start = F.col("epoch") * F.col("source_size") + F.col("offset")
-    end = start + F.col("size")
+    end = F.least(start + F.col("size"), F.col("quota"))
     spanned = F.sequence(_whole(start, block_words), _whole(end - 1, block_words))
     block_start = F.col("block") * block_words
     first = F.greatest(start, block_start)

@@ -6,6 +6,7 @@ for each document, with a digest in place of bulky output, so that two runs are
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,19 @@ def token_shard_index(
 
 
 def write_and_index(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Write ``<output_dir>/tokens`` and read back each document's place, length and CRC-32.
 
-    Without ``output_dir`` the shards last as long as the application.
+    Without ``output_dir`` the shards last as long as the application, and without an ``order``
+    they go by id.
     """
     tokenizer = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     path = output_path(docs.sparkSession, output_dir, "tokens")
-    write_token_shards(docs, path, TextEncoder.from_file(tokenizer, END_ID))
+    write_token_shards(docs, path, TextEncoder.from_file(tokenizer, END_ID), order=order)
     stored = read_token_shards(docs.sparkSession, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -6,7 +6,7 @@ is written last, names only those of the attempts that Spark accepted. A lost ex
 leave a stray file but never a wrong store.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from itertools import chain, pairwise
 from urllib.parse import quote
 from uuid import uuid4
@@ -15,11 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitbook.llm import arrays
-from unitbook.llm.documents import KEY, keyed_texts, shuffle_partitions
+from unitbook.llm.documents import NULL_ID, document_id, key_columns, shuffle_partitions, whole_text
 from unitbook.llm.seekable import DOCUMENT, ShardReader, write_shard
 from unitbook.llm.tasks import Columns, chunks, map_batches
 from unitbook.llm.tokenizing import TextEncoder
@@ -44,14 +44,16 @@ def write_token_shards(
     path: str,
     encoder: TextEncoder,
     *,
+    order: Sequence[Column] = (),
     shards: int | None = None,
     frame_tokens: int = FRAME_TOKENS,
     level: int = 3,
 ) -> DataFrame:
-    """Tokenize all texts into a new store at ``path``, by ascending id, and return its manifest.
+    """Tokenize all texts into a new store at ``path``, in ``order``, and return its manifest.
 
     ``path`` must hold nothing yet and lie on a file system that Arrow reaches from the executors,
-    such as HDFS, S3 or a shared mount. ``shards`` defaults to the session's shuffle partitions.
+    such as HDFS, S3 or a shared mount. The order defaults to that of the ids, and ``shards`` to the
+    session's shuffle partitions.
 
     A null or empty text is the end id alone, and a long one spans many frames. Repeated rows are
     each written, and rows that share an id are ordered by a hash of their text. Null ids come
@@ -76,15 +78,17 @@ def write_token_shards(
         yield {
             "shard": [shard],
             "file": [name],
-            "first_id": [table["doc_id"][0]],
-            "last_id": [table["doc_id"][-1]],
+            "first_id": [table["doc_id"].min()],
+            "last_id": [table["doc_id"].max()],
             "n_documents": [len(table)],
             "n_tokens": [table["n_tokens"].sum(dtype=np.int64)],
         }
 
-    ranges = keyed_texts(docs).repartitionByRange(shards or shuffle_partitions(spark), *KEY)
+    places = {f"place_{number}": place for number, place in enumerate(order or key_columns())}
+    texts = docs.select(document_id(), whole_text(), *(places[it].alias(it) for it in places))
+    ranges = texts.repartitionByRange(shards or shuffle_partitions(spark), *places)
     with scratch_scope():
-        written = map_batches(ranges.sortWithinPartitions(*KEY), write_partition, _SHARD_SCHEMA)
+        written = map_batches(ranges.sortWithinPartitions(*places), write_partition, _SHARD_SCHEMA)
         listed = materialise(written.withColumn("all", F.lit(0)))
         listed = with_measures(listed, ["all"], ["shard"], end=running_sum(F.col("n_tokens")))
         manifest = listed.withColumn("start", F.col("end") - F.col("n_tokens")).drop("all", "end")
@@ -121,7 +125,7 @@ def read_token_shards(
 def _encode(chunk: pa.RecordBatch, encoder: TextEncoder) -> tuple[np.ndarray, np.ndarray]:
     documents = np.zeros(len(chunk), DOCUMENT)
     ids, documents["n_tokens"] = encoder.encode(chunk["text"])
-    documents["doc_id"] = chunk["_id"].to_numpy()
+    documents["doc_id"] = chunk["doc_id"].fill_null(NULL_ID).to_numpy()
     documents["has_id"] = chunk["doc_id"].is_valid().to_numpy(zero_copy_only=False)
     return documents, ids
 
