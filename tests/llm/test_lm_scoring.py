@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ascii_lower, documents, odd_rows, prose, words_of
 from unitbook.llm.lm_scoring import ModelShape, score_documents, train_language_model
 from unitbook.llm.log_bilinear import Network
@@ -82,6 +82,61 @@ def test_the_network_is_normalised_in_every_context():
         assert np.exp(network.log_probabilities(examples)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_the_model_does_not_depend_on_how_the_rows_are_partitioned(spark, training, configure):
+    shape = replace(SHAPE, epochs=1, syncs=2, lane_tokens=15_000)
+    in_one = train_language_model(documents(spark, training).coalesce(1), shape)
+    configure("spark.sql.shuffle.partitions", 2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    scattered = train_language_model(documents(spark, training[::-1]).repartition(7), shape)
+    assert np.allclose(scattered.network.weights, in_one.network.weights, rtol=0, atol=1e-6)
+
+
+def plain_scores(network: Network, weights: np.ndarray, before: list[int]) -> np.ndarray:
+    """Each symbol's score, less its prior, after two others."""
+    vectors, matrices, outputs, biases = network._parts(weights.astype(float))
+    context = np.concatenate([vectors[min(symbol, network.contexts - 1)] for symbol in before])
+    return outputs @ (context @ matrices) + biases
+
+
+def test_a_score_is_the_sum_of_a_plain_softmax_for_each_token(spark, training, model):
+    counts = Counter(token for _, text in training for token in tokens_of(text))
+    *head, rare, end = model.vocabulary.symbols.tolist()
+    symbols = dict(zip(model.vocabulary.words.to_pylist(), head)) | {None: end}
+    masses = Counter({rare: 1})
+    for token, count in counts.items():
+        masses[symbols.get(token, rare)] += count
+    rows, expected = [*training[:3], (500, "w1 unseen W2"), (501, None)], Counter()
+    for doc_id, text in rows:
+        before = [end, end]
+        for token in tokens_of(text):
+            symbol, network = symbols.get(token, rare), model.network
+            odds = network.prior * np.exp(plain_scores(network, network.weights, before))
+            share = max(counts[token], 1) / masses[symbol]
+            expected[doc_id] += math.log10(odds[symbol] / odds.sum() * share)
+            before = [before[1], symbol]
+    scores = score_documents(documents(spark, rows), model).select("doc_id", "score")
+    assert dict(rows_of(scores)) == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_gradient_is_that_of_telling_examples_from_noise():
+    rng = np.random.default_rng(0)
+    network = Network.initial(np.full(7, 1 / 7), contexts=4, dimensions=3, seed=0)
+    network.weights[:] = rng.normal(0, 0.5, len(network.weights))
+    examples, noise = rng.integers(7, size=(64, 3)), rng.integers(7, size=(1, 16))
+
+    def log_likelihood(weights: np.ndarray) -> float:
+        odds = np.exp([plain_scores(network, weights, before) for *before, _ in examples])
+        is_real = odds / (odds + noise.size)
+        return np.log(is_real[range(64), examples[:, 2]]).sum() + np.log1p(-is_real[:, noise]).sum()
+
+    steps = 1e-5 * np.eye(len(network.weights))
+    slopes = [
+        (log_likelihood(network.weights + step) - log_likelihood(network.weights - step)) / 2e-5
+        for step in steps
+    ]
+    assert network._gradient(examples, noise) == pytest.approx(slopes, abs=1e-3)
+
+
 def test_a_model_of_no_rows_knows_nothing(spark):
     model = train_language_model(documents(spark, []))
     scored = score_documents(documents(spark, [(1, "a b")]), model)

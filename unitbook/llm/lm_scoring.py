@@ -11,18 +11,21 @@ Only the bounded head of the count table is broadcast. Words beyond it are looke
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, product
+from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitbook.llm import arrays
-from unitbook.llm.documents import document_id, whole_text
+from unitbook.llm.documents import document_id, shuffle_partitions, whole_text
+from unitbook.llm.heads import frequent_head
 from unitbook.llm.log_bilinear import Network
 from unitbook.llm.tasks import Columns, chunks, map_batches, map_chunks
 from unitbook.llm.words import Words
@@ -35,7 +38,6 @@ _END, _RARE = 0, 1
 # Words repeat more within a large chunk, and each different one is handled once.
 _COUNT_BYTES = 8 << 20
 _CHUNK_BYTES = 2 << 20
-_LEVELS_PER_DOUBLING = 8
 # A longer word is always looked up by the join, which bounds the bytes that are broadcast.
 _HEAD_WORD_BYTES = 64
 
@@ -45,8 +47,11 @@ class ModelShape:
     """The sizes of the model, none of which limits what is counted or learned from.
 
     At most ``head_words`` words are broadcast, ``own_symbols`` of them have an output vector of
-    their own, and ``contexts`` symbols have a context vector. In each of the ``epochs``, every
-    task trains on its whole partition, and the tasks' weights are then averaged.
+    their own, and ``contexts`` symbols have a context vector.
+
+    Each of the ``epochs`` deals all rows, by a hash, into ``syncs`` parts of as many lanes as have
+    about ``lane_tokens`` each. A part's lanes learn side by side, and the next part starts from
+    their average. The model thus depends on the rows and not on how they are partitioned.
     """
 
     head_words: int = 262_144
@@ -54,6 +59,8 @@ class ModelShape:
     contexts: int = 2048
     dimensions: int = 16
     epochs: int = 1
+    syncs: int = 4
+    lane_tokens: int = 500_000
     seed: int = 0
 
 
@@ -114,27 +121,19 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape()) -> LanguageModel:
     """Count and learn from every token of every row. A null text is an end alone."""
-    texts = docs.select(whole_text())
+    texts = docs.select(document_id(), whole_text())
     tallies = map_chunks(texts, _count_words, "word string, count bigint", _COUNT_BYTES)
     counts = materialise(tallies.groupBy("word").agg(F.sum("count").alias("count")))
 
-    # A few hundred levels of frequency show where the head ends, without sorting the table.
-    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
-    levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-    numbers, distinct, totals = np.array(levels, np.int64).reshape(-1, 3).T
     # Words seen once stay out, so that the network learns how often to expect a new word.
-    excluded = numbers[np.cumsum(distinct) > shape.head_words].max(initial=0)
-    head = counts.where((level > int(excluded)) & (F.octet_length("word") <= _HEAD_WORD_BYTES))
+    head, distinct, words = frequent_head(counts, shape.head_words)
+    head = head.where(F.octet_length("word") <= _HEAD_WORD_BYTES)
     head = head.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
-    ends, words = texts.count(), int(totals.sum())
+    ends = texts.count()
     vocabulary = _vocabulary(head, words, ends, shape.own_symbols)
-    prior = vocabulary.masses / vocabulary.masses.sum()
-    network = Network.initial(prior, shape.contexts, shape.dimensions, shape.seed)
-    for epoch in range(shape.epochs if ends else 0):
-        network = _train_epoch(texts, vocabulary, network, (shape.seed, epoch))
-    distinct_tokens = int(distinct.sum()) + bool(ends)
-    return LanguageModel(counts, words + ends, distinct_tokens, vocabulary, network)
+    network = _train(texts, vocabulary, shape, words + ends)
+    return LanguageModel(counts, words + ends, distinct + bool(ends), vocabulary, network)
 
 
 @materialised
@@ -198,28 +197,65 @@ def _vocabulary(head: pa.Table, words: int, ends: int, own_symbols: int) -> Voca
     )
 
 
-def _train_epoch(
-    texts: DataFrame, vocabulary: Vocabulary, network: Network, seed: tuple[int, int]
-) -> Network:
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, network))
-
-    def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        known, start = shared.value
-        own, squares = replace(start, weights=start.weights.copy()), np.ones_like(start.weights)
-        rng, seen = np.random.default_rng([*seed, TaskContext.get().partitionId()]), 0
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            examples = known.tokenize(chunk["text"]).examples
-            own.learn(examples, squares, rng)
-            seen += len(examples)
+def _train(texts: DataFrame, vocabulary: Vocabulary, shape: ModelShape, tokens: int) -> Network:
+    prior = vocabulary.masses / vocabulary.masses.sum()
+    network = Network.initial(prior, shape.contexts, shape.dimensions, shape.seed)
+    squares, lanes = np.ones_like(network.weights), ceil(tokens / shape.syncs / shape.lane_tokens)
+    for epoch, part in product(range(shape.epochs if tokens else 0), range(shape.syncs)):
+        draw = F.xxhash64(F.lit(shape.seed), F.lit(epoch), "doc_id", "text")
+        dealt = (
+            texts.where(F.pmod(draw, shape.syncs) == part)
+            .select("text", draw.alias("draw"))
+            .withColumn("lane", F.pmod(F.xxhash64("draw"), lanes).cast("int"))
+            .repartitionById(min(lanes, shuffle_partitions(texts.sparkSession)), "lane")
+            .sortWithinPartitions("lane", "draw")
+        )
+        network, squares = _learn(dealt, vocabulary, network, squares, (shape.seed, epoch, part))
+    return network
+
+
+def _learn(
+    dealt: DataFrame, vocabulary: Vocabulary, network: Network, squares: np.ndarray, seed: tuple
+) -> tuple[Network, np.ndarray]:
+    """Let each lane learn from the same start, and average the weights and Adagrad's sums."""
+    shared = dealt.sparkSession.sparkContext.broadcast((vocabulary, network, squares))
+
+    def learn_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        known, start, start_squares = shared.value
+        sums, seen = np.zeros((2, len(start_squares))), 0
+        rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
+        for lane, own_rows in groupby(rows, itemgetter("lane")):
+            state, before = np.stack([start.weights, start_squares]), seen
+            own, rng = replace(start, weights=state[0]), np.random.default_rng([*seed, lane])
+            for texts in _portions(map(itemgetter("text"), own_rows)):
+                examples = known.tokenize(texts).examples
+                own.learn(examples, state[1], rng)
+                seen += len(examples)
+            sums += state.astype(float) * (seen - before)
         if seen:
-            places = np.arange(len(squares))
-            yield {"place": places, "weight": own.weights, "seen": np.full(len(places), seen)}
+            places, counts = np.arange(len(start_squares)), np.full(len(start_squares), seen)
+            yield {"place": places, "weight": sums[0], "square": sums[1], "seen": counts}
 
-    trained = map_batches(texts, train_partition, "place int, weight double, seen bigint")
-    mean = F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")
-    averaged = trained.groupBy("place").agg(mean.alias("weight")).toArrow().sort_by("place")
+    schema = "place int, weight double, square double, seen bigint"
+    learned = map_batches(dealt.select("lane", F.col("text").cast("binary")), learn_lanes, schema)
+    means = ((F.sum(it) / F.sum("seen")).cast("float").alias(it) for it in ("weight", "square"))
+    averaged = learned.groupBy("place").agg(*means).toArrow().sort_by("place")
     shared.unpersist()
-    return replace(network, weights=averaged["weight"].to_numpy().astype(np.float32))
+    if not len(averaged):
+        return network, squares
+    return replace(network, weights=averaged["weight"].to_numpy()), averaged["square"].to_numpy()
+
+
+def _portions(texts: Iterable[bytes]) -> Iterator[pa.Array]:
+    """Chunks whose bounds follow from the texts alone, and not from the batches they came in."""
+    pending, size = [], 0
+    for text in texts:
+        if size >= _CHUNK_BYTES:
+            yield pa.array(pending, pa.large_binary())
+            pending, size = [], 0
+        pending.append(text)
+        size += len(text) + 1
+    yield pa.array(pending, pa.large_binary())
 
 
 def _score_head(chunk: pa.RecordBatch, vocabulary: Vocabulary, network: Network) -> Columns:
