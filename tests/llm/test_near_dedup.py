@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpora import (
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
 from unitbook.llm.arrays import mix
 from unitbook.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from unitbook.llm.sketches import Banding, sketch
+from unitbook.llm.tiles import map_tiles, with_grids
 
 
 def brute_force(rows, threshold: Fraction):
@@ -78,6 +80,30 @@ def test_no_link_is_lost_where_all_share_one_bucket(spark):
     assert_rows(found, brute_force(rows, Fraction(85, 100)))
 
 
+def test_a_template_family_below_the_threshold_takes_linear_work(spark, monkeypatch):
+    words, size, pairs = prose(random.Random(2), 300).split(), 600, []
+
+    def counting(members, *arguments):
+        groups = members.groupBy("group").agg((F.count("*") * F.count_if("is_target")).alias("n"))
+        pairs.append(groups.agg(F.sum("n")).first()[0] or 0)
+        return map_tiles(members, *arguments)
+
+    def filled(doc_id: int) -> str:
+        return " ".join(f"{doc_id}-{at}" if at % 50 == 25 else it for at, it in enumerate(words))
+
+    monkeypatch.setattr("unitbook.llm.near_dedup.map_tiles", counting)
+    docs = documents(spark, [(doc_id, filled(doc_id)) for doc_id in range(size)])
+    assert find_near_duplicates(docs, Similarity(0.85)).where("kept").count() == size
+    assert size < sum(pairs) < size * Banding.for_threshold(0.85).bands
+
+
+def test_two_members_share_one_tile_however_heavy_they_are(spark):
+    members = [(7, 1, True, 2_000_000), (7, 2, False, 2_000_000)]
+    schema = "group bigint, member bigint, is_target boolean, weight bigint"
+    grids = with_grids(spark.createDataFrame(members, schema), capacity=50_000)
+    assert_rows(grids.select("rows", "columns"), [(1, 1), (1, 1)])
+
+
 def test_odd_rows_get_their_stated_results(spark):
     rows = odd_rows()
     assert_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows, Fraction(4, 5)))

@@ -51,7 +51,8 @@ def remove_repeated_lines(
     Lines end at line feeds, and edits count code points. A line is earlier if its ``doc_id`` is
     smaller or it comes before in the same text, whether or not it stays itself. Blank lines always
     stay and match nothing. Returns ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` that is
-    left. ``tile_characters`` bounds a task's memory and changes no result.
+    left. ``tile_characters`` bounds a task's memory and changes no result. Note that all lines of
+    up to ``max_edits`` characters are alike, so only the corpus's first such line stays.
 
     A null or empty text has no lines and comes back empty; long lines are compared in full.
     Repeated rows get the same answer. Different texts of one id are ordered by a hash, and a null

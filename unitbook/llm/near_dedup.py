@@ -5,9 +5,10 @@ sketches share a *bucket*. Only the connected groups matter, so a bucket is not
 pairs:
 
 1. Each member is compared with the bucket's first. That connects nearly every true group.
-2. A bucket whose other members now lie in one group is done. In the rest, a node is ruled out if
-   too few of its shingles occur in other groups, as when it only shares some boilerplate.
-3. In what remains, those outside the bucket's largest group are compared with all its members.
+2. A bucket whose other members now lie in one group is done.
+3. The nodes of the other buckets are regrouped by their rarest shingles, in the exact prefix filter
+   of Xiao, Wang, Lin and Yu (WWW 2008). That parts texts which only share a template.
+4. Where several groups still meet, those outside the largest are compared with all members.
 
 Every link is confirmed on the full sets, and none between nodes that share a bucket is lost.
 """
@@ -20,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitbook.llm import arrays
@@ -119,12 +120,11 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     )
     labels = connected_components(_links(materialise(stars.distinct()), texts, similarity))
 
-    others = members.where(F.col("node") != F.col("pivot")).drop("pivot")
-    undecided = _undecided(_labelled(others, labels).withColumnRenamed("bucket", "group"))
+    undecided = _undecided(_labelled(members.where(F.col("node") != F.col("pivot")), labels))
     if undecided.isEmpty():
         return labels
-    hopeful = undecided.join(_may_link_elsewhere(undecided, texts, similarity), "node")
-    links = materialise(_links(_undecided(hopeful.drop("is_target")), texts, similarity))
+    meetings = _meetings(_prefixes(undecided, texts, similarity))
+    links = materialise(_links(meetings, texts, similarity))
     return labels if links.isEmpty() else connected_components(links.union(labels))
 
 
@@ -135,43 +135,75 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 @materialised
 def _undecided(members: DataFrame) -> DataFrame:
-    """The members of groups with several components; those outside the largest are targets.
+    """The nodes that share a bucket with another component."""
+    members = materialise(members.drop("pivot"))
+    mixed = _shared_by_components(members, "bucket")
+    nodes = join_parent(members, mixed, "bucket", row_id="node")
+    return nodes.select("node", "component", "n_shingles").distinct()
 
-    Groups with the same first member, which are mostly one family seen in several bands, merge.
+
+@materialised
+def _prefixes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node under every shingle, as ``group``, that can be the rarest of those behind a link.
+
+    All that two linked nodes share is that shingle and commoner ones. This must be the threshold's
+    part of the larger node, and a greater part of the smaller, which then ``is_indexed``.
+    """
+    shingles = materialise(
+        map_chunks(
+            nodes.join(texts, "node"),
+            partial(_hashed_shingles, length=similarity.shingle_words),
+            "node bigint, component bigint, n_shingles bigint, group bigint",
+        )
+    )
+
+    def may_share(part: float) -> Column:
+        # The margin errs on the side of a comparison.
+        return F.col("most_shared") >= F.col("n_shingles") * (part - 1e-9)
+
+    threshold = similarity.threshold
+    from_commonest = Window.partitionBy("node").orderBy(F.desc("holders"), "group")
+    return (
+        join_parent(shingles, _shared_by_components(shingles, "group"), "group", row_id="node")
+        .withColumn("most_shared", F.row_number().over(from_commonest))
+        .where(may_share(threshold))
+        .withColumn("is_indexed", may_share(2 * threshold / (1 + threshold)))
+        .drop("holders", "most_shared")
+    )
+
+
+@materialised
+def _meetings(members: DataFrame) -> DataFrame:
+    """The members of groups in which components must be compared; targets lie outside the largest.
+
+    Groups with the same first member, which are mostly one family under several shingles, merge.
     """
-    members = materialise(members)
     groups = (
         members.groupBy("group", "component")
-        .agg(F.count("*").alias("size"), F.min("node").alias("first"))
+        .agg(
+            F.count("*").alias("size"),
+            F.min("node").alias("first"),
+            F.bool_or("is_indexed").alias("is_indexed"),
+        )
         .groupBy("group")
         .agg(
-            F.max(F.struct("size", "component")).component.alias("largest"),
+            F.max(F.struct("size", "component", "is_indexed")).alias("largest"),
             F.min("first").alias("first"),
-            (F.count("*") > 1).alias("is_mixed"),
+            ((F.count("*") > 1) & F.bool_or("is_indexed")).alias("is_open"),
         )
     )
-    joined = join_parent(members, materialise(groups.where("is_mixed")), "group", row_id="node")
+    is_outside = F.col("component") != F.col("largest.component")
+    is_target = is_outside & (F.col("is_indexed") | F.col("largest.is_indexed"))
+    joined = join_parent(members, materialise(groups.where("is_open")), "group", row_id="node")
     merged = joined.groupBy(F.col("first").alias("group"), "node", "n_shingles", "component")
-    return merged.agg(F.bool_or(F.col("component") != F.col("largest")).alias("is_target"))
+    return merged.agg(F.bool_or(is_target).alias("is_target"))
 
 
-@materialised
-def _may_link_elsewhere(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that share the threshold's part of their shingles with other components."""
-    nodes = members.select("node", "component", "n_shingles").distinct()
-    shingles = materialise(
-        map_chunks(
-            nodes.join(texts, "node"),
-            partial(_hashed_shingles, length=similarity.shingle_words),
-            "node bigint, component bigint, shingle bigint",
-        )
-    )
-    in_several = (F.min("component") < F.max("component")).alias("in_several")
-    widespread = materialise(shingles.groupBy("shingle").agg(in_several).where("in_several"))
-    counts = join_parent(shingles, widespread, "shingle", row_id="node").groupBy("node").count()
-    # Rounding down errs on the side of a comparison.
-    needed = F.floor(F.col("n_shingles") * similarity.threshold)
-    return counts.join(nodes, "node").where(F.col("count") >= needed).select("node")
+def _shared_by_components(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur in several components, with their number of ``holders``."""
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    values = rows.groupBy(key).agg(F.count("*").alias("holders"), is_shared)
+    return materialise(values.where("is_shared").drop("is_shared"))
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -218,7 +250,8 @@ def _sketch(chunk: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 def _hashed_shingles(chunk: pa.RecordBatch, length: int) -> Columns:
     owners, hashes = _distinct_shingles(Words.split(chunk["text"], lower=True), length)
-    return {**columns_at(chunk, ["node", "component"], owners), "shingle": hashes.view(np.int64)}
+    nodes = columns_at(chunk, ["node", "component", "n_shingles"], owners)
+    return {**nodes, "group": hashes.view(np.int64)}
 
 
 def _distinct_shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

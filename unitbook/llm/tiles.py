@@ -26,15 +26,16 @@ def with_grids(members: DataFrame, capacity: int) -> DataFrame:
     """Keep the members that have someone to meet, and add the shape of their group's grid.
 
     ``members`` has ``group``, a number ``member``, ``is_target`` and ``weight``. A tile gets
-    targets of about ``capacity`` in weight at most, and as much again of other members.
+    targets of about ``capacity`` in weight at most, and as much again of other members. Members that
+    are heavier than that get a row or a column each, and no more.
     """
 
-    def parts(weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / capacity).cast("int")
+    def parts(weight: Column, most: Column) -> Column:
+        return F.least(F.ceil(F.sum(weight) / capacity), most).cast("int")
 
     grids = members.groupBy("group").agg(
-        parts(F.when(F.col("is_target"), F.col("weight"))).alias("rows"),
-        parts(F.col("weight")).alias("columns"),
+        parts(F.when(F.col("is_target"), F.col("weight")), F.count_if("is_target")).alias("rows"),
+        parts(F.col("weight"), F.count("*") - 1).alias("columns"),
         F.count("*").alias("size"),
     )
     shared = materialise(grids.where((F.col("size") > 1) & (F.col("rows") > 0)).drop("size"))
