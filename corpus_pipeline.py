@@ -1,7 +1,9 @@
 """From raw documents to token shards: language, near duplicates, benchmarks, mix and output.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
-``sf_dir`` is the folder with ``documents.parquet`` and ``benchmark.parquet``.
+``sf_dir`` is the folder with ``documents.parquet`` and ``benchmark.parquet``. Every stage reads
+texts of any length to their end and turns no rows into no rows, and all but the last pass on other
+columns unchanged, whatever their names.
 """
 
 import argparse
@@ -9,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from unitbook.llm.decontamination import drop_contaminated
-from unitbook.llm.documents import read_table
+from unitbook.llm.documents import read_table, stored_order
 from unitbook.llm.language_id import keep_languages, learn_languages
 from unitbook.llm.mixing import cycled_weights, plan_mix
 from unitbook.llm.near_dedup import drop_near_duplicates
@@ -20,30 +22,49 @@ from unitbook.storage.snapshots import replace_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that resemble none of the languages that the documents are labelled with."""
-    return keep_languages(docs, learn_languages(docs))
+    """Drop the texts that resemble none of the languages that the documents are labelled with.
+
+    A null or empty text goes, and an unlabelled row is judged like any other. If no language can be
+    learned, because no labelled text has a letter, nothing can be judged and every row stays.
+    """
+    profiles = learn_languages(docs)
+    return keep_languages(docs, profiles) if profiles.languages else docs
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of texts that share 80% of their five-word shingles."""
+    """Keep the first of each group of texts that share 80% of their five-word shingles.
+
+    The first has the smallest id, with null last. Of repeated rows one stays. A text without words
+    is like no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    A null or empty text stays, and such an item matches nothing. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources weigh 5, 2, 1 in turn."""
+    """Take each document up to three times, so that the sources weigh 5, 2, 1 in turn.
+
+    The rows come in the order of the mix, in which any stretch has about those weights. Null is a
+    source like any other, a text without words is never taken, and repeated rows each count.
+    """
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).apply(docs)
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the token shards, and list each document as it is read back from them."""
-    return write_and_index(docs, output_dir)
+    """Write the token shards in the rows' stored order, and list each document as read back.
+
+    A null or empty text is the end id alone, and repeated rows and null ids are each written.
+    """
+    return write_and_index(docs, output_dir, order=stored_order())
 
 
 STAGES = [
