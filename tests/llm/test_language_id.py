@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +8,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import SYLLABLES, assert_passed_on, documents, odd_rows, prose
+from unitbook.llm.arrays import mix
 from unitbook.llm.language_id import Encoder, identify_languages, keep_languages, learn_languages
 
 
@@ -58,3 +61,36 @@ def test_vectors_bind_letters_in_order_and_bundle_by_adding():
     assert np.array_equal(abc, same)
     assert abs(abc @ reverse) < 0.1 * abc @ abc
     assert np.array_equal(Encoder().bundle(texts[2:], np.zeros(2, int))[0], reverse + xyz)
+
+
+@cache
+def letter_vector(letter: str, place: int) -> np.ndarray:
+    words = mix(mix(mix(np.array([ord(letter)]))) + np.arange(32, dtype=np.uint64))
+    return np.roll(1 - 2 * np.unpackbits(words.view(np.uint8)).astype(int), 8 * place)
+
+
+def text_vector(text: str) -> np.ndarray:
+    letters = " ".join("".join(it if it.isalpha() else " " for it in text.lower()).split())
+    grams = Counter(f" {letters} "[start : start + 3] for start in range(len(letters)))
+    return sum(
+        count.bit_length() * np.prod(list(map(letter_vector, gram, range(3))), axis=0)
+        for gram, count in grams.items()
+    )
+
+
+def test_cosines_are_those_of_plain_vectors_and_the_first_name_wins_a_tie(spark):
+    training = labelled_rows(3, 30)[:9]
+    training += [(doc_id, text, "at") for doc_id, text, language in training if language == "de"]
+    prototypes = {
+        name: sum(text_vector(text) for _, text, language in training if language == name)
+        for name in ("at", "de", "en", "ru")
+    }
+    rows = [(doc_id, f"{text.title()}, 12!") for doc_id, text, _ in labelled_rows(4, 8)[:12]]
+    expected = []
+    for doc_id, text in rows:
+        vector = text_vector(text) / np.linalg.norm(text_vector(text))
+        cosines = {name: vector @ it / np.linalg.norm(it) for name, it in prototypes.items()}
+        expected.append((doc_id, max(cosines, key=cosines.get), max(cosines.values())))
+    assert {language for _, language, _ in expected} == {"at", "en", "ru"}
+    profiles = learn_languages(documents(spark, training, "lang"))
+    assert_rows(identify_languages(documents(spark, rows), profiles), expected)

@@ -1,6 +1,9 @@
 """The ready-made corpus queries and the pipeline, on the sample corpus."""
 
+import hashlib
 import os
+import random
+import re
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -13,10 +16,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import assert_passed_on, documents, odd_rows
+from tests.llm.corpora import assert_passed_on, documents, odd_rows, rank
 from unitbook.definitions import sql_definition
 from unitbook.llm import queries
-from unitbook.llm.documents import read_table
+from unitbook.llm.documents import read_table, stored_order
 from unitbook.llm.token_shards import read_token_shards
 from unitbook.storage.scratch import materialise
 
@@ -59,9 +62,12 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 
 
 def test_the_model_beats_the_unigram_on_held_out_documents(spark, sample_dir):
-    held_out = queries.language_model_scores(spark, sample_dir).where("held_out")
-    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    scores = queries.language_model_scores(spark, sample_dir)
+    score, base_score = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert base_score < score < 0
+    rows = scores.collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 7 == 2) for row in rows)
+    assert rows[0].train_tokens == sum(row.n_tokens for row in rows if not row.held_out)
 
 
 def test_only_documents_with_secrets_have_spans(spark, sample_dir):
@@ -71,6 +77,33 @@ def test_only_documents_with_secrets_have_spans(spark, sample_dir):
     assert all(bool(row.spans) == ('token = "' in row.text) for row in rows)
 
 
+def test_secrets_are_counted_and_digested_like_plain_patterns_would(spark, tmp_path):
+    # These secrets are made up for the test.
+    parts = ["Password = 'abc123def'", "api_key:12345", f"TOKEN={'AKIA' + '7' * 16}", "AKIA7777"]
+    parts += ["0f" * 12, "0f" * 11 + "a", f'"secret": "{"ab" * 15}"', "é🏠", "plain words", "\n"]
+    rng = random.Random(0)
+    rows = [(doc_id, " ".join(rng.choices(parts, k=doc_id % 7))) for doc_id in range(60)]
+    name = "(?i:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?"
+    patterns = {
+        "assign": (name, r"[\w+/.=-]+", 6),
+        "access": ("", "AKIA[A-Z0-9]+", 20),
+        "hex": ("", "[0-9a-f]+", 24),
+    }
+    expected = []
+    for doc_id, text in rows:
+        found = [
+            (kind, *match.span(1))
+            for kind, (before, value, shortest) in patterns.items()
+            for match in re.finditer(f"{before}({value})", text, re.ASCII)
+            if len(match[1]) >= shortest
+        ]
+        listed = ",".join("%s:%d:%d" % span for span in sorted(found, key=lambda span: span[1]))
+        counts = (sum(span[0] == kind for span in found) for kind in patterns)
+        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans"), expected)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     sample = read_table(spark, sample_dir, "documents").where("length(text) > 1000 AND doc_id < 60")
     rows = rows_of(sample.select("doc_id", "text", "lang", "source"))
@@ -81,18 +114,26 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
         (5003, f"{rows[1][1][:300]} {item}", "en", "src0"),
         *((doc_id, text, None, None) for doc_id, text in odd_rows()),
     ]
-    docs, counts = documents(spark, rows, "lang", "source"), []
+    docs, counts, orders = documents(spark, rows, "lang", "source"), [], []
     for name, stage in corpus_pipeline.STAGES:
         result = materialise(stage(spark, docs, sample_dir))
         if name != "token_output":
             assert_passed_on(result, docs)
         docs = result
+        order = ["start"] if name == "token_output" else stored_order()
+        orders.append([row[-1] for row in sorted(rows_of(docs.select(*order, "doc_id")))])
         counts.append(Counter(doc_id for (doc_id,) in rows_of(docs.select("doc_id"))))
     identified, distinct, clean, mixed, written = counts
     assert 5001 not in identified and 9001 not in identified
     assert 5002 in identified.keys() - distinct.keys() and rows[0][0] in distinct
     assert 5003 in distinct.keys() - clean.keys()
     assert mixed.keys() <= clean.keys() and mixed != clean and written == mixed
+    assert orders[-1] == orders[-2] != sorted(orders[-1], key=rank)
+
+
+def test_a_corpus_without_labels_passes_the_language_stage_whole(spark, sample_dir):
+    docs = documents(spark, [(1, "some text", None), (2, None, "en")], "lang")
+    assert_rows(corpus_pipeline.keep_identified(spark, docs, sample_dir), rows_of(docs))
 
 
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
