@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import day
 from tests.compare import assert_rows
+from tests.event_log import logged_tasks
 from unitbook.storage.files import Folder
-from unitbook.storage.key_ranges import near_keys
+from unitbook.storage.key_ranges import FileBounds, near_keys, touched_files
 from unitbook.storage.keyed_table import KeyedTable
 from unitbook.storage.scratch import CHECKPOINT_DIR, materialise, materialised, scratch_scope
 from unitbook.storage.sheets import export_sheet, read_sheet
@@ -137,6 +138,33 @@ def test_key_ranges_hold_every_wanted_key(spark, data_type, step):
     assert step < 5000 or nearby.count() == 2
 
 
+@pytest.mark.parametrize(("data_type", "as_key"), [("bigint", int), ("string", "é{:04d}".format)])
+def test_exactly_the_files_around_a_wanted_key_are_touched(spark, data_type, as_key):
+    rng = random.Random(0)
+    spans = [(low, low + rng.randrange(12)) for low in rng.choices(range(100, 900), k=130)]
+    files = [FileBounds(str(span), *map(as_key, span), False) for span in spans]
+    files.append(FileBounds("nulls", None, None, True))
+    keys = [as_key(key) for key in rng.sample(range(1000), 60)]
+    expected = [it.file for it in files[:-1] if any(it.low <= key <= it.high for key in keys)]
+    for more, also in (([], []), ([None], ["nulls"])):
+        wanted = spark.createDataFrame(zip(keys + more), f"key {data_type}")
+        assert touched_files(files, wanted, "key") == expected + also
+    assert touched_files(files[-1:], wanted, "key") == ["nulls"]
+
+
+def test_the_rows_that_a_large_batch_reads_follow_the_files_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], file_rows=2500)
+    table.upsert(spark.range(300_000), "history")
+    for batch_keys in (0, 500, 5000):
+        # Three clusters, near both ends and the middle of the table.
+        key = (F.col("id") % 3 * 140_000 + F.col("id")).alias("id")
+        wanted = spark.range(batch_keys).select(key)
+        with logged_tasks(spark, tmp_path) as tasks:
+            assert table.lookup(wanted).count() == batch_keys
+        assert len(table.lookup(wanted).inputFiles()) <= 9 * bool(batch_keys)
+        assert sum(task.rows_from_files for task in tasks) <= 9 * 2500 + 5 * batch_keys
+
+
 def test_old_folders_expire_but_their_batches_stay_applied(spark, tmp_path):
     def opened() -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), ["id"], compact_after=3, keep_batches=2)

@@ -1,12 +1,61 @@
-"""Turning a batch's keys into a filter that Parquet can push down to its statistics."""
+"""Finding where a batch's keys can lie in sorted files: in which files, and on which pages.
 
+Files are chosen exactly, for any number of keys. Pages are left to Parquet's statistics, by a
+condition that has to stay small.
+"""
+
+from bisect import bisect_left
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from unitbook.operators.constants import unlisted_constant
 
 _LISTED_KEYS = 2000
 _RANGES = 64
 
 
+class FileBounds(NamedTuple):
+    """A file's lowest and highest key, which are null if it has only the null key."""
+
+    file: str
+    low: object
+    high: object
+    has_null: bool
+
+
+def file_bounds(rows: DataFrame, key: str) -> DataFrame:
+    """The :class:`FileBounds`, by name, of the files that ``rows`` are read from."""
+    return rows.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.min(key).alias("low"), F.max(key).alias("high"), F.some(F.isnull(key)).alias("has_null")
+    )
+
+
+def touched_files(files: Sequence[FileBounds], wanted: DataFrame, key: str) -> list[str]:
+    """The files between whose bounds, which may overlap, lies any ``key`` of ``wanted``.
+
+    The files' lowest keys cut all keys into stretches, and only the first wanted key of each comes
+    back from the executors. A file is touched if the first from its lowest on is in its bounds.
+    """
+    lows = sorted({file.low for file in files} - {None})
+    cuts = pa.array([lows], pa.list_(to_arrow_type(wanted.schema[key].dataType)))
+    keys = wanted.select(key, unlisted_constant(wanted.sparkSession, cuts).alias("_cuts"))
+    stretch = F.when(F.isnotnull(key), _count_up_to(F.col("_cuts"), len(lows), F.col(key)))
+    stretches = keys.select(key, stretch.alias("_stretch")).groupBy("_stretch")
+    found = {first for _, first in stretches.agg(F.min(key)).collect()}
+    firsts = sorted(found - {None})
+
+    def holds_a_value(file: FileBounds) -> bool:
+        place = len(firsts) if file.low is None else bisect_left(firsts, file.low)
+        return place < len(firsts) and firsts[place] <= file.high
+
+    return [it.file for it in files if holds_a_value(it) or (it.has_null and None in found)]
+
+
 def near_keys(wanted: DataFrame, key: str) -> Column:
     """A condition of bounded size on the column ``key`` that all its values in ``wanted`` meet.
 
@@ -22,6 +71,17 @@ def near_keys(wanted: DataFrame, key: str) -> Column:
     return _any([column.isNull(), *(column.between(low, high) for low, high in ranges)])
 
 
+def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array this long are at most ``value``, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.try_element_at(ascending, passed + step) <= value
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    steps = [1 << power for power in range(length.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _covering_ranges(ascending: list) -> list[tuple]:
     def gap(place: int) -> int:
         before, after = ascending[place - 1], ascending[place]

@@ -2,8 +2,9 @@
 
 Every batch is one folder, named ``<number>-<kind>-<batch>``, which appears in a single rename. A
 ``part`` holds only the rows that its batch changed, a ``merged`` folder all changes since the last
-``full`` one, and that the whole table. Files are sorted by key, so that Parquet's statistics narrow
-a lookup to a few pages. A batch thus costs what it touches and not what is stored.
+``full`` one, and that the whole table. Files are sorted by key, and a folder of several lists their
+bounds, so that a lookup opens only the files that can hold its keys, and reads only nearby pages of
+those. A batch thus costs what it touches and not what is stored.
 
 Folders are never altered, and outlive their use by some batches, so a reader keeps a consistent
 view while later batches arrive. A table has one writer at a time.
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from unitbook.storage.files import Draft, Folder
-from unitbook.storage.key_ranges import near_keys
+from unitbook.storage.key_ranges import FileBounds, file_bounds, near_keys, touched_files
 from unitbook.storage.scratch import staged
 
 _FULL, _MERGED, _PART = "full", "merged", "part"
 _NUMBER = "_batch_number"
 _DELETED = "_deleted"
 _EXPIRED = "_expired"
+_BOUNDS = "_bounds"
 _BATCH_NAME = r"[A-Za-z0-9][\w.-]*"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_MERGED}|{_PART})-({_BATCH_NAME})")
 # Changes must reach this share of the full copy before it is worth rewriting.
@@ -46,6 +48,7 @@ class KeyedTable:
     grown large beside the last one. With 0, which suits a small table, every batch writes a full
     copy. A folder expires ``keep_batches`` batches after it was last needed: it is removed if this
     object wrote it, and else set aside in ``.superseded``. Its batch's name is remembered for good.
+    No file has more than ``file_rows`` rows.
     """
 
     def __init__(
@@ -56,12 +59,15 @@ class KeyedTable:
         *,
         compact_after: int = 25,
         keep_batches: int = 25,
+        file_rows: int = 1_000_000,
     ) -> None:
         self.spark = spark
         self.keys = list(keys)
         self._folder = Folder(spark, path)
         self._compact_after = compact_after
         self._keep_batches = keep_batches
+        self._file_rows = file_rows
+        self._bounds: dict[str, list[FileBounds]] = {}
         self._schema: StructType | None = None
         self._written: dict[int, Draft] = {}
 
@@ -103,7 +109,8 @@ class KeyedTable:
         """The current rows whose keys, or the leading ones named ``by``, occur in ``wanted``."""
         commits, keys = self._live_commits(), list(by or self.keys)
         wanted = wanted.select(*keys).distinct()
-        nearby = self._scan(commits).where(near_keys(wanted, keys[0]))
+        nearby = self._scan(commits, self._paths_for(commits, wanted))
+        nearby = nearby.where(near_keys(wanted, keys[0]))
         matches = _filter_by(nearby, wanted, keys, "left_semi")
         return _visible(self._newest(matches) if len(commits) > 1 else matches)
 
@@ -174,7 +181,11 @@ class KeyedTable:
             content = content.repartitionByRange(*self.keys)
         content = content.withColumn(_NUMBER, F.lit(number)).sortWithinPartitions(*self.keys)
         with self._folder.staging_child() as draft:
-            content.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(str(draft))
+            writer = content.write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+            writer.option("maxRecordsPerFile", self._file_rows).parquet(str(draft))
+            if self._compact_after and len(draft.names()) > 1:
+                written = self.spark.read.schema(content.schema).parquet(str(draft))
+                file_bounds(written, self.keys[0]).write.parquet(f"{draft}/{_BOUNDS}/files")
             self._written[number] = draft.kept_as(self._folder / f"{number:08d}-{kind}-{batch}")
         self._schema = content.schema
         self._expire([each for each in commits if each.number <= number - self._keep_batches])
@@ -198,11 +209,25 @@ class KeyedTable:
             raise FileNotFoundError(f"No batch has been written to {self._folder}")
         return _needed(commits)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        paths = [commit.path for commit in commits]
-        self._schema = self._schema or self.spark.read.parquet(paths[-1]).schema
+    def _scan(self, commits: Sequence[_Commit], only: Sequence[str] | None = None) -> DataFrame:
+        paths = [commit.path for commit in commits] if only is None else only
+        self._schema = self._schema or self.spark.read.parquet(commits[-1].path).schema
         return self.spark.read.schema(self._schema).parquet(*paths)
 
+    def _paths_for(self, commits: Sequence[_Commit], wanted: DataFrame) -> list[str]:
+        """The folders that list no bounds, and those files of the others that may hold a key."""
+
+        def listed(folder: str) -> list[FileBounds]:
+            table = Folder(self.spark, f"{folder}/{_BOUNDS}/files")
+            rows = self.spark.read.parquet(str(table)).collect() if table.exists() else []
+            return [FileBounds(f"{folder}/{name}", *bounds) for name, *bounds in rows]
+
+        known, folders = self._bounds, [commit.path for commit in commits]
+        self._bounds = {it: known[it] if it in known else listed(it) for it in folders}
+        files = [file for bounds in self._bounds.values() for file in bounds]
+        touched = touched_files(files, wanted, self.keys[0]) if files else []
+        return [*(folder for folder, bounds in self._bounds.items() if not bounds), *touched]
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         # A key has at most one row per live folder, so these windows are small.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_NUMBER))
