@@ -195,8 +195,12 @@ def _booked_orders(registry: Registry) -> DataFrame:
     return registry.unit_orders.where(is_booked()).dropna(subset=["account_id", "business_date"])
 
 
-def _over_unit_moves(registry: Registry, compute: Callable[[Groups], DataFrame]) -> DataFrame:
+def _unit_moves(registry: Registry) -> DataFrame:
     moves = _booked_orders(registry).where(F.col("units") > 0)
     is_out = is_kind(SURRENDER).alias("is_out")
-    moves = moves.select(*_ACCOUNT, *_SEQUENCE, is_out, "units", "amount")
-    return over_groups(moves, _ACCOUNT, _SEQUENCE, compute, registry.statistics(UNIT_ORDERS))
+    return moves.select(*_ACCOUNT, *_SEQUENCE, is_out, "units", "amount")
+
+
+def _over_unit_moves(registry: Registry, compute: Callable[[Groups], DataFrame]) -> DataFrame:
+    known = registry.statistics(UNIT_ORDERS)
+    return over_groups(_unit_moves(registry), _ACCOUNT, _SEQUENCE, compute, known)
