@@ -54,7 +54,7 @@ def aligned_whole(text: str) -> tuple[int, int, list[tuple[int, int]], str]:
     by_bytes, by_pieces = libraries()
     a, b_ids = by_bytes.encode(f" {text}", add_special_tokens=False), by_pieces.encode(text)
     b_bytes = [
-        bytes([int(piece[3:5], 16)]) if by_pieces.is_byte(id_) else piece.replace("▁", " ").encode()
+        bytes.fromhex(piece[3:5]) if by_pieces.is_byte(id_) else piece.replace("▁", " ").encode()
         for id_, piece in zip(b_ids, by_pieces.encode(text, out_type=str))
     ]
     if b"".join(b_bytes) != f" {text}".encode():

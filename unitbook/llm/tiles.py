@@ -26,8 +26,8 @@ def with_grids(members: DataFrame, capacity: int) -> DataFrame:
     """Keep the members that have someone to meet, and add the shape of their group's grid.
 
     ``members`` has ``group``, a number ``member``, ``is_target`` and ``weight``. A tile gets
-    targets of about ``capacity`` in weight at most, and as much again of other members. Members that
-    are heavier than that get a row or a column each, and no more.
+    targets of about ``capacity`` in weight at most, and as much again of other members. Members
+    that are heavier get a row or a column each, and no more.
     """
 
     def parts(weight: Column, most: Column) -> Column:
