@@ -1,5 +1,3 @@
-import pytest
-
 from tests.builders import Book, day
 from tests.compare import assert_matches_definition, assert_rows, rows_of
 from unitbook import Registry

@@ -1,7 +1,6 @@
 import hmac
 
 import pyarrow.parquet as pq
-import pytest
 
 from tests.compare import assert_matches_definition, assert_rows
 from tests.event_log import logged_tasks

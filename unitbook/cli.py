@@ -10,7 +10,6 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from unitbook.concurrency import DEFAULT_CONCURRENCY
 from unitbook.period import Period, resolve_run_date
 from unitbook.plans.calendar import NoBusinessDayError, reporting_period
 from unitbook.ready_made import QUERIES, describe
