@@ -111,6 +111,15 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert compared[0] < 3 * len(rows)
 
 
+def test_cutting_crowds_to_the_end_changes_no_result(spark):
+    rng = random.Random(1)
+    lines = [f"Order {rng.randrange(10**5)} is on its way" for _ in range(160)]
+    lines += [edited(rng, line, rng.randint(1, 3)) for line in lines[:40]]
+    rows = [(number, "\n".join(lines[number::30])) for number in range(30)]
+    result = remove_repeated_lines(documents(spark, rows), tile_characters=1500, crowd_lines=4)
+    assert_rows(result, brute_force(rows, 2))
+
+
 def test_odd_rows_get_their_stated_results(spark):
     rows = odd_rows()
     texts = dict(rows)

@@ -12,7 +12,7 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     """
     if abs(len(first) - len(second)) > limit:
         return False
-    down, across = _differing_parts(_code_points(first), _code_points(second))
+    down, across = _differing_parts(code_points(first), code_points(second))
     width = 2 * limit + 1
     band, last_diagonal = (1 << width) - 1, 1 << (limit + len(down) - len(across))
     # In the first column, distances fall towards the main diagonal and rise below it.
@@ -30,7 +30,8 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
-def _code_points(text: str) -> np.ndarray:
+def code_points(text: str) -> np.ndarray:
+    """The numbers of a text's characters."""
     return np.frombuffer(text.encode("utf-32-le"), "<i4")
 
 

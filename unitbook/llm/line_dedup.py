@@ -8,7 +8,8 @@ key are verified by banded bit-parallel edit distance, inside the task that hold
 
 Copies collapse into their first occurrence before the search, so a frequent line costs no more
 than a rare one. Different lines that crowd under one key, as those made from a template do, are
-cut again into short segments and indexed by their rarest, which lie where the lines differ.
+cut again into short segments and indexed by their rarest, which lie where the lines differ. Where
+that part is so short that even these are common, :mod:`~unitbook.llm.crowds` goes on cutting it.
 """
 
 import hashlib
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitbook.llm import arrays
+from unitbook.llm.crowds import CROWD_LINES, split_crowds
 from unitbook.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from unitbook.llm.edit_distance import within_edits
 from unitbook.llm.segments import Substrings, coarse_substrings, fine_substrings
@@ -44,15 +46,19 @@ _POSITION = [*KEY, "line"]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, tile_characters: int = TILE_CHARACTERS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    tile_characters: int = TILE_CHARACTERS,
+    crowd_lines: int = CROWD_LINES,
 ) -> DataFrame:
     """Drop each line that lies within ``max_edits`` of an earlier line of the corpus.
 
     Lines end at line feeds, and edits count code points. A line is earlier if its ``doc_id`` is
     smaller or it comes before in the same text, whether or not it stays itself. Blank lines always
     stay and match nothing. Returns ``doc_id``, ``n_lines``, ``n_removed`` and the ``text`` that is
-    left. ``tile_characters`` bounds a task's memory and changes no result. Note that all lines of
-    up to ``max_edits`` characters are alike, so only the corpus's first such line stays.
+    left. Note that all lines of up to ``max_edits`` characters are alike, so only the corpus's
+    first such line stays. ``tile_characters`` bounds a task's memory, and ``crowd_lines`` is the
+    size down to which a group that overflows it is cut; neither changes a result.
 
     A null or empty text has no lines and comes back empty; long lines are compared in full.
     Repeated rows get the same answer. Different texts of one id are ordered by a hash, and a null
@@ -61,14 +67,17 @@ def remove_repeated_lines(
     if not 0 <= max_edits <= _MOST_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {_MOST_EDITS}")
     texts = keyed_texts(docs)
-    marked = texts.join(_novel_lines(texts.drop("doc_id"), max_edits, tile_characters), KEY, "left")
+    novel = _novel_lines(texts.drop("doc_id"), max_edits, tile_characters, crowd_lines)
+    marked = texts.join(novel, KEY, "left")
     schema = "n_lines bigint, n_removed bigint, text string"
     rebuilt = text_function(docs.sparkSession, _keep_lines, schema)("text", "novel")
     return marked.select("doc_id", rebuilt.alias("rebuilt")).select("doc_id", "rebuilt.*")
 
 
 @materialised
-def _novel_lines(texts: DataFrame, max_edits: int, tile_characters: int) -> DataFrame:
+def _novel_lines(
+    texts: DataFrame, max_edits: int, tile_characters: int, crowd_lines: int
+) -> DataFrame:
     """For each document, the numbers of its lines that are like no earlier one."""
     traits = "length int, parity bigint, keys array<bigint>"
     schema = f"{KEY_SCHEMA}, line int, {traits}, digest binary"
@@ -92,7 +101,8 @@ def _novel_lines(texts: DataFrame, max_edits: int, tile_characters: int) -> Data
         .withColumn("text", F.col("text")[F.col("line")])
     )
     if not wanted.where(F.array_max("wanted.rows") > 1).isEmpty():
-        candidates = _with_crowds_regrouped(materialise(candidates), max_edits, tile_characters)
+        stored = materialise(candidates)
+        candidates = _with_crowds_regrouped(stored, max_edits, tile_characters, crowd_lines)
     verify = partial(_later_of_similar, max_edits=max_edits)
     similar = map_tiles(candidates, verify, f"{KEY_SCHEMA}, line int")
 
@@ -110,7 +120,7 @@ def _groups(entries: DataFrame, tile_characters: int) -> DataFrame:
 
 
 def _with_crowds_regrouped(
-    candidates: DataFrame, max_edits: int, tile_characters: int
+    candidates: DataFrame, max_edits: int, tile_characters: int, crowd_lines: int
 ) -> DataFrame:
     """Replace the groups whose indexed lines overflow a tile by a finer join of their members."""
     is_crowded = F.col("rows") > 1
@@ -126,6 +136,7 @@ def _with_crowds_regrouped(
         "is_target", F.row_number().over(rarest_first) <= max_edits + 1
     )
     entries = materialise(chosen.drop("count")).unionByName(probes)
+    entries = split_crowds(entries, lines, max_edits, crowd_lines)
     regrouped = _groups(entries, tile_characters).join(lines, "member")
     return candidates.where(~is_crowded).unionByName(regrouped)
 
