@@ -192,13 +192,27 @@ def test_not_in_is_three_valued(spark, others, not_in):
     assert_rows(marked, zip(keys, not_in, [answer is not False for answer in not_in]))
 
 
-@pytest.mark.parametrize("task_edges", [0, 100])
-def test_components_follow_long_chains_stars_and_cycles(spark, task_edges):
+def test_components_follow_long_chains_stars_and_cycles(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(node, 1000) for node in range(1001, 1400)]
     cycle = [(-1, -2), (-2, -3), (-3, -1), (-1, -3)]
     edges = spark.createDataFrame([*chain, *star, *cycle, (5000, 5000)], "a bigint, b bigint")
     found = defaultdict(list)
-    for node, component in sorted(rows_of(connected_components(edges, task_edges))):
+    for node, component in sorted(rows_of(connected_components(edges))):
         found[component].append(node)
     assert sorted(found.values()) == [[-3, -2, -1], [*range(301)], [*range(1000, 1400)]]
+
+
+def test_components_need_neither_python_nor_a_single_task(spark, configure, written_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    edges = spark.range(20).selectExpr("id AS a", "id + 2 AS b")
+    labels = dict(rows_of(connected_components(edges)))
+    assert labels == {node: labels[node % 2] for node in range(22)} and labels[0] != labels[1]
+    steps = ("Coalesce", "SinglePartition", "Arrow")
+    assert not [step for step in steps for plan in written_plans if step in plan]
+
+
+def test_a_graph_without_proper_edges_has_no_components(spark):
+    edges = spark.createDataFrame([(1, 1), (2, None)], "a bigint, b bigint")
+    assert_rows(connected_components(edges), [])
+    assert_rows(connected_components(edges.limit(0)), [])

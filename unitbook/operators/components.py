@@ -6,37 +6,32 @@ ranks first, and edges inside the merged nodes drop out. The graph shrinks by a
 per pass whatever its shape, so even a long chain needs only logarithmically many passes.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitbook.operators.joins import join_parent
 from unitbook.storage.scratch import materialise, materialised
 
-# A contracted graph of at most so many edges is not worth further passes over the cluster.
-TASK_EDGES = 100_000
-
 
 @materialised
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``, giving ``(node, component)``.
 
     A component is named by one of its nodes. A node without an edge to another is left out.
-    The edges of a hub and the members of a giant component are spread over many tasks. Once
-    contraction has left no more than ``task_edges``, one task joins up that remainder.
+    The edges of a hub and the members of a giant component are spread over many tasks. Graphs of
+    every size are contracted on the cluster until no edge is left.
     """
     merges = []
     edges = materialise(_proper_edges(edges))
     for seed in count():
         merges.append(materialise(_choose_representatives(edges, seed)))
         edges = materialise(_contract(edges, merges[-1]))
-        if edges.count() <= task_edges:
+        if edges.isEmpty():
             break
 
-    labels = materialise(_label_in_one_task(edges))
+    labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
         later = labels.toDF("representative", "component")
         labels = join_parent(merge, later, "representative", "left", row_id="node").select(
@@ -65,25 +60,3 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     moved = join_parent(edges, representatives.toDF("a", "new_a"), "a", row_id="b")
     moved = join_parent(moved, representatives.toDF("b", "new_b"), "b", row_id="a", keys_of=edges)
     return _proper_edges(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    """Union-find. The function is local so that executors do not need this package."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node: object) -> object:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                lower, higher = sorted((root(a), root(b)))
-                parents[higher] = lower
-        if parents:
-            yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
-
-    return edges.coalesce(1).mapInArrow(label, edges.schema).toDF("node", "component")
