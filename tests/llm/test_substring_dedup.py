@@ -6,8 +6,11 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, rank, words_of
 from unitbook.llm.arrays import mix, run_starts
-from unitbook.llm.recompression import window_anchors
-from unitbook.llm.substring_dedup import remove_repeated_passages
+from unitbook.llm.documents import keyed_texts
+from unitbook.llm.naming import live_stretches
+from unitbook.llm.recompression import Parse
+from unitbook.llm.substring_dedup import ROUNDS, remove_repeated_passages
+from unitbook.operators.skew import HEAVY_KEY_ROWS
 
 
 def brute_force(rows, window):
@@ -60,6 +63,27 @@ def test_the_same_words_go_as_with_a_dictionary_of_windows(spark, window, group_
     check(spark, patchwork_rows(window), window, group_words=group_words)
 
 
+def test_one_round_with_salted_names_gives_the_same_result(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(HEAVY_KEY_ROWS, 20)
+    check(spark, patchwork_rows(50), 50, rounds=1)
+
+
+def test_naming_gives_up_the_windows_that_no_other_document_can_have(spark):
+    def own(doc_id, side):
+        return [f"{side}{doc_id}-{place}" for place in range(300)]
+
+    passage = [f"shared{place}" for place in range(80)]
+    rows = [(n, " ".join(own(n, "before") + passage + own(n, "after"))) for n in (1, 2)]
+    texts = keyed_texts(documents(spark, [*rows, (3, " ".join(own(3, "alone") * 2))]))
+    anchors = {1: {}, 2: {}, 3: {}}
+    for stretch in live_stretches(texts.drop("doc_id"), 50, rounds=2).collect():
+        places = range(stretch.first, stretch.first + stretch.windows)
+        anchors[stretch["_id"]].update(dict.fromkeys(places, stretch.anchor))
+    assert all(anchors[1][place] == anchors[2][place] for place in range(300, 331))
+    assert len(anchors[1]) < 70 and len(anchors[2]) < 70 and not anchors[3]
+
+
 def test_odd_rows_get_their_stated_results(spark):
     check(spark, odd_rows(), 50)
 
@@ -73,6 +97,17 @@ def test_no_rows_give_no_rows(spark):
     assert_rows(remove_repeated_passages(documents(spark, [])), [])
 
 
+def window_anchors(words, window):
+    """The anchor of each window of one text, when the dictionary has all its symbols."""
+    parse = Parse.of_words(words, np.array([len(words)]), window)
+    for number in range(1, ROUNDS + 1):
+        parse = parse.merged(number)
+        entries = parse.definitions().flatten().to_numpy()
+        parse = parse.named(number, np.zeros_like(entries), np.arange(len(entries)), entries)
+    assert len(parse.anchors) == len(words) - window + 1
+    return parse.anchors
+
+
 @pytest.mark.parametrize("alphabet", [1, 2, 3, 10, 1000])
 def test_equal_windows_have_one_anchor_whatever_surrounds_them(alphabet):
     rng, anchors = np.random.default_rng(alphabet), {}
@@ -81,7 +116,7 @@ def test_equal_windows_have_one_anchor_whatever_surrounds_them(alphabet):
         start, (before, after) = rng.integers(300), rng.integers(40, size=2)
         noise = rng.integers(alphabet + 1, size=80)
         words = np.concatenate([noise[:before], passage[start : start + 90], noise[80 - after :]])
-        for place, anchor in enumerate(window_anchors(mix(words), 50)[:-49]):
+        for place, anchor in enumerate(window_anchors(mix(words), 50)):
             assert anchors.setdefault(words[place : place + 50].tobytes(), anchor) == anchor
 
 

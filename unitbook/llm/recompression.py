@@ -1,8 +1,8 @@
 """Recompression: a parse that gives equal passages equal symbols, wherever they stand.
 
 Each round replaces runs of one symbol, and then pairs of a "left" and a "right" symbol, by new
-symbols (Jeż, "Recompression: a simple and powerful technique for word equations", 2016). Names and
-sides are hashes of what a symbol is made of, so all tasks agree on them without a dictionary.
+symbols (Jeż, "Recompression: a simple and powerful technique for word equations", 2016). This
+module has a task's part of a round; :mod:`~unitbook.llm.naming` names the symbols over the corpus.
 
 Near its ends a passage parses according to its surroundings. Every symbol therefore carries its
 *context*, the range of words that were looked at in making it: any text that has those words has
@@ -10,109 +10,235 @@ that symbol there. The symbols whose context lies inside a window are its *inter
 they are the same for every occurrence of the window.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from unitbook.llm import arrays
 from unitbook.llm.arrays import mix
 
-# A round shortens a text by a quarter, so after these a symbol has about 18 words.
-_ROUNDS = 10
+PARSE_SCHEMA = "symbols binary, stretches array<struct<anchor: bigint, first: int, windows: int>>"
+
 # A symbol of this many words is rare enough by chance, and longer ones are not preferred.
 _TELLING_WORDS = 8
 _LENGTH_SHIFT = 60
+# A longer run of windows with one anchor goes on in a new stretch.
+_STRETCH_WINDOWS = 1024
+# A position has the number of a text above these bits, and the place of a word in them.
+_PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
+_STORED_SYMBOL = np.dtype(
+    [
+        ("name", "<u8"),
+        ("first_word", "<u2"),
+        ("last_word", "<u2"),
+        ("place", "<i4"),
+        ("words", "<i4"),
+        ("context_before", "<i4"),
+        ("context_after", "<i4"),
+        ("is_new", "?"),
+    ]
+)
 
 
 class _Symbols(NamedTuple):
-    """A sequence of symbols: symbol ``i`` spans the words from ``bounds[i]`` to the next bound."""
+    """Symbols in order of position, with a short hash of the word at each end of them."""
 
     names: np.ndarray
-    bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     context_starts: np.ndarray
     context_ends: np.ndarray
+    first_words: np.ndarray
+    last_words: np.ndarray
+    is_new: np.ndarray
+
+    def take(self, places: np.ndarray) -> _Symbols:
+        return _Symbols(*(column.take(places) for column in self))
 
+    def touches_next(self) -> np.ndarray:
+        return self.ends[:-1] == self.starts[1:]
 
-def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """For the window that starts at each of these word hashes, one of its interior symbols.
 
-    The choice prefers long symbols and then goes by name, so equal windows always choose alike
-    and overlapping ones mostly do. A window with no merged interior symbol takes its first word.
+@dataclass(frozen=True)
+class Parse:
+    """The windows of some texts that may still repeat, and the symbols that lie in them.
+
+    Each such *live* window has an *anchor*: of its interior symbols so far, a long one, and then
+    the one of highest name. Equal windows choose alike, and overlapping ones mostly do. A window
+    with no merged interior symbol takes its first word.
     """
-    places = np.arange(len(words) + 1, dtype=np.int32)
-    symbols = _Symbols(words, places, places[:-1], places[1:])
-    # Row k holds offers to the 2**k windows that start from each place.
-    offers = np.zeros((window.bit_length(), len(words)), np.uint64)
-    offers[0] = words >> (64 - _LENGTH_SHIFT)
-    for salt in mix(np.arange(_ROUNDS if len(words) else 0)):
-        symbols, merged = _merge_runs(symbols, words, salt)
-        _offer(offers, symbols, merged, window)
-        symbols, merged = _merge_pairs(symbols, ~salt)
-        _offer(offers, symbols, merged, window)
-    for level in range(len(offers) - 1, 0, -1):
-        half, wide, narrow = 1 << (level - 1), offers[level], offers[level - 1]
-        np.maximum(narrow, wide, out=narrow)
-        np.maximum(narrow[half:], wide[:-half], out=narrow[half:])
-    return offers[0]
-
-
-def _merge_runs(
-    symbols: _Symbols, words: np.ndarray, salt: np.uint64
-) -> tuple[_Symbols, np.ndarray]:
-    """A symbol looks at both neighbours. One word of each mostly shows that it is different."""
-    names, bounds, context_starts, context_ends = symbols
-    starts = np.minimum(context_starts, bounds[:-1] - 1)
-    ends = np.maximum(context_ends, bounds[1:] + 1)
-    first_words, last_words = words.take(bounds[:-1]), words.take(bounds[1:] - 1)
-    like_next = np.flatnonzero(first_words[:-1] == first_words[1:])
-    like_previous = np.flatnonzero(last_words[:-1] == last_words[1:]) + 1
+
+    texts: int
+    window: int
+    symbols: _Symbols
+    live: np.ndarray
+    anchors: np.ndarray
+
+    @classmethod
+    def of_words(cls, hashes: np.ndarray, counts: np.ndarray, window: int) -> Parse:
+        """Texts of ``counts`` words before any round: words are symbols and all windows live."""
+        firsts, fitting = np.arange(len(counts)) << _PLACE_BITS, np.maximum(counts - window + 1, 0)
+        starts, marks = arrays.ranges(firsts, counts), hashes.astype(np.uint16)
+        ends, is_new = starts + 1, np.zeros(len(hashes), bool)
+        symbols = _Symbols(hashes, starts, ends, starts, ends, marks, marks, is_new)
+        first_words = hashes[arrays.ranges(arrays.offsets_of(counts)[:-1], fitting)]
+        anchors = first_words >> (64 - _LENGTH_SHIFT)
+        return cls(len(counts), window, symbols, arrays.ranges(firsts, fitting), anchors)
+
+    @classmethod
+    def of_columns(cls, rows: pa.RecordBatch, window: int) -> Parse:
+        """The reverse of :meth:`columns`."""
+        firsts = np.arange(len(rows)) << _PLACE_BITS
+        data, bounds = arrays.bytes_of(rows["symbols"])
+        stored = data.view(_STORED_SYMBOL)
+        starts = np.repeat(firsts, np.diff(bounds) // stored.itemsize) + stored["place"]
+        ends = starts + stored["words"]
+        context = starts - stored["context_before"], ends + stored["context_after"]
+        marks = stored["first_word"], stored["last_word"], stored["is_new"]
+        symbols = _Symbols(stored["name"], starts, ends, *context, *marks)
+
+        stretches = rows["stretches"]
+        anchors, places, windows = (field.to_numpy() for field in stretches.flatten().flatten())
+        heads = np.repeat(firsts, stretches.value_lengths().to_numpy()) + places
+        anchors = np.repeat(anchors.view(np.uint64), windows)
+        return cls(len(rows), window, symbols, arrays.ranges(heads, windows), anchors)
+
+    def columns(self) -> dict[str, pa.Array]:
+        """A row of ``PARSE_SCHEMA`` for each text. A stretch is live windows with one anchor."""
+        symbols = self.symbols
+        stored = np.empty(len(symbols.names), _STORED_SYMBOL)
+        stored["name"], stored["is_new"] = symbols.names, symbols.is_new
+        stored["first_word"], stored["last_word"] = symbols.first_words, symbols.last_words
+        stored["place"] = symbols.starts & _PLACE_MASK
+        stored["words"] = symbols.ends - symbols.starts
+        stored["context_before"] = symbols.starts - symbols.context_starts
+        stored["context_after"] = symbols.context_ends - symbols.ends
+        sizes = np.bincount(symbols.starts >> _PLACE_BITS, minlength=self.texts) * stored.itemsize
+
+        skipped = self.live - np.arange(len(self.live))
+        heads = arrays.run_starts(skipped, self.anchors, self.live // _STRETCH_WINDOWS)
+        firsts, windows = self.live[heads], np.diff(heads, append=len(self.live))
+        fields = [self.anchors[heads].view(np.int64), firsts & _PLACE_MASK, windows]
+        stretches = pa.StructArray.from_arrays(fields, ["anchor", "first", "windows"])
+        return {
+            "symbols": arrays.binaries_from(stored.view(np.uint8), arrays.offsets_of(sizes)),
+            "stretches": arrays.lists_from(stretches, firsts >> _PLACE_BITS, self.texts),
+        }
+
+    def merged(self, round_number: int) -> Parse:
+        """With runs and then pairs replaced by new symbols, which still have to be named."""
+        salt = _salt(round_number)
+        symbols = self.symbols._replace(is_new=np.zeros_like(self.symbols.is_new))
+        return replace(self, symbols=_merge_pairs(_merge_runs(symbols, salt), ~salt))
+
+    def definitions(self) -> pa.Array:
+        """For each text, a hash of the parts of each new symbol that is interior to a window."""
+        new, _, _ = self._new_interior()
+        hashes = pa.array(self.symbols.names[new].view(np.int64))
+        return arrays.lists_from(hashes, self.symbols.starts[new] >> _PLACE_BITS, self.texts)
+
+    def named(
+        self, round_number: int, owners: np.ndarray, places: np.ndarray, entries: np.ndarray
+    ) -> Parse:
+        """With the dictionary's ``entries`` for these texts and places of :meth:`definitions`.
+
+        No other text has a symbol that gets no entry, so the windows around it cannot repeat. They
+        are given up, and so are the symbols which then lie in no live window.
+        """
+        new, firsts, ends = self._new_interior()
+        found = np.searchsorted(self.symbols.starts[new], owners << _PLACE_BITS) + places
+        shared, names = new[found], self.symbols.names.copy()
+        names[shared] = mix(entries.view(np.uint64) ^ _salt(round_number))
+        symbols = self.symbols._replace(names=names)
+
+        lengths = np.minimum(symbols.ends[shared] - symbols.starts[shared], _TELLING_WORDS)
+        ranks = lengths.astype(np.uint64) << _LENGTH_SHIFT | names[shared] >> (64 - _LENGTH_SHIFT)
+        anchors = _raised(self.anchors, firsts[found], ends[found], ranks)
+
+        stays = ~arrays.covered(np.delete(firsts, found), np.delete(ends, found), len(self.live))
+        live = self.live[stays]
+        passed = np.searchsorted(live, symbols.starts - self.window, "right")
+        needed = np.flatnonzero(np.searchsorted(live, symbols.ends) > passed)
+        return replace(self, symbols=symbols.take(needed), live=live, anchors=anchors[stays])
+
+    def _new_interior(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The new symbols that are interior to live windows, and the range of these for each."""
+        new = np.flatnonzero(self.symbols.is_new)
+        firsts = np.searchsorted(self.live, self.symbols.context_ends[new] - self.window)
+        ends = np.searchsorted(self.live, self.symbols.context_starts[new], "right")
+        is_interior = ends > firsts
+        return new[is_interior], firsts[is_interior], ends[is_interior]
+
+
+def _salt(round_number: int) -> np.uint64:
+    return mix(np.array([round_number]))[0]
+
+
+def _merge_runs(symbols: _Symbols, salt: np.uint64) -> _Symbols:
+    """A symbol looks at both neighbours. One word of each mostly shows that it is different.
+
+    The context of a symbol beside a gap thus reaches into the gap, which is in no live window.
+    """
+    names, first_words, last_words = symbols.names, symbols.first_words, symbols.last_words
+    touches = symbols.touches_next()
+    starts = np.minimum(symbols.context_starts, symbols.starts - 1)
+    ends = np.maximum(symbols.context_ends, symbols.ends + 1)
+    like_next = np.flatnonzero(touches & (first_words[:-1] == first_words[1:]))
+    like_previous = np.flatnonzero(touches & (last_words[:-1] == last_words[1:])) + 1
     for unsure, neighbour in ((like_next, like_next + 1), (like_previous, like_previous - 1)):
-        starts[unsure] = np.minimum(starts[unsure], context_starts[neighbour])
-        ends[unsure] = np.maximum(ends[unsure], context_ends[neighbour])
-    return _merge(_Symbols(names, bounds, starts, ends), names[:-1] == names[1:], salt)
+        starts[unsure] = np.minimum(starts[unsure], symbols.context_starts[neighbour])
+        ends[unsure] = np.maximum(ends[unsure], symbols.context_ends[neighbour])
+    widened = symbols._replace(context_starts=starts, context_ends=ends)
+    return _merge(widened, touches & (names[:-1] == names[1:]), salt)
 
 
-def _merge_pairs(symbols: _Symbols, salt: np.uint64) -> tuple[_Symbols, np.ndarray]:
+def _merge_pairs(symbols: _Symbols, salt: np.uint64) -> _Symbols:
     """A left symbol looks only at the next one, and a right symbol only at the one before."""
-    names, bounds, context_starts, context_ends = symbols
-    is_left = mix(names ^ salt).view(np.int64) < 0
-    # What lies beyond the ends of the sequence is unknown, and in no window.
-    size = bounds[-1]
-    starts = np.concatenate([[-1], context_starts, [size]], dtype=np.int32)
-    ends = np.concatenate([[0], context_ends, [size + 1]], dtype=np.int32)
-    neighbours = np.arange(len(names)) + 2 * is_left
-    starts = np.minimum(context_starts, starts.take(neighbours))
-    ends = np.maximum(context_ends, ends.take(neighbours))
-    return _merge(_Symbols(names, bounds, starts, ends), is_left[:-1] & ~is_left[1:], salt)
-
-
-def _merge(
-    symbols: _Symbols, joins_next: np.ndarray, salt: np.uint64
-) -> tuple[_Symbols, np.ndarray]:
-    """The sequence after joining symbols to their successors, and the places of the new ones."""
+    is_left, touches = mix(symbols.names ^ salt).view(np.int64) < 0, symbols.touches_next()
+    looks_ahead, next_looks_back = touches & is_left[:-1], touches & ~is_left[1:]
+    neighbours = np.arange(len(is_left))
+    neighbours[:-1] += looks_ahead
+    neighbours[1:] -= next_looks_back
+    widened = symbols._replace(
+        context_starts=np.minimum(symbols.context_starts, symbols.context_starts.take(neighbours)),
+        context_ends=np.maximum(symbols.context_ends, symbols.context_ends.take(neighbours)),
+    )
+    return _merge(widened, looks_ahead & next_looks_back, salt)
+
+
+def _merge(symbols: _Symbols, joins_next: np.ndarray, salt: np.uint64) -> _Symbols:
+    """The sequence after joining symbols to their successors, each under a hash of its parts."""
     followers = np.flatnonzero(joins_next) + 1
     if not len(followers):
-        return symbols, followers
+        return symbols
     edges = np.flatnonzero(np.concatenate([[True], ~joins_next, [True]]))
-    heads, merged = edges[:-1], followers - np.arange(1, len(followers) + 1)
-    names = symbols.names.take(heads)
-    starts, ends = symbols.context_starts.take(heads), symbols.context_ends.take(heads)
-    np.add.at(names, merged, mix(symbols.names.take(followers) + salt))
-    np.minimum.at(starts, merged, symbols.context_starts.take(followers))
-    np.maximum.at(ends, merged, symbols.context_ends.take(followers))
-    names[merged] = mix(names.take(merged))
-    return _Symbols(names, symbols.bounds.take(edges), starts, ends), merged
-
-
-def _offer(offers: np.ndarray, symbols: _Symbols, new: np.ndarray, window: int) -> None:
-    """Offer new symbols to the windows that hold their context, as two overlapping runs."""
-    firsts = np.maximum(symbols.context_ends.take(new) - window, 0)
-    counts = symbols.context_starts.take(new) - firsts + 1
-    fits = np.flatnonzero(counts > 0)
-    new, firsts, counts = new.take(fits), firsts.take(fits), counts.take(fits)
-    lengths = np.minimum(symbols.bounds.take(new + 1) - symbols.bounds.take(new), _TELLING_WORDS)
-    ranks = lengths.astype(np.uint64) << _LENGTH_SHIFT
-    ranks |= symbols.names.take(new) >> (64 - _LENGTH_SHIFT)
-    levels = np.frexp(counts)[1].astype(np.int64) - 1
-    cells = levels * offers.shape[1] + firsts
-    np.maximum.at(offers.reshape(-1), cells, ranks)
-    np.maximum.at(offers.reshape(-1), cells + counts - (1 << levels), ranks)
+    joined, new = symbols.take(edges[:-1]), followers - np.arange(1, len(followers) + 1)
+    np.add.at(joined.names, new, mix(symbols.names[followers] + salt))
+    np.minimum.at(joined.context_starts, new, symbols.context_starts[followers])
+    np.maximum.at(joined.context_ends, new, symbols.context_ends[followers])
+    tails = edges[new + 1] - 1
+    joined.names[new], joined.is_new[new] = mix(joined.names[new]), True
+    joined.ends[new], joined.last_words[new] = symbols.ends[tails], symbols.last_words[tails]
+    return joined
+
+
+def _raised(
+    values: np.ndarray, firsts: np.ndarray, ends: np.ndarray, floors: np.ndarray
+) -> np.ndarray:
+    """The values, each raised to the highest floor of the half-open ranges that hold it."""
+    levels = np.frexp(ends - firsts)[1].astype(np.int64) - 1
+    # Row k holds floors for the 2**k values from each place, and two such runs make up a range.
+    table = np.zeros((levels.max(initial=0) + 1, len(values)), np.uint64)
+    table[0] = values
+    for places in (firsts, ends - (1 << levels)):
+        np.maximum.at(table.reshape(-1), levels * len(values) + places, floors)
+    for level in range(len(table) - 1, 0, -1):
+        half, wide, narrow = 1 << (level - 1), table[level], table[level - 1]
+        np.maximum(narrow, wide, out=narrow)
+        np.maximum(narrow[half:], wide[:-half], out=narrow[half:])
+    return table[0]

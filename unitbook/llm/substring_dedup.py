@@ -1,9 +1,10 @@
 """Removing long passages that an earlier document already has.
 
-1. Recompression gives every window an *anchor*, a high-level symbol that all its occurrences
-   share. Consecutive windows with one anchor form a *stretch*, and only stretches are shuffled.
-2. A stretch whose anchor no other document has cannot repeat. That settles most of the corpus.
-3. The words of the other stretches meet by anchor, where their windows are compared in full.
+1. Rounds of recompression name runs and pairs over the whole corpus. A window around a symbol that
+   no other document has cannot repeat. That settles most of the corpus.
+2. Every other window has an *anchor*, a high-level symbol that all its occurrences share.
+   Consecutive windows with one anchor form a *stretch*.
+3. The words of the stretches meet by anchor, where their windows are compared in full.
 4. A very common anchor is dealt over several tasks. The windows that come first in their own task
    then meet again, by their SHA-256.
 """
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from unitbook.llm import arrays
 from unitbook.llm.documents import KEY, KEY_SCHEMA, NULL_ID, keyed_texts
+from unitbook.llm.naming import live_stretches
 from unitbook.llm.passages import without_spans
-from unitbook.llm.recompression import window_anchors
 from unitbook.llm.tasks import Columns, columns_at, map_batches, map_chunks, whole_groups
 from unitbook.llm.words import WHITESPACE, Words
 from unitbook.operators.joins import join_parent
@@ -28,21 +29,22 @@ from unitbook.storage.scratch import materialise, materialised
 WINDOW_WORDS = 50
 # An anchor whose stretches have more words than this is dealt over several tasks.
 GROUP_WORDS = 100_000
-
-# A longer run of windows with one anchor goes on in a new stretch.
-_STRETCH_WINDOWS = 1024
-# The parse goes over its arrays many times, which is fastest while they fit the processor's cache.
-_PARSE_BYTES = 1 << 18
+# A round shortens a text by a quarter, so after these a window has a symbol of about six words.
+ROUNDS = 4
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW_WORDS, group_words: int = GROUP_WORDS
+    docs: DataFrame,
+    window: int = WINDOW_WORDS,
+    group_words: int = GROUP_WORDS,
+    rounds: int = ROUNDS,
 ) -> DataFrame:
     """Cut from each text every ``window`` consecutive words that a smaller ``doc_id`` also has.
 
     Words are parted by ASCII whitespace and compared exactly. Windows are judged on the input, not
     on what is left of it. Returns ``doc_id``, ``n_words``, ``n_removed`` and the ``text``, in
-    which all else stays as it was. ``group_words`` spreads the work and changes no result.
+    which all else stays as it was. ``group_words`` spreads the work, and more ``rounds`` leave
+    fewer windows to compare; neither changes a result.
 
     A null text comes back empty, and long texts are searched to their end. A repeat within one
     document, or between rows that share an id, repeated rows among them, is left alone. A null id
@@ -50,17 +52,19 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be at least one word")
+    if rounds < 1:
+        raise ValueError("rounds must be at least one")
     texts = keyed_texts(docs)
-    marked = texts.join(_repeated_spans(texts, window, group_words), KEY, "left")
+    marked = texts.join(_repeated_spans(texts, window, group_words, rounds), KEY, "left")
     cut = without_spans(docs.sparkSession, WHITESPACE)
     return marked.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
 @materialised
-def _repeated_spans(texts: DataFrame, window: int, group_words: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, group_words: int, rounds: int) -> DataFrame:
     """The ``spans`` of words to remove, for the documents that have any."""
     texts = texts.drop("doc_id")
-    wanted = _shared_stretches(texts, window, group_words)
+    wanted = _shared_stretches(texts, window, group_words, rounds)
     stretches = map_chunks(
         texts.join(wanted, KEY),
         partial(_cut_stretches, window=window),
@@ -82,11 +86,9 @@ def _repeated_spans(texts: DataFrame, window: int, group_words: int) -> DataFram
 
 
 @materialised
-def _shared_stretches(texts: DataFrame, window: int, group_words: int) -> DataFrame:
+def _shared_stretches(texts: DataFrame, window: int, group_words: int, rounds: int) -> DataFrame:
     """For each document, the ``stretches`` whose anchor another has too, and where they meet."""
-    schema = f"{KEY_SCHEMA}, anchor bigint, first int, windows int"
-    parse = partial(_find_stretches, window=window)
-    stretches = materialise(map_chunks(texts, parse, schema, _PARSE_BYTES))
+    stretches = live_stretches(texts, window, rounds)
     anchors = stretches.groupBy("anchor").agg(
         (F.min("_id") < F.max("_id")).alias("is_shared"),
         F.ceil(F.sum(F.col("windows") + window - 1) / group_words).alias("parts"),
@@ -103,20 +105,6 @@ def _shared_stretches(texts: DataFrame, window: int, group_words: int) -> DataFr
     return candidates.groupBy(*KEY).agg(F.collect_set(stretch).alias("stretches"))
 
 
-def _find_stretches(chunk: pa.RecordBatch, window: int) -> Columns:
-    words = Words.split(chunk["text"])
-    owners, places = _windows(words, window)
-    # The chunk is parsed as one sequence, since no window's anchor depends on what lies around it.
-    anchors = window_anchors(words.hashes, window)[words.offsets[owners] + places]
-    heads = arrays.run_starts(owners, anchors, places // _STRETCH_WINDOWS)
-    return {
-        **columns_at(chunk, KEY, owners[heads]),
-        "anchor": anchors[heads].view(np.int64),
-        "first": places[heads],
-        "windows": np.diff(heads, append=len(places)),
-    }
-
-
 def _cut_stretches(chunk: pa.RecordBatch, window: int) -> Columns:
     words, stretches = Words.split(chunk["text"]), chunk["stretches"]
     owners = arrays.owners_of(stretches.value_lengths().to_numpy())
