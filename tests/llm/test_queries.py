@@ -92,7 +92,7 @@ def test_secrets_are_counted_and_digested_like_plain_patterns_would(spark, tmp_p
     expected = []
     for doc_id, text in rows:
         found = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (before, value, shortest) in patterns.items()
             for match in re.finditer(f"{before}({value})", text, re.ASCII)
             if len(match[1]) >= shortest
@@ -104,6 +104,17 @@ def test_secrets_are_counted_and_digested_like_plain_patterns_would(spark, tmp_p
     assert_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans"), expected)
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # These secrets are made up for the test.
+    rows = [(1, f'é🏠 Token = "{"0f" * 12}"'), (2, "password=short"), (3, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path))
+    spans = "assign:3:36,hex:12:36"
+    some, none = (hashlib.sha256(text.encode()).hexdigest() for text in (spans, ""))
+    assert_rows(found.drop("spans"), [(1, 1, 0, 1, some), (2, 0, 0, 0, none), (3, 0, 0, 0, none)])
+    assert set(spans.split(",")) <= set(found.where("doc_id = 1").first().spans.split(","))
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     sample = read_table(spark, sample_dir, "documents").where("length(text) > 1000 AND doc_id < 60")
     rows = rows_of(sample.select("doc_id", "text", "lang", "source"))
