@@ -11,6 +11,7 @@ from tests.builders import day
 from tests.compare import assert_rows, connect
 from unitbook import Period, Registry
 from unitbook.analytics import queries
+from unitbook.audits import queries as audits
 from unitbook.audits.orders import quarantine_orders
 from unitbook.defaults import YEAR_END
 from unitbook.lookups.totals import contact_coverage
@@ -268,3 +269,16 @@ def test_every_order_is_either_clean_or_in_quarantine(spark, messy_dir, tmp_path
     clean, quarantine = quarantine_orders(registry, str(tmp_path / "orders"))
     assert not clean.isEmpty() and not quarantine.isEmpty()
     assert_rows(clean.union(quarantine.drop("reasons")), registry.unit_orders.collect())
+
+
+def test_orders_are_validated_without_being_sorted_or_shuffled(book, run, configure, written_plans):
+    # The accounts are too many to broadcast, and the ids that name none of them are not.
+    configure("spark.sql.autoBroadcastJoinThreshold", 32_000)
+    accounts = [book.account() for _ in range(30_000)]
+    book.add("business_days", business_date="2024-12-10")
+    book.order(accounts[0])
+    unknown, missing = book.order(-1), book.order(None, units=0)
+    expected = [(unknown, "no_account"), (missing, "no_account"), (missing, "bad_units")]
+    assert_rows(run(audits.order_validation), expected)
+    plans = [plan for plan in written_plans if "reasons" in plan]
+    assert plans and not any(") Sort" in plan or ") Exchange" in plan for plan in plans)
