@@ -165,6 +165,34 @@ def test_the_rows_that_a_large_batch_reads_follow_the_files_it_touches(spark, tm
         assert sum(task.rows_from_files for task in tasks) <= 9 * 2500 + 5 * batch_keys
 
 
+def test_choosing_files_and_pages_does_not_shuffle_a_large_batch(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], file_rows=10_000)
+    table.upsert(spark.range(50_000), "history")
+    with logged_tasks(spark, tmp_path) as tasks:
+        found = table.lookup(spark.range(20_000, 60_000))
+    assert sum(task.rows_from_shuffle for task in tasks) < 1000
+    assert found.count() == 30_000
+
+
+def test_key_ranges_hold_a_key_that_follows_many_repeats(spark):
+    key = F.when(F.col("id") < 29_999, 5).otherwise(900).alias("id")
+    wanted = spark.range(30_000, numPartitions=1).select(key)
+    assert_rows(spark.range(1000).where(near_keys(wanted, "id")), [(5,), (900,)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_a_lookup_for_a_join_gives_its_keys_their_current_rows(
+    spark, tmp_path, configure, broadcast_bytes
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(6).withColumn("value", F.lit("old")), "first")
+    changes = spark.range(2, 4).withColumn("value", F.lit("new"))
+    table.upsert(changes, "second", delete_when=F.col("id") == 3)
+    wanted = spark.range(1, 4)
+    assert_rows(wanted.join(table.lookup_for_join(wanted), "id"), [(1, "old"), (2, "new")])
+
+
 def test_old_folders_expire_but_their_batches_stay_applied(spark, tmp_path):
     def opened() -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), ["id"], compact_after=3, keep_batches=2)

@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from unitbook.operators.constants import unlisted_constant
 
 _LISTED_KEYS = 2000
+# So many rows tell most batches small or large, without a shuffle of their keys.
+_PROBED_ROWS = 10_000
 _RANGES = 64
 
 
@@ -44,8 +46,8 @@ def touched_files(files: Sequence[FileBounds], wanted: DataFrame, key: str) -> l
     lows = sorted({file.low for file in files} - {None})
     cuts = pa.array([lows], pa.list_(to_arrow_type(wanted.schema[key].dataType)))
     keys = wanted.select(key, unlisted_constant(wanted.sparkSession, cuts).alias("_cuts"))
-    stretch = F.when(F.isnotnull(key), _count_up_to(F.col("_cuts"), len(lows), F.col(key)))
-    stretches = keys.select(key, stretch.alias("_stretch")).groupBy("_stretch")
+    stretch = F.when(F.isnotnull(key), F.col("_passed")).alias("_stretch")
+    stretches = _with_passed_cuts(keys, len(lows), key).select(key, stretch).groupBy("_stretch")
     found = {first for _, first in stretches.agg(F.min(key)).collect()}
     firsts = sorted(found - {None})
 
@@ -63,7 +65,10 @@ def near_keys(wanted: DataFrame, key: str) -> Column:
     would touch most pages in between anyway, gives the one range from its lowest to its highest.
     """
     column, keys = F.col(key), wanted.select(key).dropna()
-    listed = sorted(row[0] for row in keys.distinct().take(_LISTED_KEYS + 1))
+    head = keys.take(_PROBED_ROWS)
+    if len(head) == _PROBED_ROWS and len(set(head)) <= _LISTED_KEYS:
+        head = keys.distinct().take(_LISTED_KEYS + 1)
+    listed = sorted({row[0] for row in head})
     if len(listed) > _LISTED_KEYS:
         ranges = [keys.agg(F.min(key), F.max(key)).first()]
     else:
@@ -71,15 +76,17 @@ def near_keys(wanted: DataFrame, key: str) -> Column:
     return _any([column.isNull(), *(column.between(low, high) for low, high in ranges)])
 
 
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array this long are at most ``value``, by binary search."""
+def _with_passed_cuts(keys: DataFrame, length: int, key: str) -> DataFrame:
+    """Add ``_passed``: how many of the ``length`` sorted ``_cuts`` are at most the row's ``key``.
 
-    def advance(passed: Column, step: Column) -> Column:
-        is_passed = F.try_element_at(ascending, passed + step) <= value
-        return F.when(is_passed, passed + step).otherwise(passed)
-
-    steps = [1 << power for power in range(length.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    Each step of the binary search is a projection, which Spark compiles, unlike a fold.
+    """
+    passed, keys = F.col("_passed"), keys.withColumn("_passed", F.lit(0))
+    for power in reversed(range(length.bit_length())):
+        further = passed + (1 << power)
+        is_passed = F.try_element_at(F.col("_cuts"), further) <= F.col(key)
+        keys = keys.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+    return keys
 
 
 def _covering_ranges(ascending: list) -> list[tuple]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from unitbook.operators.skew import is_broadcast
 from unitbook.storage.files import Draft, Folder
 from unitbook.storage.key_ranges import FileBounds, file_bounds, near_keys, touched_files
 from unitbook.storage.scratch import staged
@@ -107,12 +108,15 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The current rows whose keys, or the leading ones named ``by``, occur in ``wanted``."""
-        commits, keys = self._live_commits(), list(by or self.keys)
-        wanted = wanted.select(*keys).distinct()
-        nearby = self._scan(commits, self._paths_for(commits, wanted))
-        nearby = nearby.where(near_keys(wanted, keys[0]))
-        matches = _filter_by(nearby, wanted, keys, "left_semi")
-        return _visible(self._newest(matches) if len(commits) > 1 else matches)
+        return self._fetch(wanted.select(*(by or self.keys)), exactly=True)
+
+    def lookup_for_join(self, wanted: DataFrame) -> DataFrame:
+        """Like :meth:`lookup`, but rows of other keys may come along, and those may be outdated.
+
+        A join to ``wanted`` drops them anyway, so no shuffle is spent on dropping them here.
+        """
+        keys = wanted.select(*self.keys)
+        return self._fetch(keys, exactly=is_broadcast(keys))
 
     def upsert(self, rows: DataFrame, batch: str, *, delete_when: Column | None = None) -> bool:
         """Insert or replace one row per key, and delete the keys that meet ``delete_when``.
@@ -214,6 +218,14 @@ class KeyedTable:
         self._schema = self._schema or self.spark.read.parquet(commits[-1].path).schema
         return self.spark.read.schema(self._schema).parquet(*paths)
 
+    def _fetch(self, keys: DataFrame, *, exactly: bool) -> DataFrame:
+        commits = self._live_commits()
+        rows = self._scan(commits, self._paths_for(commits, keys))
+        rows = rows.where(near_keys(keys, keys.columns[0]))
+        if exactly:
+            rows = _filter_by(rows, keys.distinct(), keys.columns, "left_semi")
+        return _visible(self._newest(rows) if len(commits) > 1 else rows)
+
     def _paths_for(self, commits: Sequence[_Commit], wanted: DataFrame) -> list[str]:
         """The folders that list no bounds, and those files of the others that may hold a key."""
 

@@ -1,6 +1,7 @@
 """The daily report's eight figures, kept current from three streams."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,8 +106,8 @@ class _KpiLedger:
         pending = new.dropna(subset="order_id").withColumn("is_new", F.lit(True))
         if self.waiting_stock.exists():
             released = self.waiting_stock.lookup(orders, ["order_id"]).select(*new.columns)
-            pending = materialise(stack(pending, released))
-        owners = self.order_owners.lookup(pending).withColumn("has_order", F.lit(True))
+            pending = stack(pending, materialise(released))
+        owners = self.order_owners.lookup_for_join(pending).withColumn("has_order", F.lit(True))
         entries = materialise(join_parent(pending, owners, "order_id", "left", row_id="stock_id"))
 
         if not self.facts.has_applied(batch):
@@ -115,17 +116,22 @@ class _KpiLedger:
                 stock_facts(entries, self.period),
                 cash_facts(cash),
             )
-            self._add_facts(stack(*parts).dropna(subset="account_id"), batch)
+            # Each feed shrinks to a row per account before it is widened by the others' columns.
+            summaries = (combine_facts(part.dropna(subset="account_id")) for part in parts)
+            added = reduce(lambda left, right: left.join(right, "account_id", "full"), summaries)
+            self._add_facts(materialise(added), batch)
         changed = entries.where(F.col("has_order").isNull() | F.col("is_new").isNull())
         waiting = changed.select(*new.columns, "has_order")
         self.waiting_stock.upsert(waiting, batch, delete_when=F.col("has_order"))
 
     def _add_facts(self, added: DataFrame, batch: str) -> None:
-        before = self.facts.lookup(added) if self.facts.exists() else added.limit(0)
-        after = combine_facts(stack(before, added))
-        signed = materialise(_signed(after, before))
-        self._add_marks(signed, f"{self.edition}-{batch}", afresh=not self.facts.exists())
-        self.facts.upsert(signed.where(F.col("sign") > 0).select(*after.columns), batch)
+        """Combine a batch's stored facts, one row per account, with those of earlier batches."""
+        before, after, afresh = added.limit(0), added, not self.facts.exists()
+        if not afresh:
+            before = materialise(self.facts.lookup(added))
+            after = materialise(combine_facts(stack(before, added)))
+        self._add_marks(_signed(after, before), f"{self.edition}-{batch}", afresh=afresh)
+        self.facts.upsert(after, batch)
 
     def _add_marks(self, signed_facts: DataFrame, batch: str, *, afresh: bool) -> None:
         """Count facts of ``sign`` 1 in and those of -1 out, from nothing or from what is stored."""
@@ -133,7 +139,7 @@ class _KpiLedger:
             name: F.when(earned & F.col(f"allows_{name}"), F.col("sign"))
             for name, earned in account_marks(self.period).items()
         }
-        accounts = signed_facts.join(self.accounts.lookup(signed_facts), "account_id")
+        accounts = signed_facts.join(self.accounts.lookup_for_join(signed_facts), "account_id")
         moves = accounts.groupBy("investor_id", "client_code").agg(
             *(count_total(mark).alias(name) for name, mark in marks.items())
         )
